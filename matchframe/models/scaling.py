@@ -31,15 +31,19 @@ class Scaling:
     @classmethod
     def fit(cls, games: DataFrame, features: Sequence[str]) -> "Scaling":
         """Learn from the values that aren't null, NaN or infinite."""
-        values = games.selectExpr(*[f"{_real(name)} AS f{at}" for at, name in enumerate(features)])
-        summaries = [f"struct(count(f{at}), avg(f{at}), var_pop(f{at}), min(f{at}), max(f{at}))" for at in range(len(features))]
-        rows, *columns = values.selectExpr("count(*)", *summaries).first()
-        means, deviations = {}, {}
-        for name, (count, mean, variance, least, greatest) in zip(features, columns):
-            is_constant = least == greatest
-            means[name] = (least or 0.0) if is_constant else mean
-            # Filled values lie on the mean, so they add to the count but not to the squares.
-            deviations[name] = 1.0 if is_constant else (variance * count / rows) ** 0.5
+        # In long form the plan has six aggregates, not six per feature, and stays within code generation.
+        cells = games.selectExpr(f"posexplode(array({', '.join(map(_real, features))})) AS (position, value)")
+        summaries = cells.groupBy("position").agg(
+            F.count("*"), F.count("value"), F.avg("value"), F.var_pop("value"), F.min("value"), F.max("value")
+        )
+        rows, means, deviations = 0, dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0)
+        for position, rows, count, mean, variance, least, greatest in summaries.collect():
+            name = features[position]
+            if least == greatest:
+                means[name] = least or 0.0
+            else:
+                # Filled values lie on the mean, so they add to the count but not to the squares.
+                means[name], deviations[name] = mean, (variance * count / rows) ** 0.5
         return cls(rows, means, deviations)
 
     def impute(self, games: DataFrame) -> DataFrame:

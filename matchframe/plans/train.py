@@ -13,6 +13,7 @@ from matchframe.models import forests, split, tuning
 from matchframe.models.model import OUTPUTS, GameModel, TrainingSet
 from matchframe.models.store import ModelStore, ModelUnavailable
 from matchframe.operators import feature_lists, metrics
+from matchframe.operators.features import RELATIVE_FEATURES, relative_features
 from matchframe.plans.stages import run_time
 from matchframe.session import concurrently
 from matchframe.sources.constants import constant_rows
@@ -21,6 +22,8 @@ from matchframe.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 TOP_FEATURES = 20
+# Seven noisy features support only small ensembles; larger ones overfit.
+_FOR_DIFFERENCES = {"forest": {"max_depth": 6}, "boosting": {"n_rounds": 25, "max_depth": 3}}
 
 
 def model_store(workspace: Workspace, hindsight: bool = False) -> ModelStore:
@@ -76,6 +79,15 @@ def load_or_train(
     return models
 
 
+def train_on_differences(store: ModelStore, table: DataFrame, kind: str, run_ts: datetime | None = None) -> GameModel:
+    """Fit one kind of win model, untuned, on the home-minus-away differences and save it under its kind."""
+    games = split.training_games(split.with_split(table)).withColumns(relative_features())
+    training = TrainingSet.prepare(games, "home_win", RELATIVE_FEATURES)
+    model = training.fit(tuning.FAMILIES[kind].estimator(training.scaling.rows, **_FOR_DIFFERENCES.get(kind, {})))
+    store.save(kind, model, run_time(run_ts))
+    return model
+
+
 def evaluate(
     workspace: Workspace, table: DataFrame, models: Mapping[str, GameModel], test_share: float = split.TEST_SHARE
 ) -> tuple[DataFrame, DataFrame]:

@@ -23,7 +23,16 @@ def differences(actual: pa.Table, expected: pa.Table) -> str:
     """How two tables differ in columns, types or rows; empty if they don't."""
     if _layout(actual) != _layout(expected):
         return f"columns {_layout(actual)} instead of {_layout(expected)}"
-    return row_differences(_rows(actual), _rows(expected))
+    if actual.num_rows != expected.num_rows:
+        return f"{actual.num_rows} rows instead of {expected.num_rows}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        left, right = actual[name], expected[name].cast(actual[name].type)
+        if not left.equals(right):
+            for row, pair in enumerate(zip(left.to_pylist(), right.to_pylist())):
+                if not _same(*pair):
+                    return f"{name} is {pair[0]} instead of {pair[1]} in {actual.slice(row, 1).to_pylist()[0]}"
+    return ""
 
 
 def row_differences(actual: Iterable[tuple], expected: Iterable[tuple]) -> str:
@@ -51,8 +60,9 @@ def _layout(table: pa.Table) -> list[str]:
     return [f"{field.name} {kind(field.type)}" for field in table.schema]
 
 
-def _rows(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def _in_order(table: pa.Table) -> pa.Table:
+    exact = [field for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    return table.sort_by([(field.name, "ascending") for field in exact])
 
 
 def _sort_key(row: tuple) -> tuple:
