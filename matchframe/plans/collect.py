@@ -65,11 +65,8 @@ def collect(
     the job to what was requested for those; team directories have no season and are always read.
     Box scores are kept for final games only.
     """
-    stored = dict(stored or {})
-    if seasons is not None:
-        wanted = F.col("season").isin(list(seasons))
-        responses = responses.where(wanted | (F.col("endpoint") == "teams"))
-        stored = {name: rows.where(wanted) if "season" in rows.columns else rows for name, rows in stored.items()}
+    responses = _of_seasons(responses, seasons)
+    stored = {name: _of_seasons(rows, seasons) for name, rows in (stored or {}).items()}
     rows = {name: current_rows(name, responses, stored.get(name)) for name in FEEDS}
 
     def write(name: str) -> dict[str, DataFrame]:
@@ -85,6 +82,13 @@ def collect(
     return reduce(DataFrame.unionByName, leagues).groupBy("table_name", "league_id").agg(F.count("*").alias("row_count"))
 
 
+def _of_seasons(rows: DataFrame, seasons: Sequence[str] | None) -> DataFrame:
+    if seasons is None or "season" not in rows.columns:
+        return rows
+    is_directory = F.col("endpoint") == "teams" if "endpoint" in rows.columns else F.lit(False)
+    return rows.where(F.col("season").isin(list(seasons)) | is_directory)
+
+
 def _of_final_games(boxscores: DataFrame, workspace: Workspace) -> DataFrame:
     finals = workspace.table("raw/game_schedule").read().where(cleaning.is_final())
     return boxscores.join(finals, "game_id", "left_semi")
@@ -118,6 +122,21 @@ def upsert_responses(workspace: Workspace, name: str, responses: DataFrame) -> D
     return winners.drop("stored")
 
 
+def update(workspace: Workspace, responses: DataFrame, seasons: Sequence[str] | None = None) -> DataFrame:
+    """Merge newly landed responses into all five raw tables, and count the inserted and updated rows.
+
+    Unlike :func:`collect` it keeps every box score, because its game's result may come in a later batch.
+    """
+    responses = _of_seasons(responses, seasons)
+    quarantine_responses(workspace, responses)
+
+    def merge(name: str) -> DataFrame:
+        return upsert_responses(workspace, name, responses).select(F.lit(name).alias("table_name"), "merge_action")
+
+    merged = reduce(DataFrame.unionByName, concurrently(workspace.spark, merge, FEEDS))
+    return merged.groupBy("table_name", "merge_action").agg(F.count("*").alias("row_count"))
+
+
 def import_archive(workspace: Workspace, files: DataFrame) -> DataFrame:
     """Load archived schedule files into one table, quarantine bad lines, and return all lines with their verdict."""
     lines = materialize(parse_archived_schedules(files))
