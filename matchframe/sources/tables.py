@@ -1,7 +1,6 @@
 """A Parquet folder that can be written whole, by partition or by key."""
 
 import json
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,6 +12,8 @@ from pyspark.sql.types import StructType
 from matchframe.sources.constants import no_rows
 from matchframe.sources.files import FilePath
 
+_EMPTY_TEXT_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -126,19 +127,15 @@ class Table:
             return
         self._save(rows, "dynamic")
         for partition in set(partitions) - set(self.partitions_of(rows)):
-            self._empty(partition)
+            if not self.read_partitions([partition]).isEmpty():
+                self._empty(partition)
 
     def _empty(self, partition: str) -> None:
         """Overwrite one partition with no rows, which a dynamic overwrite can't express."""
-        view = f"table_{uuid.uuid4().hex}"
         (column,) = self.partition_by
-        others = ", ".join(name for name in self.columns if name != column)
-        self.spark.read.schema(self.schema).parquet(self.path).createTempView(view)
-        try:
-            if not self.read_partitions([partition]).isEmpty():
-                self.spark.sql(
-                    f"INSERT OVERWRITE {view} PARTITION ({column} = :value) SELECT {others} FROM {view} LIMIT 0",
-                    args={"value": partition},
-                )
-        finally:
-            self.spark.catalog.dropTempView(view)
+        self.spark.sql(
+            f"INSERT OVERWRITE {{table}} PARTITION ({column} = :value) SELECT * FROM {{nothing}}",
+            args={"value": partition or _EMPTY_TEXT_FOLDER},
+            table=self.spark.read.schema(self.schema).parquet(self.path),
+            nothing=no_rows(self.spark, self.schema).drop(column),
+        )

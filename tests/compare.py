@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -11,11 +12,13 @@ from matchframe.sources.schemas import INPUT_TABLES
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB connection with a view of every input table."""
+    """An in-memory DuckDB connection with a view of every input table in a folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for name in INPUT_TABLES:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        path = Path(data_dir, f"{name}.parquet")
+        if path.exists():
+            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
