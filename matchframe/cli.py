@@ -7,13 +7,16 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from matchframe.columns import TARGETS
 from matchframe.models import split, tuning
+from matchframe.models.model import GameModel
 from matchframe.operators import cleaning, odds, reports, standings
-from matchframe.operators.brackets import ROUNDS, SERIES_KEY
+from matchframe.operators.brackets import ROUNDS, SERIES_KEY, possible_games
 from matchframe.operators.seasons import choose_season
-from matchframe.plans import collect, full_run, playoffs, predict, preprocess, train
+from matchframe.plans import collect, csv_tables, full_run, playoffs, predict, preprocess, train
 from matchframe.queries import features
 from matchframe.session import build_session
+from matchframe.sources.constants import constant_rows
 from matchframe.sources.dataset import read_table, stream_table
 from matchframe.sources.workspace import Workspace, materialize
 from matchframe.streaming.ingest import LiveGames
@@ -37,6 +40,16 @@ def _collect(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     return job(workspace, read_table(workspace.spark, args.data, "api_responses"), args.seasons)
 
 
+def _import_csv(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Start the folder of input tables from one league's CSV files."""
+    csv_tables.import_league(workspace.spark, args.folder, args.data, args.league_id, datetime.now(timezone.utc))
+
+
+def _export_csv(workspace: Workspace, _: argparse.Namespace) -> None:
+    """Write the workspace's processed tables as CSV."""
+    csv_tables.export_processed(workspace)
+
+
 def _training_table(workspace: Workspace, args: argparse.Namespace, hindsight: bool = False) -> DataFrame:
     """The workspace's training table, rebuilt first if input tables are given."""
     if args.data:
@@ -70,19 +83,46 @@ def _report(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     return predict.publish_report(workspace, args.kind, games, read_table(spark, args.data, "teams"))
 
 
+def _saved_models(
+    workspace: Workspace, args: argparse.Namespace, targets: Sequence[str] = TARGETS
+) -> dict[str, GameModel]:
+    return train.load_or_train(train.model_store(workspace), lambda: _training_table(workspace, args), targets)
+
+
+def _profiles(workspace: Workspace, args: argparse.Namespace, season: str | None = None) -> DataFrame:
+    season = season or choose_season(read_table(workspace.spark, args.data, "team_stats"))
+    return materialize(features.team_profiles(workspace.spark, args.data, season, args.as_of or _today()))
+
+
+def _matchup(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Predict a game between any two teams."""
+    pairing = [{"home_team_id": args.home, "away_team_id": args.away}]
+    game = constant_rows(workspace.spark, pairing, "home_team_id bigint, away_team_id bigint")
+    return reports.with_picks(predict.score_pairings(game, _profiles(workspace, args), _saved_models(workspace, args)))
+
+
 def _playoffs(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Draw the brackets, play one round of the saved ones, or project them to the end."""
     spark = workspace.spark
-    teams, points = read_table(spark, args.data, "teams"), cleaning.team_rates(read_table(spark, args.data, "team_stats"))
+    teams, points = read_table(spark, args.data, "teams"), cleaning.team_rates(
+        read_table(spark, args.data, "team_stats")
+    )
     figures = standings.league_figures(points, teams)
+    season = choose_season(points, args.season) if args.source == "model" else args.season
+    seeds = standings.conference_seeds(playoffs.of_season(figures, season))
+
+    def chances() -> DataFrame:
+        if args.source == "quotes":
+            return odds.pair_chances(read_table(spark, args.data, "matchup_odds"))
+        profiles, models = _profiles(workspace, args, season), _saved_models(workspace, args, ["home_win"])
+        return odds.pair_chances(predict.score_pairings(possible_games(seeds), profiles, models))
+
     if args.action == "draw":
-        series = playoffs.draw(workspace, figures, args.season)
+        series = playoffs.draw(workspace, figures, season)
+    elif args.action == "play":
+        series = playoffs.play_round(workspace, args.round, points, chances(), season, args.edge_to)
     else:
-        chances = odds.pair_chances(read_table(spark, args.data, "matchup_odds"))
-        if args.action == "play":
-            series = playoffs.play_round(workspace, args.round, points, chances, args.season, args.edge_to)
-        else:
-            series = playoffs.project(workspace, standings.conference_seeds(figures), chances, args.season, args.edge_to)
+        series = playoffs.project(workspace, seeds, chances(), season, args.edge_to, args.source)
     label = "short_label" if args.abbreviate else "label"
     return reports.series_labels(series, teams).select(*SERIES_KEY, label).orderBy(*SERIES_KEY)
 
@@ -102,9 +142,7 @@ def _stream(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
         await_all(live.start(landing("game_forecasts"), landing("game_schedule"), args.every))
     elif args.table == "predictions":
         today = (lambda: args.as_of) if args.as_of else _today
-        season = choose_season(read_table(spark, args.data, "team_stats"))
-        profiles = materialize(features.team_profiles(spark, args.data, season, today()))
-        models = train.load_or_train(train.model_store(workspace), lambda: _training_table(workspace, args))
+        profiles, models = _profiles(workspace, args), _saved_models(workspace, args)
         live = LivePredictions(workspace)
         await_all(live.start(landing("game_schedule"), profiles, models, today, every=args.every))
     else:
@@ -118,7 +156,9 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(required=True, metavar="job")
 
     def job(action: Callable, needs_data: bool = True) -> argparse.ArgumentParser:
-        options = jobs.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
+        options = jobs.add_parser(
+            action.__name__.lstrip("_").replace("_", "-"), help=action.__doc__, description=action.__doc__
+        )
         options.set_defaults(job=action)
         options.add_argument("--data", required=needs_data, help="folder of the input tables")
         options.add_argument("--workspace", required=True, help="folder for tables, models and reports")
@@ -136,6 +176,12 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--seasons", nargs="+")
     options.add_argument("--update", action="store_true", help="merge into the raw layer instead of replacing it")
 
+    options = job(_import_csv)
+    options.add_argument("folder", help=f"holds {', '.join(csv_tables.LEAGUE_FILES.values())}")
+    options.add_argument("--league-id", type=int, default=1)
+
+    job(_export_csv, needs_data=False)
+
     options = job(_train, needs_data=False)
     options.add_argument("--features", nargs="+", help="use only these features")
     options.add_argument("--test-share", type=float, default=split.TEST_SHARE)
@@ -145,16 +191,25 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--kinds", nargs="+", choices=tuning.FAMILIES, default=list(tuning.FAMILIES))
     options.add_argument("--folds", type=int, default=split.FOLDS)
     options.add_argument("--test-share", type=float, default=split.TEST_SHARE)
-    options.add_argument("--full-grid", action="store_true", help="search the large grids, which takes thousands of fits")
+    options.add_argument(
+        "--full-grid", action="store_true", help="search the large grids, which takes thousands of fits"
+    )
 
     options = job(_report)
     options.add_argument("--kind", choices=tuning.FAMILIES, default="boosting")
     options.add_argument("--as-of", type=date.fromisoformat, default=_today(), metavar="DAY")
     options.add_argument("--days", type=int, default=7)
 
+    options = job(_matchup)
+    options.add_argument("home", type=int, help="id of the host")
+    options.add_argument("away", type=int, help="id of the visitor")
+    options.add_argument("--as-of", type=date.fromisoformat, default=_today(), metavar="DAY")
+
     options = job(_playoffs)
     options.add_argument("action", choices=["draw", "play", "project"])
-    options.add_argument("--season", help="default: all")
+    options.add_argument("--season", help="default: all, or the latest with the model")
+    options.add_argument("--source", choices=["quotes", "model"], default="quotes", help="of the game probabilities")
+    options.add_argument("--as-of", type=date.fromisoformat, default=_today(), metavar="DAY")
     options.add_argument("--round", type=int, choices=ROUNDS, default=1, help="the round to play")
     options.add_argument("--edge-to", choices=["seed", "host"], default="seed", help="who gets the playoff edge")
     options.add_argument("--abbreviate", action="store_true")

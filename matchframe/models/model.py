@@ -42,7 +42,9 @@ class GameModel:
         vector = array_to_vector(self.scaling.z_scores(self.features, games.columns))
         scored = self.fitted.transform(games.withColumn("features", vector))
         answer = vector_to_array(F.col("probability"))[1] if self.target == "home_win" else F.col("prediction")
-        return scored.withColumn(OUTPUTS[self.target], answer).drop("features", "rawPrediction", "probability", "prediction")
+        return scored.withColumn(OUTPUTS[self.target], answer).drop(
+            "features", "rawPrediction", "probability", "prediction"
+        )
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the trees' impurity reduction, or its absolute weight; greatest first."""

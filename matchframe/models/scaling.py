@@ -49,7 +49,9 @@ class Scaling:
     def impute(self, games: DataFrame) -> DataFrame:
         """Replace missing values by their feature's mean, and count them per row in ``imputed_count``."""
         missing = F.expr(" + ".join(f"int({_real(name)} IS NULL)" for name in self.means))
-        return games.withColumns({**{name: F.expr(self._filled(name)) for name in self.means}, "imputed_count": missing})
+        return games.withColumns(
+            {**{name: F.expr(self._filled(name)) for name in self.means}, "imputed_count": missing}
+        )
 
     def standardize(self, games: DataFrame) -> DataFrame:
         """Replace every feature by its z-score; a missing value gets 0."""

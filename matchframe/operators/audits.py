@@ -68,7 +68,9 @@ def boxscore_issues(games: DataFrame, boxscores: DataFrame) -> DataFrame:
         F.when(F.isnull("is_blank"), "no_boxscore")
         .when(F.isnull("home_score"), "no_final_game")
         .when(F.col("is_blank"), "blank")
-        .when((F.col("home_goals") != F.col("home_score")) | (F.col("away_goals") != F.col("away_score")), "goals_differ")
+        .when(
+            (F.col("home_goals") != F.col("home_score")) | (F.col("away_goals") != F.col("away_score")), "goals_differ"
+        )
     )
     paired = games.select("game_id", "home_score", "away_score").join(goals, "game_id", "full")
     issues = paired.select("game_id", issue.alias("issue"), *sided(["score"]), *sided(["goals"]))

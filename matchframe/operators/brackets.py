@@ -85,7 +85,9 @@ def next_pairings(brackets: DataFrame, points: DataFrame) -> DataFrame:
     winners = (
         brackets.withColumn("target", target)
         .where(F.col("completed") & F.col("target").isNotNull())
-        .groupBy(*LEAGUE_SEASON, (F.col("round_no") + 1).alias("round_no"), F.col("target.series_id").alias("series_id"))
+        .groupBy(
+            *LEAGUE_SEASON, (F.col("round_no") + 1).alias("round_no"), F.col("target.series_id").alias("series_id")
+        )
         .agg(
             F.max(F.when(F.col("target.is_first"), F.col("winner_id"))).alias("home_team_id"),
             F.max(F.when(~F.col("target.is_first"), F.col("winner_id"))).alias("away_team_id"),
@@ -110,7 +112,10 @@ def fill(brackets: DataFrame, pairings: DataFrame) -> DataFrame:
     """Put the teams of :func:`next_pairings` into the open series, and flag those as ``filled``."""
     arrivals = pairings.select(*SERIES_KEY, F.struct("home_team_id", "away_team_id").alias("arrivals"))
     filled = ~F.col("completed") & F.col("arrivals").isNotNull()
-    teams = {name: F.when(filled, F.col("arrivals")[name]).otherwise(F.col(name)) for name in ("home_team_id", "away_team_id")}
+    teams = {
+        name: F.when(filled, F.col("arrivals")[name]).otherwise(F.col(name))
+        for name in ("home_team_id", "away_team_id")
+    }
     return brackets.join(arrivals, SERIES_KEY, "left").withColumns({**teams, "filled": filled}).drop("arrivals")
 
 
@@ -120,7 +125,9 @@ def decide(series: DataFrame, chances: DataFrame, edge_to: str = "seed") -> Data
     return with_series_odds(quoted, edge_to).withColumn("completed", F.lit(True))
 
 
-def play_round(brackets: DataFrame, round_no: int, points: DataFrame, chances: DataFrame, edge_to: str = "seed") -> DataFrame:
+def play_round(
+    brackets: DataFrame, round_no: int, points: DataFrame, chances: DataFrame, edge_to: str = "seed"
+) -> DataFrame:
     """The open series of one round that can be decided, filled from their feeders and completed."""
     series = brackets.where((F.col("round_no") == round_no) & ~F.col("completed"))
     if round_no > 1:

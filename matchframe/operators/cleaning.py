@@ -107,7 +107,9 @@ def boxscore_rates(game_stats: DataFrame) -> DataFrame:
 def with_record_rates(figures: DataFrame) -> DataFrame:
     """Add the shares of games won and of available points taken."""
     played = F.col("games_played")
-    return figures.withColumns({"win_pct": ratio(F.col("wins"), played), "points_pct": ratio(F.col("pts"), played * 2.0)})
+    return figures.withColumns(
+        {"win_pct": ratio(F.col("wins"), played), "points_pct": ratio(F.col("pts"), played * 2.0)}
+    )
 
 
 def team_rates(team_stats: DataFrame) -> DataFrame:

@@ -15,7 +15,16 @@ from matchframe.operators.versions import latest
 
 # The features that a model falls back on when none of its chosen ones exists.
 DEFAULT_WIN_FEATURES = sided(
-    ["wins", "losses", "pts", "goals_per_game", "goals_against_per_game", "powerplay_pct", "penalty_kill_pct", "win_pct"]
+    [
+        "wins",
+        "losses",
+        "pts",
+        "goals_per_game",
+        "goals_against_per_game",
+        "powerplay_pct",
+        "penalty_kill_pct",
+        "win_pct",
+    ]
 ) + sided(FORM_MEASURES)
 DEFAULT_SCORE_FEATURES = DEFAULT_WIN_FEATURES + sided(["shots_per_game", "shots_allowed"])
 
@@ -84,7 +93,9 @@ def neutral_values(win_features: Sequence[str | None], score_features: Sequence[
 
 def with_neutral_values(games: DataFrame, values: Mapping[str, float]) -> DataFrame:
     """Fill absent and null features with ``values``."""
-    return games.withColumns({name: F.coalesce(_value(name, games.columns), F.lit(value)) for name, value in values.items()})
+    return games.withColumns(
+        {name: F.coalesce(_value(name, games.columns), F.lit(value)) for name, value in values.items()}
+    )
 
 
 def _value(name: str | None, available: Sequence[str]) -> Column:

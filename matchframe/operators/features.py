@@ -1,6 +1,5 @@
 """The tables that models learn from and score: one row per game, with both teams' figures."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window

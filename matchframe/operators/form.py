@@ -1,6 +1,6 @@
 """The team game log, and the recent form that is computed along it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from matchframe.operators.versions import top_per_group
 RECENT_GAMES = 10
 GAME_ORDER = ["game_date", "game_id"]
 FORM_INPUTS = ["win", "team_score", "opponent_score"]
+_NOT_LOGGED = ("status", "venue", "total_score", "score_diff")
 _FORM_TOLERANCE = 1e-9
 
 
@@ -20,7 +21,7 @@ def team_game_log(games: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     """Two rows per completed game, one as each team saw it, from a single pass over ``games``.
 
     For each of ``measures``, the game's ``home_`` and ``away_`` columns become the team's own value and
-    an ``opponent_`` one. Columns that belong to neither side are kept as they are.
+    an ``opponent_`` one. Columns that place the game, such as its date and season, are kept.
     """
 
     def view(own: str, other: str) -> str:
@@ -36,7 +37,7 @@ def team_game_log(games: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
         ]
         return f"struct({', '.join(fields)})"
 
-    shared = [name for name in games.columns if not name.startswith(("home_", "away_")) and name != "score_diff"]
+    shared = [name for name in games.columns if not name.startswith(("home_", "away_")) and name not in _NOT_LOGGED]
     return games.selectExpr(*shared, f"inline(array({view('home', 'away')}, {view('away', 'home')}))")
 
 
@@ -92,7 +93,8 @@ def rolling_means(games: DataFrame, measures: Sequence[str], recent_games: int =
     """
     check_window(recent_games)
     present = [name for name in measures if all(f"{side}_{name}" in games.columns for side in SIDES)]
-    history = History(team_game_log(games, present), ["team_id"], GAME_ORDER, lookback=recent_games - 1)
+    log = team_game_log(games, present).select("team_id", *GAME_ORDER, *present)
+    history = History(log, ["team_id"], GAME_ORDER, lookback=recent_games - 1)
     recent = history.trailing(present)
     means = {f"{name}_last_{recent_games}_avg": F.avg(name).over(recent) for name in present}
     return history.with_columns(means).select("game_id", "team_id", "game_date", *means)
@@ -112,18 +114,26 @@ def latest_form(log: DataFrame, as_of: date | None = None, recent_games: int = R
 
 
 def form_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that turn one form table into another.
+    """The changes that turn one form table into another, by ``change_type``.
 
-    A delete carries the old values. ``old_season`` says where an updated or deleted row is stored.
+    Besides ``insert``, ``update`` and ``delete`` there is the rare ``rescore``: the game's score was
+    corrected, but other corrections left the form as it was. A delete carries the old values, and
+    ``old_season`` says where the row is stored so far.
     """
-    key, values = ["game_id", "team_id"], ["season", "game_date", *FORM_MEASURES]
+    key, values = ["game_id", "team_id"], ["season", "game_date", *FORM_MEASURES, *FORM_INPUTS]
     paired = old.select(*key, F.struct(*values).alias("old")).join(
         new.select(*key, F.struct(*values).alias("new")), key, "full"
     )
-    drift = F.greatest(*[F.abs(F.col(f"old.{name}") - F.col(f"new.{name}")) for name in FORM_MEASURES])
+
+    def differ(names: Iterable[str]) -> Column:
+        return F.greatest(*[F.abs(F.col(f"old.{name}") - F.col(f"new.{name}")) for name in names]) > _FORM_TOLERANCE
+
     moved = (F.col("old.season") != F.col("new.season")) | (F.col("old.game_date") != F.col("new.game_date"))
     change = (
-        F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").when(moved | (drift > _FORM_TOLERANCE), "update")
+        F.when(F.isnull("old"), "insert")
+        .when(F.isnull("new"), "delete")
+        .when(moved | differ(FORM_MEASURES), "update")
+        .when(differ(FORM_INPUTS), "rescore")
     )
     changed = paired.withColumns({"change_type": change, "row": F.coalesce("new", "old")}).dropna(subset="change_type")
     return changed.select(*key, "change_type", "row.*", F.col("old.season").alias("old_season"))

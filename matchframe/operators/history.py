@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType
 from matchframe.functions.documents import LOSSLESS_JSON
 from matchframe.operators.skew import HotKeys, find_hot_keys, one_in
 from matchframe.operators.versions import top_per_group
+from matchframe.sources.workspace import materialize
 
 # Within a block, rows carried over from earlier blocks sort before the block's own.
 _OPENING_TOTALS, _LEAD_IN, _OWN = 0, 1, 2
@@ -27,7 +28,8 @@ class History:
         form = history.with_columns({"wins": F.sum("win").over(last_ten)})
 
     The last ``order`` column must tell a key's rows apart. Aggregates must ignore nulls and use only
-    the columns named for their window; no column may be named for both kinds of window.
+    the columns named for their window; no column may be named for both kinds of window. Pass only the
+    columns that are needed: rows with a hot key are written once, as they are read several times.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], lookback: int = 0):
@@ -36,8 +38,9 @@ class History:
         self._carried: list[DataFrame] = []
         self._rows = rows
         if self._hot:
+            self._rows = materialize(rows)
             block = F.when(self._hot.contain(*key), self._block_number(self._hot)).otherwise(0)
-            self._rows = rows.withColumns({"_block": block, "_origin": F.lit(_OWN)})
+            self._rows = self._rows.withColumns({"_block": block, "_origin": F.lit(_OWN)})
 
     def trailing(self, columns: Sequence[str], include_current: bool = True) -> WindowSpec:
         """A window over the ``lookback`` rows before each row, for any aggregate of ``columns``."""

@@ -57,7 +57,10 @@ def with_series_odds(pairs: DataFrame, edge_to: str = "seed") -> DataFrame:
     home_favoured = F.col("home_favoured")
     # Position i holds the chance that the favourite wins and its opponent takes i games.
     by_games_lost = F.array(
-        *[_comparable(F.when(home_favoured, F.col(home)).otherwise(F.col(away))) for home, away in zip(home_in, away_in)]
+        *[
+            _comparable(F.when(home_favoured, F.col(home)).otherwise(F.col(away)))
+            for home, away in zip(home_in, away_in)
+        ]
     )
     games_lost = F.array_position("by_games_lost", F.array_max("by_games_lost")) - 1
     verdict = {

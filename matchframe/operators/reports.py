@@ -20,7 +20,9 @@ PREDICTION = ["predicted_winner", "win_probability", "predicted_home_score", "pr
 
 def _or_placeholder(prefix: str) -> dict[str, Column]:
     team_id = F.col(f"{prefix}team_id").cast("string")
-    return {prefix + name: F.coalesce(prefix + name, F.concat(F.lit(text), team_id)) for name, text in PLACEHOLDERS.items()}
+    return {
+        prefix + name: F.coalesce(prefix + name, F.concat(F.lit(text), team_id)) for name, text in PLACEHOLDERS.items()
+    }
 
 
 def _or_no_team(name: str) -> Column:
@@ -128,7 +130,9 @@ def daily_slates(picks: DataFrame, teams: DataFrame, by: Sequence[str]) -> DataF
         )
     )
     # The days are numbered without their text, so that a large league's slates never meet in one task.
-    days = picks.select(day).distinct().withColumn("day_no", F.row_number().over(Window.partitionBy(*by).orderBy("game_date")))
+    days = picks.select(day).distinct().withColumn(
+        "day_no", F.row_number().over(Window.partitionBy(*by).orderBy("game_date"))
+    )
     return days.join(slates, day)
 
 
@@ -148,9 +152,10 @@ def favourite_report(scored: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def _series_label(naming: str) -> Column:
+def _series_label(naming: str, winner_first: bool) -> Column:
     home, away = _or_no_team(f"home_{naming}"), _or_no_team(f"away_{naming}")
     score = F.concat_ws("-", "home_wins", "away_wins")
+    away_score = F.concat_ws("-", "away_wins", "home_wins") if winner_first else score
     state = (
         F.when(F.col("completed"), "No winner determined")
         .when(F.isnull("home_team_id") | F.isnull("away_team_id"), "Waiting for teams")
@@ -160,14 +165,19 @@ def _series_label(naming: str) -> Column:
     return (
         F.when(is_undecided, F.format_string("Series %s: %s vs %s - %s", "series_id", home, away, state))
         .when(F.col("winner_id") == F.col("home_team_id"), F.format_string("%s defeats %s, %s", home, away, score))
-        .otherwise(F.format_string("%s defeats %s, %s", away, home, score))
+        .otherwise(F.format_string("%s defeats %s, %s", away, home, away_score))
     )
 
 
-def series_labels(brackets: DataFrame, teams: DataFrame) -> DataFrame:
-    """Add one line of status text per series: ``label`` by name, ``short_label`` by abbreviation."""
+def series_labels(brackets: DataFrame, teams: DataFrame, winner_first: bool = False) -> DataFrame:
+    """Add one line of status text per series: ``label`` by name, ``short_label`` by abbreviation.
+
+    A score gives the home team's wins first, or with ``winner_first`` the winner's.
+    """
     named = with_team_names(brackets, teams, row_key=["league_id", "season"])
-    return named.withColumns({"label": _series_label("team_name"), "short_label": _series_label("team_abbrev")})
+    return named.withColumns(
+        {"label": _series_label("team_name", winner_first), "short_label": _series_label("team_abbrev", winner_first)}
+    )
 
 
 def with_winner_names(series: DataFrame, teams: DataFrame) -> DataFrame:

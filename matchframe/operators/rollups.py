@@ -62,7 +62,9 @@ def with_season_figures(totals: DataFrame) -> DataFrame:
 
 def team_season_rollup(games: DataFrame, boxscores: DataFrame) -> DataFrame:
     """The eleven season figures of every team, from completed games and cleaned box scores."""
-    totals = tallied_log(games, boxscores).groupBy("team_id", "season").agg(*[F.sum(name).alias(name) for name in TALLIES])
+    totals = tallied_log(games, boxscores).groupBy("team_id", "season").agg(
+        *[F.sum(name).alias(name) for name in TALLIES]
+    )
     return with_season_figures(totals).select("team_id", "season", *TEAM_MEASURES)
 
 

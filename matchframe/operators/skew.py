@@ -95,7 +95,9 @@ def lookup_sides(
         for side in SIDES:
             prefixed = table.toDF(*[name if name in shared else f"{side}_{name}" for name in table.columns])
             extra = F.expr(condition.format(side=side)) if condition else None
-            games = _salted_join(games, prefixed, [f"{side}_team_id", *shared], row_key, None if is_small else hot, extra)
+            games = _salted_join(
+                games, prefixed, [f"{side}_team_id", *shared], row_key, None if is_small else hot, extra
+            )
     return games
 
 
@@ -112,7 +114,9 @@ def _salted_join(
         pieces = math.ceil(hot.largest / hot.piece_rows)
         # Equal values hash alike only if they have the same type.
         table_key = F.col(on[0]).try_cast(rows.schema[on[0]].dataType)
-        rows = rows.withColumn("_salt", F.when(hot.contain(on[0]), F.pmod(F.hash(*row_key), F.lit(pieces))).otherwise(0))
+        rows = rows.withColumn(
+            "_salt", F.when(hot.contain(on[0]), F.pmod(F.hash(*row_key), F.lit(pieces))).otherwise(0)
+        )
         last_salt = F.when(hot.contain(table_key), pieces - 1).otherwise(0)
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         on = [*on, "_salt"]

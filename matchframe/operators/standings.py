@@ -31,6 +31,11 @@ def conference_code() -> Column:
     return F.when(conference.rlike("(?i)east"), "E").when(conference.rlike("(?i)west"), "W")
 
 
+def conference_split(teams: DataFrame) -> DataFrame:
+    """The rows of eastern and western teams, with their ``conference_code``."""
+    return teams.withColumn("conference_code", conference_code()).dropna(subset="conference_code")
+
+
 def standings(figures: DataFrame, places: int = PLAYOFF_TEAMS) -> DataFrame:
     """The best teams of each league and season by points, then by lower id, numbered in ``standing``."""
     return top_per_group(figures, LEAGUE_SEASON, _by_points(), places, "standing")
@@ -38,8 +43,8 @@ def standings(figures: DataFrame, places: int = PLAYOFF_TEAMS) -> DataFrame:
 
 def conference_seeds(figures: DataFrame) -> DataFrame:
     """The eight best teams of the east and of the west in each league and season."""
-    coded = figures.withColumn("conference_code", conference_code()).dropna(subset="conference_code")
-    seeded = top_per_group(coded, [*LEAGUE_SEASON, "conference_code"], _by_points(), SEEDS_PER_CONFERENCE, "seed")
+    conference = [*LEAGUE_SEASON, "conference_code"]
+    seeded = top_per_group(conference_split(figures), conference, _by_points(), SEEDS_PER_CONFERENCE, "seed")
     return seeded.select(*LEAGUE_SEASON, "conference_code", "seed", "team_id", "pts")
 
 

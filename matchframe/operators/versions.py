@@ -1,11 +1,18 @@
-"""Picking the current row of each key from tables that keep every fetch."""
+"""Appending batches, and picking the current row of each key from tables that keep every fetch."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def union_batches(batches: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Append tables by column name, each row with its batch's name in ``label``. Absent columns are null."""
+    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in batches.items()]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 

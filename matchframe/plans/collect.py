@@ -2,13 +2,12 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.operators import cleaning
-from matchframe.operators.versions import latest
+from matchframe.operators.versions import latest, union_batches
 from matchframe.session import concurrently
 from matchframe.sources import payloads
 from matchframe.sources.constants import no_rows
@@ -74,12 +73,14 @@ def collect(
             return {name: quarantine_responses(workspace, responses)}
         written = {name: workspace.table(f"raw/{name}").write(rows[name])}
         if name == "game_schedule":
-            written["game_stats"] = workspace.table("raw/game_stats").write(_of_final_games(rows["game_stats"], workspace))
+            written["game_stats"] = workspace.table("raw/game_stats").write(
+                _of_final_games(rows["game_stats"], workspace)
+            )
         return written
 
     batches = concurrently(workspace.spark, write, ["game_schedule", "player_stats", "rejects", "team_stats", "teams"])
-    leagues = [table.select(F.lit(name).alias("table_name"), "league_id") for batch in batches for name, table in batch.items()]
-    return reduce(DataFrame.unionByName, leagues).groupBy("table_name", "league_id").agg(F.count("*").alias("row_count"))
+    leagues = {name: table.select("league_id") for batch in batches for name, table in batch.items()}
+    return union_batches(leagues, "table_name").groupBy("table_name", "league_id").agg(F.count("*").alias("row_count"))
 
 
 def _of_seasons(rows: DataFrame, seasons: Sequence[str] | None) -> DataFrame:
@@ -98,7 +99,9 @@ def load_stored(workspace: Workspace, name: str, stored: DataFrame) -> None:
     """Start a raw table from rows that were stored without their responses, keeping each key's latest."""
     table = workspace.table(f"raw/{name}")
     current = latest(stored, KEYS[name]) if "fetched_at" in stored.columns else stored
-    table.write(no_rows(workspace.spark, table.schema).unionByName(cleaning.numeric_scores(current), allowMissingColumns=True))
+    table.write(
+        no_rows(workspace.spark, table.schema).unionByName(cleaning.numeric_scores(current), allowMissingColumns=True)
+    )
 
 
 def upsert_responses(workspace: Workspace, name: str, responses: DataFrame) -> DataFrame:
@@ -129,12 +132,9 @@ def update(workspace: Workspace, responses: DataFrame, seasons: Sequence[str] |
     """
     responses = _of_seasons(responses, seasons)
     quarantine_responses(workspace, responses)
-
-    def merge(name: str) -> DataFrame:
-        return upsert_responses(workspace, name, responses).select(F.lit(name).alias("table_name"), "merge_action")
-
-    merged = reduce(DataFrame.unionByName, concurrently(workspace.spark, merge, FEEDS))
-    return merged.groupBy("table_name", "merge_action").agg(F.count("*").alias("row_count"))
+    winners = concurrently(workspace.spark, lambda name: upsert_responses(workspace, name, responses), FEEDS)
+    actions = union_batches({name: rows.select("merge_action") for name, rows in zip(FEEDS, winners)}, "table_name")
+    return actions.groupBy("table_name", "merge_action").agg(F.count("*").alias("row_count"))
 
 
 def import_archive(workspace: Workspace, files: DataFrame) -> DataFrame:
@@ -143,7 +143,9 @@ def import_archive(workspace: Workspace, files: DataFrame) -> DataFrame:
     is_accepted = F.isnull("reject_reason")
     outputs = {
         "raw/archived_schedule": lines.where(is_accepted).drop("reject_reason", "line"),
-        "quarantine/archived_lines": lines.where(~is_accepted).select("file_id", "line_no", "league_id", "reject_reason", "line"),
+        "quarantine/archived_lines": lines.where(~is_accepted).select(
+            "file_id", "line_no", "league_id", "reject_reason", "line"
+        ),
     }
     concurrently(workspace.spark, lambda name: workspace.save(name, outputs[name]), outputs)
     return lines.drop("line")

@@ -58,7 +58,9 @@ def project(
         table.write_partitions(brackets.decide(brackets.next_pairings(feeders, seeds), chances, edge_to))
 
     def snapshot() -> DataFrame:
-        return keep_snapshot(of_season(table.read(), season), workspace.path(f"playoffs/from_{source}"), run_time(run_ts))
+        return keep_snapshot(
+            of_season(table.read(), season), workspace.path(f"playoffs/from_{source}"), run_time(run_ts)
+        )
 
     stages = {
         "round 1": open_and_play_first_round,

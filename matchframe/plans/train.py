@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from matchframe.models.model import OUTPUTS, GameModel, TrainingSet
 from matchframe.models.store import ModelStore, ModelUnavailable
 from matchframe.operators import feature_lists, metrics
 from matchframe.operators.features import RELATIVE_FEATURES, relative_features
+from matchframe.operators.versions import union_batches
 from matchframe.plans.stages import run_time
 from matchframe.session import concurrently
 from matchframe.sources.constants import constant_rows
@@ -96,7 +96,9 @@ def evaluate(
     A win model also gets a report of precision, recall and F1 per class.
     """
     held_out = split.held_out_games(split.with_split(table, test_share))
-    answers = forests.predict(held_out, models.values()).select("game_id", *TARGETS, *[OUTPUTS[name] for name in models])
+    answers = forests.predict(held_out, models.values()).select(
+        "game_id", *TARGETS, *[OUTPUTS[name] for name in models]
+    )
     scored = workspace.save("reports/held_out_predictions", answers)
     if "home_win" in models:
         workspace.save("reports/win_class_report", metrics.class_report(split.labelled(scored), []))
@@ -110,7 +112,11 @@ def prepare_search(table: DataFrame, folds: int = split.FOLDS, test_share: float
 
 
 def tune(
-    workspace: Workspace, training: TrainingSet, kind: str, grid: tuning.Grid | None = None, run_ts: datetime | None = None
+    workspace: Workspace,
+    training: TrainingSet,
+    kind: str,
+    grid: tuning.Grid | None = None,
+    run_ts: datetime | None = None,
 ) -> tuning.Search:
     """Search one kind of win model, write every candidate's score and save the best under its kind."""
     found = tuning.search(training, kind, grid)
@@ -144,14 +150,16 @@ def tune_and_compare(
     spark, run_ts = workspace.spark, run_time(run_ts)
     grids = grids or {kind: family.quick_grid for kind, family in tuning.FAMILIES.items()}
     training = prepare_search(table, folds, test_share)
-    searches = dict(zip(grids, concurrently(spark, lambda kind: tune(workspace, training, kind, grids[kind], run_ts), grids)))
+    searches = dict(
+        zip(grids, concurrently(spark, lambda kind: tune(workspace, training, kind, grids[kind], run_ts), grids))
+    )
 
     held_out = split.labelled(split.held_out_games(split.with_split(table, test_share, folds)))
-    answers = [
-        found.model.predict(held_out).select(F.lit(kind).alias("model_name"), "game_id", "label", "win_probability")
+    answers = {
+        kind: found.model.predict(held_out).select("game_id", "label", "win_probability")
         for kind, found in searches.items()
-    ]
-    scored = workspace.save("reports/comparison_predictions", reduce(DataFrame.unionByName, answers))
+    }
+    scored = workspace.save("reports/comparison_predictions", union_batches(answers, "model_name"))
     workspace.save("reports/confusion_matrix", metrics.confusion_matrix(scored, ["model_name"]))
     workspace.save("reports/class_report", metrics.class_report(scored, ["model_name"]))
     workspace.save("reports/top_features", top_features(spark, {kind: found.model for kind, found in searches.items()}))

@@ -50,7 +50,9 @@ def season_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw table: repeated rows, superseded rows and keys that point to nothing."""
-    return audits.key_audit(*read_tables(spark, data_dir, "game_schedule", "game_stats", "team_stats", "player_stats", "teams"))
+    return audits.key_audit(
+        *read_tables(spark, data_dir, "game_schedule", "game_stats", "team_stats", "player_stats", "teams")
+    )
 
 
 def boxscore_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

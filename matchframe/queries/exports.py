@@ -1,5 +1,7 @@
 """Getting data out. Each query returns what it wrote, as read back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from matchframe.columns import FIXTURE, sided
 from matchframe.functions.dates import file_stamp
 from matchframe.functions.numbers import finite
 from matchframe.operators import cleaning, reports
+from matchframe.operators.versions import union_batches
+from matchframe.plans import csv_tables, preprocess
 from matchframe.sources import schemas
 from matchframe.sources.csv_files import read_csv, write_csv
 from matchframe.sources.dataset import read_table, read_tables
@@ -47,11 +51,34 @@ def latest_predictions_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, path, records.schema).drop("json_record")
 
 
+def processed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all six processed tables as CSV, and count the columns and rows that load back from each."""
+    workspace = Workspace.fresh(spark, "export")
+    preprocess.clean(workspace, {name: read_table(spark, data_dir, name) for name in preprocess.CLEANERS})
+    preprocess.write_postgame_table(workspace)
+    counts = {
+        name: rows.agg(F.lit(len(rows.columns)).alias("column_count"), F.count("*").alias("row_count"))
+        for name, rows in csv_tables.export_processed(workspace).items()
+    }
+    return union_batches(counts, "table_name")
+
+
+def _stored_runs(spark: SparkSession, forecasts: DataFrame, by: Sequence[str]) -> SnapshotStore:
+    path = Workspace.fresh(spark, "snapshots").path("forecasts")
+    store = SnapshotStore(spark, path, schemas.INPUT_TABLES["game_forecasts"], by)
+    store.write(forecasts)
+    return store
+
+
 def prediction_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every model's runs as snapshots, store the last run again as a retry would, and list them."""
     forecasts = read_table(spark, data_dir, "game_forecasts").distinct()
-    path = Workspace.fresh(spark, "snapshots").path("forecasts")
-    store = SnapshotStore(spark, path, schemas.INPUT_TABLES["game_forecasts"], by=["model_name"])
-    store.write(forecasts)
+    store = _stored_runs(spark, forecasts, by=["model_name"])
     store.write(forecasts.where(F.col("run_ts") == forecasts.agg(F.max("run_ts")).scalar()))
     return reports.run_catalog(store.read())
+
+
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every run as a snapshot, and load the newest with its stamp without opening the others."""
+    newest = _stored_runs(spark, read_table(spark, data_dir, "game_forecasts").distinct(), by=[]).read_latest()
+    return newest.withColumn("file_timestamp", file_stamp(F.col("run_ts")))

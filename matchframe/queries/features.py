@@ -21,8 +21,8 @@ from matchframe.sources.workspace import Workspace, materialize
 
 def preprocess_model_data(spark: SparkSession, data_dir: str, recent_games: int = RECENT_GAMES) -> DataFrame:
     """Write the processed layer, and return its table of every completed game with 56 features in hindsight."""
-    workspace, names = Workspace.fresh(spark, "preprocess"), ["game_schedule", "game_stats", "team_stats", "player_stats"]
-    preprocess.clean(workspace, dict(zip(names, read_tables(spark, data_dir, *names))))
+    workspace = Workspace.fresh(spark, "preprocess")
+    preprocess.clean(workspace, {name: read_table(spark, data_dir, name) for name in preprocess.CLEANERS})
     return preprocess.write_postgame_table(workspace, recent_games)
 
 
@@ -51,7 +51,9 @@ def prediction_table(
     """Every upcoming game with both teams' figures in the latest season and their current form."""
     schedule, team_stats = read_tables(spark, data_dir, "game_schedule", "team_stats")
     season = choose_season(team_stats)
-    fixtures = cleaning.upcoming_games(schedule, as_of, days_ahead).select(*FIXTURE, F.lit(season).cast("string").alias("season"))
+    fixtures = cleaning.upcoming_games(schedule, as_of, days_ahead).select(
+        *FIXTURE, F.lit(season).cast("string").alias("season")
+    )
     return features.scoring_table(fixtures, team_profiles(spark, data_dir, season, as_of), fill)
 
 
@@ -98,7 +100,9 @@ def one_hot_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's conference and division as indicators; the vocabulary is saved for scoring."""
     teams = read_table(spark, data_dir, "teams")
     columns = encoding.categorical_columns(teams.columns)
-    vocabulary = Workspace.fresh(spark, "features").save("encoders/team_vocabulary", encoding.fit_vocabulary(teams, columns))
+    vocabulary = Workspace.fresh(spark, "features").save(
+        "encoders/team_vocabulary", encoding.fit_vocabulary(teams, columns)
+    )
     return encoding.indicator_rows(teams, ["team_id"], columns, vocabulary)
 
 
@@ -122,7 +126,9 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every completed game's 56 features as z-scores by the training games' figures, which are saved."""
-    games = materialize(with_split(postgame_features(spark, data_dir)).selectExpr("game_id", "split", "home_win", *POSTGAME_FEATURES))
+    games = materialize(
+        with_split(postgame_features(spark, data_dir)).selectExpr("game_id", "split", "home_win", *POSTGAME_FEATURES)
+    )
     scaling = _fit_scaling(games, POSTGAME_FEATURES)
     scaled = scaling.standardize(games)
     return scaled if scaling.rows else scaled.limit(0)

@@ -39,7 +39,15 @@ def pick_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The picks as lines of text, numbered in date order per model and league."""
     return reports.report_lines(_picks(spark, data_dir), read_table(spark, data_dir, "teams"), _PER_LEAGUE).select(
-        "model_name", "game_id", "league_id", "game_date", "line_no", "matchup", "score_line", "winner_line", "total_line"
+        "model_name",
+        "game_id",
+        "league_id",
+        "game_date",
+        "line_no",
+        "matchup",
+        "score_line",
+        "winner_line",
+        "total_line",
     )
 
 

@@ -22,7 +22,16 @@ def _games(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two rows per completed game, one from each team's point of view."""
     return form.team_game_log(_games(spark, data_dir)).select(
-        "game_id", "team_id", "league_id", "season", "game_date", "is_home", "opponent_id", "team_score", "opponent_score", "win"
+        "game_id",
+        "team_id",
+        "league_id",
+        "season",
+        "game_date",
+        "is_home",
+        "opponent_id",
+        "team_score",
+        "opponent_score",
+        "win",
     )
 
 
@@ -54,7 +63,9 @@ def rolling_boxscore_means(
     return form.rolling_means(_games(spark, data_dir).join(boxscores, "game_id", "left"), measures, recent_games)
 
 
-def latest_form(spark: SparkSession, data_dir: str, as_of: date = AS_OF, recent_games: int = form.RECENT_GAMES) -> DataFrame:
+def latest_form(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, recent_games: int = form.RECENT_GAMES
+) -> DataFrame:
     """Each team's form over its last games up to ``as_of``, in any season."""
     return form.latest_form(team_game_log(spark, data_dir), as_of, recent_games)
 
@@ -63,7 +74,8 @@ def incremental_form_update(spark: SparkSession, data_dir: str, since: datetime
     """Build the form table as it stood at ``since``, update it with what came later, and list the changes."""
     schedule, workspace = read_table(spark, data_dir, "game_schedule"), Workspace.fresh(spark, "form")
     preprocess.write_form(workspace, schedule.where(F.col("fetched_at") < moment_literal(since)))
-    return preprocess.update_form(workspace, schedule, since).drop("old_season")
+    changes = preprocess.update_form(workspace, schedule, since)
+    return changes.where(F.col("change_type") != "rescore").drop("old_season", *form.FORM_INPUTS)
 
 
 def team_season_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.operators import seasons as season_rules
+from matchframe.operators.cleaning import numeric_scores
+from matchframe.operators.versions import union_batches
 from matchframe.plans import collect
 from matchframe.sources import payloads
+from matchframe.sources.csv_files import parse_archived_schedules
 from matchframe.sources.dataset import read_table, read_tables
 from matchframe.sources.workspace import Workspace
 
@@ -18,7 +21,9 @@ def flatten_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.flatten_teams(read_table(spark, data_dir, "api_responses"))
 
 
-def flatten_schedule(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def flatten_schedule(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """One row per game in every landed schedule, optionally within a range of dates."""
     return payloads.flatten_schedule(read_table(spark, data_dir, "api_responses"), start, end)
 
@@ -40,7 +45,9 @@ def flatten_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unusable responses; say why, and which requests must be made again."""
-    rejected = collect.quarantine_responses(Workspace.fresh(spark, "rejects"), read_table(spark, data_dir, "api_responses"))
+    rejected = collect.quarantine_responses(
+        Workspace.fresh(spark, "rejects"), read_table(spark, data_dir, "api_responses")
+    )
     return rejected.select("response_id", "endpoint", "league_id", "reason", "needs_refetch")
 
 
@@ -70,3 +77,17 @@ def season_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_schedule_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived schedule files into one typed table; bad lines come with their reason."""
     return collect.import_archive(Workspace.fresh(spark, "archive"), read_table(spark, data_dir, "schedule_files"))
+
+
+def schedule_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing of a game from the archive, the stored table and the responses, as one table.
+
+    Repeats are kept, ``source`` says where a row is from, and columns that its source lacks are null.
+    """
+    files, stored, responses = read_tables(spark, data_dir, "schedule_files", "game_schedule", "api_responses")
+    batches = {
+        "archive": parse_archived_schedules(files).where(F.isnull("reject_reason")),
+        "stored": numeric_scores(stored),
+        "landed": payloads.flatten_schedule(responses),
+    }
+    return union_batches(batches, "source").select("source", *stored.columns)

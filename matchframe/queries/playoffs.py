@@ -31,6 +31,12 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conference_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known team that competes for an eastern or western seed in a season, with its points."""
+    contenders = standings.conference_split(_figures(spark, data_dir))
+    return contenders.select(*LEAGUE_SEASON, "team_id", "conference", "division", "conference_code", "pts")
+
+
 def conference_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight seeds of the eastern and western conference of every league and season."""
     return standings.conference_seeds(_figures(spark, data_dir))

@@ -40,7 +40,9 @@ def stream_team_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's weekly accuracy, kept current from the streams of forecasts and results."""
     live = LiveAccuracy(Workspace.fresh(spark, "stream"))
-    await_all(live.start(stream_table(spark, data_dir, "game_forecasts"), stream_table(spark, data_dir, "game_schedule")))
+    await_all(
+        live.start(stream_table(spark, data_dir, "game_forecasts"), stream_table(spark, data_dir, "game_schedule"))
+    )
     return live.read()
 
 
@@ -49,5 +51,9 @@ def refresh_predictions_stream(spark: SparkSession, data_dir: str, as_of: date =
     season = choose_season(read_table(spark, data_dir, "team_stats"))
     profiles = materialize(team_profiles(spark, data_dir, season, as_of))
     live = LivePredictions(Workspace.fresh(spark, "stream"))
-    await_all(live.start(stream_table(spark, data_dir, "game_schedule"), profiles, saved_models(spark, data_dir), lambda: as_of))
+    await_all(
+        live.start(
+            stream_table(spark, data_dir, "game_schedule"), profiles, saved_models(spark, data_dir), lambda: as_of
+        )
+    )
     return live.read()

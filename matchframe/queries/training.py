@@ -32,7 +32,9 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save all three forests on the 56 features in hindsight, and report their held-out quality."""
     workspace = Workspace.fresh(spark, "train")
     table = workspace.table("processed/model_data").write(postgame_features(spark, data_dir))
-    _, quality = train.evaluate(workspace, table, train.train_forests(train.model_store(workspace, hindsight=True), table))
+    _, quality = train.evaluate(
+        workspace, table, train.train_forests(train.model_store(workspace, hindsight=True), table)
+    )
     return quality
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from matchframe.functions.dates import parse_day
 from matchframe.functions.numbers import parse_measure, parse_whole
+from matchframe.sources.files import FilePath
 
 # RFC 4180 quoting, and no trimming: white space and line breaks inside a value survive.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -31,6 +32,7 @@ ARCHIVE_HEADER = {
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write CSV files with a header, replacing the previous export."""
+    FilePath(rows.sparkSession, path).check_replaceable()
     writer = rows.write.options(**_DIALECT, emptyValue="", partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).csv(path, mode="overwrite")
 
@@ -47,7 +49,9 @@ def read_csv(spark: SparkSession, path: str, schema: str, partition_by: Sequence
     declared = StructType.fromDDL(schema)
     present = [*header, *partition_by] if header else declared.names
     text = reader.schema(StructType([StructField(name, StringType()) for name in present])).csv(path)
-    return text.select(*[_typed(F.col(field.name) if field.name in present else F.lit(None), field) for field in declared])
+    return text.select(
+        *[_typed(F.col(field.name) if field.name in present else F.lit(None), field) for field in declared]
+    )
 
 
 def _typed(text: Column, field: StructField) -> Column:

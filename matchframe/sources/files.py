@@ -9,7 +9,7 @@ class FilePath:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "FilePath":
@@ -24,11 +24,19 @@ class FilePath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in this file or folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def check_replaceable(self) -> None:
+        """Raise unless this is new, empty or an earlier output of Spark, so that a mistyped path costs no files."""
+        if not any((self / marker).exists() for marker in ("_SUCCESS", "_temporary")) and self.names():
+            raise FileExistsError(f"{self.path} holds files that aren't an earlier export")
+
     def signature(self) -> str:
         """Text that changes when this file or folder is rewritten or added to."""
         status = self._system.getFileStatus(self._path)
-        size = self._system.getContentSummary(self._path).getLength()
-        return f"{status.getPath().toString()} {size} {status.getModificationTime()}"
+        return f"{status.getPath().toString()} {self.size()} {status.getModificationTime()}"
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -47,3 +55,18 @@ class FilePath:
     def rename(self, target: "FilePath") -> None:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
+
+
+class OwnFolder(FilePath):
+    """A folder that this application creates, and therefore may remove. It does so at the latest when it ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchframe.sources.files import FilePath
+
 
 def write_records(rows: DataFrame, path: str) -> None:
     """Write one JSON object per line, replacing the previous export. Nulls are written, not left out."""
+    FilePath(rows.sparkSession, path).check_replaceable()
     rows.write.json(path, mode="overwrite", ignoreNullFields=False)
 
 

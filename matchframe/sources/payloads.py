@@ -69,7 +69,9 @@ def documents(responses: DataFrame, endpoint: str) -> DataFrame:
 
 
 def _measures(stat: Column, measures: dict[str, str], prefix: str = "") -> list[Column]:
-    return [parse_measure(stat[SERVICE_NAMES.get(name, name)], kind).alias(prefix + name) for name, kind in measures.items()]
+    return [
+        parse_measure(stat[SERVICE_NAMES.get(name, name)], kind).alias(prefix + name) for name, kind in measures.items()
+    ]
 
 
 def _entries(rows: DataFrame, array: str, entry: str, number: str) -> DataFrame:
@@ -122,7 +124,9 @@ def flatten_boxscores(responses: DataFrame) -> DataFrame:
     measures = [
         measure
         for side in SIDES
-        for measure in _measures(F.col(f"document.teams.{side}.teamStats.teamSkaterStats"), BOXSCORE_MEASURES, f"{side}_")
+        for measure in _measures(
+            F.col(f"document.teams.{side}.teamStats.teamSkaterStats"), BOXSCORE_MEASURES, f"{side}_"
+        )
     ]
     return documents(responses, "boxscore").select(*RESPONSE, "game_id", *measures)
 
@@ -167,7 +171,10 @@ def flatten_player_stats(responses: DataFrame) -> DataFrame:
         "season",
         F.col("entry.person.id").alias("player_id"),
         F.coalesce("entry.person.fullName", F.lit("")).alias("player_name"),
-        *[F.coalesce(f"entry.position.{part}", F.lit("")).alias(f"position_{part}") for part in ("name", "type", "code")],
+        *[
+            F.coalesce(f"entry.position.{part}", F.lit("")).alias(f"position_{part}")
+            for part in ("name", "type", "code")
+        ],
     )
     entries = entries.where(F.col("player_id") != 0)
     players = lookup(entries, _player_figures(responses), ["player_id", "season"], ["response_id", "entry_no"])

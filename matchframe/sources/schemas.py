@@ -95,7 +95,8 @@ WORKSPACE_TABLES = {
         ("season",),
     ),
     "processed/form": (
-        f"game_id bigint, team_id bigint, season string, game_date date, {ddl(FORM_MEASURES)}",
+        f"game_id bigint, team_id bigint, season string, game_date date, {ddl(FORM_MEASURES)}, "
+        "win double, team_score bigint, opponent_score bigint",
         ("season",),
     ),
     "playoffs/brackets": (INPUT_TABLES["playoff_brackets"], ("season",)),

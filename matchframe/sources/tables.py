@@ -68,6 +68,9 @@ class Table:
         Both are read more than once, so pass written tables rather than long plans.
         """
         self.recover()
+        if not self.exists():
+            self._save(added, "static")
+            return
         locator = list(dict.fromkeys([*key, *self.partition_by]))
         touched = added.select(locator)
         if removed is not None:

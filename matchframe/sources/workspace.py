@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe.sources.files import OwnFolder
 from matchframe.sources.schemas import WORKSPACE_TABLES
 from matchframe.sources.tables import Table
 
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: the session's ``spark.checkpoint.dir``.
@@ -60,10 +66,31 @@ class Workspace:
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def scratch(spark: SparkSession) -> Workspace:
+    """A new folder for intermediate results, removed when the application or :func:`scratch_scope` ends."""
+    workspace = Workspace.fresh(spark, "scratch/step")
+    folder = OwnFolder(spark, workspace.root)
+    _scope.get([]).append(folder)
+    return workspace
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate results made inside the block when it ends, as a long-running stream must."""
+    made: list[OwnFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor.
 
     Unlike a cache or an RDD checkpoint, the Parquet copy lets each later use prune columns, and gives
-    the planner a true size.
+    the planner a true size. It is read in the session ``spark``, by default that of ``rows``.
     """
-    return Workspace.fresh(rows.sparkSession, "scratch/step").save("rows", rows)
+    return scratch(spark or rows.sparkSession).save("rows", rows)

@@ -57,7 +57,9 @@ def game_changes(**feeds: Feed) -> DataFrame:
         games = json.loads(state.get[0]) if state.exists else {}
         before = {}
         for chunk in chunks:
-            for game, slot, version, record in zip(*(chunk[name].tolist() for name in ("game_id", "slot", "version", "record"))):
+            for game, slot, version, record in zip(
+                *(chunk[name].tolist() for name in ("game_id", "slot", "version", "record"))
+            ):
                 slots = games.setdefault(str(game), {})
                 if slot not in slots or slots[slot][0] < version:
                     if game not in before:
@@ -78,7 +80,9 @@ def game_changes(**feeds: Feed) -> DataFrame:
         fetches.mapInPandas(newest_per_chunk, fetches.schema)
         .withColumn("block", F.shiftright("game_id", _BLOCK_BITS))
         .groupBy("block")
-        .applyInPandasWithState(track, "game_id bigint, sign int, records string", "games string", "update", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(
+            track, "game_id bigint, sign int, records string", "games string", "update", GroupStateTimeout.NoTimeout
+        )
     )
     record_types = [StructField(name, feed.rows.select(feed.record).schema[0].dataType) for name, feed in feeds.items()]
     parsed = tracked.withColumn("records", F.from_json("records", ArrayType(StructType(record_types)), LOSSLESS_JSON))
@@ -88,7 +92,9 @@ def game_changes(**feeds: Feed) -> DataFrame:
 def _encode(name: str, feed: Feed) -> DataFrame:
     """A feed's rows as text, so that one state function serves all feeds and pandas converts no types."""
     types = dict(feed.rows.dtypes)
-    numbers = [F.unix_micros(part) if types[part] == "timestamp" else F.col(part).cast("bigint") for part in feed.version]
+    numbers = [
+        F.unix_micros(part) if types[part] == "timestamp" else F.col(part).cast("bigint") for part in feed.version
+    ]
     # With the sign bit flipped, fixed-width hexadecimal sorts as the numbers do.
     sortable = [F.lpad(F.hex(number.bitwiseXOR(F.lit(-(2**63)))), 16, "0") for number in numbers]
     record = F.when(feed.record.isNotNull(), F.to_json(F.struct(feed.record.alias(name)), LOSSLESS_JSON)).otherwise("")

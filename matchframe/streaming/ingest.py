@@ -28,7 +28,9 @@ class LiveGames:
         measures, week = schemas.ddl(sided_types(BOXSCORE_MEASURES)), ["fetched_week"]
         self.games = self._folder.table("games", f"{schemas.GAME}, fetched_week string", week)
         self.boxscores = self._folder.table("boxscores", f"game_id bigint, {measures}, fetched_week string", week)
-        self.finals = self._folder.table("finals", f"{schemas.GAME}, has_boxscore boolean, {measures}, fetched_week string", week)
+        self.finals = self._folder.table(
+            "finals", f"{schemas.GAME}, has_boxscore boolean, {measures}, fetched_week string", week
+        )
         self.rejects = self._quarantine.table("table", f"{schemas.INPUT_TABLES['api_responses']}, reason string")
 
     def start(self, responses: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -39,7 +41,9 @@ class LiveGames:
             rows = FEEDS[name].flatten(responses).withColumn("fetched_week", week)
             return Feed(rows, FEEDS[name].version, F.struct(*[column for column in columns if column != "game_id"]))
 
-        changes = game_changes(listing=feed("game_schedule", self.games.columns), boxscore=feed("game_stats", self.boxscores.columns))
+        changes = game_changes(
+            listing=feed("game_schedule", self.games.columns), boxscore=feed("game_stats", self.boxscores.columns)
+        )
         unusable = payloads.judge_responses(responses).dropna(subset="reason")
         return [
             self._folder.follow(changes, self._apply, every),

@@ -58,7 +58,9 @@ class LivePredictions:
             changed = changes.where(F.col("sign") > 0).select("game_id", F.inline("fixture"))
             self._fixtures.rewrite(unchanged.unionByName(changed).where(F.col("game_date") >= as_of))
 
-            games = features.scoring_table(self._fixtures.read().where(cleaning.is_upcoming(as_of, days_ahead)), profiles)
+            games = features.scoring_table(
+                self._fixtures.read().where(cleaning.is_upcoming(as_of, days_ahead)), profiles
+            )
             self._snapshot(batch_id).write(reports.with_picks(forests.predict(games, models.values())))
 
         return self._folder.follow(game_changes(fixture=feed), refresh, every)

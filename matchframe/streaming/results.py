@@ -18,7 +18,7 @@ from matchframe.operators.history import number_rows
 from matchframe.operators.reports import picks_home
 from matchframe.operators.skew import lookup
 from matchframe.operators.standings import LEAGUE_SEASON
-from matchframe.sources.schemas import ddl
+from matchframe.sources import schemas
 from matchframe.sources.workspace import Workspace, materialize
 from matchframe.streaming.changes import Feed, game_changes
 from matchframe.streaming.runner import StreamFolder
@@ -32,9 +32,12 @@ def _result_feed(schedule: DataFrame, columns: Sequence[str | Column]) -> Feed:
     return Feed(cleaning.numeric_scores(schedule), ["fetched_at"], record)
 
 
-def _signed_log(changes: DataFrame) -> DataFrame:
-    games = changes.select("game_id", "sign", F.inline("result")).withColumn("home_win", cleaning.home_win())
-    return form.team_game_log(games)
+def _signed_games(changes: DataFrame) -> DataFrame:
+    return changes.select("game_id", "sign", F.inline("result"))
+
+
+def _log_of(games: DataFrame) -> DataFrame:
+    return form.team_game_log(games.withColumn("home_win", cleaning.home_win()))
 
 
 def _adjusted(stored: DataFrame, signed: DataFrame, key: Sequence[str], totals: Sequence[str]) -> DataFrame:
@@ -50,7 +53,8 @@ class LiveStandings:
     def __init__(self, workspace: Workspace):
         self._folder = StreamFolder(workspace, "standings")
         counts = ["games_played", "wins", "losses", "ot_losses", "pts", "goals_for", "goals_against"]
-        schema = f"league_id bigint, season string, team_id bigint, {ddl(dict.fromkeys(counts, 'bigint'))}, standing int"
+        record = schemas.ddl(dict.fromkeys(counts, "bigint"))
+        schema = f"league_id bigint, season string, team_id bigint, {record}, standing int"
         self._table = self._folder.table("table", schema, ["season"])
 
     def start(self, schedule: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -63,18 +67,22 @@ class LiveStandings:
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         if self._table.recover() == batch_id:
             return
-        log = rollups.with_record_tallies(_signed_log(changes))
+        log = rollups.with_record_tallies(_log_of(_signed_games(changes)))
         seasons = self._table.partitions_of(log)
-        records = _adjusted(self._table.read_partitions(seasons), log, [*LEAGUE_SEASON, "team_id"], rollups.RECORD_TALLIES)
+        records = _adjusted(
+            self._table.read_partitions(seasons), log, [*LEAGUE_SEASON, "team_id"], rollups.RECORD_TALLIES
+        )
         with_points = records.withColumn("pts", rollups.standings_points()).withColumn("deficit", -F.col("pts"))
-        self._table.rewrite(number_rows(with_points, LEAGUE_SEASON, ["deficit", "team_id"], "standing"), seasons, batch_id)
+        self._table.rewrite(
+            number_rows(with_points, LEAGUE_SEASON, ["deficit", "team_id"], "standing"), seasons, batch_id
+        )
 
 
 class LiveForm:
     """Every team's form over its last games, in any season.
 
     A struck result lets an older game back into the window, so each team keeps a ``reserve`` of games
-    beyond it. Only a team that uses up its reserve has its games looked up in the ledger.
+    beyond it. Only a team that uses up its reserve has its games looked up in the ledger of all changes.
     """
 
     _GAME = [*form.GAME_ORDER, *form.FORM_INPUTS]
@@ -83,10 +91,14 @@ class LiveForm:
         form.check_window(recent_games)
         self._window, self._depth = recent_games, recent_games + reserve
         self._folder = StreamFolder(workspace, "form")
+        self._ledger = self._folder.table(
+            "ledger", f"{schemas.FIXTURE}, home_score bigint, away_score bigint, sign int, batch bigint", ["batch"]
+        )
         self._table = self._folder.table(
             "table",
-            f"team_id bigint, games_in_window bigint, last_game_date date, {ddl(FORM_MEASURES)}, games bigint, "
-            "recent array<struct<game_date: date, game_id: bigint, win: double, team_score: bigint, opponent_score: bigint>>",
+            f"team_id bigint, games_in_window bigint, last_game_date date, {schemas.ddl(FORM_MEASURES)}, games bigint, "
+            "recent array<struct<game_date: date, game_id: bigint, win: double, "
+            "team_score: bigint, opponent_score: bigint>>",
         )
 
     def start(self, schedule: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -99,7 +111,9 @@ class LiveForm:
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         if self._table.recover() == batch_id:
             return
-        teams = self._advance(self._table.read_or_empty(), _signed_log(changes))
+        games = _signed_games(changes)
+        self._ledger.write_partitions(games.withColumn("batch", F.lit(batch_id)))
+        teams = self._advance(self._table.read_or_empty(), _log_of(games))
         if not changes.where(F.col("sign") < 0).isEmpty():
             teams = self._refill(materialize(teams))
         self._table.rewrite(self._with_form(teams), change_id=batch_id)
@@ -135,9 +149,11 @@ class LiveForm:
         short = teams.where(is_short).select("team_id", "games")
         if short.isEmpty():
             return teams
-        history = lookup(_signed_log(self._folder.ledger()), materialize(short), ["team_id"], ["game_id"])
+        history = lookup(_log_of(self._ledger.read()), materialize(short), ["team_id"], ["game_id"])
         standing = history.dropna(subset="games").groupBy("team_id", *self._GAME).agg(F.sum("sign").alias("sign"))
-        return teams.where(~is_short).unionByName(short.join(self._newest(standing.where(F.col("sign") > 0)), "team_id"))
+        return teams.where(~is_short).unionByName(
+            short.join(self._newest(standing.where(F.col("sign") > 0)), "team_id")
+        )
 
     def _with_form(self, teams: DataFrame) -> DataFrame:
         window = F.slice("recent", 1, self._window)
@@ -161,12 +177,18 @@ class LiveAccuracy:
 
     def __init__(self, workspace: Workspace):
         self._folder = StreamFolder(workspace, "accuracy")
-        self._table = self._folder.table("table", "model_name string, week_start date, games bigint, correct bigint, accuracy double")
+        self._table = self._folder.table(
+            "table", "model_name string, week_start date, games bigint, correct bigint, accuracy double"
+        )
 
     def start(self, forecasts: DataFrame, schedule: DataFrame, every: str | None = None) -> StreamingQuery:
-        pick = F.when(is_probability(F.col("win_probability")), F.struct("model_name", picks_home().alias("picks_home")))
+        pick = F.when(
+            is_probability(F.col("win_probability")), F.struct("model_name", picks_home().alias("picks_home"))
+        )
         outcome = [week_start(F.col("game_date")).alias("week_start"), cleaning.home_win().alias("home_win")]
-        changes = game_changes(forecast=Feed(forecasts, ["run_ts"], pick, per="model_name"), result=_result_feed(schedule, outcome))
+        changes = game_changes(
+            forecast=Feed(forecasts, ["run_ts"], pick, per="model_name"), result=_result_feed(schedule, outcome)
+        )
         return self._folder.follow(changes, self._apply, every)
 
     def read(self) -> DataFrame:
@@ -177,6 +199,8 @@ class LiveAccuracy:
             return
         decided = changes.select("sign", "forecast", F.inline("result")).where(F.col("home_win") != 0.5)
         is_right = F.col("picks_home") == (F.col("home_win") == 1)
-        pairs = decided.select("*", F.inline("forecast")).withColumns({"games": F.lit(1), "correct": is_right.cast("int")})
+        pairs = decided.select("*", F.inline("forecast")).withColumns(
+            {"games": F.lit(1), "correct": is_right.cast("int")}
+        )
         weeks = _adjusted(self._table.read_or_empty(), pairs, ["model_name", "week_start"], ["games", "correct"])
         self._table.rewrite(weeks.withColumn("accuracy", F.col("correct") / F.col("games")), change_id=batch_id)

@@ -1,4 +1,4 @@
-"""What the streams share: their folders, triggers and a ledger of the changes in each batch."""
+"""What the streams share: their folders, their triggers and how batches are handed on."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchframe.sources.tables import Table
-from matchframe.sources.workspace import Workspace
+from matchframe.sources.workspace import Workspace, materialize, scratch_scope
 
 
 @dataclass(frozen=True)
 class StreamFolder:
-    """One stream's checkpoint, ledger and tables, under ``streams/<name>`` in a workspace."""
+    """One stream's checkpoint and tables, under ``streams/<name>`` in a workspace."""
 
     workspace: Workspace
     name: str
@@ -29,21 +29,19 @@ class StreamFolder:
         return triggered.option("checkpointLocation", self.path("checkpoint")).start()
 
     def follow(self, changes: DataFrame, apply: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
-        """Write each batch of changes to the ledger, then hand it to ``apply`` with its number.
+        """Hand each batch of changes to ``apply`` with its number.
 
-        ``apply`` may use the batch any number of times. After a stop it gets the last one again,
-        with the same rows and number, so it has to be safe to repeat.
+        The batch is written first, so ``apply`` may use it any number of times. After a stop it gets
+        the last one again, with the same rows and number, so it has to be safe to repeat.
         """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            apply(self.workspace.save(f"streams/{self.name}/ledger/batch={batch_id}", batch), batch_id)
+            # A stateful stream's own session has adaptive execution turned off; the workspace's hasn't.
+            with scratch_scope():
+                apply(materialize(batch, self.workspace.spark), batch_id)
 
         return self.start(changes.writeStream.outputMode("update").foreachBatch(on_batch), every)
 
-    def ledger(self) -> DataFrame:
-        """The changes of all batches so far."""
-        return self.workspace.spark.read.parquet(self.path("ledger")).drop("batch")
-
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the queries have ended. If one fails, stop the others and raise its error."""

@@ -25,7 +25,9 @@ def hour(number: float) -> datetime:
     return datetime(2025, 1, 1, tzinfo=timezone.utc) + timedelta(hours=number)
 
 
-def game(game_id: int, home: int | None, away: int | None, home_score: object = 3, away_score: object = 2, **rest) -> dict:
+def game(
+    game_id: int, home: int | None, away: int | None, home_score: object = 3, away_score: object = 2, **rest
+) -> dict:
     """A row of the raw schedule: a final game on the day of its id, unless ``rest`` says otherwise."""
     return {
         "game_id": game_id,
@@ -74,7 +76,9 @@ def boxscore_response(response_id: int, game_id: int | None, home: dict, **rest)
 def arrow_table(schema: str, rows: Sequence[dict | tuple]) -> pa.Table:
     """Rows under a DDL schema or that of the named input table; what a dict leaves out is null."""
     fields = to_arrow_schema(StructType.fromDDL(INPUT_TABLES.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[dict | tuple] = ()) -> DataFrame:

@@ -33,14 +33,18 @@ class _Maker:
         return 2**40 + self.pick([0, self.random.randrange(400), self.random.randrange(400)])
 
     def day(self) -> date:
-        return date(2025, 3, 1) + timedelta(days=self.pick([-3, self.random.randint(-190, 9), self.random.randint(-9, 9)]))
+        return date(2025, 3, 1) + timedelta(
+            days=self.pick([-3, self.random.randint(-190, 9), self.random.randint(-9, 9)])
+        )
 
     def measures(self, kinds: dict[str, str]) -> dict:
         odd = {"bigint": [None, 0, -1], "double": [None, 0.0, math.nan, math.inf, -math.inf, 47.25]}
         return {name: self.pick([*odd[kind], *range(1, 9)]) for name, kind in kinds.items()}
 
     def probability(self) -> float | None:
-        return self.pick([None, math.nan, -1.0, 1.5, 0.0, 0.5, 0.5, 1.0, *[self.random.randrange(100) / 100 for _ in range(12)]])
+        return self.pick(
+            [None, math.nan, -1.0, 1.5, 0.0, 0.5, 0.5, 1.0, *[self.random.randrange(100) / 100 for _ in range(12)]]
+        )
 
     def fetches(self, count: int, make, stamp: str = "fetched_at") -> list[dict]:
         """Rows at distinct times from mid-December to March, and exact repeats of some."""
@@ -108,7 +112,12 @@ class _Maker:
         def listed() -> dict:
             state = {"abstractGameState": self.pick(["Final", "Final", "Preview", None])}
             venue = self.pick([None, {}, [], {"name": self.pick(NAMES)}])
-            return {"gamePk": identity(self.game_id() + 300), "teams": {"home": side(), "away": side()}, "status": state, "venue": venue}
+            return {
+                "gamePk": identity(self.game_id() + 300),
+                "teams": {"home": side(), "away": side()},
+                "status": state,
+                "venue": venue,
+            }
 
         def directory_entry() -> dict:
             year = self.pick([1917, "1967", "n/a", 1999.0, 1999.5, None])
@@ -116,19 +125,34 @@ class _Maker:
 
         def roster_entry() -> dict:
             position = self.pick([{"type": "Goalie", "code": "G"}, {"type": "Forward"}, None])
-            return {"person": {"id": identity(self.random.randrange(6)), "fullName": self.pick(NAMES)}, "position": position}
+            return {
+                "person": {"id": identity(self.random.randrange(6)), "fullName": self.pick(NAMES)},
+                "position": position,
+            }
 
         def player_split() -> dict:
             figures = self.stat({"games": "bigint", **SKATER_MEASURES, **GOALIE_MEASURES})
-            return {"season": self.pick(SEASONS[:6]), "stat": self.pick([figures, figures, figures, {}, None, {"x": 1}])}
+            return {
+                "season": self.pick(SEASONS[:6]),
+                "stat": self.pick([figures, figures, figures, {}, None, {"x": 1}]),
+            }
 
         documents = {
             "teams": {"teams": self.some(directory_entry)},
             "schedule": {
-                "dates": self.some(lambda: {"date": self.pick([*[str(self.day())] * 5, "TBD", "2025-02-30", "2025-3-1"]), "games": self.some(listed)})
+                "dates": self.some(
+                    lambda: {
+                        "date": self.pick([*[str(self.day())] * 5, "TBD", "2025-02-30", "2025-3-1"]),
+                        "games": self.some(listed),
+                    }
+                )
+            },
+            "boxscore": {
+                "teams": {"home": {"teamStats": {"teamSkaterStats": self.stat(BOXSCORE_MEASURES)}}, "away": {}}
+            },
+            "team_stats": {
+                "teams": [{"teamStats": [{"splits": self.some(lambda: {"stat": self.stat(TEAM_MEASURES)})}]}]
             },
-            "boxscore": {"teams": {"home": {"teamStats": {"teamSkaterStats": self.stat(BOXSCORE_MEASURES)}}, "away": {}}},
-            "team_stats": {"teams": [{"teamStats": [{"splits": self.some(lambda: {"stat": self.stat(TEAM_MEASURES)})}]}]},
             "roster": {"roster": self.some(roster_entry)},
             "player_stats": {"stats": [{"splits": self.some(player_split)}]},
         }
@@ -163,7 +187,9 @@ class _Maker:
             "crowd": ["100"],
         }
         header = self.random.sample(sorted(fields), self.pick([6, 7, 7, 7]))
-        lines = [",".join(self.pick(fields[name]) for name in header) + self.pick(["", "", "", "", ","]) for _ in range(12)]
+        lines = [
+            ",".join(self.pick(fields[name]) for name in header) + self.pick(["", "", "", "", ","]) for _ in range(12)
+        ]
         return self.pick(["\n", "\r\n"]).join([",".join(header), *lines, "", "1,2", lines[0], ""])
 
     def brackets(self) -> list[dict]:
@@ -199,20 +225,37 @@ class _Maker:
 
         return {
             "teams": [
-                (team, self.pick([1] * 8 + [2, 2, None]), *self.random.choices(NAMES, k=2), self.pick(conferences), self.pick(NAMES), self.pick([None, 1917]))
+                (
+                    team,
+                    self.pick([1] * 8 + [2, 2, None]),
+                    *self.random.choices(NAMES, k=2),
+                    self.pick(conferences),
+                    self.pick(NAMES),
+                    self.pick([None, 1917]),
+                )
                 for team in TEAMS[:-3]
             ],
             "game_schedule": self.fetches(1000, self.game),
-            "game_stats": self.fetches(800, lambda: {"game_id": self.game_id(), **self.measures(sided_types(BOXSCORE_MEASURES))}),
+            "game_stats": self.fetches(
+                800, lambda: {"game_id": self.game_id(), **self.measures(sided_types(BOXSCORE_MEASURES))}
+            ),
             "team_stats": self.fetches(900, team_season),
             "player_stats": self.fetches(600, self.player),
             "api_responses": self.responses(),
-            "schedule_files": [(number, 1, "a.csv", text) for number, text in enumerate([None, "", "date", *[self.csv_text() for _ in range(8)]])],
+            "schedule_files": [
+                (number, 1, "a.csv", text)
+                for number, text in enumerate([None, "", "date", *[self.csv_text() for _ in range(8)]])
+            ],
             "game_forecasts": self.forecasts(),
             "matchup_odds": self.fetches(1500, quote),
             "playoff_brackets": self.brackets(),
             "feature_lists": [
-                (1, "win", hour(1), ["home_pts", "Home_Pts", None, "away_ot_losses", "home_pts", "home_score", "a`b'c"]),
+                (
+                    1,
+                    "win",
+                    hour(1),
+                    ["home_pts", "Home_Pts", None, "away_ot_losses", "home_pts", "home_score", "a`b'c"],
+                ),
                 (2, "win", hour(0), ["away_pts"]),
                 (3, "score", hour(0), ["x"]),
                 (4, "score", hour(0), ["home_pts", "away_shots_allowed", "home_wins", "home_hits"]),

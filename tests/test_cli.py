@@ -5,6 +5,10 @@ import pytest
 
 from matchframe import cli
 from matchframe.models.store import ModelUnavailable
+from matchframe.plans.csv_tables import HEADER_NAMES, LEAGUE_FILES
+from matchframe.queries.features import postgame_features
+from matchframe.sources.schemas import KEYS
+from tests.compare import assert_rows, duckdb_over
 
 
 @pytest.fixture
@@ -40,3 +44,22 @@ def test_a_tuned_model_writes_a_report_in_date_order(run, workspace):
 
 def test_a_stream_runs_once_over_what_has_landed(run):
     assert "standing" in run("stream", "standings")
+
+
+def test_from_a_leagues_csv_files_to_predictions_and_playoffs(spark, tiny_dir, tmp_path, capsys):
+    connection = duckdb_over(tiny_dir)
+    for name, file_name in LEAGUE_FILES.items():
+        newest_first = "" if name == "teams" else "ORDER BY fetched_at DESC"
+        rows = connection.sql(f"SELECT DISTINCT ON ({', '.join(KEYS[name])}) * FROM {name} {newest_first}")
+        table = rows.to_arrow_table().to_pandas().drop(columns=["league_id", "fetched_at"], errors="ignore")
+        table.rename(columns=HEADER_NAMES).to_csv(tmp_path / file_name, index=False)
+
+    def run(*arguments: str) -> str:
+        cli.main([*arguments, "--data", str(tmp_path / "tables"), "--workspace", str(tmp_path / "workspace")])
+        return capsys.readouterr().out
+
+    run("import-csv", str(tmp_path))
+    assert_rows(postgame_features(spark, str(tmp_path / "tables")), postgame_features(spark, tiny_dir))
+    assert "|2025-03-02|" in run("run", "--as-of", "2025-03-01", "--no-retrain")
+    assert "predicted_total" in run("matchup", "101", "404")
+    assert run("playoffs", "project", "--source", "model").count("defeats") == 15

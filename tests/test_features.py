@@ -32,14 +32,18 @@ def test_only_the_latest_row_decides_whether_a_game_counts(spark, workspace):
         game(7, 1, 2, status="Preview", game_date=day(90), fetched_at=hour(1)),
     ]
     schedule = frame(spark, "game_schedule", rows)
-    assert_rows(preprocess.screen_results(workspace, schedule).select("game_id", "total_score", "home_win"), [(1, 3, 1.0)])
+    assert_rows(
+        preprocess.screen_results(workspace, schedule).select("game_id", "total_score", "home_win"), [(1, 3, 1.0)]
+    )
     quarantined = spark.read.parquet(workspace.path("quarantine/games")).select("game_id", "reason")
     assert_rows(quarantined, [(3, "same_team"), (4, "no_team"), (5, "no_date")])
     assert_rows(cleaning.upcoming_games(schedule, day(0)).select("game_id", "days_ahead"), [(2, 2), (6, 6)])
 
 
 def test_latest_form_counts_a_tie_as_half_a_win(spark):
-    games = completed(spark, [game(1, 1, 2, 3, 2), game(2, 3, 4, 1, 4), game(3, 2, 3, 5, 2), game(4, 4, 1, 3, 3), game(9, 1, 2)])
+    games = completed(
+        spark, [game(1, 1, 2, 3, 2), game(2, 3, 4, 1, 4), game(3, 2, 3, 5, 2), game(4, 4, 1, 3, 3), game(9, 1, 2)]
+    )
     assert_rows(
         form.latest_form(form.team_game_log(games), as_of=day(4)).select("team_id", *FORM_MEASURES),
         [(1, 1.5, 3.0, 2.5), (2, 1.0, 3.5, 2.5), (3, 0.0, 1.5, 4.5), (4, 1.5, 3.5, 2.0)],
@@ -60,7 +64,10 @@ def test_a_result_never_reaches_its_own_or_earlier_pregame_features(spark):
     def features_with(third_score: int) -> dict:
         games = completed(spark, [game(number, 1, 2, third_score if number == 3 else 3) for number in range(1, 5)])
         boxscores = cleaning.boxscore_rates(frame(spark, "game_stats", [{"game_id": 3, "home_shots": third_score}]))
-        return {row[0]: row[1:] for row in features.pregame_table(games, boxscores).select("game_id", *PREGAME_FEATURES).collect()}
+        return {
+            row[0]: row[1:]
+            for row in features.pregame_table(games, boxscores).select("game_id", *PREGAME_FEATURES).collect()
+        }
 
     won, lost = features_with(9), features_with(0)
     assert [won[number] == lost[number] for number in range(1, 5)] == [True, True, True, False]
@@ -78,7 +85,14 @@ def test_one_game_in_hindsight(spark):
         cleaning.team_rates(frame(spark, "team_stats", figures)),
     )
     assert len(table.columns) == 66 and feature_lists.candidate_features(table.columns) == POSTGAME_FEATURES
-    chosen = ["home_win_pct", "home_points_pct", "home_shots_allowed", "away_pts", "home_last_n_wins", "away_last_n_goals_conceded"]
+    chosen = [
+        "home_win_pct",
+        "home_points_pct",
+        "home_shots_allowed",
+        "away_pts",
+        "home_last_n_wins",
+        "away_last_n_goals_conceded",
+    ]
     assert_rows(table.select(chosen), [(52 / 82, 112 / 164, 0.0, 0, 1.0, 3.0)])
 
 
@@ -104,20 +118,33 @@ def test_feature_selection_is_case_sensitive_and_falls_back():
 
 
 def test_neutral_values_go_by_the_first_matching_rule():
-    values = feature_lists.neutral_values(["home_ot_losses", "away_last_n_wins", "home_shots_allowed"], ["home_shots_allowed", "away_shots_allowed", "home_pts"])
-    assert values == {"home_ot_losses": 41, "away_last_n_wins": 2.5, "home_shots_allowed": 0, "away_shots_allowed": 30, "home_pts": 0}
+    values = feature_lists.neutral_values(
+        ["home_ot_losses", "away_last_n_wins", "home_shots_allowed"],
+        ["home_shots_allowed", "away_shots_allowed", "home_pts"],
+    )
+    assert values == {
+        "home_ot_losses": 41,
+        "away_last_n_wins": 2.5,
+        "home_shots_allowed": 0,
+        "away_shots_allowed": 30,
+        "home_pts": 0,
+    }
 
 
 def test_an_unseen_category_sets_no_indicator(spark):
     schema, columns = "id int, conference string", ["conference", "division"]
     vocabulary = encoding.fit_vocabulary(frame(spark, schema, [(1, "East"), (2, "West"), (3, "east")]), columns)
-    encoded = encoding.indicator_columns(frame(spark, schema, [(1, "West"), (2, "North"), (3, None)]), columns, vocabulary)
+    encoded = encoding.indicator_columns(
+        frame(spark, schema, [(1, "West"), (2, "North"), (3, None)]), columns, vocabulary
+    )
     assert encoded.columns == ["id", "conference_West", "conference_east"]
     assert_rows(encoded, [(1, True, False), (2, False, False), (3, False, False)])
 
 
 def test_scaling_copes_with_missing_and_constant_features(spark, tmp_path):
-    rows = frame(spark, "a double, flat double, blank double", [(1.0, 0.1, None), (3.0, 0.1, math.nan), (math.inf, 0.1, None)])
+    rows = frame(
+        spark, "a double, flat double, blank double", [(1.0, 0.1, None), (3.0, 0.1, math.nan), (math.inf, 0.1, None)]
+    )
     scaling = Scaling.fit(rows, rows.columns)
     assert_rows(scaling.impute(rows), [(1.0, 0.1, 0.0, 1), (3.0, 0.1, 0.0, 1), (2.0, 0.1, 0.0, 2)])
     assert_rows(scaling.standardize(rows), [(-(1.5**0.5), 0.0, 0.0), (1.5**0.5, 0.0, 0.0), (0.0, 0.0, 0.0)])

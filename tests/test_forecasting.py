@@ -60,7 +60,9 @@ def test_a_backtest_learns_from_earlier_seasons_only(spark, small_dir):
 
 def test_the_stream_and_saved_models_predict_the_same_week(spark, small_dir):
     batch = predictions.predict_with_saved_models(spark, small_dir)
-    table = features.prediction_table(spark, small_dir).withColumn("edge", F.col("home_win_pct") - F.col("away_win_pct"))
+    table = features.prediction_table(spark, small_dir).withColumn(
+        "edge", F.col("home_win_pct") - F.col("away_win_pct")
+    )
     assert_no_nulls(batch)
     assert_rows(batch.select(FIXTURE), table)
     assert batch.join(table, "game_id").corr("win_probability", "edge") > 0.3
@@ -71,7 +73,9 @@ def test_the_stream_and_saved_models_predict_the_same_week(spark, small_dir):
 
 
 def test_a_refresh_withdraws_games_and_moves_on_with_the_days(spark, small_dir, workspace, tmp_path):
-    models, profiles = predictions.saved_models(spark, small_dir), materialize(features.team_profiles(spark, small_dir, SEASON))
+    models, profiles = predictions.saved_models(spark, small_dir), materialize(
+        features.team_profiles(spark, small_dir, SEASON)
+    )
     live, coming = LivePredictions(workspace), {"status": "Preview"}
 
     def refresh(today: date, rows: list[dict]) -> set[int]:
@@ -86,7 +90,9 @@ def test_a_refresh_withdraws_games_and_moves_on_with_the_days(spark, small_dir,
 
 def test_playoffs_follow_from_the_scored_matchups(spark, small_dir):
     matchups = materialize(predictions.score_matchups(spark, small_dir))
-    field_sizes = playoffs.conference_seeds(spark, small_dir).where(F.col("season") == SEASON).groupBy("league_id").count()
+    field_sizes = playoffs.conference_seeds(spark, small_dir).where(
+        F.col("season") == SEASON
+    ).groupBy("league_id").count()
     assert_no_nulls(matchups)
     assert matchups.count() == sum(size * (size - 1) for _, size in field_sizes.collect())
 
@@ -99,7 +105,8 @@ def test_playoffs_follow_from_the_scored_matchups(spark, small_dir):
 
 
 def test_a_named_model_reports_on_the_scheduled_games(spark, small_dir):
-    report, games = predictions.predict_with_named_model(spark, small_dir), features.relative_matchup_features(spark, small_dir)
+    report = predictions.predict_with_named_model(spark, small_dir)
+    games = features.relative_matchup_features(spark, small_dir)
     assert_rows(report.select("game_id"), games)
     assert report.join(games, "game_id").corr("home_win_probability", "rel_win_pct") > 0.3
     for row in report.collect():
@@ -118,6 +125,8 @@ def test_a_stopped_full_run_goes_on_and_predicts_every_upcoming_game(spark, tiny
     predicted = full_run.run(workspace, tiny_dir, LANDED_AS_OF, run_ts=hour(0))
 
     assert_no_nulls(predicted)
-    assert_rows(predicted.select(FIXTURE), ingest.schedule_upsert(spark, tiny_dir).where(cleaning.is_upcoming(LANDED_AS_OF)))
+    assert_rows(
+        predicted.select(FIXTURE), ingest.schedule_upsert(spark, tiny_dir).where(cleaning.is_upcoming(LANDED_AS_OF))
+    )
     assert_rows(full_run.run(workspace, tiny_dir, LANDED_AS_OF, only="predict", run_ts=hour(1)), predicted)
     assert len(list(Path(workspace.path("predictions")).iterdir())) == 2

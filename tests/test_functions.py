@@ -56,7 +56,18 @@ def test_a_payload_must_be_one_whole_json_value(spark):
     # The broken texts are made up for this test.
     objects = ['{"a": 1}', ' {}\n', '{"a": 1, "a": 2}', '{"a": [1, {"b": "}"}]}']
     other_values = ["[]", '[{"a": 1}]', "7", '"text"', "null"]
-    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', "{}, {}", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', "", None]
+    broken = [
+        '{"a": 1',
+        '{"a": 1} x',
+        '{"a": 1}}',
+        "{}, {}",
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 01}',
+        '{"a": 1,}',
+        "",
+        None,
+    ]
     texts = objects + other_values + broken
     assert evaluate(spark, "string", documents.is_json, texts) == {text: text not in broken for text in texts}
     assert evaluate(spark, "string", documents.is_json_object, texts) == {text: text in objects for text in texts}

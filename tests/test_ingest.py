@@ -3,12 +3,25 @@ from datetime import date
 from matchframe.plans import collect
 from matchframe.sources import payloads
 from matchframe.sources.workspace import Workspace
-from tests.builders import SEASON, boxscore_response, frame, game, hour, listing, physical_plan, response, schedule_response
+from tests.builders import (
+    SEASON,
+    boxscore_response,
+    frame,
+    game,
+    hour,
+    listing,
+    physical_plan,
+    response,
+    schedule_response,
+)
 from tests.compare import assert_rows
 
 
 def test_schedule_ids_are_strict_and_scores_lenient(spark):
-    rows = [schedule_response(1, listing(7, "4.9"), listing("8", "n/a"), {}, season=None), schedule_response(2, listing(9), on="TBD")]
+    rows = [
+        schedule_response(1, listing(7, "4.9"), listing("8", "n/a"), {}, season=None),
+        schedule_response(2, listing(9), on="TBD"),
+    ]
     responses = frame(spark, "api_responses", rows)
     columns = ["game_no", "game_id", "home_score", "status", "venue", "season"]
     assert_rows(
@@ -20,7 +33,10 @@ def test_schedule_ids_are_strict_and_scores_lenient(spark):
 
 def test_a_player_gets_the_last_readable_figures_of_the_season(spark):
     def figures(number: int, games: int) -> dict:
-        splits = [{"season": "19992000", "stat": {"games": 99}}, {"season": SEASON, "stat": {"games": games, "wins": "2"}}]
+        splits = [
+            {"season": "19992000", "stat": {"games": 99}},
+            {"season": SEASON, "stat": {"games": games, "wins": "2"}},
+        ]
         return response(number, "player_stats", {"stats": [{"splits": splits}]}, player_id=5)
 
     roster = [{"person": {"id": 5}, "position": {"type": "Goalie"}}, {"person": {"id": 5}}, {"person": {"id": 6}}]
@@ -47,7 +63,12 @@ def test_rejects_keep_their_payload_and_know_whether_a_retry_succeeded(spark, wo
     collect.quarantine_responses(workspace, frame(spark, "api_responses", rows))
     assert_rows(
         spark.read.parquet(workspace.path("quarantine/responses")).select("payload", "reason", "needs_refetch"),
-        [(" \n", "empty", False), ("<html>", "malformed", True), ("[]", "not_object", True), ('{"teams": []}', "no_stats", True)],
+        [
+            (" \n", "empty", False),
+            ("<html>", "malformed", True),
+            ("[]", "not_object", True),
+            ('{"teams": []}', "no_stats", True),
+        ],
     )
 
 
@@ -65,7 +86,11 @@ def test_collecting_chosen_seasons_twice_gives_the_same_tables(spark, workspace)
 
 
 def test_upserts_give_the_same_table_in_any_order(spark, tmp_path):
-    stored = frame(spark, "game_schedule", [game(1, 1, 2, 0, season="unknown", fetched_at=hour(5)), game(2, 1, 2, 9, fetched_at=hour(6))])
+    stored = frame(
+        spark,
+        "game_schedule",
+        [game(1, 1, 2, 0, season="unknown", fetched_at=hour(5)), game(2, 1, 2, 9, fetched_at=hour(6))],
+    )
     first = [schedule_response(1, listing(1, 1), listing(2, 1), fetched_at=hour(5))]
     second = [schedule_response(2, listing(1, 2), listing(3, 2), listing(3, 4), fetched_at=hour(5))]
     for name, batches in {"forward": [first, second], "backward": [second, first, second]}.items():

@@ -45,8 +45,9 @@ def test_an_empty_divisor_gives_zero_and_empty_cells_are_listed(spark):
 
 
 def test_estimated_roc_area_per_season(spark, tiny_dir):
+    scored = definitions.sql("scored_forecasts")
     seasons = duckdb_over(tiny_dir).sql(
-        f"SELECT model_name, season, list((label, win_probability)) FROM ({definitions.sql('scored_forecasts')}) GROUP BY ALL"
+        f"SELECT model_name, season, list((label, win_probability)) FROM ({scored}) GROUP BY ALL"
     )
     estimates = {(row.model_name, row.season): row for row in forecasts.approx_roc_auc(spark, tiny_dir).collect()}
     for model, season, rows in seasons.fetchall():

@@ -29,7 +29,9 @@ def games(spark):
         scores = draw.poisson(3 * np.exp([(home - away) / 4, (away - home) / 4])).tolist()
         outcome = (np.sign(scores[0] - scores[1]) + 1) / 2
         rows.append((game_id, *scores, outcome, home, away, None if game_id % 9 == 0 else noise))
-    schema = "game_id bigint, home_score bigint, away_score bigint, home_win double, " + ", ".join(f"{name} double" for name in FEATURES)
+    schema = "game_id bigint, home_score bigint, away_score bigint, home_win double, " + ", ".join(
+        f"{name} double" for name in FEATURES
+    )
     return materialize(frame(spark, schema, rows))
 
 
@@ -84,10 +86,16 @@ def test_an_absent_feature_is_reported_and_scored_as_zero(workspace, games, win_
 
 def test_logistic_fits_in_shared_passes_agree_with_mllib(games):
     training = train.prepare_search(games)
-    fits = [logistic_path.Fit(0, 0.0, 0.05, 100), logistic_path.Fit(1, 0.03, 0.0, 100), logistic_path.Fit(2, 0.01, 0.01, 100)]
+    fits = [
+        logistic_path.Fit(0, 0.0, 0.05, 100),
+        logistic_path.Fit(1, 0.03, 0.0, 100),
+        logistic_path.Fit(2, 0.01, 0.01, 100),
+    ]
     for fit, weights in zip(fits, logistic_path.solve(training.vectors, fits)):
         strength = fit.l1 + fit.l2
-        estimator = LogisticRegression(regParam=strength, elasticNetParam=fit.l1 / strength, standardization=False, tol=1e-9)
+        estimator = LogisticRegression(
+            regParam=strength, elasticNetParam=fit.l1 / strength, standardization=False, tol=1e-9
+        )
         fitted = estimator.fit(training.vectors.where(F.col("fold") != fit.held_out_fold))
         assert weights == pytest.approx([*fitted.coefficients, fitted.intercept], abs=1e-4)
 
@@ -100,7 +108,9 @@ def test_a_search_reports_held_out_areas_and_breaks_ties_by_setting(games):
 
     halves = [training.vectors.where(F.col("fold") == fold) for fold in (0, 1)]
     evaluator = BinaryClassificationEvaluator(numBins=0)
-    areas = [evaluator.evaluate(LogisticRegression().fit(one).transform(other)) for one, other in (halves, halves[::-1])]
+    areas = [
+        evaluator.evaluate(LogisticRegression().fit(one).transform(other)) for one, other in (halves, halves[::-1])
+    ]
     best = found.scores.where("is_best").first()
     assert (best.mean_auc, best.std_auc) == pytest.approx((np.mean(areas), np.std(areas)), abs=1e-4)
 

@@ -13,7 +13,9 @@ POINTS = [60, 52, 47, 44, 58, 55, 47, 41, 63, 50, 53, 40, 57, 49, 43, 46]
 
 
 def league(spark, season: str = SEASON, teams: int = 16):
-    rows = [(1, season, team, "Eastern" if team <= 8 else "WEST", pts) for team, pts in enumerate(POINTS[:teams], start=1)]
+    rows = [
+        (1, season, team, "Eastern" if team <= 8 else "WEST", pts) for team, pts in enumerate(POINTS[:teams], start=1)
+    ]
     return frame(spark, "league_id bigint, season string, team_id bigint, conference string, pts bigint", rows)
 
 
@@ -32,20 +34,40 @@ def no_quotes(spark):
     ],
 )
 def test_series_odds(spark, hosts, edge_to, expected):
-    pair = frame(spark, "home_team_id int, away_team_id int, p_home_hosts double, p_away_hosts double", [(1, 2, *hosts)])
+    pair = frame(
+        spark, "home_team_id int, away_team_id int, p_home_hosts double, p_away_hosts double", [(1, 2, *hosts)]
+    )
     row = odds.with_series_odds(pair, edge_to).first()
-    assert (row.home_win_probability, row.avg_series_length, row.winner_id, row.home_wins, row.away_wins) == pytest.approx(expected)
+    assert (
+        row.home_win_probability,
+        row.avg_series_length,
+        row.winner_id,
+        row.home_wins,
+        row.away_wins,
+    ) == pytest.approx(expected)
 
 
 def test_drawing_pairs_the_seeds_and_replaces_only_its_season(spark, workspace):
     figures = league(spark).union(league(spark, "20232024")).union(league(spark, "20222023", teams=15))
     playoffs.draw(workspace, figures)
-    assert_rows(spark.read.parquet(workspace.path("reports/short_conferences")).select("season", "seeded_west"), [("20222023", 7)])
+    assert_rows(
+        spark.read.parquet(workspace.path("reports/short_conferences")).select("season", "seeded_west"),
+        [("20222023", 7)],
+    )
 
     drawn = playoffs.draw(workspace, figures, SEASON)
     assert_rows(
         drawn.where("round_no = 1").select("series_id", "home_team_id", "away_team_id"),
-        [("E1", 1, 8), ("E2", 5, 4), ("E3", 6, 7), ("E4", 2, 3), ("W1", 9, 12), ("W2", 13, 15), ("W3", 11, 16), ("W4", 10, 14)],
+        [
+            ("E1", 1, 8),
+            ("E2", 5, 4),
+            ("E3", 6, 7),
+            ("E4", 2, 3),
+            ("W1", 9, 12),
+            ("W2", 13, 15),
+            ("W3", 11, 16),
+            ("W4", 10, 14),
+        ],
     )
     assert_rows(workspace.table("playoffs/brackets").read().groupBy("season").count(), [(SEASON, 15), ("20232024", 15)])
 

@@ -19,7 +19,14 @@ def games() -> list[tuple]:
     """Team 1 and the null team are hot, and half of all games are on one day."""
     pick = random.Random(1).choice
     return [
-        (pick([1, 1, 1, None, pick(range(2, 200))]), pick([5, pick([None, *range(40)])]), number, pick("aab"), pick([None, 1, 4]), pick(range(9)))
+        (
+            pick([1, 1, 1, None, pick(range(2, 200))]),
+            pick([5, pick([None, *range(40)])]),
+            number,
+            pick("aab"),
+            pick([None, 1, 4]),
+            pick(range(9)),
+        )
         for number in range(1500)
     ]
 
@@ -74,7 +81,9 @@ def test_lookup_salts_hot_keys_even_if_the_key_types_differ(spark, as_if_huge, g
 
 def test_lookup_broadcasts_a_table_within_the_size_limit(spark, games):
     with settings(spark, {MIN_ROWS_SETTING: "8"}):
-        plan = physical_plan(lookup(frame(spark, SCHEMA, games), frame(spark, "team bigint, name string", [(1, "a")]), ["team"], ["id"]))
+        plan = physical_plan(
+            lookup(frame(spark, SCHEMA, games), frame(spark, "team bigint, name string", [(1, "a")]), ["team"], ["id"])
+        )
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 

@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 
 from matchframe.plans.stages import run_stages
 from matchframe.sources.csv_files import read_csv, write_csv
+from matchframe.sources.files import FilePath
 from matchframe.sources.json_records import read_records, write_records
 from matchframe.sources.snapshots import SnapshotStore, keep_snapshot
 from matchframe.sources.tables import Table
-from matchframe.sources.workspace import materialize, shared_folder
+from matchframe.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.builders import Stopped, frame, hour
 from tests.compare import assert_rows
 
@@ -32,7 +33,9 @@ def files_in(folder: str) -> set[Path]:
 
 def test_upsert_moves_rows_and_leaves_other_partitions_alone(spark, table):
     untouched = files_in(f"{table.path}/season=old")
-    added, removed = frame(spark, SCHEMA, [(3, "007", 30), (5, "new", 5)]), frame(spark, SCHEMA, [(3, "", 3), (2, "007", 2)])
+    added, removed = frame(spark, SCHEMA, [(3, "007", 30), (5, "new", 5)]), frame(
+        spark, SCHEMA, [(3, "", 3), (2, "007", 2)]
+    )
     for _ in range(2):
         table.upsert(["id"], added, removed)
         assert_rows(table.read(), [(1, "007", 1), (3, "007", 30), (4, "old", 4), (5, "new", 5)])
@@ -46,7 +49,9 @@ def test_a_rewrite_that_stops_halfway_is_finished_later(spark, table, monkeypatc
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Table, "_publish", lose_a_partition)
-        table.rewrite(table.read_partitions(["007"]).selectExpr("id", "season", "score * 10 AS score"), ["007"], change_id=8)
+        table.rewrite(
+            table.read_partitions(["007"]).selectExpr("id", "season", "score * 10 AS score"), ["007"], change_id=8
+        )
     assert table.recover() == 8
     assert_rows(table.read(), [(1, "007", 10), (2, "007", 20), (3, "", 3), (4, "old", 4)])
 
@@ -81,7 +86,10 @@ def test_csv_round_trip_keeps_text_and_replaces_the_last_export(spark, tmp_path)
 
 def test_csv_columns_bind_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("completed,crowd,team_id\nTrue,5,1.0\nFalse,6,\n")
-    assert_rows(read_csv(spark, str(tmp_path), "team_id bigint, venue string, completed boolean"), [(1, None, True), (None, None, False)])
+    assert_rows(
+        read_csv(spark, str(tmp_path), "team_id bigint, venue string, completed boolean"),
+        [(1, None, True), (None, None, False)],
+    )
     with pytest.raises(PySparkException, match="column completed expects bigint"):
         read_csv(spark, str(tmp_path), "completed bigint").collect()
 
@@ -98,6 +106,22 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_its_own_intermediate_results(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(spark.range(3)).inputFiles()
+    assert outside.count() == 3
+    assert inside and not any(FilePath(spark, path).exists() for path in inside)
+
+
+def test_an_export_refuses_to_replace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for write in (write_csv, write_records):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

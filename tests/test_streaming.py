@@ -11,7 +11,18 @@ from matchframe.sources.tables import Table
 from matchframe.streaming.ingest import LiveGames
 from matchframe.streaming.results import LiveAccuracy, LiveForm, LiveStandings
 from matchframe.streaming.runner import await_all
-from tests.builders import SEASON, Stopped, boxscore_response, day, game, hour, land, listing, response, schedule_response
+from tests.builders import (
+    SEASON,
+    Stopped,
+    boxscore_response,
+    day,
+    game,
+    hour,
+    land,
+    listing,
+    response,
+    schedule_response,
+)
 from tests.compare import assert_rows, differences, duckdb_over
 
 
@@ -66,7 +77,10 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(spark, workspace, tmp
         patch.setattr(Table, "rewrite", stop_after_writing)
         run()
     run()
-    assert_rows(LiveStandings(workspace).read().select("season", "team_id", "pts", "standing"), [(SEASON, 1, 3, 1), (SEASON, 2, 1, 2)])
+    assert_rows(
+        LiveStandings(workspace).read().select("season", "team_id", "pts", "standing"),
+        [(SEASON, 1, 3, 1), (SEASON, 2, 1, 2)],
+    )
 
 
 def test_forecasts_and_results_may_arrive_in_either_order(spark, workspace, tmp_path):
@@ -74,19 +88,31 @@ def test_forecasts_and_results_may_arrive_in_either_order(spark, workspace, tmp_
         return {"game_id": game_id, "model_name": model, "run_ts": hour(when), "win_probability": chance}
 
     batches = [
-        ([forecast(1, "a", 0, 0.5), forecast(2, "a", 0, 0.9), forecast(2, "b", 0, 0.9)], [game(2, 1, 2), game(3, 1, 2)]),
-        ([forecast(3, "a", 0, 0.1), forecast(2, "b", 1, None), forecast(1, "a", -1, 0.1)], [game(1, 1, 2), game(2, 1, 2, game_date=day(20), fetched_at=hour(1))]),
+        (
+            [forecast(1, "a", 0, 0.5), forecast(2, "a", 0, 0.9), forecast(2, "b", 0, 0.9)],
+            [game(2, 1, 2), game(3, 1, 2)],
+        ),
+        (
+            [forecast(3, "a", 0, 0.1), forecast(2, "b", 1, None), forecast(1, "a", -1, 0.1)],
+            [game(1, 1, 2), game(2, 1, 2, game_date=day(20), fetched_at=hour(1))],
+        ),
     ]
     for forecasts, games in batches:
         land(tmp_path, "game_forecasts", forecasts)
         land(tmp_path, "game_schedule", games)
         live = LiveAccuracy(workspace)
-        await_all(live.start(*[stream_table(spark, str(tmp_path), name) for name in ("game_forecasts", "game_schedule")]))
+        await_all(
+            live.start(*[stream_table(spark, str(tmp_path), name) for name in ("game_forecasts", "game_schedule")])
+        )
     assert_rows(live.read(), [("a", day(-2), 2, 1, 0.5), ("a", day(19), 1, 1, 1.0)])
 
 
 def test_box_scores_join_their_games_whichever_lands_first(spark, workspace, tmp_path):
-    land(tmp_path, "api_responses", [boxscore_response(1, 1, {"shots": 30}), schedule_response(5, listing(2), listing(3), listing(4))])
+    land(
+        tmp_path,
+        "api_responses",
+        [boxscore_response(1, 1, {"shots": 30}), schedule_response(5, listing(2), listing(3), listing(4))],
+    )
     land(
         tmp_path,
         "api_responses",
@@ -101,6 +127,9 @@ def test_box_scores_join_their_games_whichever_lands_first(spark, workspace, tmp
     live = LiveGames(workspace)
     for _ in range(2):
         await_all(*live.start(stream_table(spark, str(tmp_path), "api_responses", files_per_batch=1)))
-    assert_rows(live.read().select("game_id", "home_score", "has_boxscore", "home_shots"), [(1, 3, True, 30), (2, 3, True, 20), (4, 3, False, None)])
+    assert_rows(
+        live.read().select("game_id", "home_score", "has_boxscore", "home_shots"),
+        [(1, 3, True, 30), (2, 3, True, 20), (4, 3, False, None)],
+    )
     assert (live.games.read().count(), live.boxscores.read().count()) == (4, 2)
     assert_rows(live.rejects.read().select("response_id", "reason"), [(7, "malformed")])
