@@ -4,6 +4,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe import __version__
 from matchframe.columns import PREGAME_FEATURES
 from matchframe.models import forests, split, tuning
 from matchframe.models.model import TrainingSet
@@ -19,7 +20,7 @@ from matchframe.sources.workspace import Workspace, materialize
 def store_for(spark: SparkSession, data_dir: str) -> ModelStore:
     """The models that all queries on the same games share. When the games change, so does the store."""
     signatures = [FilePath(spark, f"{data_dir}/{name}.parquet").signature() for name in ("game_schedule", "game_stats")]
-    digest = hashlib.sha256("\n".join(signatures).encode()).hexdigest()
+    digest = hashlib.sha256("\n".join([__version__, *signatures]).encode()).hexdigest()
     return train.model_store(Workspace.shared(spark, f"trained-{digest[:16]}"))
 
 

@@ -5,22 +5,24 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.sources.files import FilePath
 from matchframe.sources.schemas import INPUT_TABLES
 
-# Spark gives a task at least 4 MB of a file. That much compressed JSON keeps a core busy for many seconds.
+# Tables that hold whole documents -> their id. Spark gives a task at least 4 MB of a file, and parsing
+# that much compressed text keeps a core busy for many seconds.
+_DOCUMENT_TABLES = {"api_responses": "response_id", "schedule_files": "file_id"}
 _MIN_SPLIT_BYTES = 4 * 2**20
-_PAYLOAD_BYTES_PER_TASK = 256 * 2**10
+_TEXT_BYTES_PER_TASK = 100 * 2**10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table with its declared schema, which spares Spark a job to infer it.
 
-    A batch of responses that is too small to give every core a split is spread out before it is parsed.
+    A table of documents that is too small to give every core a split is spread out before it is parsed.
     """
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.schema(INPUT_TABLES[name]).parquet(path)
-    if name == "api_responses":
+    if name in _DOCUMENT_TABLES:
         size, cores = FilePath(spark, path).size(), spark.sparkContext.defaultParallelism
-        if 2 * _PAYLOAD_BYTES_PER_TASK <= size < cores * _MIN_SPLIT_BYTES:
-            return rows.repartition(min(cores, size // _PAYLOAD_BYTES_PER_TASK), "response_id")
+        if 2 * _TEXT_BYTES_PER_TASK <= size < cores * _MIN_SPLIT_BYTES:
+            return rows.repartition(min(cores, size // _TEXT_BYTES_PER_TASK), _DOCUMENT_TABLES[name])
     return rows
 
 

@@ -132,15 +132,17 @@ class LiveForm:
         # Behind the oldest game that a team holds may lie others that were let go.
         horizon = F.when(F.col("games") > F.size("recent"), F.try_element_at("recent", F.lit(-1)))
         counts = (
-            stored.select("team_id", "games", horizon.alias("horizon"))
+            stored.select(
+                "team_id", "games", horizon["game_date"].alias("from_date"), horizon["game_id"].alias("from_id")
+            )
             .unionByName(log.select("team_id", F.col("sign").alias("games")), allowMissingColumns=True)
             .groupBy("team_id")
-            .agg(F.sum("games").alias("games"), F.max("horizon").alias("horizon"))
+            .agg(F.sum("games").alias("games"), *[F.max(name).alias(name) for name in ("from_date", "from_id")])
             .where(F.col("games") > 0)
         )
         unbroken = F.expr(
             """filter(coalesce(recent, array()), game ->
-                   horizon IS NULL OR (game.game_date, game.game_id) >= (horizon.game_date, horizon.game_id))"""
+                   from_id IS NULL OR (game.game_date, game.game_id) >= (from_date, from_id))"""
         )
         return counts.join(candidates, "team_id", "left").select("team_id", "games", unbroken.alias("recent"))
 

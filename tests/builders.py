@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matchframe.operators.skew import MIN_ROWS_SETTING
 from matchframe.sources.schemas import INPUT_TABLES
 
 SEASON = "20242025"
+# Makes small tables take the paths of large ones: nothing is broadcast, and modest keys count as hot.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "24", MIN_ROWS_SETTING: "8"}
 
 
 def day(number: int) -> date:

@@ -4,10 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from matchframe.operators.skew import MIN_ROWS_SETTING
 from matchframe.session import build_session
 from matchframe.sources.workspace import Workspace
-from tests.builders import settings
+from tests.builders import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -45,11 +44,5 @@ def workspace(spark, tmp_path) -> Workspace:
 
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    """Make small tables take the paths of large ones: nothing is broadcast, and modest keys count as hot."""
-    overrides = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "64",
-        MIN_ROWS_SETTING: "8",
-    }
-    with settings(spark, overrides):
+    with settings(spark, AS_IF_HUGE):
         yield

@@ -1,13 +1,18 @@
 """Every exact query gives what its SQL definition gives, with a plan that can scale."""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
+from matchframe.operators.skew import find_hot_keys
 from matchframe.queries import cleaning, definitions, exports, features, forecasts, form, ingest, playoffs, streams
 from matchframe.sources.schemas import INPUT_TABLES
-from tests.builders import arrow_table, physical_plan, settings
+from tests.builders import AS_IF_HUGE, arrow_table, physical_plan, settings
 from tests.compare import differences, duckdb_over
 from tests.odd_tables import write_odd_tables
 
@@ -19,41 +24,61 @@ QUERIES = {
 }
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory) -> str:
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for name in INPUT_TABLES:
-        pq.write_table(arrow_table(name, []), folder / f"{name}.parquet")
-    return str(folder)
-
-
-def check(spark, name: str, data_dir: str) -> int:
+def problems(spark: SparkSession, name: str, data_dir: str, expect_rows: bool) -> str:
     result = QUERIES[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    if unscalable := re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result)):
+        return f"the plan has a {unscalable.group()}"
     expected = duckdb_over(data_dir).sql(definitions.sql(name)).to_arrow_table()
-    assert differences(result.toArrow(), expected) == ""
-    return expected.num_rows
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_league_data(spark, small_dir, name):
-    assert check(spark, name, small_dir) > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows_with_hot_keys_in_another_time_zone(spark, as_if_huge, odd_dir, name):
-    overrides = {"spark.sql.session.timeZone": "America/St_Johns"}
-    if name.startswith("stream"):
-        overrides["spark.sql.shuffle.partitions"] = "8"
-    with settings(spark, overrides):
-        assert check(spark, name, odd_dir) > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+    if expect_rows and not expected.num_rows:
+        return "there is nothing to compare"
+    return differences(result.toArrow(), expected)
+
+
+@contextmanager
+def checks_of(request, spark: SparkSession, data_dir: str, expect_rows: bool = True) -> Iterator[dict[str, Future]]:
+    """Start the checks of a class's selected tests side by side; one small query can't keep Spark busy."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(problems, spark, name, data_dir, expect_rows) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class EqualsItsDefinition:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, checks, name):
+        assert checks[name].result() == ""
+
+
+class TestOnLeagueData(EqualsItsDefinition):
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(request, spark, small_dir):
+        with checks_of(request, spark, small_dir) as running:
+            yield running
+
+
+class TestOnOddRowsWithHotKeysInAnotherTimeZone(EqualsItsDefinition):
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(request, spark, tmp_path_factory):
+        data_dir = write_odd_tables(tmp_path_factory.mktemp("odd"))
+        with settings(spark, {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/St_Johns"}):
+            with checks_of(request, spark, data_dir) as running:
+                yield running
+
+
+class TestOnEmptyTables(EqualsItsDefinition):
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(request, spark, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("empty")
+        for name in INPUT_TABLES:
+            pq.write_table(arrow_table(name, []), folder / f"{name}.parquet")
+        with checks_of(request, spark, str(folder), expect_rows=False) as running:
+            yield running
+
+
+def test_the_odd_tables_have_hot_keys(spark, as_if_huge, tmp_path):
+    data_dir = write_odd_tables(tmp_path)
+    assert find_hot_keys(form.team_game_log(spark, data_dir), ["team_id", "season"], ["game_id"])
+    assert find_hot_keys(forecasts.pick_winners(spark, data_dir), ["model_name", "league_id"], ["game_id"])

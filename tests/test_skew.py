@@ -32,7 +32,7 @@ def games() -> list[tuple]:
 
 
 def largest_task_share(rows) -> float:
-    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}):
         tasks = [row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()]
     return max(map(tasks.count, set(tasks))) / len(tasks)
 
