@@ -17,7 +17,7 @@ from matchframe.plans import collect, csv_tables, full_run, playoffs, predict, p
 from matchframe.queries import features
 from matchframe.session import build_session
 from matchframe.sources.constants import constant_rows
-from matchframe.sources.dataset import read_table, stream_table
+from matchframe.sources.dataset import FILES_PER_BATCH, read_table, stream_table
 from matchframe.sources.workspace import Workspace, materialize
 from matchframe.streaming.ingest import LiveGames
 from matchframe.streaming.predictions import LivePredictions
@@ -104,9 +104,8 @@ def _matchup(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
 def _playoffs(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Draw the brackets, play one round of the saved ones, or project them to the end."""
     spark = workspace.spark
-    teams, points = read_table(spark, args.data, "teams"), cleaning.team_rates(
-        read_table(spark, args.data, "team_stats")
-    )
+    teams = read_table(spark, args.data, "teams")
+    points = cleaning.team_rates(read_table(spark, args.data, "team_stats"))
     figures = standings.league_figures(points, teams)
     season = choose_season(points, args.season) if args.source == "model" else args.season
     seeds = standings.conference_seeds(playoffs.of_season(figures, season))
@@ -156,9 +155,8 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(required=True, metavar="job")
 
     def job(action: Callable, needs_data: bool = True) -> argparse.ArgumentParser:
-        options = jobs.add_parser(
-            action.__name__.lstrip("_").replace("_", "-"), help=action.__doc__, description=action.__doc__
-        )
+        name = action.__name__.lstrip("_").replace("_", "-")
+        options = jobs.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(job=action)
         options.add_argument("--data", required=needs_data, help="folder of the input tables")
         options.add_argument("--workspace", required=True, help="folder for tables, models and reports")
@@ -217,7 +215,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = job(_stream)
     options.add_argument("table", choices=["games", "form", "standings", "accuracy", "predictions"])
     options.add_argument("--every", metavar="INTERVAL", help="such as '1 hour'; default: once over all that has landed")
-    options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     options.add_argument("--as-of", type=date.fromisoformat, metavar="DAY", help="default: the day of each refresh")
     return parser
 

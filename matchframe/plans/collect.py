@@ -17,7 +17,7 @@ from matchframe.sources.workspace import Workspace, materialize
 
 
 @dataclass(frozen=True)
-class Feed:
+class RawSource:
     """How a raw table's rows are read from responses, and which columns give their place in a payload."""
 
     flatten: Callable[[DataFrame], DataFrame]
@@ -29,21 +29,21 @@ class Feed:
         return ["fetched_at", "response_id", *self.position]
 
 
-FEEDS = {
-    "teams": Feed(payloads.flatten_teams, ("entry_no",)),
-    "game_schedule": Feed(payloads.flatten_schedule, ("date_no", "game_no")),
-    "game_stats": Feed(payloads.flatten_boxscores),
-    "team_stats": Feed(payloads.flatten_team_stats),
-    "player_stats": Feed(payloads.flatten_player_stats, ("entry_no",)),
+RAW_SOURCES = {
+    "teams": RawSource(payloads.flatten_teams, ("entry_no",)),
+    "game_schedule": RawSource(payloads.flatten_schedule, ("date_no", "game_no")),
+    "game_stats": RawSource(payloads.flatten_boxscores),
+    "team_stats": RawSource(payloads.flatten_team_stats),
+    "player_stats": RawSource(payloads.flatten_player_stats, ("entry_no",)),
 }
 
 
 def current_rows(name: str, responses: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One row per key of a raw table: the newest among the responses and, if given, the stored rows."""
-    rows = FEEDS[name].flatten(responses).dropna(subset=KEYS[name])
+    rows = RAW_SOURCES[name].flatten(responses).dropna(subset=KEYS[name])
     if stored is not None:
         rows = rows.unionByName(cleaning.numeric_scores(stored), allowMissingColumns=True)
-    return latest(rows, KEYS[name], FEEDS[name].version)
+    return latest(rows, KEYS[name], RAW_SOURCES[name].version)
 
 
 def quarantine_responses(workspace: Workspace, responses: DataFrame) -> DataFrame:
@@ -66,21 +66,22 @@ def collect(
     """
     responses = _of_seasons(responses, seasons)
     stored = {name: _of_seasons(rows, seasons) for name, rows in (stored or {}).items()}
-    rows = {name: current_rows(name, responses, stored.get(name)) for name in FEEDS}
+    written: dict[str, DataFrame] = {}
 
-    def write(name: str) -> dict[str, DataFrame]:
-        if name == "rejects":
-            return {name: quarantine_responses(workspace, responses)}
-        written = {name: workspace.table(f"raw/{name}").write(rows[name])}
-        if name == "game_schedule":
-            written["game_stats"] = workspace.table("raw/game_stats").write(
-                _of_final_games(rows["game_stats"], workspace)
-            )
-        return written
+    def write_in_turn(names: list[str]) -> None:
+        for name in names:
+            if name == "rejects":
+                written[name] = quarantine_responses(workspace, responses)
+                continue
+            rows = current_rows(name, responses, stored.get(name))
+            if name == "game_stats":
+                rows = rows.join(written["game_schedule"].where(cleaning.is_final()), "game_id", "left_semi")
+            written[name] = workspace.table(f"raw/{name}").write(rows)
 
-    batches = concurrently(workspace.spark, write, ["game_schedule", "player_stats", "rejects", "team_stats", "teams"])
-    leagues = {name: table.select("league_id") for batch in batches for name, table in batch.items()}
-    return union_batches(leagues, "table_name").groupBy("table_name", "league_id").agg(F.count("*").alias("row_count"))
+    independent = [["game_schedule", "game_stats"], ["player_stats"], ["team_stats"], ["teams"], ["rejects"]]
+    concurrently(workspace.spark, write_in_turn, independent)
+    leagues = union_batches({name: rows.select("league_id") for name, rows in written.items()}, "table_name")
+    return leagues.groupBy("table_name", "league_id").agg(F.count("*").alias("row_count"))
 
 
 def _of_seasons(rows: DataFrame, seasons: Sequence[str] | None) -> DataFrame:
@@ -90,18 +91,12 @@ def _of_seasons(rows: DataFrame, seasons: Sequence[str] | None) -> DataFrame:
     return rows.where(F.col("season").isin(list(seasons)) | is_directory)
 
 
-def _of_final_games(boxscores: DataFrame, workspace: Workspace) -> DataFrame:
-    finals = workspace.table("raw/game_schedule").read().where(cleaning.is_final())
-    return boxscores.join(finals, "game_id", "left_semi")
-
-
 def load_stored(workspace: Workspace, name: str, stored: DataFrame) -> None:
     """Start a raw table from rows that were stored without their responses, keeping each key's latest."""
     table = workspace.table(f"raw/{name}")
     current = latest(stored, KEYS[name]) if "fetched_at" in stored.columns else stored
-    table.write(
-        no_rows(workspace.spark, table.schema).unionByName(cleaning.numeric_scores(current), allowMissingColumns=True)
-    )
+    all_columns = no_rows(workspace.spark, table.schema)
+    table.write(all_columns.unionByName(cleaning.numeric_scores(current), allowMissingColumns=True))
 
 
 def upsert_responses(workspace: Workspace, name: str, responses: DataFrame) -> DataFrame:
@@ -110,7 +105,7 @@ def upsert_responses(workspace: Workspace, name: str, responses: DataFrame) -> D
     Only seasons with a change are rewritten. The table ends up the same whether responses come in one
     batch or several, in any order, or twice. A roster needs its players' responses in the same batch.
     """
-    table, key, version = workspace.table(f"raw/{name}"), KEYS[name], F.struct(*FEEDS[name].version)
+    table, key, version = workspace.table(f"raw/{name}"), KEYS[name], F.struct(*RAW_SOURCES[name].version)
     table.recover()
     stored = table.read_or_empty().select(*key, F.struct(version.alias("version"), *table.partition_by).alias("stored"))
     is_new = F.isnull("stored")
@@ -132,8 +127,10 @@ def update(workspace: Workspace, responses: DataFrame, seasons: Sequence[str] |
     """
     responses = _of_seasons(responses, seasons)
     quarantine_responses(workspace, responses)
-    winners = concurrently(workspace.spark, lambda name: upsert_responses(workspace, name, responses), FEEDS)
-    actions = union_batches({name: rows.select("merge_action") for name, rows in zip(FEEDS, winners)}, "table_name")
+    winners = concurrently(workspace.spark, lambda name: upsert_responses(workspace, name, responses), RAW_SOURCES)
+    actions = union_batches(
+        {name: rows.select("merge_action") for name, rows in zip(RAW_SOURCES, winners)}, "table_name"
+    )
     return actions.groupBy("table_name", "merge_action").agg(F.count("*").alias("row_count"))
 
 

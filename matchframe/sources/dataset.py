@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.sources.files import FilePath
 from matchframe.sources.schemas import INPUT_TABLES
 
+FILES_PER_BATCH = 10_000
 # Tables that hold whole documents -> their id. Spark gives a task at least 4 MB of a file, and parsing
 # that much compressed text keeps a core busy for many seconds.
 _DOCUMENT_TABLES = {"api_responses": "response_id", "schedule_files": "file_id"}
@@ -31,12 +32,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """One input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """One input table as a stream of the files that land in it. A backlog is worked off in several batches."""
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a new file whose modification time is a week behind the newest one.
     reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless the path is a pattern; this one matches a lone file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

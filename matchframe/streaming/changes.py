@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -19,9 +21,9 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from matchframe.functions.documents import LOSSLESS_JSON
 
-# Games with neighbouring ids share an entry of the state store, at most 2^7 of them. That keeps entries
+# Games with neighbouring ids share an entry of the state store, at most 2^8 of them. That keeps entries
 # small, and spares most of the per-group cost of calling Python.
-_BLOCK_BITS = 7
+_BLOCK_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -44,46 +46,7 @@ def game_changes(**feeds: Feed) -> DataFrame:
     A row holds all of the game's records before (-1) or after (1) the batch, so feeds arrive joined.
     """
     fetches = reduce(DataFrame.unionByName, [_encode(name, feed) for name, feed in feeds.items()])
-
-    # These two run on executors. As closures they are shipped by value, so the package needn't be installed there.
-    def newest_per_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in chunks:
-            yield chunk.sort_values("version").drop_duplicates(["game_id", "slot"], keep="last")
-
-    def track(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        def document(slots: dict) -> str:
-            return "[" + ",".join(record for _, (_, record) in sorted(slots.items()) if record) + "]"
-
-        games = json.loads(state.get[0]) if state.exists else {}
-        before = {}
-        for chunk in chunks:
-            for game, slot, version, record in zip(
-                *(chunk[name].tolist() for name in ("game_id", "slot", "version", "record"))
-            ):
-                slots = games.setdefault(str(game), {})
-                if slot not in slots or slots[slot][0] < version:
-                    if game not in before:
-                        before[game] = document(slots)
-                    slots[slot] = (version, record)
-        if before:
-            state.update((json.dumps(games),))
-        changes = []
-        for game, old in before.items():
-            new = document(games[str(game)])
-            if new != old:
-                changes += [(game, sign, records) for sign, records in ((-1, old), (1, new)) if records != "[]"]
-        if changes:
-            yield pd.DataFrame(changes, columns=["game_id", "sign", "records"])
-
-    tracked = (
-        # Thinning before the shuffle keeps a game that is fetched over and over from flooding one task.
-        fetches.mapInPandas(newest_per_chunk, fetches.schema)
-        .withColumn("block", F.shiftright("game_id", _BLOCK_BITS))
-        .groupBy("block")
-        .applyInPandasWithState(
-            track, "game_id bigint, sign int, records string", "games string", "update", GroupStateTimeout.NoTimeout
-        )
-    )
+    tracked = _track(_thin(fetches))
     record_types = [StructField(name, feed.rows.select(feed.record).schema[0].dataType) for name, feed in feeds.items()]
     parsed = tracked.withColumn("records", F.from_json("records", ArrayType(StructType(record_types)), LOSSLESS_JSON))
     return parsed.select("game_id", "sign", *[F.array_compact(F.col("records")[name]).alias(name) for name in feeds])
@@ -104,3 +67,50 @@ def _encode(name: str, feed: Feed) -> DataFrame:
         F.concat(*sortable).alias("version"),
         record.alias("record"),
     )
+
+
+def _thin(fetches: DataFrame) -> DataFrame:
+    """Drop overruled rows chunk by chunk, so that a game fetched over and over doesn't flood one task."""
+
+    # As closures, this and the state function are shipped by value: executors needn't have the package.
+    def keep_newest(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            rows = chunk.sort_by([(name, "descending") for name in ("game_id", "slot", "version")])
+            starts_slot = pc.or_(*[pc.not_equal(rows[name][1:], rows[name][:-1]) for name in ("game_id", "slot")])
+            yield rows[:1]
+            yield rows[1:].filter(starts_slot)
+
+    return fetches.mapInArrow(keep_newest, fetches.schema)
+
+
+def _track(fetches: DataFrame) -> DataFrame:
+    """Keep ``{game: {slot: (version, record)}}`` per block of games, and emit the records of those that change."""
+    columns = fetches.columns
+
+    def records_of(slots: dict) -> str:
+        return ",".join(record for _, (_, record) in sorted(slots.items()) if record)
+
+    def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        games, before = json.loads(state.get[0]) if state.exists else {}, {}
+        for chunk in chunks:
+            for game, slot, version, record in zip(*(chunk[name].tolist() for name in columns)):
+                slots = games.setdefault(str(game), {})
+                if slot not in slots or slots[slot][0] < version:
+                    if game not in before:
+                        before[game] = records_of(slots)
+                    slots[slot] = (version, record)
+        if before:
+            state.update((json.dumps(games),))
+
+        changes = []
+        for game, old in before.items():
+            new = records_of(games[str(game)])
+            if new != old:
+                changes += [(game, sign, f"[{records}]") for sign, records in ((-1, old), (1, new)) if records]
+        if changes:
+            yield pd.DataFrame(changes, columns=["game_id", "sign", "records"])
+
+    blocks = fetches.withColumn("block", F.shiftright("game_id", _BLOCK_BITS)).groupBy("block")
+    return blocks.applyInPandasWithState(
+        advance, "game_id bigint, sign int, records string", "games string", "update", GroupStateTimeout.NoTimeout
+    )

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matchframe.columns import BOXSCORE_MEASURES, sided, sided_types
 from matchframe.functions.dates import utc_day, week_start
 from matchframe.operators.cleaning import is_final
-from matchframe.plans.collect import FEEDS
+from matchframe.plans.collect import RAW_SOURCES
 from matchframe.session import concurrently
 from matchframe.sources import payloads, schemas
 from matchframe.sources.tables import Table
@@ -38,8 +38,8 @@ class LiveGames:
         week = week_start(utc_day(F.col("fetched_at"))).cast("string")
 
         def feed(name: str, columns: list[str]) -> Feed:
-            rows = FEEDS[name].flatten(responses).withColumn("fetched_week", week)
-            return Feed(rows, FEEDS[name].version, F.struct(*[column for column in columns if column != "game_id"]))
+            source, record = RAW_SOURCES[name], F.struct(*[column for column in columns if column != "game_id"])
+            return Feed(source.flatten(responses).withColumn("fetched_week", week), source.version, record)
 
         changes = game_changes(
             listing=feed("game_schedule", self.games.columns), boxscore=feed("game_stats", self.boxscores.columns)

@@ -73,9 +73,8 @@ def test_the_stream_and_saved_models_predict_the_same_week(spark, small_dir):
 
 
 def test_a_refresh_withdraws_games_and_moves_on_with_the_days(spark, small_dir, workspace, tmp_path):
-    models, profiles = predictions.saved_models(spark, small_dir), materialize(
-        features.team_profiles(spark, small_dir, SEASON)
-    )
+    models = predictions.saved_models(spark, small_dir)
+    profiles = materialize(features.team_profiles(spark, small_dir, SEASON))
     live, coming = LivePredictions(workspace), {"status": "Preview"}
 
     def refresh(today: date, rows: list[dict]) -> set[int]:

@@ -33,9 +33,8 @@ def files_in(folder: str) -> set[Path]:
 
 def test_upsert_moves_rows_and_leaves_other_partitions_alone(spark, table):
     untouched = files_in(f"{table.path}/season=old")
-    added, removed = frame(spark, SCHEMA, [(3, "007", 30), (5, "new", 5)]), frame(
-        spark, SCHEMA, [(3, "", 3), (2, "007", 2)]
-    )
+    added = frame(spark, SCHEMA, [(3, "007", 30), (5, "new", 5)])
+    removed = frame(spark, SCHEMA, [(3, "", 3), (2, "007", 2)])
     for _ in range(2):
         table.upsert(["id"], added, removed)
         assert_rows(table.read(), [(1, "007", 1), (3, "007", 30), (4, "old", 4), (5, "new", 5)])
