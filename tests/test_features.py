@@ -110,6 +110,15 @@ def test_an_updated_form_table_equals_a_rebuilt_one(spark, workspace):
     assert_rows(workspace.table("processed/form").read(), rebuilt)
 
 
+def test_corrections_that_cancel_out_still_reach_the_stored_scores(spark, workspace):
+    old = [game(1, 1, 2, 5), game(2, 1, 2, 5)]
+    new = old + [game(1, 1, 2, 4, fetched_at=hour(9)), game(2, 1, 2, 6, fetched_at=hour(9))]
+    preprocess.write_form(workspace, frame(spark, "game_schedule", old))
+    changes = preprocess.update_form(workspace, frame(spark, "game_schedule", new), since=hour(9))
+    assert_rows(changes.where("team_id = 1").select("game_id", "change_type"), [(1, "update"), (2, "rescore")])
+    assert_rows(workspace.table("processed/form").read(), form.rolling_form(form.team_game_log(completed(spark, new))))
+
+
 def test_feature_selection_is_case_sensitive_and_falls_back():
     chosen = feature_lists.select_features(PREGAME_FEATURES, ["home_pts", "Home_Pts", "home_pts"])
     assert chosen == feature_lists.Selection(["home_pts", "home_pts"], ["Home_Pts"], False)

@@ -51,6 +51,13 @@ def test_top_features_cover_both_sides(spark, small_dir):
         assert len(set(names)) == 20 and {name[:4] for name in names[:10]} == {"home", "away"}
 
 
+def test_the_logistic_search_finds_a_model_of_honest_quality(spark, small_dir):
+    rows = training.tune_logistic(spark, small_dir).collect()
+    (best,) = [row for row in rows if row.is_best]
+    assert len(rows) == 18 and best.mean_auc == max(row.mean_auc for row in rows)
+    assert 0.58 < best.mean_auc < 0.8
+
+
 def test_a_backtest_learns_from_earlier_seasons_only(spark, small_dir):
     rows = sorted(training.season_backtest(spark, small_dir).collect())
     assert [row.season for row in rows] == ["20222023", "20232024", "20242025"]
