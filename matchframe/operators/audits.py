@@ -113,9 +113,11 @@ def season_coverage(schedule: DataFrame, player_stats: DataFrame) -> DataFrame:
         .groupBy("entity", "season")
         .agg(F.count("*").alias("mentions"), F.hll_sketch_agg("id", _SKETCH_BITS).alias("sketch"))
     )
+    # A sketch that was never merged estimates from the order of its updates; merged with itself, only from its ids.
+    sketch = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
     merged = sketches.groupingSets([["entity", "season"], ["entity"]], "entity", "season").agg(
         (F.grouping("season") == 1).alias("is_total"),
         F.sum("mentions").alias("mentions"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        F.hll_sketch_estimate(sketch).alias("approx_distinct"),
     )
     return merged.withColumn("season", F.when(F.col("is_total"), "all").otherwise(F.col("season")))

@@ -3,9 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from matchframe.operators import metrics
+from matchframe.operators import audits, metrics
 from matchframe.queries import cleaning, definitions, forecasts
+from matchframe.sources.dataset import read_tables
+from matchframe.sources.workspace import materialize
 from tests.builders import frame
 from tests.compare import assert_rows, duckdb_over
 
@@ -87,3 +90,11 @@ def test_estimated_coverage_is_within_five_percent(spark, small_dir):
         assert (estimate.is_total, estimate.mentions) == (season == "all", mentions)
         assert estimate.approx_distinct == pytest.approx(distinct, rel=0.05)
     assert not estimates
+
+
+def test_coverage_estimates_ignore_repeats_order_and_partitioning(spark, small_dir):
+    tables = read_tables(spark, small_dir, "game_schedule", "player_stats")
+    once = audits.season_coverage(*tables).drop("mentions").collect()
+    for partitions in (1, 7):
+        jumbled = [rows.union(rows).repartition(partitions).sortWithinPartitions(F.rand(1)) for rows in tables]
+        assert_rows(audits.season_coverage(*map(materialize, jumbled)).drop("mentions"), once)

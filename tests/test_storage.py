@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from matchframe.plans.stages import run_stages
+from matchframe.queries import exports
 from matchframe.sources.csv_files import read_csv, write_csv
+from matchframe.sources.dataset import read_table
 from matchframe.sources.files import FilePath
 from matchframe.sources.json_records import read_records, write_records
 from matchframe.sources.snapshots import SnapshotStore, keep_snapshot
@@ -142,3 +144,11 @@ def test_stages_go_on_after_a_stop_and_start_over_after_a_success(workspace):
     assert run_stages(workspace, "job", 1, stages) == "result"
     run_stages(workspace, "job", 1, stages)
     assert ran == ["first", "second", "second", "first", "second"]
+
+
+def test_the_team_directory_survives_its_export(spark, small_dir):
+    exported = exports.teams_json_export(spark, small_dir)
+    assert_rows(exported.drop("json_record"), read_table(spark, small_dir, "teams"))
+    for row in exported.collect():
+        values = row.asDict()
+        assert json.loads(values.pop("json_record")) == values
