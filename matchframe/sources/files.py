@@ -18,6 +18,15 @@ class FilePath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same place to any library on any machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
+    def make_folder(self) -> str:
+        """Create this folder unless it exists, and return its :meth:`uri`."""
+        self._system.mkdirs(self._path)
+        return self.uri()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
