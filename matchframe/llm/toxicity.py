@@ -132,8 +132,7 @@ class NeighbourVotes:
     doc_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
-    slope: float = 0.0
-    intercept: float = 0.0
+    line: np.ndarray | None = None
 
     @classmethod
     def fit(cls, examples: DataFrame, vocabulary: list[str], idf: np.ndarray, neighbours: int) -> "NeighbourVotes":
@@ -158,10 +157,10 @@ class NeighbourVotes:
                 votes.append(model._vote(found[others], cosines[others]))
             return pa.array(votes, pa.float64())
 
-        voted = examples.select("draw", "label", vote_of_others("doc_id", "bag").alias("vote"))
-        votes = voted.toArrow().sort_by(_FIXED_ORDER)
-        slope, intercept = _platt_scaling(votes["vote"].to_numpy(), votes["label"].to_numpy())
-        return replace(model, slope=slope, intercept=intercept)
+        n_terms = F.size(F.array_distinct("bag")).alias("n_terms")
+        voted = examples.select("draw", "label", n_terms, vote_of_others("doc_id", "bag")).toArrow()
+        _, truth, sizes, votes = (column.to_numpy() for column in voted.sort_by(_FIXED_ORDER).columns)
+        return replace(model, line=_platt_scaling(_predictors(votes, sizes), truth))
 
     def verdict(self, bag: Column) -> Column:
         """For a :func:`bag_of_terms`, a struct of ``score``, ``terms`` and ``neighbours``, nearest first."""
@@ -175,9 +174,10 @@ class NeighbourVotes:
 
     def _judge(self, bag: np.ndarray) -> tuple[float, list[str], list[tuple[int, int, float]]]:
         found, cosines = self._nearest(bag, self.neighbours)
-        score = float(_logistic(self.slope * self._vote(found, cosines) + self.intercept))
+        terms = [self.vocabulary[term] for term in sorted(set(bag.tolist()))]
+        (score,) = _logistic(_predictors(self._vote(found, cosines), len(terms)) @ self.line)
         evidence = zip(self.doc_ids[found].tolist(), self.labels[found].tolist(), cosines.tolist())
-        return score, [self.vocabulary[term] for term in sorted(set(bag.tolist()))], list(evidence)
+        return float(score), terms, list(evidence)
 
     def _nearest(self, bag: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         return self.index.nearest(tf_idf(bag, self.idf), count) if len(bag) else (np.empty(0, np.int64), np.empty(0))
@@ -191,14 +191,19 @@ def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _platt_scaling(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _predictors(votes: np.ndarray | float, n_terms: np.ndarray | int) -> np.ndarray:
+    """What the log odds are linear in. A vote may count for more if it rests on more terms."""
+    return np.column_stack([np.ones_like(votes), votes, votes * np.log(np.maximum(n_terms, 1))])
+
+
+def _platt_scaling(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """A logistic fit by Newton's method, to targets that are softened so that it stays finite."""
     toxic = labels.sum()
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
-    inputs, line, ridge = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2), 1e-3
+    line, ridge = np.zeros(inputs.shape[1]), 1e-3
     for _ in range(50):
         chances = _logistic(inputs @ line)
-        curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None]) + ridge * np.eye(2)
+        curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None]) + ridge * np.eye(len(line))
         step = np.linalg.solve(curvature, inputs.T @ (chances - targets) + ridge * line)
         line -= step / max(1.0, np.abs(step).max() / 2)
-    return float(line[0]), float(line[1])
+    return line
