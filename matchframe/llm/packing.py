@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matchframe.llm.batches import Batches, map_batches
 from matchframe.llm.frames import settle
-from matchframe.llm.token_streams import ID_TYPE
+from matchframe.llm.token_streams import ID_TYPE, TokenStream
 
 CAPACITY = 1024
 PIECE_COLUMNS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
@@ -109,8 +109,16 @@ class BestFit:
         return self.windows.pop(0)
 
 
-def pack(tokens: DataFrame, capacity: int = CAPACITY, open_windows: int = 64, max_padding: int = 8) -> DataFrame:
-    """Cut the rows of :func:`token_streams.tokenize` into pieces, and give each its place in a sequence.
+def pack(
+    docs: DataFrame,
+    tokens: TokenStream | None,
+    capacity: int = CAPACITY,
+    open_windows: int = 64,
+    max_padding: int = 8,
+) -> DataFrame:
+    """Cut documents into pieces, and give each its place in a sequence.
+
+    Their texts are encoded by ``tokens`` on the way; for None they must have their binary ``ids`` already.
 
     A piece has the :data:`PIECE_COLUMNS`: it holds ``length`` of its document's ``doc_tokens`` ids from ``start``
     on, and lies at ``offset`` in sequence ``sequence_id``. Every id is in exactly one piece, and sequences have no
@@ -126,16 +134,16 @@ def pack(tokens: DataFrame, capacity: int = CAPACITY, open_windows: int = 64, ma
     def pack_partition(batches: Batches) -> Batches:
         partition, packer = TaskContext.get().partitionId(), BestFit(capacity, open_windows, max_padding)
         merge_group = partition // _PARTITIONS_PER_MERGE
-        yield from _rows(packer.place(_pieces(batches)), count((2 * partition) << 32), merge_group)
+        documents = _documents(tokens.encode(batches) if tokens else batches)
+        yield from _rows(packer.place(documents), count((2 * partition) << 32), merge_group)
         yield from _rows(packer.windows, repeat(None), merge_group)
 
     def merge_leftovers(leftovers: pa.Table) -> pa.Table:
         merge_group, packer = leftovers["merge_group"][0].as_py(), BestFit(capacity, open_windows, max_padding)
-        windows = chain(packer.place(_pieces(leftovers.sort_by(_LONGEST_FIRST).to_batches())), packer.drain())
+        windows = chain(packer.place(_pieces(leftovers.sort_by(_LONGEST_FIRST))), packer.drain())
         return pa.Table.from_batches(_rows(windows, count((2 * merge_group + 1) << 32), merge_group))
 
-    doc_tokens = (F.length("ids") / ID_TYPE.itemsize).cast("bigint").alias("doc_tokens")
-    whole = tokens.where(F.length("ids") > 0).select("doc_id", F.lit(0).alias("start"), doc_tokens, "ids")
+    whole = tokens.texts(docs) if tokens else docs.select("doc_id", "ids")
     # Written once, the placement can't change when a task is run again on rows in another order.
     placed = settle(map_batches(whole, pack_partition, _SCHEMA))
     merged = placed.where(F.isnull("sequence_id")).groupBy("merge_group").applyInArrow(merge_leftovers, _SCHEMA)
@@ -151,10 +159,14 @@ def assemble(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> Da
     return sequences.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
+def _documents(batches: Batches) -> Iterator[Piece]:
     for batch in batches:
-        for row in batch.to_pylist():
-            yield Piece(row["doc_id"], row["start"], row["doc_tokens"], memoryview(row["ids"]))
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].fill_null(b"").to_pylist()):
+            yield Piece(doc_id, 0, len(ids) // ID_TYPE.itemsize, memoryview(ids))
+
+
+def _pieces(rows: pa.Table) -> Iterator[Piece]:
+    return (Piece(row["doc_id"], row["start"], row["doc_tokens"], memoryview(row["ids"])) for row in rows.to_pylist())
 
 
 def _rows(windows: Iterable[Window], sequence_ids: Iterable[int | None], group: int) -> Batches:

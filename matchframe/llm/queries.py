@@ -13,7 +13,7 @@ from matchframe.llm.bpe import BytePairCodec
 from matchframe.llm.language_id import LanguageIdentifier
 from matchframe.llm.quality_classifier import score_quality
 from matchframe.llm.quality_rules import RULES, Cascade
-from matchframe.llm.token_streams import ID_TYPE, tokenize
+from matchframe.llm.token_streams import ID_TYPE, TokenStream
 from matchframe.llm.toxicity import score_toxicity
 from matchframe.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 
@@ -117,8 +117,8 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of documents in sequences of 1,024 tokens, with their ``ids`` and a checksum of them."""
-    tokens = tokenize(docs, vocabulary_path(TOKENIZER_FILE, tokenizer_dir), END_OF_DOCUMENT)
-    pieces = packing.pack(tokens).withColumn("ids_crc32", F.crc32("ids"))
+    tokens = TokenStream.load(vocabulary_path(TOKENIZER_FILE, tokenizer_dir), END_OF_DOCUMENT)
+    pieces = packing.pack(docs, tokens).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 

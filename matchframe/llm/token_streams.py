@@ -1,8 +1,9 @@
 """Documents as runs of token ids from a ``tokenizers`` file, ready to be packed."""
 
+import codecs
 import json
-import os
-from collections.abc import Sequence
+import struct
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -27,27 +28,47 @@ from matchframe.llm.frames import id_and_text
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 1_000
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others in order from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_ALPHABET = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Per row: ``doc_id``, and as binary ``ids`` those of its whole text followed by ``end_id``.
+@dataclass(frozen=True)
+class TokenStream:
+    """Turns each whole text into binary ``ids`` that end with ``end_id``.
 
     A null text counts as empty. No special token is added, and one that is spelled out in a text is ordinary text.
-    Executors needn't have the file.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word, ending = _splits_like_words(json.loads(definition)), np.array([end_id], ID_TYPE).tobytes()
-
-    def encode(batches: Batches) -> Batches:
-        encoder = None
-        for batch in slices(batches, "text", 4 * 2**20):
-            encoder = encoder or _Encoder(definition)
-            ids = encoder.by_word(batch["text"]) if by_word else pa.array(encoder.whole(python_values(batch["text"])))
+
+    definition: str
+    by_word: bool
+    end_id: int
+
+    @classmethod
+    def load(cls, tokenizer_file: str, end_id: int) -> "TokenStream":
+        """Read a tokenizer's JSON file. Executors needn't have it."""
+        definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        return cls(definition, _splits_like_words(json.loads(definition)), end_id)
+
+    def texts(self, docs: DataFrame) -> DataFrame:
+        """The input of :meth:`encode`."""
+        return id_and_text(docs).withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary"))
+
+    def encode(self, batches: Batches) -> Batches:
+        """Within a task: ``doc_id`` and ``ids`` for every row."""
+        encoder, ending = None, _as_bytes([self.end_id])
+        for batch in slices(batches, "text", 3 * 2**20):
+            encoder = _Encoder(self.definition) if encoder is None else encoder
+            ids = encoder.by_word(batch["text"]) if self.by_word else encoder.by_text(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pc.binary_join_element_wise(ids, ending, b"")})
 
-    texts = id_and_text(docs).withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary"))
-    return map_batches(texts, encode, "doc_id bigint, ids binary")
+    def tokenize(self, docs: DataFrame) -> DataFrame:
+        """``doc_id`` and ``ids`` of every row."""
+        return map_batches(self.texts(docs), self.encode, "doc_id bigint, ids binary")
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _splits_like_words(definition: dict) -> bool:
@@ -62,36 +83,42 @@ def _splits_like_words(definition: dict) -> bool:
     )
 
 
-class _Encoder:
-    """A task's tokenizer, with a bounded memory of the words that it has encoded."""
+class _Encoder(dict):
+    """A task's tokenizer, and a bounded memory of the ids of the words that it has met."""
 
     def __init__(self, definition: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._merge = self._tokenizer.model.tokenize
 
-    def whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def by_text(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._whole(text.decode()) for text in python_values(texts)])
 
     def by_word(self, texts: pa.Array) -> pa.Array:
-        """The same ids as :meth:`whole`, asking the tokenizer only about new words."""
+        """The same ids as :meth:`by_text`, asking the tokenizer only about new words."""
+        if len(self) > _REMEMBERED_WORDS:
+            self.clear()
         data, text_starts = bytes_and_offsets(texts)
         cuts = _certain_splits(data, text_starts)
         coded = binary_array(data, cuts).dictionary_encode()
-        words, known = python_values(coded.dictionary), self._known
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            known.update(zip(some, self.whole(some)))
-        ids = [known[word] if len(word) <= _LONGEST_REMEMBERED else known.pop(word) for word in words]
-        return concatenate_runs(pa.array(ids, pa.binary()), coded.indices, cuts.searchsorted(text_starts))
+        ids = pa.array([self[word] for word in python_values(coded.dictionary)], pa.binary())
+        return concatenate_runs(ids, coded.indices, cuts.searchsorted(text_starts))
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        # A run of letters is a single pre-token, so it can go straight to the merges, which is three times as fast.
+        if text.removeprefix(" ").isalpha():
+            ids = _as_bytes([token.id for token in self._merge(codecs.charmap_decode(word, "strict", _ALPHABET)[0])])
+        else:
+            ids = self._whole(text)
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+    def _whole(self, text: str) -> bytes:
+        return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _certain_splits(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from matchframe.llm import packing, queries
 from matchframe.llm.bpe import SPLIT_PATTERN, BytePairCodec
-from matchframe.llm.token_streams import tokenize
+from matchframe.llm.token_streams import TokenStream
 from tests.builders import frame, settings
 from tests.llm.corpus import ODD_ROWS, documents
 
@@ -79,7 +79,7 @@ class TestPacking:
     @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
     def test_ids_equal_those_of_whole_texts(self, spark, name):
         rows, encode = [*ODD_ROWS, *JUMBLED], tokenizer_for(name)
-        found = tokenize(documents(spark, rows), queries.vocabulary_path(name), 0).collect()
+        found = TokenStream.load(queries.vocabulary_path(name), 0).tokenize(documents(spark, rows)).collect()
         assert Counter((key, bytes(ids)) for key, ids in found) == Counter((key, encode(text)) for key, text in rows)
 
     def test_the_query_places_every_id_once_with_little_padding(self, spark, small_dir):
@@ -96,7 +96,7 @@ class TestPacking:
     def test_odd_rows_and_the_leftovers_of_many_partitions_are_merged(self, spark):
         rows = [(size % 7 or None, list(range(size))) for size in [*range(1, 60), 32, 32, 500]]
         table = frame(spark, "doc_id bigint, ids binary", [*[(key, as_bytes(ids)) for key, ids in rows], (1, None), (2, b"")])
-        pieces = packing.pack(table.withColumn("start", F.lit("x")).repartition(5), 32, 3, 2).collect()
+        pieces = packing.pack(table.withColumn("start", F.lit("x")).repartition(5), None, 32, 3, 2).collect()
         found = Counter((piece.doc_id, token) for piece in pieces for token in np.frombuffer(piece.ids, "<u4").tolist())
         assert found == Counter((key, token) for key, ids in rows for token in ids)
         assert all(piece.ids == as_bytes(range(piece.start, piece.start + piece.length)) for piece in pieces)
