@@ -42,7 +42,7 @@ def statistics(text: Column) -> Column:
         shares = [F.asin(F.sqrt(per(*share))) for share in SHARES]
         return F.array(F.log1p(doc["n_words"]), F.log1p(per("word_chars", "n_words")), *shares)
 
-    return measured(text, transformed)
+    return measured(text, lambda doc: doc.knowing(["word_chars"], transformed))
 
 
 @dataclass(frozen=True)

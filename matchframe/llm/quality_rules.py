@@ -5,13 +5,13 @@ never the verdict. A sample shows what each rule costs and rejects; the best rej
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.frames import id_and_text
-from matchframe.llm.text import Measures, let, measured
+from matchframe.llm.text import Measures, measured
 
 # True for a document that must go. Null counts as false.
 Rule = Callable[[Measures], Column]
@@ -81,14 +81,10 @@ class Cascade:
         """
 
         def verdict(doc: Measures) -> Column:
-            def with_rule(counts: Column) -> Column:
-                known = {name: counts[at] for at, name in enumerate(report)}
-                failed = self._first_failure(replace(doc, known=known))
-                return F.struct(*[count.alias(name) for name, count in known.items()], failed.alias("failed_rule"))
+            return F.struct(*[doc[name].alias(name) for name in report], self._first_failure(doc).alias("failed_rule"))
 
-            return let(F.array(*[doc[name] for name in report]), with_rule)
-
-        judged = id_and_text(docs).select("doc_id", F.inline(F.array(measured(F.col("text"), verdict))))
+        verdicts = measured(F.col("text"), lambda doc: doc.knowing(report, verdict))
+        judged = id_and_text(docs).select("doc_id", F.inline(F.array(verdicts)))
         return judged.withColumn("kept", F.isnull("failed_rule"))
 
     def _first_failure(self, doc: Measures) -> Column:

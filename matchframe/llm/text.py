@@ -1,7 +1,7 @@
 """Words and counts of a text, as expressions that run in the JVM."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,14 @@ class Measures:
     def __getitem__(self, name: str) -> Column:
         return self.known[name] if name in self.known else MEASURES[name](self).cast("bigint")
 
+    def knowing(self, names: Sequence[str], body: Callable[["Measures"], Column]) -> Column:
+        """``body`` of these measures, with the named ones computed beforehand and once."""
+
+        def with_counts(counts: Column) -> Column:
+            return body(replace(self, known={**self.known, **{name: counts[at] for at, name in enumerate(names)}}))
+
+        return let(F.array(*[self[name] for name in names]), with_counts)
+
 
 def measured(text: Column, body: Callable[[Measures], Column]) -> Column:
     """``body`` of a text's measures, which share one split into words. A null text counts as empty."""
