@@ -134,8 +134,7 @@ def pack(
     def pack_partition(batches: Batches) -> Batches:
         partition, packer = TaskContext.get().partitionId(), BestFit(capacity, open_windows, max_padding)
         merge_group = partition // _PARTITIONS_PER_MERGE
-        documents = _documents(tokens.encode(batches) if tokens else batches)
-        yield from _rows(packer.place(documents), count((2 * partition) << 32), merge_group)
+        yield from _rows(packer.place(_documents(batches)), count((2 * partition) << 32), merge_group)
         yield from _rows(packer.windows, repeat(None), merge_group)
 
     def merge_leftovers(leftovers: pa.Table) -> pa.Table:
@@ -143,9 +142,12 @@ def pack(
         windows = chain(packer.place(_pieces(leftovers.sort_by(_LONGEST_FIRST))), packer.drain())
         return pa.Table.from_batches(_rows(windows, count((2 * merge_group + 1) << 32), merge_group))
 
-    whole = tokens.texts(docs) if tokens else docs.select("doc_id", "ids")
+    if tokens:
+        placed = tokens.tokenize(docs, pack_partition, _SCHEMA)
+    else:
+        placed = map_batches(docs.select("doc_id", "ids"), pack_partition, _SCHEMA)
     # Written once, the placement can't change when a task is run again on rows in another order.
-    placed = settle(map_batches(whole, pack_partition, _SCHEMA))
+    placed = settle(placed)
     merged = placed.where(F.isnull("sequence_id")).groupBy("merge_group").applyInArrow(merge_leftovers, _SCHEMA)
     return placed.where(F.isnotnull("sequence_id")).union(merged).select(PIECE_COLUMNS)
 

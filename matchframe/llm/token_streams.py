@@ -3,6 +3,7 @@
 import codecs
 import json
 import struct
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -26,7 +27,7 @@ from matchframe.llm.frames import id_and_text
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED = 32
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others in order from U+0100 on.
 _INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
@@ -50,21 +51,24 @@ class TokenStream:
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         return cls(definition, _splits_like_words(json.loads(definition)), end_id)
 
-    def texts(self, docs: DataFrame) -> DataFrame:
-        """The input of :meth:`encode`."""
-        return id_and_text(docs).withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary"))
+    def tokenize(
+        self, docs: DataFrame, then: Callable[[Batches], Batches] = iter, schema: str = "doc_id bigint, ids binary"
+    ) -> DataFrame:
+        """``doc_id`` and ``ids`` of every row, or the rows of ``schema`` that ``then`` makes of them in the task."""
+        # A worker keeps a broadcast from task to task, and with it the tokenizer and its memory of words.
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": self.definition})
+        by_word, ending = self.by_word, _as_bytes([self.end_id])
 
-    def encode(self, batches: Batches) -> Batches:
-        """Within a task: ``doc_id`` and ``ids`` for every row."""
-        encoder, ending = None, _as_bytes([self.end_id])
-        for batch in slices(batches, "text", 3 * 2**20):
-            encoder = _Encoder(self.definition) if encoder is None else encoder
-            ids = encoder.by_word(batch["text"]) if self.by_word else encoder.by_text(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pc.binary_join_element_wise(ids, ending, b"")})
+        def encode(batches: Batches) -> Batches:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(shared.value["definition"])
+            encoder = shared.value["encoder"]
+            for batch in slices(batches, "text", 4 * 2**20):
+                ids = encoder.by_word(batch["text"]) if by_word else encoder.by_text(batch["text"])
+                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pc.binary_join_element_wise(ids, ending, b"")})
 
-    def tokenize(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``ids`` of every row."""
-        return map_batches(self.texts(docs), self.encode, "doc_id bigint, ids binary")
+        texts = id_and_text(docs).withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary"))
+        return map_batches(texts, lambda batches: then(encode(batches)), schema)
 
 
 def _as_bytes(ids: list[int]) -> bytes:
@@ -99,7 +103,9 @@ class _Encoder(dict):
     def by_word(self, texts: pa.Array) -> pa.Array:
         """The same ids as :meth:`by_text`, asking the tokenizer only about new words."""
         if len(self) > _REMEMBERED_WORDS:
-            self.clear()
+            # Frequent words are met early, so the newest are the ones to forget.
+            for _ in range(len(self) - _REMEMBERED_WORDS * 3 // 4):
+                self.popitem()
         data, text_starts = bytes_and_offsets(texts)
         cuts = _certain_splits(data, text_starts)
         coded = binary_array(data, cuts).dictionary_encode()
