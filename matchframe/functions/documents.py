@@ -1,8 +1,9 @@
 """Strict JSON parsing.
 
 ``from_json`` reads as far as it can: it returns the first half of a cut-off document and ignores
-whatever follows a complete one. So a payload is parsed inside a frame, ``{"body":[...],"end":true}``.
-The parser reaches ``end`` with one element in ``body`` only if the payload is a single, whole value.
+whatever follows a complete one. So a payload is parsed inside a frame, ``{"body":[seal,...,seal]}``.
+The seals hold a hash of the payload, which therefore can't imitate them. The parser finds both with one
+element between them only if the payload is a single, whole value.
 """
 
 from pyspark.sql import Column
@@ -16,36 +17,47 @@ LOSSLESS_JSON = {
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
 
+def _seal(payload: Column) -> Column:
+    return F.concat(F.lit('{"frame_seal":'), F.xxhash64(payload).cast("string"), F.lit("}"))
+
+
 def _framed(payload: Column, schema: str) -> Column:
     """The parsed frame as an array of one, so that a lambda can use it often but parse it once."""
-    text = F.concat(F.lit('{"body":['), payload, F.lit('],"end":true}'))
-    return F.array(F.from_json(text, f"body array<{schema}>, `end` boolean, flaw string", _STRICT))
+    body = F.concat_ws(",", _seal(payload), payload, _seal(payload))
+    text = F.concat(F.lit('{"body":['), body, F.lit("]}"))
+    return F.array(F.from_json(text, f"body array<{schema}>, flaw string", _STRICT))
+
+
+def _is_whole(frame: Column, seals: Column, expected: Column) -> Column:
+    is_sealed = (F.size(seals) == 3) & (F.get(seals, 0) == expected) & (F.get(seals, 2) == expected)
+    return (frame["flaw"].isNull() & is_sealed).eqNullSafe(True)
 
 
-def _is_whole(frame: Column) -> Column:
-    return (frame["flaw"].isNull() & frame["end"] & (F.size(frame["body"]) == 1)).eqNullSafe(True)
+def _holds_object(frame: Column, payload: Column) -> Column:
+    return _is_whole(frame, frame["body"]["frame_seal"], F.xxhash64(payload)) & F.get(frame["body"], 1).isNotNull()
 
 
 def is_json(payload: Column) -> Column:
     """True if the whole text is one valid JSON value. Never null."""
-    return F.exists(_framed(payload, "string"), _is_whole)
+    return F.exists(_framed(payload, "string"), lambda frame: _is_whole(frame, frame["body"], _seal(payload)))
 
 
 def is_json_object(payload: Column) -> Column:
     """True if the whole text is one valid JSON object. Never null."""
-    return F.exists(_framed(payload, "struct<>"), lambda frame: _is_whole(frame) & F.get(frame["body"], 0).isNotNull())
+    return F.exists(_framed(payload, "struct<frame_seal: bigint>"), lambda frame: _holds_object(frame, payload))
 
 
 def parse_object(payload: Column, schema: str) -> Column:
     """An array holding the payload as a ``schema`` struct, or an empty array unless it is a JSON object.
 
-    Exploding the result parses and filters in one step. Only a payload that breaks the syntax or
-    the schema is read again, to tell the two apart: a value of the wrong type merely becomes null.
+    Exploding the result parses and filters in one step. Only a payload that breaks the syntax or the schema
+    is read again, as a variant. Then a value of the wrong type merely becomes null, even inside a list, which
+    ``from_json`` would drop whole. That is the last resort for an object that also repeats a key.
     """
+    sealed = schema.replace("struct<", "struct<frame_seal: bigint, ", 1)
 
     def document(frame: Column) -> Column:
-        return F.when(_is_whole(frame), F.get(frame["body"], 0)).when(
-            is_json_object(payload), F.from_json(payload, schema, _STRICT)
-        )
+        lenient = F.coalesce(F.try_parse_json(payload).try_cast(sealed), F.from_json(payload, sealed, _STRICT))
+        return F.when(_holds_object(frame, payload), F.get(frame["body"], 1)).when(is_json_object(payload), lenient)
 
-    return F.array_compact(F.transform(_framed(payload, schema), document))
+    return F.array_compact(F.transform(_framed(payload, sealed), document))

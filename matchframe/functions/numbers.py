@@ -19,6 +19,19 @@ def parse_measure(text: Column, kind: str = "bigint") -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(value) < _LARGEST_MEASURE), value).otherwise(0.0).cast(kind)
 
 
+def json_measure(value: Column, kind: str = "bigint") -> Column:
+    """A variant that is a JSON number of any size that fits ``kind``, or text as in :func:`parse_measure`; else 0."""
+    text = value.try_cast("string")
+    is_large_number = (F.abs(text.try_cast("double")) >= _LARGEST_MEASURE) & (F.schema_of_variant(value) != "STRING")
+    in_full = finite(text.try_cast(kind)) if kind == "double" else text.try_cast("decimal(38,18)").try_cast(kind)
+    return F.when(is_large_number, F.coalesce(in_full, F.lit(0))).otherwise(parse_measure(text, kind))
+
+
+def json_integer(value: Column) -> Column:
+    """A variant that is a JSON integer and fits a bigint; otherwise null, also for ``"7"`` and ``7.0``."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
 def parse_whole(text: Column, kind: str = "bigint") -> Column:
     """Read a whole number such as ``'402'`` or ``'402.0'`` with every digit intact; otherwise null."""
     exact = text.try_cast("decimal(38,18)")

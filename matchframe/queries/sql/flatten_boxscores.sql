@@ -10,31 +10,33 @@ WITH sides AS (
 ), parsed AS (
     SELECT
         response_id, league_id, fetched_at, game_id,
-        try_cast(home ->> 'goals' AS DOUBLE) AS home_goals,
-        try_cast(home ->> 'shots' AS DOUBLE) AS home_shots,
-        try_cast(home ->> 'hits' AS DOUBLE) AS home_hits,
-        try_cast(home ->> 'pim' AS DOUBLE) AS home_pim,
-        try_cast(home ->> 'powerPlayGoals' AS DOUBLE) AS home_powerplay_goals,
-        try_cast(home ->> 'powerPlayOpportunities' AS DOUBLE) AS home_powerplay_opportunities,
-        try_cast(home ->> 'faceOffWinPercentage' AS DOUBLE) AS home_faceoff_win_pct,
-        try_cast(home ->> 'blocked' AS DOUBLE) AS home_blocks,
-        try_cast(home ->> 'giveaways' AS DOUBLE) AS home_giveaways,
-        try_cast(home ->> 'takeaways' AS DOUBLE) AS home_takeaways,
-        try_cast(away ->> 'goals' AS DOUBLE) AS away_goals,
-        try_cast(away ->> 'shots' AS DOUBLE) AS away_shots,
-        try_cast(away ->> 'hits' AS DOUBLE) AS away_hits,
-        try_cast(away ->> 'pim' AS DOUBLE) AS away_pim,
-        try_cast(away ->> 'powerPlayGoals' AS DOUBLE) AS away_powerplay_goals,
-        try_cast(away ->> 'powerPlayOpportunities' AS DOUBLE) AS away_powerplay_opportunities,
-        try_cast(away ->> 'faceOffWinPercentage' AS DOUBLE) AS away_faceoff_win_pct,
-        try_cast(away ->> 'blocked' AS DOUBLE) AS away_blocks,
-        try_cast(away ->> 'giveaways' AS DOUBLE) AS away_giveaways,
-        try_cast(away ->> 'takeaways' AS DOUBLE) AS away_takeaways
+        json_extract(home, 'goals') AS home_goals,
+        json_extract(home, 'shots') AS home_shots,
+        json_extract(home, 'hits') AS home_hits,
+        json_extract(home, 'pim') AS home_pim,
+        json_extract(home, 'powerPlayGoals') AS home_powerplay_goals,
+        json_extract(home, 'powerPlayOpportunities') AS home_powerplay_opportunities,
+        json_extract(home, 'faceOffWinPercentage') AS home_faceoff_win_pct,
+        json_extract(home, 'blocked') AS home_blocks,
+        json_extract(home, 'giveaways') AS home_giveaways,
+        json_extract(home, 'takeaways') AS home_takeaways,
+        json_extract(away, 'goals') AS away_goals,
+        json_extract(away, 'shots') AS away_shots,
+        json_extract(away, 'hits') AS away_hits,
+        json_extract(away, 'pim') AS away_pim,
+        json_extract(away, 'powerPlayGoals') AS away_powerplay_goals,
+        json_extract(away, 'powerPlayOpportunities') AS away_powerplay_opportunities,
+        json_extract(away, 'faceOffWinPercentage') AS away_faceoff_win_pct,
+        json_extract(away, 'blocked') AS away_blocks,
+        json_extract(away, 'giveaways') AS away_giveaways,
+        json_extract(away, 'takeaways') AS away_takeaways
     FROM sides
 ), numbers AS (
     SELECT
         response_id, league_id, fetched_at, game_id,
-        CASE WHEN abs(COLUMNS('^(home|away)_')) < 1e9 THEN COLUMNS('^(home|away)_') ELSE 0 END
+        CASE WHEN abs(try_cast(json_extract_string(COLUMNS('^(home|away)_'), '$') AS DOUBLE))
+                < CASE WHEN json_type(COLUMNS('^(home|away)_')) = 'VARCHAR' THEN 1e9 ELSE 2 ** 63 END
+            THEN try_cast(json_extract_string(COLUMNS('^(home|away)_'), '$') AS DOUBLE) ELSE 0 END
     FROM parsed
 )
 SELECT

@@ -17,8 +17,12 @@ SELECT
     CASE WHEN regexp_full_match(day, '\d{4}-\d\d-\d\d') THEN try_cast(day AS DATE) END AS game_date,
     CASE WHEN json_type(home_id) LIKE '%BIGINT' THEN try_cast(home_id AS BIGINT) END AS home_team_id,
     CASE WHEN json_type(away_id) LIKE '%BIGINT' THEN try_cast(away_id AS BIGINT) END AS away_team_id,
-    CASE WHEN abs(try_cast(home AS DOUBLE)) < 1e9 THEN trunc(home::DOUBLE)::BIGINT ELSE 0 END AS home_score,
-    CASE WHEN abs(try_cast(away AS DOUBLE)) < 1e9 THEN trunc(away::DOUBLE)::BIGINT ELSE 0 END AS away_score,
+    CASE WHEN abs(try_cast(home AS DOUBLE))
+            < CASE WHEN json_type(game, '$.teams.home.score') = 'VARCHAR' THEN 1e9 ELSE 2 ** 63 END
+        THEN trunc(home::DOUBLE)::BIGINT ELSE 0 END AS home_score,
+    CASE WHEN abs(try_cast(away AS DOUBLE))
+            < CASE WHEN json_type(game, '$.teams.away.score') = 'VARCHAR' THEN 1e9 ELSE 2 ** 63 END
+        THEN trunc(away::DOUBLE)::BIGINT ELSE 0 END AS away_score,
     game ->> '$.status.abstractGameState' AS status,
     coalesce(game ->> '$.venue.name', '') AS venue,
     coalesce(season, 'unknown') AS season

@@ -8,7 +8,8 @@ WITH first_played AS (
     QUALIFY split_no = min(split_no) OVER (PARTITION BY response_id)
 ), parsed AS (
     SELECT *, [
-        CASE WHEN abs(try_cast(stat ->> name AS DOUBLE)) < 1e9 THEN (stat ->> name)::DOUBLE ELSE 0 END
+        CASE WHEN abs(try_cast(stat ->> name AS DOUBLE)) < CASE WHEN json_type(json_extract(stat, name)) = 'VARCHAR' THEN 1e9 ELSE 2 ** 63 END
+            THEN (stat ->> name)::DOUBLE ELSE 0 END
         FOR name IN [
             'gamesPlayed', 'wins', 'losses', 'ot', 'pts', 'goalsPerGame', 'goalsAgainstPerGame',
             'powerPlayPercentage', 'penaltyKillPercentage', 'shotsPerGame', 'shotsAllowed'

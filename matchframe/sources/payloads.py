@@ -1,7 +1,7 @@
 """Landed JSON responses of the league service, flattened into typed rows.
 
 Nothing is deduplicated here: every row names its response and its position in the payload, so that
-later steps can tell which is newest. Measures are declared as text and parsed afterwards, because the
+later steps can tell which is newest. Numbers are declared as variants and read afterwards, because the
 service quotes numbers at random. All but the player and reject functions also work on streams.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchframe.columns import BOXSCORE_MEASURES, GOALIE_MEASURES, SIDES, SKATER_MEASURES, TEAM_MEASURES
 from matchframe.functions.dates import parse_day
 from matchframe.functions.documents import is_json, is_json_object, parse_object
-from matchframe.functions.numbers import parse_measure, parse_whole
+from matchframe.functions.numbers import json_integer, json_measure, parse_whole
 from matchframe.operators.skew import lookup
 from matchframe.operators.versions import latest
 
@@ -40,25 +40,25 @@ REQUEST = ["endpoint", "league_id", "season", "team_id", "game_id", "player_id"]
 
 
 def _struct_of(measures: dict[str, str]) -> str:
-    return "struct<" + ", ".join(f"{SERVICE_NAMES.get(name, name)}: string" for name in measures) + ">"
+    return "struct<" + ", ".join(f"{SERVICE_NAMES.get(name, name)}: variant" for name in measures) + ">"
 
 
-_LISTED_SIDE = "struct<team: struct<id: bigint>, score: string>"
+_LISTED_SIDE = "struct<team: struct<id: variant>, score: variant>"
 _BOXSCORE_SIDE = f"struct<teamStats: struct<teamSkaterStats: {_struct_of(BOXSCORE_MEASURES)}>>"
 PAYLOAD_SCHEMAS = {
     "teams": """struct<teams: array<struct<
-        id: bigint, name: string, abbreviation: string,
+        id: variant, name: string, abbreviation: string,
         conference: struct<name: string>, division: struct<name: string>, firstYearOfPlay: string>>>""",
     "schedule": f"""struct<dates: array<struct<date: string, games: array<struct<
-        gamePk: bigint, teams: struct<home: {_LISTED_SIDE}, away: {_LISTED_SIDE}>,
+        gamePk: variant, teams: struct<home: {_LISTED_SIDE}, away: {_LISTED_SIDE}>,
         status: struct<abstractGameState: string>, venue: struct<name: string>>>>>>""",
     "boxscore": f"struct<teams: struct<home: {_BOXSCORE_SIDE}, away: {_BOXSCORE_SIDE}>>",
     "team_stats": f"""struct<teams: array<struct<teamStats: array<struct<
         splits: array<struct<stat: {_struct_of(TEAM_MEASURES)}>>>>>>>""",
     "roster": """struct<roster: array<struct<
-        person: struct<id: bigint, fullName: string>,
+        person: struct<id: variant, fullName: string>,
         position: struct<name: string, type: string, code: string>>>>""",
-    "player_stats": "struct<stats: array<struct<splits: array<struct<season: string, stat: map<string, string>>>>>>",
+    "player_stats": "struct<stats: array<struct<splits: array<struct<season: string, stat: map<string, variant>>>>>>",
 }
 
 
@@ -70,7 +70,7 @@ def documents(responses: DataFrame, endpoint: str) -> DataFrame:
 
 def _measures(stat: Column, measures: dict[str, str], prefix: str = "") -> list[Column]:
     return [
-        parse_measure(stat[SERVICE_NAMES.get(name, name)], kind).alias(prefix + name) for name, kind in measures.items()
+        json_measure(stat[SERVICE_NAMES.get(name, name)], kind).alias(prefix + name) for name, kind in measures.items()
     ]
 
 
@@ -86,7 +86,7 @@ def flatten_teams(responses: DataFrame) -> DataFrame:
         "entry_no",
         "league_id",
         "fetched_at",
-        F.col("team.id").alias("team_id"),
+        json_integer(F.col("team.id")).alias("team_id"),
         F.col("team.name").alias("team_name"),
         F.col("team.abbreviation").alias("team_abbrev"),
         F.col("team.conference.name").alias("conference"),
@@ -109,10 +109,10 @@ def flatten_schedule(responses: DataFrame, start: date | None = None, end: date
         "game_no",
         "league_id",
         "fetched_at",
-        F.col("game.gamePk").alias("game_id"),
+        json_integer(F.col("game.gamePk")).alias("game_id"),
         "game_date",
-        *[F.col(f"game.teams.{side}.team.id").alias(f"{side}_team_id") for side in SIDES],
-        *[parse_measure(F.col(f"game.teams.{side}.score")).alias(f"{side}_score") for side in SIDES],
+        *[json_integer(F.col(f"game.teams.{side}.team.id")).alias(f"{side}_team_id") for side in SIDES],
+        *[json_measure(F.col(f"game.teams.{side}.score")).alias(f"{side}_score") for side in SIDES],
         F.col("game.status.abstractGameState").alias("status"),
         F.coalesce("game.venue.name", F.lit("")).alias("venue"),
         F.coalesce("season", F.lit("unknown")).alias("season"),
@@ -134,7 +134,7 @@ def flatten_boxscores(responses: DataFrame) -> DataFrame:
 def _played_split(document: Column) -> Column:
     """The figures of a team document's first split with games played, or null."""
     splits = F.get(F.get(document["teams"], 0)["teamStats"], 0)["splits"]
-    return F.get(F.filter(splits, lambda split: parse_measure(split["stat"]["gamesPlayed"]) > 0), 0)["stat"]
+    return F.get(F.filter(splits, lambda split: json_measure(split["stat"]["gamesPlayed"]) > 0), 0)["stat"]
 
 
 def flatten_team_stats(responses: DataFrame) -> DataFrame:
@@ -145,12 +145,12 @@ def flatten_team_stats(responses: DataFrame) -> DataFrame:
     return played.select(*RESPONSE, "team_id", "season", *_measures(F.col("stat"), TEAM_MEASURES))
 
 
-def _player_figures(responses: DataFrame) -> DataFrame:
-    """The measures in each player's last readable response for a season, if it has any."""
+def player_figures(responses: DataFrame) -> DataFrame:
+    """One row per readable player response, with the measures of its season if it ``has_figures``."""
     splits = F.get("document.stats", 0)["splits"]
     stat = F.get(F.filter(splits, lambda split: split["season"] == F.col("season")), 0)["stat"]
     answers = documents(responses, "player_stats").withColumn("stat", stat)
-    figures = answers.select(
+    return answers.select(
         "player_id",
         "season",
         "fetched_at",
@@ -158,27 +158,36 @@ def _player_figures(responses: DataFrame) -> DataFrame:
         (F.size("stat") > 0).alias("has_figures"),
         *_measures(F.col("stat"), {"games": "bigint", **SKATER_MEASURES, **GOALIE_MEASURES}),
     )
-    last = latest(figures, ["player_id", "season"], ["fetched_at", "response_id"])
-    return last.drop("fetched_at", "response_id")
 
 
-def flatten_player_stats(responses: DataFrame) -> DataFrame:
-    """One row per roster entry that has season figures; the measures of the other role are null."""
+def roster_entries(responses: DataFrame) -> DataFrame:
+    """One row per roster entry that names a player."""
     entries = _entries(documents(responses, "roster"), "document.roster", "entry", "entry_no").select(
         *RESPONSE,
         "entry_no",
         "team_id",
         "season",
-        F.col("entry.person.id").alias("player_id"),
+        json_integer(F.col("entry.person.id")).alias("player_id"),
         F.coalesce("entry.person.fullName", F.lit("")).alias("player_name"),
         *[
             F.coalesce(f"entry.position.{part}", F.lit("")).alias(f"position_{part}")
             for part in ("name", "type", "code")
         ],
     )
-    entries = entries.where(F.col("player_id") != 0)
-    players = lookup(entries, _player_figures(responses), ["player_id", "season"], ["response_id", "entry_no"])
-    is_goalie = F.col("position_type") == "Goalie"
+    return entries.where(F.col("player_id") != 0)
+
+
+def flatten_player_stats(responses: DataFrame) -> DataFrame:
+    """One row per roster entry whose player's last response for the season has figures."""
+    figures = latest(player_figures(responses), ["player_id", "season"], ["fetched_at", "response_id"])
+    return with_figures(roster_entries(responses), figures)
+
+
+def with_figures(entries: DataFrame, figures: DataFrame) -> DataFrame:
+    """The roster entries that have one of the current ``figures``; the measures of the other role are null."""
+    measures = figures.drop("fetched_at", "response_id")
+    players = lookup(entries, measures, ["player_id", "season"], ["team_id", "response_id", "entry_no"])
+    is_goalie = F.col("position_type").eqNullSafe("Goalie")
     return players.where("has_figures").select(
         "response_id",
         "entry_no",

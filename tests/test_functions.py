@@ -61,6 +61,8 @@ def test_a_payload_must_be_one_whole_json_value(spark):
         '{"a": 1} x',
         '{"a": 1}}',
         "{}, {}",
+        '{"a": 1}],"x":[1',
+        '{}],"body":[{}, {"a": 1}',
         "{'a': 1}",
         '{"a": NaN}',
         '{"a": 01}',
