@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.functions.dates import utc_day
 from matchframe.operators import cleaning
 from matchframe.operators.versions import latest, union_batches
 from matchframe.session import concurrently
@@ -18,9 +19,11 @@ from matchframe.sources.workspace import Workspace, materialize
 
 @dataclass(frozen=True)
 class RawSource:
-    """How a raw table's rows are read from responses, and which columns give their place in a payload."""
+    """A table of the newest row per ``key``: how its rows are read, and which columns place them in a payload."""
 
+    table: str
     flatten: Callable[[DataFrame], DataFrame]
+    key: list[str]
     position: tuple[str, ...] = ()
 
     @property
@@ -29,21 +32,36 @@ class RawSource:
         return ["fetched_at", "response_id", *self.position]
 
 
+def _verdicts(responses: DataFrame) -> DataFrame:
+    month = F.trunc(utc_day(F.col("fetched_at")), "month").cast("string")
+    return payloads.judge_responses(responses).withColumn("fetched_month", month)
+
+
+_PLAYER_SEASON = ["player_id", "season"]
 RAW_SOURCES = {
-    "teams": RawSource(payloads.flatten_teams, ("entry_no",)),
-    "game_schedule": RawSource(payloads.flatten_schedule, ("date_no", "game_no")),
-    "game_stats": RawSource(payloads.flatten_boxscores),
-    "team_stats": RawSource(payloads.flatten_team_stats),
-    "player_stats": RawSource(payloads.flatten_player_stats, ("entry_no",)),
+    "teams": RawSource("raw/teams", payloads.flatten_teams, KEYS["teams"], ("entry_no",)),
+    "game_schedule": RawSource("raw/game_schedule", payloads.flatten_schedule, ["game_id"], ("date_no", "game_no")),
+    "game_stats": RawSource("landed/boxscores", payloads.flatten_boxscores, ["game_id"]),
+    "team_stats": RawSource("raw/team_stats", payloads.flatten_team_stats, KEYS["team_stats"]),
+    "roster_entries": RawSource("landed/roster_entries", payloads.roster_entries, KEYS["player_stats"], ("entry_no",)),
+    "player_figures": RawSource("landed/player_figures", payloads.player_figures, _PLAYER_SEASON),
+    "verdicts": RawSource("landed/verdicts", _verdicts, ["response_id"]),
 }
 
 
 def current_rows(name: str, responses: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """One row per key of a raw table: the newest among the responses and, if given, the stored rows."""
-    rows = RAW_SOURCES[name].flatten(responses).dropna(subset=KEYS[name])
+    """One row per key of a source: the newest among the responses and, if given, the stored rows."""
+    source = RAW_SOURCES[name]
+    rows = source.flatten(responses).dropna(subset=source.key)
     if stored is not None:
         rows = rows.unionByName(cleaning.numeric_scores(stored), allowMissingColumns=True)
-    return latest(rows, KEYS[name], RAW_SOURCES[name].version)
+    return latest(rows, source.key, source.version)
+
+
+def collected_tables(workspace: Workspace) -> dict[str, DataFrame]:
+    """The five raw tables and the ``rejects``, as written."""
+    paths = {**{name: f"raw/{name}" for name in KEYS}, "rejects": "quarantine/responses"}
+    return {name: workspace.table(path).read() for name, path in paths.items()}
 
 
 def quarantine_responses(workspace: Workspace, responses: DataFrame) -> DataFrame:
@@ -58,39 +76,30 @@ def collect(
     seasons: Sequence[str] | None = None,
     stored: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Rebuild the five raw tables and the rejects, and count the rows of each per league.
+    """Build the five raw tables and the rejects, and count the rows of each per league.
 
-    ``stored`` gives earlier rows by table name, which the responses are merged into. ``seasons`` limits
-    the job to what was requested for those; team directories have no season and are always read.
-    Box scores are kept for final games only.
+    ``stored`` gives earlier rows by table name, which the responses are merged into. Without ``seasons``
+    the tables are replaced. With them, those seasons are brought up to date as by :func:`update` and
+    the others kept. Only final games have their box score in ``game_stats``.
     """
-    responses = _of_seasons(responses, seasons)
-    stored = {name: _of_seasons(rows, seasons) for name, rows in (stored or {}).items()}
-    written: dict[str, DataFrame] = {}
-
-    def write_in_turn(names: list[str]) -> None:
-        for name in names:
-            if name == "rejects":
-                written[name] = quarantine_responses(workspace, responses)
-                continue
-            rows = current_rows(name, responses, stored.get(name))
-            if name == "game_stats":
-                rows = rows.join(written["game_schedule"].where(cleaning.is_final()), "game_id", "left_semi")
-            written[name] = workspace.table(f"raw/{name}").write(rows)
-
-    independent = [["game_schedule", "game_stats"], ["player_stats"], ["team_stats"], ["teams"], ["rejects"]]
-    concurrently(workspace.spark, write_in_turn, independent)
-    leagues = union_batches({name: rows.select("league_id") for name, rows in written.items()}, "table_name")
+    stored = dict(stored or {})
+    if "player_stats" in stored:
+        players = stored["player_stats"]
+        stored.update(roster_entries=players, player_figures=players.withColumn("has_figures", F.lit(True)))
+
+    def rebuild(name: str) -> None:
+        workspace.table(RAW_SOURCES[name].table).write(current_rows(name, responses, stored.get(name)))
+
+    if seasons is None:
+        concurrently(workspace.spark, rebuild, RAW_SOURCES)
+        _derive(workspace)
+    else:
+        update(workspace, responses, seasons, stored)
+    tables = collected_tables(workspace)
+    leagues = union_batches({name: rows.select("league_id") for name, rows in tables.items()}, "table_name")
     return leagues.groupBy("table_name", "league_id").agg(F.count("*").alias("row_count"))
 
 
-def _of_seasons(rows: DataFrame, seasons: Sequence[str] | None) -> DataFrame:
-    if seasons is None or "season" not in rows.columns:
-        return rows
-    is_directory = F.col("endpoint") == "teams" if "endpoint" in rows.columns else F.lit(False)
-    return rows.where(F.col("season").isin(list(seasons)) | is_directory)
-
-
 def load_stored(workspace: Workspace, name: str, stored: DataFrame) -> None:
     """Start a raw table from rows that were stored without their responses, keeping each key's latest."""
     table = workspace.table(f"raw/{name}")
@@ -100,38 +109,132 @@ def load_stored(workspace: Workspace, name: str, stored: DataFrame) -> None:
 
 
 def upsert_responses(workspace: Workspace, name: str, responses: DataFrame) -> DataFrame:
-    """Merge responses into one raw table, and return the rows that won with their ``merge_action``.
+    """Merge responses into the table of one source, and return the rows that won with their ``merge_action``.
+
+    Only partitions with a change are rewritten. The table ends up the same whether responses come in one
+    batch or several, in any order, or twice.
+    """
+    return _merge(workspace, name, current_rows(name, responses)).dropna(subset="merge_action")
 
-    Only seasons with a change are rewritten. The table ends up the same whether responses come in one
-    batch or several, in any order, or twice. A roster needs its players' responses in the same batch.
+
+def update(
+    workspace: Workspace,
+    responses: DataFrame,
+    seasons: Sequence[str] | None = None,
+    stored: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Merge a batch of responses into the raw tables and the rejects; count the new and newer rows per source.
+
+    Afterwards they equal one :func:`collect` of all batches so far, whatever their order. A batch may come
+    again, as it must after a stop. ``seasons`` leaves other seasons as they are; a game is of the season of
+    its latest listing, and what has no season is always merged.
     """
-    table, key, version = workspace.table(f"raw/{name}"), KEYS[name], F.struct(*RAW_SOURCES[name].version)
+
+    def merge(name: str) -> DataFrame:
+        return _merge(workspace, name, current_rows(name, responses, (stored or {}).get(name)), seasons)
+
+    offered = dict(zip(RAW_SOURCES, concurrently(workspace.spark, merge, RAW_SOURCES)))
+    _derive(workspace, offered, seasons)
+    actions = union_batches({name: rows.select("merge_action") for name, rows in offered.items()}, "table_name")
+    return actions.dropna().groupBy("table_name", "merge_action").agg(F.count("*").alias("row_count"))
+
+
+def _merge(workspace: Workspace, name: str, rows: DataFrame, seasons: Sequence[str] | None = None) -> DataFrame:
+    """Store the rows that are newer than their key's, and return all with a ``merge_action``, null for the rest."""
+    source = RAW_SOURCES[name]
+    table, version = workspace.table(source.table), F.struct(*source.version)
     table.recover()
-    stored = table.read_or_empty().select(*key, F.struct(version.alias("version"), *table.partition_by).alias("stored"))
-    is_new = F.isnull("stored")
-    winners = materialize(
-        current_rows(name, responses)
-        .join(stored, key, "left")
-        .where(is_new | (version > F.col("stored.version")))
-        .withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated"))
-    )
-    replaced = winners.where(~is_new).withColumns({column: F.col("stored")[column] for column in table.partition_by})
-    table.upsert(key, added=winners, removed=replaced)
-    return winners.drop("stored")
+    before = F.struct(version.alias("version"), *table.partition_by).alias("stored")
+    rows = rows.join(table.read_or_empty().select(*source.key, before), source.key, "left")
+    if seasons is not None and "season" in table.columns:
+        leaves = F.col("stored.season").isin(list(seasons)) if "season" in table.partition_by else F.lit(False)
+        rows = rows.where(F.col("season").isin(list(seasons)) | F.isnull("season") | leaves)
+    action = F.when(F.isnull("stored"), "inserted").when(version > F.col("stored.version"), "updated")
+    offered = materialize(rows.withColumn("merge_action", action))
+    winners = offered.dropna(subset="merge_action")
+    replaced = winners.dropna(subset="stored").withColumns({part: F.col("stored")[part] for part in table.partition_by})
+    table.upsert(source.key, added=winners, removed=replaced)
+    return offered.drop("stored")
+
+
+def _derive(
+    workspace: Workspace, offered: Mapping[str, DataFrame] | None = None, seasons: Sequence[str] | None = None
+) -> None:
+    """Work out the tables that rest on two sources: whole, or for the keys that a batch has ``offered`` rows for.
+
+    Rows that lost count too, so a batch that is run again after a stop completes what it began.
+    """
+
+    def source(name: str) -> DataFrame:
+        return workspace.table(RAW_SOURCES[name].table).read()
+
+    def game_stats(only: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return only(source("game_stats")).join(source("game_schedule").where(cleaning.is_final()), "game_id", "semi")
+
+    def player_stats(only: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return payloads.with_figures(only(source("roster_entries")), only(source("player_figures")))
 
+    def rejects(only: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return payloads.rejects(only(source("verdicts")))
 
-def update(workspace: Workspace, responses: DataFrame, seasons: Sequence[str] | None = None) -> DataFrame:
-    """Merge newly landed responses into all five raw tables, and count the inserted and updated rows.
+    # Table -> its rows, its key, its sources, and the columns by which a row of theirs affects its rows.
+    derived = {
+        "raw/game_stats": (game_stats, ["game_id"], ["game_schedule", "game_stats"], ["game_id"]),
+        "raw/player_stats": (player_stats, KEYS["player_stats"], ["roster_entries", "player_figures"], _PLAYER_SEASON),
+        "quarantine/responses": (rejects, ["response_id"], ["verdicts"], payloads.REQUEST),
+    }
+
+    def refresh(name: str) -> None:
+        table, (rows_of, key, sources, link) = workspace.table(name), derived[name]
+        if offered is None:
+            table.write(rows_of(lambda rows: rows))
+            return
+        touched = union_batches({part: offered[part].select(link) for part in sources}, "source")
+        if seasons is not None and rows_of is game_stats:
+            of_other_seasons = source("game_schedule").where(~F.col("season").isin(list(seasons)))
+            touched = touched.join(of_other_seasons.join(offered["game_schedule"], link, "anti"), link, "anti")
+        touched = touched.select(F.struct(*link).alias("touched"))
+
+        def only(rows: DataFrame) -> DataFrame:
+            return rows.join(touched, F.struct(*link) == F.col("touched"), "semi")
+
+        table.recover()
+        table.upsert(key, added=materialize(rows_of(only)), removed=only(table.read_or_empty()))
 
-    Unlike :func:`collect` it keeps every box score, because its game's result may come in a later batch.
+    concurrently(workspace.spark, refresh, derived)
+
+
+def pending_requests(workspace: Workspace, responses: DataFrame, seasons: Sequence[str] | None = None) -> DataFrame:
+    """Write and return the requests that the next collection must make, with how often each has failed.
+
+    Needed are the box score of every final game, every team's figures and roster in each season whose schedule its
+    league asked for, and every rostered player's figures. Any usable response settles one, in whatever league.
     """
-    responses = _of_seasons(responses, seasons)
-    quarantine_responses(workspace, responses)
-    winners = concurrently(workspace.spark, lambda name: upsert_responses(workspace, name, responses), RAW_SOURCES)
-    actions = union_batches(
-        {name: rows.select("merge_action") for name, rows in zip(RAW_SOURCES, winners)}, "table_name"
+    endpoint, key = F.col("endpoint"), ["endpoint", "league_id", "season", "subject_id"]
+    league_seasons = responses.where(endpoint == "schedule").select("league_id", "season").dropna().distinct()
+    teams = current_rows("teams", responses).select("league_id", "team_id").join(league_seasons, "league_id")
+    finals = current_rows("game_schedule", responses).where(cleaning.is_final())
+    players = payloads.roster_entries(responses).dropna(subset="season")
+    needed = (
+        finals.select(F.lit("boxscore"), "league_id", "season", "game_id")
+        .union(teams.select(F.explode(F.lit(["team_stats", "roster"])), "league_id", "season", "team_id"))
+        .union(players.select(F.lit("player_stats"), "league_id", "season", "player_id").distinct())
+        .toDF(*key)
+    )
+    if seasons is not None:
+        needed = needed.where(F.col("season").isin(list(seasons)))
+
+    subject = F.expr("CASE endpoint WHEN 'boxscore' THEN game_id WHEN 'player_stats' THEN player_id ELSE team_id END")
+    request = F.struct("endpoint", "subject_id", F.when(endpoint != "boxscore", F.col("season")).alias("season"))
+    judged = payloads.judge_responses(responses).withColumn("subject_id", subject)
+    attempts = judged.groupBy(request.alias("request")).agg(
+        F.count("*").alias("attempts"),
+        F.count("reason").alias("failed_attempts"),
+        F.max("fetched_at").alias("last_attempt_at"),
     )
-    return actions.groupBy("table_name", "merge_action").agg(F.count("*").alias("row_count"))
+    tried = needed.withColumn("request", request).join(attempts, "request", "left")
+    pending = tried.where(F.col("attempts").eqNullSafe(F.col("failed_attempts"))).fillna(0, "failed_attempts")
+    return workspace.save("reports/pending_requests", pending.select(*key, "failed_attempts", "last_attempt_at"))
 
 
 def import_archive(workspace: Workspace, files: DataFrame) -> DataFrame:

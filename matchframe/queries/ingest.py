@@ -13,7 +13,8 @@ from matchframe.plans import collect
 from matchframe.sources import payloads
 from matchframe.sources.csv_files import parse_archived_schedules
 from matchframe.sources.dataset import read_table, read_tables
-from matchframe.sources.workspace import Workspace
+from matchframe.sources.schemas import KEYS
+from matchframe.sources.workspace import Workspace, scratch_scope
 
 
 def flatten_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,29 @@ def collect_raw_tables(spark: SparkSession, data_dir: str, seasons: Sequence[str
     return collect.collect(Workspace.fresh(spark, "collect"), read_table(spark, data_dir, "api_responses"), seasons)
 
 
+def incremental_collection(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Work the landed responses off in several batches, and list every row of the resulting tables by its key."""
+    responses, workspace = read_table(spark, data_dir, "api_responses"), Workspace.fresh(spark, "collect")
+    for number in range(batches):
+        with scratch_scope():
+            collect.update(workspace, responses.where(F.pmod(F.hash("response_id"), F.lit(batches)) == number))
+    keys = {**KEYS, "rejects": ["response_id"]}
+    shown = {"game_schedule": ["status"], "player_stats": ["games"], "rejects": ["needs_refetch"]}
+    listings = {
+        name: rows.select(
+            F.concat_ws("/", *keys[name]).alias("row_key"), "league_id", "response_id", *shown.get(name, [])
+        )
+        for name, rows in collect.collected_tables(workspace).items()
+    }
+    return union_batches(listings, "table_name")
+
+
+def pending_requests(spark: SparkSession, data_dir: str, seasons: Sequence[str] | None = None) -> DataFrame:
+    """The box scores, team figures, rosters and player figures that are needed and have no usable response yet."""
+    responses = read_table(spark, data_dir, "api_responses")
+    return collect.pending_requests(Workspace.fresh(spark, "requests"), responses, seasons)
+
+
 def schedule_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed schedules into a copy of the stored one; one current row per game, with what happened to it."""
     stored, responses = read_tables(spark, data_dir, "game_schedule", "api_responses")

@@ -1,27 +1,3 @@
 -- The number of current rows per raw table and league.
--- uses: flatten_teams, flatten_schedule, flatten_boxscores, flatten_team_stats, flatten_player_stats
--- uses: rejected_responses
-WITH games AS (
-    SELECT DISTINCT ON (game_id) * FROM flatten_schedule WHERE game_id IS NOT NULL
-    ORDER BY fetched_at DESC, response_id DESC, date_no DESC, game_no DESC
-), kept AS (
-    SELECT 'game_schedule' AS table_name, league_id FROM games
-    UNION ALL (
-        SELECT DISTINCT ON (team_id) 'teams', league_id FROM flatten_teams WHERE team_id IS NOT NULL
-        ORDER BY fetched_at DESC, response_id DESC
-    ) UNION ALL (
-        SELECT DISTINCT ON (game_id) 'game_stats', league_id FROM flatten_boxscores
-        WHERE game_id IN (SELECT game_id FROM games WHERE status = 'Final')
-        ORDER BY fetched_at DESC, response_id DESC
-    ) UNION ALL (
-        SELECT DISTINCT ON (team_id, season) 'team_stats', league_id FROM flatten_team_stats
-        WHERE team_id IS NOT NULL AND season IS NOT NULL
-        ORDER BY fetched_at DESC, response_id DESC
-    ) UNION ALL (
-        SELECT DISTINCT ON (player_id, team_id, season) 'player_stats', league_id FROM flatten_player_stats
-        WHERE team_id IS NOT NULL
-        ORDER BY fetched_at DESC, response_id DESC
-    ) UNION ALL
-    SELECT 'rejects', league_id FROM rejected_responses
-)
-SELECT table_name, league_id, count(*) AS row_count FROM kept GROUP BY ALL
+-- uses: incremental_collection
+SELECT table_name, league_id, count(*) AS row_count FROM incremental_collection GROUP BY ALL

@@ -2,6 +2,8 @@
 
 import csv
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from matchframe.functions.dates import parse_day
 from matchframe.functions.numbers import parse_measure, parse_whole
+from matchframe.operators.versions import top_per_group
+from matchframe.sources.constants import no_rows
 from matchframe.sources.files import FilePath
 
 # RFC 4180 quoting, and no trimming: white space and line breaks inside a value survive.
@@ -38,20 +42,33 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Read CSV files that share a header into the columns of ``schema``.
+    """Read CSV files into the columns of ``schema``, each by its own header.
 
     Extra columns are ignored; absent columns and empty fields are null. Whole numbers may be written
     like ``402.0``, as data-frame tools do for columns with gaps. Text of the wrong type raises.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    first_line = spark.read.text(path).select("value").first()
-    header = next(csv.reader([first_line.value])) if first_line else []
     declared = StructType.fromDDL(schema)
-    present = [*header, *partition_by] if header else declared.names
-    text = reader.schema(StructType([StructField(name, StringType()) for name in present])).csv(path)
-    return text.select(
-        *[_typed(F.col(field.name) if field.name in present else F.lit(None), field) for field in declared]
-    )
+
+    def read(files: list[str], present: Sequence[str]) -> DataFrame:
+        reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+        reader = reader.option("basePath", path) if partition_by else reader
+        text = reader.schema(StructType([StructField(name, StringType()) for name in present])).csv(files)
+        return text.select(
+            *[_typed(F.col(field.name) if field.name in present else F.lit(None), field) for field in declared]
+        )
+
+    layouts = _files_by_header(spark, path).items()
+    parts = [read(files, [*next(csv.reader([header])), *partition_by]) for header, files in layouts]
+    return reduce(DataFrame.unionByName, parts) if parts else no_rows(spark, schema)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files that aren't empty, by their first line. Only the first split of each is looked at."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value <> ''")
+    numbered = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("number"))
+    firsts = top_per_group(numbered, ["file_path"], [F.col("number")], 1, "place")
+    layouts = firsts.groupBy("value").agg(F.collect_list("file_path")).collect()
+    return {header: [unquote(file) for file in files] for header, files in layouts}
 
 
 def _typed(text: Column, field: StructField) -> Column:

@@ -24,10 +24,12 @@ _LISTING = f"game_id bigint, league_id bigint, game_date date, {_TEAM_IDS}"
 _BOXSCORE = ddl(sided_types(BOXSCORE_MEASURES))
 _BOXSCORE_RATES = ddl(dict.fromkeys(BOXSCORE_RATES, "double"))
 _PREGAME_FEATURES = f"{ddl(sided_types(TEAM_RATES))}, {ddl(sided_types(FORM_MEASURES))}"
-_PLAYER = (
+_ROSTER_ENTRY = (
     "player_id bigint, player_name string, team_id bigint, position_name string, position_type string, "
-    f"season string, position_code string, games bigint, {ddl(SKATER_MEASURES)}, {ddl(GOALIE_MEASURES)}"
+    "season string, position_code string"
 )
+_PLAYER_FIGURES = f"games bigint, {ddl(SKATER_MEASURES)}, {ddl(GOALIE_MEASURES)}"
+_PLAYER = f"{_ROSTER_ENTRY}, {_PLAYER_FIGURES}"
 
 FIXTURE = f"game_id bigint, game_date date, {_TEAM_IDS}"
 GAME = f"{_LISTING}, {_SCORES}, status string, venue string, season string"
@@ -81,6 +83,19 @@ WORKSPACE_TABLES = {
         f"{INPUT_TABLES['player_stats']}, league_id bigint, response_id bigint, entry_no int",
         ("season",),
     ),
+    # What has landed and may only count once its counterpart does too: a game's result, a roster, a good retry.
+    "landed/boxscores": (f"{INPUT_TABLES['game_stats']}, league_id bigint, response_id bigint", ()),
+    "landed/roster_entries": (
+        f"{_ROSTER_ENTRY}, fetched_at timestamp, league_id bigint, response_id bigint, entry_no int",
+        ("season",),
+    ),
+    "landed/player_figures": (
+        f"player_id bigint, season string, has_figures boolean, {_PLAYER_FIGURES}, "
+        "fetched_at timestamp, response_id bigint",
+        ("season",),
+    ),
+    "landed/verdicts": (f"{INPUT_TABLES['api_responses']}, reason string, fetched_month string", ("fetched_month",)),
+    "quarantine/responses": (f"{INPUT_TABLES['api_responses']}, reason string, needs_refetch boolean", ()),
     "processed/schedule": (f"{GAME}, {_OUTCOME}", ("season",)),
     "processed/game_stats": (f"game_id bigint, {_BOXSCORE}, {_BOXSCORE_RATES}", ()),
     "processed/team_stats": (f"team_id bigint, season string, {ddl(TEAM_RATES)}", ("season",)),

@@ -31,6 +31,38 @@ def test_schedule_ids_are_strict_and_scores_lenient(spark):
     assert_rows(payloads.flatten_schedule(responses).where("game_id = 9").select("game_date"), [(None,)])
 
 
+def test_a_stray_value_in_a_list_costs_only_its_own_entry(spark):
+    # These payloads are spoilt on purpose.
+    splits = ["n/a", {"season": SEASON, "stat": {"gamesPlayed": 3, "games": 2}}]
+    rows = [
+        schedule_response(1, listing(7), 7, listing("8", "4"), listing(9.0)),
+        response(2, "teams", {"teams": [{"id": 1}, "x", {"id": 2, "name": 5, "firstYearOfPlay": 1990}]}),
+        response(3, "team_stats", {"teams": [{"teamStats": [{"splits": splits}]}]}, team_id=1),
+        response(4, "roster", {"roster": [{"person": {"id": 5}}, 0]}, team_id=1),
+        response(5, "player_stats", {"stats": [{"splits": splits}, []]}, player_id=5),
+    ]
+    responses = frame(spark, "api_responses", rows)
+    games = payloads.flatten_schedule(responses).select("game_no", "game_id", "home_score")
+    assert_rows(games, [(1, 7, 3), (2, None, 0), (3, None, 4), (4, None, 3)])
+    teams = payloads.flatten_teams(responses).select("entry_no", "team_id", "team_name", "first_year")
+    assert_rows(teams, [(1, 1, None, None), (2, None, None, None), (3, 2, "5", 1990)])
+    assert_rows(payloads.flatten_team_stats(responses).select("games_played"), [(3,)])
+    assert_rows(payloads.flatten_player_stats(responses).select("player_id", "games"), [(5, 2)])
+    assert payloads.judge_responses(responses).dropna(subset="reason").isEmpty()
+
+
+def test_only_quoted_numbers_are_bounded(spark):
+    scores = {2 * 10**9: 2 * 10**9, "2000000000": 0, -3e9 - 0.9: -3 * 10**9, 2**63 - 1: 2**63 - 1, 2**63: 0, 1e30: 0}
+    rows = [
+        schedule_response(1, *[listing(number, score) for number, score in enumerate(scores)]),
+        boxscore_response(2, 1, {"shots": 10**9, "faceOffWinPercentage": 1e30, "hits": True, "pim": [1]}),
+    ]
+    responses = frame(spark, "api_responses", rows)
+    assert_rows(payloads.flatten_schedule(responses).select("game_id", "home_score"), list(enumerate(scores.values())))
+    box = payloads.flatten_boxscores(responses).select("home_shots", "home_faceoff_win_pct", "home_hits", "home_pim")
+    assert_rows(box, [(10**9, 1e30, 0, 0)])
+
+
 def test_a_player_gets_the_last_readable_figures_of_the_season(spark):
     def figures(number: int, games: int) -> dict:
         splits = [
@@ -85,6 +117,44 @@ def test_collecting_chosen_seasons_twice_gives_the_same_tables(spark, workspace)
         assert_rows(counts, [("game_schedule", 1, 2), ("game_stats", 1, 1), ("teams", 1, 1)])
 
 
+def test_collecting_one_season_keeps_the_others_and_goes_by_the_latest_listing(spark, workspace):
+    earlier = [schedule_response(1, listing(1), season="20202021"), boxscore_response(2, 1, {"shots": 9})]
+    collect.collect(workspace, frame(spark, "api_responses", earlier))
+    later = [
+        schedule_response(3, listing(2), listing(3)),
+        schedule_response(4, listing(1, 7), listing(3), season="20202021"),
+        boxscore_response(5, 1, {"shots": 1}),
+    ]
+    collect.collect(workspace, frame(spark, "api_responses", later), seasons=[SEASON])
+    tables = collect.collected_tables(workspace)
+    assert_rows(tables["game_schedule"].select("game_id", "home_score"), [(1, 3), (2, 3)])
+    assert_rows(tables["game_stats"].select("game_id", "home_shots"), [(1, 9)])
+
+
+def test_a_batch_that_is_run_again_after_a_stop_completes_what_earlier_ones_began(spark, workspace, monkeypatch):
+    def figures(number: int, player_id: int, stat: dict) -> dict:
+        payload = {"stats": [{"splits": [{"season": SEASON, "stat": stat}]}]}
+        return response(number, "player_stats", payload, player_id=player_id)
+
+    first = [
+        response(1, "roster", {"roster": [{"person": {"id": 5}}, {"person": {"id": 6}}]}, team_id=1),
+        figures(2, 6, {"games": 1}),
+        *[response(3, "boxscore", "", game_id=1), response(4, "boxscore", "", game_id=9)],
+        *[boxscore_response(5, 2, {}), schedule_response(6, listing(1), listing(2))],
+    ]
+    second = [figures(7, 5, {"games": 4}), figures(8, 6, {}), boxscore_response(9, 1, {})]
+    second = frame(spark, "api_responses", [*second, schedule_response(10, listing(2, status="Postponed"))])
+    collect.update(workspace, frame(spark, "api_responses", first))
+    with monkeypatch.context() as patch:
+        patch.setattr(collect, "_derive", lambda *_: None)
+        collect.update(workspace, second)
+    collect.update(workspace, second)
+    tables = collect.collected_tables(workspace)
+    assert_rows(tables["player_stats"].select("player_id", "games"), [(5, 4)])
+    assert_rows(tables["game_stats"].select("game_id"), [(1,)])
+    assert_rows(tables["rejects"].select("response_id", "needs_refetch"), [(3, False), (4, True)])
+
+
 def test_upserts_give_the_same_table_in_any_order(spark, tmp_path):
     stored = frame(
         spark,

@@ -95,6 +95,12 @@ def test_csv_columns_bind_by_name(spark, tmp_path):
         read_csv(spark, str(tmp_path), "completed bigint").collect()
 
 
+def test_csv_files_in_one_folder_may_differ_in_their_columns(spark, tmp_path):
+    for name, text in {"a b.csv": "id,name\n1,x\n", "c.csv": "name,extra,id\ny,z,2\n", "d.csv": "id\n3\n"}.items():
+        (tmp_path / name).write_text(text)
+    assert_rows(read_csv(spark, str(tmp_path), "id int, name string"), [(1, "x"), (2, "y"), (3, None)])
+
+
 def test_json_records_keep_nulls_apart_from_empty_text(spark, tmp_path):
     rows = frame(spark, "id int, name string", list(enumerate([*TEXTS, ""])))
     write_records(rows, str(tmp_path / "json"))
