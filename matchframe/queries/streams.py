@@ -51,9 +51,6 @@ def refresh_predictions_stream(spark: SparkSession, data_dir: str, as_of: date =
     season = choose_season(read_table(spark, data_dir, "team_stats"))
     profiles = materialize(team_profiles(spark, data_dir, season, as_of))
     live = LivePredictions(Workspace.fresh(spark, "stream"))
-    await_all(
-        live.start(
-            stream_table(spark, data_dir, "game_schedule"), profiles, saved_models(spark, data_dir), lambda: as_of
-        )
-    )
+    schedule = stream_table(spark, data_dir, "game_schedule")
+    live.run(schedule, lambda: profiles, saved_models(spark, data_dir), lambda: as_of)
     return live.read()

@@ -1,29 +1,21 @@
 """Turning a stream of fetches into a stream of changes.
 
 A game is fetched many times, in any order, and a newer fetch may correct or strike its result. Spark's
-streaming aggregates can't take a value back, so one stateful step remembers what is current for every
-game. When that changes it emits the old records with ``sign`` -1 and the new ones with ``sign`` 1.
-Repeats and stale rows emit nothing. There is no watermark, because no correction is ever too late.
+streaming aggregates can't take a value back, so each batch is joined to a stored table of what is current
+for every game. Where that changes, the old records come out with ``sign`` -1 and the new ones with ``sign`` 1.
+Repeats and stale rows give nothing. There is no watermark, because no correction is ever too late.
 """
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructField, StructType
 
-from matchframe.functions.documents import LOSSLESS_JSON
+from matchframe.operators.versions import latest, union_batches
+from matchframe.sources.workspace import Workspace, materialize
 
-# Games with neighbouring ids share an entry of the state store, at most 2^8 of them. That keeps entries
-# small, and spares most of the per-group cost of calling Python.
-_BLOCK_BITS = 8
+_SLOT = ["game_id", "feed", "per"]
 
 
 @dataclass(frozen=True)
@@ -40,77 +32,47 @@ class Feed:
     per: str | None = None
 
 
-def game_changes(**feeds: Feed) -> DataFrame:
-    """For each game that a batch changes: ``game_id``, ``sign`` and one array of records per feed.
+def game_fetches(**feeds: Feed) -> DataFrame:
+    """The feeds as one stream, with a column for the records of each."""
+
+    def fetches(name: str, feed: Feed) -> DataFrame:
+        types = dict(feed.rows.dtypes)
+        version = F.array(*[F.unix_micros(part) if types[part] == "timestamp" else part for part in feed.version])
+        per = F.col(feed.per) if feed.per else F.lit("")
+        rows = feed.rows.where(F.isnotnull("game_id"))
+        return rows.select("game_id", per.alias("per"), version.alias("version"), feed.record.alias(name))
+
+    return union_batches({name: fetches(name, feed) for name, feed in feeds.items()}, "feed")
+
+
+def game_changes(state: Workspace, fetches: DataFrame, batch_id: int) -> DataFrame:
+    """For each game that a batch of :func:`game_fetches` changes: ``game_id``, ``sign`` and each feed's records.
 
     A row holds all of the game's records before (-1) or after (1) the batch, so feeds arrive joined.
+
+    The current rows lie in ``state``, in one table for each bit that is set in the number of batches so far. Like
+    a carry, a batch merges only the tables of the lowest bits with its own rows, so most batches rewrite little.
+    It never writes to a table that it reads, and so gives the same changes if it is repeated.
     """
-    fetches = reduce(DataFrame.unionByName, [_encode(name, feed) for name, feed in feeds.items()])
-    tracked = _track(_thin(fetches))
-    record_types = [StructField(name, feed.rows.select(feed.record).schema[0].dataType) for name, feed in feeds.items()]
-    parsed = tracked.withColumn("records", F.from_json("records", ArrayType(StructType(record_types)), LOSSLESS_JSON))
-    return parsed.select("game_id", "sign", *[F.array_compact(F.col("records")[name]).alias(name) for name in feeds])
-
-
-def _encode(name: str, feed: Feed) -> DataFrame:
-    """A feed's rows as text, so that one state function serves all feeds and pandas converts no types."""
-    types = dict(feed.rows.dtypes)
-    numbers = [
-        F.unix_micros(part) if types[part] == "timestamp" else F.col(part).cast("bigint") for part in feed.version
-    ]
-    # With the sign bit flipped, fixed-width hexadecimal sorts as the numbers do.
-    sortable = [F.lpad(F.hex(number.bitwiseXOR(F.lit(-(2**63)))), 16, "0") for number in numbers]
-    record = F.when(feed.record.isNotNull(), F.to_json(F.struct(feed.record.alias(name)), LOSSLESS_JSON)).otherwise("")
-    return feed.rows.where(F.col("game_id").isNotNull()).select(
-        "game_id",
-        F.concat_ws(":", F.lit(name), *([feed.per] if feed.per else [])).alias("slot"),
-        F.concat(*sortable).alias("version"),
-        record.alias("record"),
-    )
-
-
-def _thin(fetches: DataFrame) -> DataFrame:
-    """Drop overruled rows chunk by chunk, so that a game fetched over and over doesn't flood one task."""
-
-    # As closures, this and the state function are shipped by value: executors needn't have the package.
-    def keep_newest(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            rows = chunk.sort_by([(name, "descending") for name in ("game_id", "slot", "version")])
-            starts_slot = pc.or_(*[pc.not_equal(rows[name][1:], rows[name][:-1]) for name in ("game_id", "slot")])
-            yield rows[:1]
-            yield rows[1:].filter(starts_slot)
-
-    return fetches.mapInArrow(keep_newest, fetches.schema)
-
-
-def _track(fetches: DataFrame) -> DataFrame:
-    """Keep ``{game: {slot: (version, record)}}`` per block of games, and emit the records of those that change."""
-    columns = fetches.columns
-
-    def records_of(slots: dict) -> str:
-        return ",".join(record for _, (_, record) in sorted(slots.items()) if record)
-
-    def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        games, before = json.loads(state.get[0]) if state.exists else {}, {}
-        for chunk in chunks:
-            for game, slot, version, record in zip(*(chunk[name].tolist() for name in columns)):
-                slots = games.setdefault(str(game), {})
-                if slot not in slots or slots[slot][0] < version:
-                    if game not in before:
-                        before[game] = records_of(slots)
-                    slots[slot] = (version, record)
-        if before:
-            state.update((json.dumps(games),))
-
-        changes = []
-        for game, old in before.items():
-            new = records_of(games[str(game)])
-            if new != old:
-                changes += [(game, sign, f"[{records}]") for sign, records in ((-1, old), (1, new)) if records]
-        if changes:
-            yield pd.DataFrame(changes, columns=["game_id", "sign", "records"])
-
-    blocks = fetches.withColumn("block", F.shiftright("game_id", _BLOCK_BITS)).groupBy("block")
-    return blocks.applyInPandasWithState(
-        advance, "game_id bigint, sign int, records string", "games string", "update", GroupStateTimeout.NoTimeout
-    )
+    fresh = materialize(latest(fetches, _SLOT, ["version"]), state.spark)
+    feeds = [name for name in fresh.columns if name not in (*_SLOT, "version")]
+    held = [state.path(f"bit_{bit}") for bit in range(batch_id.bit_length()) if batch_id >> bit & 1]
+    carry = (batch_id ^ (batch_id + 1)).bit_length() - 1
+
+    def stored(paths: list[str]) -> DataFrame:
+        return state.spark.read.schema(fresh.schema).parquet(*paths) if paths else fresh.limit(0)
+
+    def current(rows: DataFrame, is_current: bool) -> DataFrame:
+        return rows if is_current else latest(rows, _SLOT, ["version"])
+
+    def records(sign: int) -> Column:
+        of_sign = {name: F.collect_list(F.when(F.col("sign") == sign, F.col(name))) for name in feeds}
+        return F.struct(*[F.sort_array(listed).alias(name) for name, listed in of_sign.items()])
+
+    state.save(f"bit_{carry}", current(stored(held[:carry]).union(fresh), not carry))
+    before = current(stored(held).join(fresh, "game_id", "left_semi"), not held)
+    after = current(before.unionByName(fresh), not held)
+    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    games = signed.groupBy("game_id").agg(records(-1).alias("before"), records(1).alias("after"))
+    changes = games.where("before <> after").selectExpr("game_id", "stack(2, -1, before, 1, after) AS (sign, records)")
+    return changes.select("game_id", "sign", "records.*").where(sum(F.size(name) for name in feeds) > 0)

@@ -2,10 +2,10 @@
 
 from collections.abc import Callable, Mapping
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from matchframe.models import forests
 from matchframe.models.model import GameModel
@@ -15,19 +15,20 @@ from matchframe.sources.constants import no_rows
 from matchframe.sources.files import FilePath
 from matchframe.sources.tables import Table
 from matchframe.sources.workspace import Workspace
-from matchframe.streaming.changes import Feed, game_changes
+from matchframe.streaming.changes import Feed, game_fetches
 from matchframe.streaming.runner import StreamFolder
 
 _SNAPSHOT = (
     f"{schemas.FIXTURE}, fetched_at timestamp, predicted_winner string, win_probability double, "
     "predicted_home_score double, predicted_away_score double, predicted_total double"
 )
+_SECONDS_BETWEEN_DAY_CHECKS = 60
 
 
 class LivePredictions:
     """A table of the unfinished games that lie ahead, and one snapshot of predictions per refresh.
 
-    Snapshots are named after their batch, so a batch that is repeated after a stop replaces its own.
+    Snapshots are named after their batch and day, so a refresh that is repeated after a stop replaces its own.
     """
 
     def __init__(self, workspace: Workspace):
@@ -35,45 +36,59 @@ class LivePredictions:
         self._fixtures = self._folder.table("fixtures", f"{schemas.FIXTURE}, status string, fetched_at timestamp")
         self._snapshots = FilePath(workspace.spark, self._folder.path("snapshots"))
 
-    def start(
+    def run(
         self,
         schedule: DataFrame,
-        profiles: DataFrame,
+        profiles: Callable[[], DataFrame],
         models: Mapping[str, GameModel],
         today: Callable[[], date],
         days_ahead: int = 7,
         every: str | None = None,
-    ) -> StreamingQuery:
-        """Score with fixed ``models`` and written :func:`features.team_profiles`, for instance every ``"1 hour"``.
+    ) -> None:
+        """Refresh when rows land or the day moves on: once, or until stopped at an interval such as ``"1 hour"``.
 
-        ``today`` is asked for the as-of date at each refresh, so the horizon can move on; it mustn't move back.
+        Each refresh asks for the written :func:`features.team_profiles` and for ``today``, which mustn't move back.
         """
         fixture = F.struct(*[name for name in self._fixtures.columns if name != "game_id"])
         feed = Feed(schedule, ["fetched_at"], F.when(~cleaning.is_final() & cleaning.is_playable(), fixture))
-
-        def refresh(changes: DataFrame, batch_id: int) -> None:
-            as_of = today()
-            self._fixtures.recover()
-            unchanged = self._fixtures.read_or_empty().join(changes, "game_id", "left_anti")
-            changed = changes.where(F.col("sign") > 0).select("game_id", F.inline("fixture"))
-            self._fixtures.rewrite(unchanged.unionByName(changed).where(F.col("game_date") >= as_of))
-
-            games = features.scoring_table(
-                self._fixtures.read().where(cleaning.is_upcoming(as_of, days_ahead)), profiles
-            )
-            self._snapshot(batch_id).write(reports.with_picks(forests.predict(games, models.values())))
-
-        return self._folder.follow(game_changes(fixture=feed), refresh, every)
-
-    def refreshes(self) -> list[int]:
-        """The numbers of the finished snapshots, oldest first."""
+        one_at_a_time = Lock()
+
+        def publish(batch_id: int, as_of: date) -> None:
+            coming = self._fixtures.read().where(cleaning.is_upcoming(as_of, days_ahead))
+            scored = forests.predict(features.scoring_table(coming, profiles()), models.values())
+            self._snapshot(batch_id, as_of).write(reports.with_picks(scored))
+
+        def take_in(changes: DataFrame, batch_id: int) -> None:
+            with one_at_a_time:
+                as_of = today()
+                self._fixtures.recover()
+                unchanged = self._fixtures.read_or_empty().join(changes, "game_id", "left_anti")
+                changed = changes.where(F.col("sign") > 0).select("game_id", F.inline("fixture"))
+                ahead = unchanged.unionByName(changed).where(F.col("game_date") >= as_of)
+                self._fixtures.rewrite(ahead, change_id=batch_id)
+                publish(batch_id, as_of)
+
+        query, has_ended = self._folder.follow(game_fetches(fixture=feed), take_in, every), False
+        try:
+            while not has_ended:
+                has_ended = query.awaitTermination(_SECONDS_BETWEEN_DAY_CHECKS)
+                with one_at_a_time, scratch_scope():
+                    batch_id, as_of = self._fixtures.recover(), today()
+                    if batch_id is not None and (batch_id, as_of) not in self.refreshes():
+                        publish(batch_id, as_of)
+        finally:
+            query.stop()
+
+    def refreshes(self) -> list[tuple[int, date]]:
+        """The batch and day of each finished snapshot, oldest first."""
         finished = [name for name in self._snapshots.names() if (self._snapshots / name / "_SUCCESS").exists()]
-        return sorted(int(name.removeprefix("refresh=")) for name in finished)
+        parts = [name.removeprefix("refresh=").split("_") for name in finished]
+        return sorted((int(batch_id), date.fromisoformat(day)) for batch_id, day in parts)
 
     def read(self) -> DataFrame:
         """The newest snapshot."""
         refreshes = self.refreshes()
-        return self._snapshot(refreshes[-1]).read() if refreshes else no_rows(self._snapshots.spark, _SNAPSHOT)
+        return self._snapshot(*refreshes[-1]).read() if refreshes else no_rows(self._snapshots.spark, _SNAPSHOT)
 
-    def _snapshot(self, refresh: int) -> Table:
-        return self._folder.table(f"snapshots/refresh={refresh}", _SNAPSHOT)
+    def _snapshot(self, batch_id: int, as_of: date) -> Table:
+        return self._folder.table(f"snapshots/refresh={batch_id}_{as_of}", _SNAPSHOT)

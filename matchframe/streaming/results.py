@@ -20,10 +20,17 @@ from matchframe.operators.skew import lookup
 from matchframe.operators.standings import LEAGUE_SEASON
 from matchframe.sources import schemas
 from matchframe.sources.workspace import Workspace, materialize
-from matchframe.streaming.changes import Feed, game_changes
+from matchframe.streaming.changes import Feed, game_fetches
 from matchframe.streaming.runner import StreamFolder
 
 _SCORELINE = ["home_team_id", "away_team_id", "home_score", "away_score"]
+# Standings and form are stored in so many buckets, of which a batch rewrites those that it touches.
+# The number can't change once a stream has run.
+BUCKETS = 8
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(buckets)).cast("string")
 
 
 def _result_feed(schedule: DataFrame, columns: Sequence[str | Column]) -> Feed:
@@ -50,31 +57,30 @@ def _adjusted(stored: DataFrame, signed: DataFrame, key: Sequence[str], totals:
 class LiveStandings:
     """Every team's record, points and place in its league and season."""
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, buckets: int = BUCKETS):
         self._folder = StreamFolder(workspace, "standings")
+        self._bucket = F.concat_ws("_", "season", _bucket("league_id", buckets))
         counts = ["games_played", "wins", "losses", "ot_losses", "pts", "goals_for", "goals_against"]
         record = schemas.ddl(dict.fromkeys(counts, "bigint"))
-        schema = f"league_id bigint, season string, team_id bigint, {record}, standing int"
-        self._table = self._folder.table("table", schema, ["season"])
+        schema = f"league_id bigint, season string, team_id bigint, {record}, standing int, bucket string"
+        self._table = self._folder.table("table", schema, ["bucket"])
 
     def start(self, schedule: DataFrame, every: str | None = None) -> StreamingQuery:
-        changes = game_changes(result=_result_feed(schedule, [*LEAGUE_SEASON, *_SCORELINE]))
-        return self._folder.follow(changes, self._apply, every)
+        fetches = game_fetches(result=_result_feed(schedule, [*LEAGUE_SEASON, *_SCORELINE]))
+        return self._folder.follow(fetches, self._apply, every)
 
     def read(self) -> DataFrame:
-        return self._table.read_or_empty()
+        return self._table.read_or_empty().drop("bucket")
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         if self._table.recover() == batch_id:
             return
-        log = rollups.with_record_tallies(_log_of(_signed_games(changes)))
-        seasons = self._table.partitions_of(log)
-        records = _adjusted(
-            self._table.read_partitions(seasons), log, [*LEAGUE_SEASON, "team_id"], rollups.RECORD_TALLIES
-        )
+        log = rollups.with_record_tallies(_log_of(_signed_games(changes))).withColumn("bucket", self._bucket)
+        buckets, key = self._table.partitions_of(log), ["bucket", *LEAGUE_SEASON, "team_id"]
+        records = materialize(_adjusted(self._table.read_partitions(buckets), log, key, rollups.RECORD_TALLIES))
         with_points = records.withColumn("pts", rollups.standings_points()).withColumn("deficit", -F.col("pts"))
         self._table.rewrite(
-            number_rows(with_points, LEAGUE_SEASON, ["deficit", "team_id"], "standing"), seasons, batch_id
+            number_rows(with_points, LEAGUE_SEASON, ["deficit", "team_id"], "standing"), buckets, batch_id
         )
 
 
@@ -87,10 +93,13 @@ class LiveForm:
 
     _GAME = [*form.GAME_ORDER, *form.FORM_INPUTS]
 
-    def __init__(self, workspace: Workspace, recent_games: int = form.RECENT_GAMES, reserve: int = 10):
+    def __init__(
+        self, workspace: Workspace, recent_games: int = form.RECENT_GAMES, reserve: int = 10, buckets: int = BUCKETS
+    ):
         form.check_window(recent_games)
         self._window, self._depth = recent_games, recent_games + reserve
         self._folder = StreamFolder(workspace, "form")
+        self._bucket = _bucket("team_id", buckets)
         self._ledger = self._folder.table(
             "ledger", f"{schemas.FIXTURE}, home_score bigint, away_score bigint, sign int, batch bigint", ["batch"]
         )
@@ -98,25 +107,28 @@ class LiveForm:
             "table",
             f"team_id bigint, games_in_window bigint, last_game_date date, {schemas.ddl(FORM_MEASURES)}, games bigint, "
             "recent array<struct<game_date: date, game_id: bigint, win: double, "
-            "team_score: bigint, opponent_score: bigint>>",
+            "team_score: bigint, opponent_score: bigint>>, bucket string",
+            ["bucket"],
         )
 
     def start(self, schedule: DataFrame, every: str | None = None) -> StreamingQuery:
-        changes = game_changes(result=_result_feed(schedule, ["game_date", *_SCORELINE]))
-        return self._folder.follow(changes, self._apply, every)
+        fetches = game_fetches(result=_result_feed(schedule, ["game_date", *_SCORELINE]))
+        return self._folder.follow(fetches, self._apply, every)
 
     def read(self) -> DataFrame:
-        return self._table.read_or_empty().drop("games", "recent")
+        return self._table.read_or_empty().drop("games", "recent", "bucket")
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         if self._table.recover() == batch_id:
             return
         games = _signed_games(changes)
         self._ledger.write_partitions(games.withColumn("batch", F.lit(batch_id)))
-        teams = self._advance(self._table.read_or_empty(), _log_of(games))
+        log = _log_of(games)
+        buckets = self._table.partitions_of(log.withColumn("bucket", self._bucket))
+        teams = self._advance(self._table.read_partitions(buckets), log)
         if not changes.where(F.col("sign") < 0).isEmpty():
             teams = self._refill(materialize(teams))
-        self._table.rewrite(self._with_form(teams), change_id=batch_id)
+        self._table.rewrite(self._with_form(teams).withColumn("bucket", self._bucket), buckets, batch_id)
 
     def _newest(self, log: DataFrame) -> DataFrame:
         """Per team, its last games as the array ``recent``, newest first."""
@@ -188,10 +200,10 @@ class LiveAccuracy:
             is_probability(F.col("win_probability")), F.struct("model_name", picks_home().alias("picks_home"))
         )
         outcome = [week_start(F.col("game_date")).alias("week_start"), cleaning.home_win().alias("home_win")]
-        changes = game_changes(
+        fetches = game_fetches(
             forecast=Feed(forecasts, ["run_ts"], pick, per="model_name"), result=_result_feed(schedule, outcome)
         )
-        return self._folder.follow(changes, self._apply, every)
+        return self._folder.follow(fetches, self._apply, every)
 
     def read(self) -> DataFrame:
         return self._table.read_or_empty()

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchframe.sources.tables import Table
 from matchframe.sources.workspace import Workspace, materialize, scratch_scope
+from matchframe.streaming.changes import game_changes
 
 
 @dataclass(frozen=True)
@@ -28,19 +29,19 @@ class StreamFolder:
         triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return triggered.option("checkpointLocation", self.path("checkpoint")).start()
 
-    def follow(self, changes: DataFrame, apply: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
-        """Hand each batch of changes to ``apply`` with its number.
+    def follow(self, fetches: DataFrame, apply: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
+        """Hand the :func:`game_changes` of each batch of fetches to ``apply``, with its number.
 
-        The batch is written first, so ``apply`` may use it any number of times. After a stop it gets
-        the last one again, with the same rows and number, so it has to be safe to repeat.
+        They are written first, so ``apply`` may use them any number of times. After a stop it gets
+        the last batch again, with the same rows and number, so it has to be safe to repeat.
         """
+        state = Workspace(self.workspace.spark, self.path("current"))
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            # A stateful stream's own session has adaptive execution turned off; the workspace's hasn't.
             with scratch_scope():
-                apply(materialize(batch, self.workspace.spark), batch_id)
+                apply(materialize(game_changes(state, batch, batch_id)), batch_id)
 
-        return self.start(changes.writeStream.outputMode("update").foreachBatch(on_batch), every)
+        return self.start(fetches.writeStream.foreachBatch(on_batch), every)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -1,6 +1,7 @@
 """Whatever the order, batch size or restarts, a stream ends up with what a batch job computes."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -53,6 +54,18 @@ def test_corrections_in_any_order(spark, workspace, tmp_path, stream, name):
         assert_equals_definition(live, tmp_path, name)
 
 
+@pytest.mark.parametrize("stream, touched", [(LiveForm, 2), (LiveStandings, 1)])
+def test_a_batch_of_one_game_leaves_the_other_buckets_alone(spark, workspace, tmp_path, stream, touched):
+    def files_after(rows: list[dict]) -> set[Path]:
+        land(tmp_path, "game_schedule", rows)
+        await_all(stream(workspace).start(stream_table(spark, str(tmp_path), "game_schedule")))
+        return set(Path(workspace.root).glob("streams/*/table/bucket=*/*.parquet"))
+
+    before = files_after([game(number, number, number + 100, league_id=number) for number in range(40)])
+    replaced = before - files_after([game(50, 1, 101, league_id=1)])
+    assert 0 < len({file.parent for file in replaced}) <= touched < len({file.parent for file in before})
+
+
 def test_older_games_come_back_when_the_reserve_is_struck(spark, workspace, tmp_path):
     land(tmp_path, "game_schedule", [game(number, 1, 2, number) for number in range(2, 30)] + [game(40, 3, 4)])
     struck = [game(number, 1, 2, status="Postponed", fetched_at=hour(1)) for number in [*range(15, 30), 40]]
