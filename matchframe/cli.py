@@ -3,17 +3,17 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 
 from matchframe.columns import TARGETS
-from matchframe.models import split, tuning
+from matchframe.models import forests, split, tuning
 from matchframe.models.model import GameModel
 from matchframe.operators import cleaning, odds, reports, standings
 from matchframe.operators.brackets import ROUNDS, SERIES_KEY, possible_games
 from matchframe.operators.seasons import choose_season
-from matchframe.plans import collect, csv_tables, full_run, playoffs, predict, preprocess, train
+from matchframe.plans import collect, csv_tables, full_run, playoffs, predict, preprocess, serve, train
 from matchframe.queries import features
 from matchframe.session import build_session
 from matchframe.sources.constants import constant_rows
@@ -40,6 +40,11 @@ def _collect(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     return job(workspace, read_table(workspace.spark, args.data, "api_responses"), args.seasons)
 
 
+def _pending(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """List the requests that are needed and have no usable response yet."""
+    return collect.pending_requests(workspace, read_table(workspace.spark, args.data, "api_responses"), args.seasons)
+
+
 def _import_csv(workspace: Workspace, args: argparse.Namespace) -> None:
     """Start the folder of input tables from one league's CSV files."""
     csv_tables.import_league(workspace.spark, args.folder, args.data, args.league_id, datetime.now(timezone.utc))
@@ -62,7 +67,8 @@ def _training_table(workspace: Workspace, args: argparse.Namespace, hindsight: b
 def _train(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Train and save the win model and both score models, and report their held-out quality."""
     table, store = _training_table(workspace, args, args.hindsight), train.model_store(workspace, args.hindsight)
-    models = train.train_forests(store, table, features=args.features, test_share=args.test_share)
+    settings = forests.ForestSettings(args.trees, args.max_depth)
+    models = train.train_forests(store, table, features=args.features, test_share=args.test_share, settings=settings)
     _, quality = train.evaluate(workspace, table, models, args.test_share)
     return quality
 
@@ -71,7 +77,8 @@ def _tune(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Tune several kinds of win model, save the best of each and compare them."""
     families = {kind: tuning.FAMILIES[kind] for kind in args.kinds}
     grids = {kind: family.full_grid if args.full_grid else family.quick_grid for kind, family in families.items()}
-    return train.tune_and_compare(workspace, _training_table(workspace, args), args.folds, args.test_share, grids)
+    table = _training_table(workspace, args)
+    return train.tune_and_compare(workspace, table, args.folds, args.test_share, grids, parallelism=args.parallelism)
 
 
 def _report(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
@@ -101,6 +108,14 @@ def _matchup(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     return reports.with_picks(predict.score_pairings(game, _profiles(workspace, args), _saved_models(workspace, args)))
 
 
+def _refresh(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Show the coming days' predictions, recomputed first if the last ones are too old."""
+    now, lifetime = args.now or datetime.now(timezone.utc), timedelta(seconds=args.lifetime)
+    return serve.predictions_at(
+        workspace, args.data, now, lambda: _saved_models(workspace, args), args.days_ahead, lifetime
+    )
+
+
 def _playoffs(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Draw the brackets, play one round of the saved ones, or project them to the end."""
     spark = workspace.spark
@@ -118,6 +133,9 @@ def _playoffs(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
 
     if args.action == "draw":
         series = playoffs.draw(workspace, figures, season)
+    elif args.action == "play" and args.source == "model":
+        profiles, model = _profiles(workspace, args, season), _saved_models(workspace, args, ["home_win"])["home_win"]
+        series = playoffs.play_round_by_model(workspace, season, args.round, profiles, model, seeds, args.edge_to)
     elif args.action == "play":
         series = playoffs.play_round(workspace, args.round, points, chances(), season, args.edge_to)
     else:
@@ -141,9 +159,8 @@ def _stream(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
         await_all(live.start(landing("game_forecasts"), landing("game_schedule"), args.every))
     elif args.table == "predictions":
         today = (lambda: args.as_of) if args.as_of else _today
-        profiles, models = _profiles(workspace, args), _saved_models(workspace, args)
-        live = LivePredictions(workspace)
-        await_all(live.start(landing("game_schedule"), profiles, models, today, every=args.every))
+        live, models = LivePredictions(workspace), _saved_models(workspace, args)
+        live.run(landing("game_schedule"), lambda: _profiles(workspace, args), models, today, every=args.every)
     else:
         live = LiveForm(workspace) if args.table == "form" else LiveStandings(workspace)
         await_all(live.start(landing("game_schedule"), args.every))
@@ -174,6 +191,13 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--seasons", nargs="+")
     options.add_argument("--update", action="store_true", help="merge into the raw layer instead of replacing it")
 
+    job(_pending).add_argument("--seasons", nargs="+")
+
+    options = job(_refresh)
+    options.add_argument("--now", type=datetime.fromisoformat, metavar="TIME", help="in UTC; default: the clock's")
+    options.add_argument("--days-ahead", type=int, default=7)
+    options.add_argument("--lifetime", type=float, default=serve.LIFETIME.total_seconds(), metavar="SECONDS")
+
     options = job(_import_csv)
     options.add_argument("folder", help=f"holds {', '.join(csv_tables.LEAGUE_FILES.values())}")
     options.add_argument("--league-id", type=int, default=1)
@@ -183,10 +207,13 @@ def build_parser() -> argparse.ArgumentParser:
     options = job(_train, needs_data=False)
     options.add_argument("--features", nargs="+", help="use only these features")
     options.add_argument("--test-share", type=float, default=split.TEST_SHARE)
+    options.add_argument("--trees", type=int, default=forests.ForestSettings.trees)
+    options.add_argument("--max-depth", type=int, default=forests.ForestSettings.max_depth)
     options.add_argument("--hindsight", action="store_true", help="also learn from each game's own box score")
 
     options = job(_tune, needs_data=False)
     options.add_argument("--kinds", nargs="+", choices=tuning.FAMILIES, default=list(tuning.FAMILIES))
+    options.add_argument("--parallelism", type=int, default=tuning.PARALLELISM, help="the most fits at once")
     options.add_argument("--folds", type=int, default=split.FOLDS)
     options.add_argument("--test-share", type=float, default=split.TEST_SHARE)
     options.add_argument(

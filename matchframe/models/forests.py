@@ -1,6 +1,7 @@
 """The three random forests behind every forecast: one for the winner and one for each score."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml import Estimator
@@ -19,22 +20,35 @@ from matchframe.session import concurrently
 from matchframe.sources.constants import no_rows
 from matchframe.sources.workspace import materialize
 
-TREES = 100
-# Game results are noisy. Two more levels cost twice the time and gain about 0.003 in ROC area or RMSE.
-WIN_DEPTH, SCORE_DEPTH = 8, 6
 # Remembering each row's node spares a walk from the root in every pass, a third of the training time.
 FOREST_EXECUTION = {"seed": SEED, "cacheNodeIds": True, "maxMemoryInMB": 64}
 
 
-def forest_for(target: str) -> Estimator:
+@dataclass(frozen=True)
+class ForestSettings:
+    """The size of the forests, and the features that a split tries: a name such as ``"sqrt"``, a count or a share."""
+
+    trees: int = 100
+    max_depth: int = 10
+    win_features: str = "sqrt"
+    score_features: str = "all"
+
+
+def forest_for(target: str, settings: ForestSettings = ForestSettings()) -> Estimator:
+    shared = {"numTrees": settings.trees, "maxDepth": settings.max_depth, **FOREST_EXECUTION}
     if target == "home_win":
-        return RandomForestClassifier(numTrees=TREES, maxDepth=WIN_DEPTH, **FOREST_EXECUTION)
-    return RandomForestRegressor(numTrees=TREES, maxDepth=SCORE_DEPTH, **FOREST_EXECUTION)
+        return RandomForestClassifier(featureSubsetStrategy=settings.win_features, **shared)
+    return RandomForestRegressor(featureSubsetStrategy=settings.score_features, **shared)
 
 
-def train_forest(games: DataFrame, target: str, features: Sequence[str] = PREGAME_FEATURES) -> GameModel:
+def train_forest(
+    games: DataFrame,
+    target: str,
+    features: Sequence[str] = PREGAME_FEATURES,
+    settings: ForestSettings = ForestSettings(),
+) -> GameModel:
     """Fit one forest on all of ``games``; raises :class:`NotTrainable` without games or with a single class."""
-    return TrainingSet.prepare(games, target, features).fit(forest_for(target))
+    return TrainingSet.prepare(games, target, features).fit(forest_for(target, settings))
 
 
 def predict(games: DataFrame, models: Iterable[GameModel]) -> DataFrame:

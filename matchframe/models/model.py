@@ -64,7 +64,7 @@ class TrainingSet:
     vectors: DataFrame
 
     @classmethod
-    def prepare(cls, games: DataFrame, target: str, features: Sequence[str], fits_at_once: int = 1) -> "TrainingSet":
+    def prepare(cls, games: DataFrame, target: str, features: Sequence[str], for_search: bool = False) -> "TrainingSet":
         """Prepare ``games``, without ties for a win model. They are read twice, so pass a written table.
 
         MLlib's trees draw their samples by partition and position. Both are fixed here by the game's
@@ -82,7 +82,7 @@ class TrainingSet:
         vector = array_to_vector(scaling.z_scores(features, games.columns))
         kept = [name for name in ("game_id", "fold") if name in games.columns]
         vectors = games.select(*kept, F.col(target).cast("double").alias("label"), vector.alias("features"))
-        placed = vectors.repartition(_partitions(scaling.rows, fits_at_once), "game_id").sortWithinPartitions("game_id")
+        placed = vectors.repartition(_partitions(scaling.rows, for_search), "game_id").sortWithinPartitions("game_id")
         shared_folder(games.sparkSession)
         return cls(target, list(features), scaling, placed.checkpoint())
 
@@ -90,9 +90,11 @@ class TrainingSet:
         return GameModel(self.target, self.features, self.scaling, estimator.fit(self.vectors))
 
 
-def _partitions(rows: int, fits_at_once: int) -> int:
+def _partitions(rows: int, for_search: bool) -> int:
     """Every partition sends a full set of statistics in each pass of a fit, so small data gets few of them.
 
-    The square root balances that cost, which grows with their number, against the time per task.
+    The square root balances that cost, which grows with their number, against the time per task. The many
+    fits of a search keep the cores busy with fewer. No setting of the session or of concurrency has a say.
     """
-    return math.ceil(max(math.sqrt(rows / _ROWS_WORTH_A_TASK / fits_at_once), rows / _MAX_ROWS_PER_PARTITION))
+    worth_a_task = _ROWS_WORTH_A_TASK * (8 if for_search else 1)
+    return math.ceil(max(math.sqrt(rows / worth_a_task), rows / _MAX_ROWS_PER_PARTITION))

@@ -125,14 +125,19 @@ def decide(series: DataFrame, chances: DataFrame, edge_to: str = "seed") -> Data
     return with_series_odds(quoted, edge_to).withColumn("completed", F.lit(True))
 
 
-def play_round(
-    brackets: DataFrame, round_no: int, points: DataFrame, chances: DataFrame, edge_to: str = "seed"
-) -> DataFrame:
-    """The open series of one round that can be decided, filled from their feeders and completed."""
+def ready_series(brackets: DataFrame, round_no: int, points: DataFrame) -> DataFrame:
+    """The open series of one round that have both teams once they are filled from their feeders."""
     series = brackets.where((F.col("round_no") == round_no) & ~F.col("completed"))
     if round_no > 1:
         series = fill(series, next_pairings(brackets.where(F.col("round_no") == round_no - 1), points))
-    return decide(series.dropna(subset=["home_team_id", "away_team_id"]), chances, edge_to).select(brackets.columns)
+    return series.dropna(subset=["home_team_id", "away_team_id"]).select(brackets.columns)
+
+
+def play_round(
+    brackets: DataFrame, round_no: int, points: DataFrame, chances: DataFrame, edge_to: str = "seed"
+) -> DataFrame:
+    """The :func:`ready_series` of one round, completed."""
+    return decide(ready_series(brackets, round_no, points), chances, edge_to).select(brackets.columns)
 
 
 def round_status(brackets: DataFrame) -> DataFrame:

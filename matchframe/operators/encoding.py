@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from matchframe.operators.skew import lookup
 
-MAX_INDICATOR_COLUMNS = 2000
-
 
 def categorical_columns(columns: Sequence[str]) -> list[str]:
     """The columns that name a conference or a division."""
@@ -36,14 +34,3 @@ def indicator_rows(rows: DataFrame, key: Sequence[str], columns: Sequence[str],
     """One row per ``key`` and indicator, for a vocabulary of any size. An unseen or null value sets none."""
     paired = lookup(_long_form(rows, key, columns), vocabulary, ["column_name"], key).dropna(subset="indicator")
     return paired.select(*key, "indicator", F.col("value").eqNullSafe(F.col("category")).alias("is_set"))
-
-
-def indicator_columns(rows: DataFrame, columns: Sequence[str], vocabulary: DataFrame) -> DataFrame:
-    """Replace ``columns`` by one boolean column per indicator. An unseen or null value sets none."""
-    present = [name for name in columns if name in rows.columns]
-    wanted = vocabulary.where(F.col("column_name").isin(present)).orderBy("column_name", "category")
-    entries = wanted.take(MAX_INDICATOR_COLUMNS + 1)
-    if len(entries) > MAX_INDICATOR_COLUMNS:
-        raise ValueError(f"more than {MAX_INDICATOR_COLUMNS} indicators are too many columns; use indicator_rows")
-    indicators = [F.col(entry.column_name).eqNullSafe(entry.category).alias(entry.indicator) for entry in entries]
-    return rows.select(*[name for name in rows.columns if name not in present], *indicators)

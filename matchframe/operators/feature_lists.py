@@ -1,9 +1,8 @@
 """Matching a table's columns to the feature list that a model was saved with.
 
-Names are compared in Python, because they are case-sensitive while Spark's column names are not.
+Names are compared as values, because they are case-sensitive while Spark's column names are not.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matchframe.columns import FORM_MEASURES, TARGETS, sided
 from matchframe.operators.versions import latest
+from matchframe.sources.constants import constant_rows
 
 # The features that a model falls back on when none of its chosen ones exists.
 DEFAULT_WIN_FEATURES = sided(
@@ -44,8 +44,6 @@ NEUTRAL_WIN_VALUES = {
 }
 NEUTRAL_SCORE_VALUES = {"shots_per_game": 30.0, "shots_allowed": 30.0}
 
-MAX_MODELS = 1000
-
 
 @dataclass(frozen=True)
 class Selection:
@@ -56,13 +54,9 @@ class Selection:
     used_defaults: bool
 
 
-def newest_lists(feature_lists: DataFrame) -> dict[str, list[str | None]]:
-    """Each model's newest feature list. The lists shape a query plan, so their number is checked."""
-    newest = latest(feature_lists, ["model_name"], ["saved_at", "list_id"]).select("model_name", "features")
-    lists = dict(newest.orderBy("model_name").take(MAX_MODELS + 1))
-    if len(lists) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} models have a feature list; pass them in several calls")
-    return lists
+def newest_lists(feature_lists: DataFrame) -> DataFrame:
+    """Each ``model_name`` with its newest list of ``features``."""
+    return latest(feature_lists, ["model_name"], ["saved_at", "list_id"]).select("model_name", "features")
 
 
 def candidate_features(columns: Sequence[str]) -> list[str]:
@@ -82,6 +76,23 @@ def select_features(
     return Selection(found or [name for name in defaults if name in candidates], dropped, not found)
 
 
+def selections(lists: DataFrame, candidates: Sequence[str], score_model: str | None = None) -> DataFrame:
+    """:func:`select_features` for a table of lists. The model named ``score_model`` has the defaults for scores."""
+
+    def exists(name: Column) -> Column:
+        return name.isin(list(candidates)).eqNullSafe(True)
+
+    is_for_scores = F.col("model_name") == F.lit(score_model)
+    defaults = F.when(is_for_scores, F.lit(DEFAULT_SCORE_FEATURES)).otherwise(F.lit(DEFAULT_WIN_FEATURES))
+    used_defaults = ~F.exists("features", exists)
+    return lists.select(
+        "model_name",
+        F.filter(F.when(used_defaults, defaults).otherwise(F.col("features")), exists).alias("selected"),
+        F.filter("features", lambda name: ~exists(name)).alias("dropped"),
+        used_defaults.alias("used_defaults"),
+    )
+
+
 def neutral_values(win_features: Sequence[str | None], score_features: Sequence[str | None] = ()) -> dict[str, float]:
     """The league-average stand-in for each feature; the win model's rule wins where both use a feature."""
 
@@ -102,60 +113,56 @@ def _value(name: str | None, available: Sequence[str]) -> Column:
     return (F.col(name) if name in available else F.lit(None)).cast("double")
 
 
-def training_matrices(games: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
-    """Per model and game: the selected features as an array, and the label."""
-    entries = [
-        F.struct(F.lit(model), F.lit(chosen.used_defaults), F.array(*chosen.selected).cast("array<double>"))
-        for model, chosen in selections.items()
-    ]
-    schema = "array<struct<model_name: string, used_defaults: boolean, feature_values: array<double>>>"
-    return games.select("game_id", "home_win", F.inline(F.array(*entries).cast(schema))).select(
+def _position(games: DataFrame, name: Column) -> Column:
+    """Where a feature stands in the games' ``vector``; null if they lack it."""
+    return F.nullif(F.array_position(F.lit(candidate_features(games.columns)), name), F.lit(0)).cast("int") - 1
+
+
+def _for_every_game(games: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each entry beside each game's ``vector`` of features, for any number of entries.
+
+    The games are dealt into as many shares as there are shuffle partitions, and each gets a copy of the entries.
+    """
+    shares = int(games.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    vector = F.array(*candidate_features(games.columns)).cast("array<double>")
+    vectors = games.withColumns({"vector": vector, "share": F.pmod(F.hash("game_id"), F.lit(shares))})
+    return vectors.join(entries.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))), "share")
+
+
+def training_matrices(games: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Per game and row of :func:`selections`: the selected features as an array, and the label."""
+    entries = chosen.withColumn("positions", F.transform("selected", lambda name: _position(games, name)))
+    return _for_every_game(games, entries).select(
         "model_name",
         "game_id",
         "used_defaults",
-        F.size("feature_values").alias("n_features"),
-        "feature_values",
+        F.size("positions").alias("n_features"),
+        F.transform("positions", lambda position: F.get("vector", position)).alias("feature_values"),
         "home_win",
     )
 
 
-def _look_up_features(games: DataFrame, entries: list[dict], schema: str) -> DataFrame:
-    """Repeat each game once per entry, with the game's ``own_value`` of the entry's ``feature``.
-
-    The entries are one constant, and values are found by position, so the plan stays the same size
-    however many there are. ``position`` is null for a feature that the games lack.
-    """
-    features = candidate_features(games.columns)
-    positions = {name: at for at, name in enumerate(features)}
-    placed = json.dumps([{**entry, "position": positions.get(entry["feature"])} for entry in entries])
-    constant = F.from_json(F.lit(placed), f"array<struct<{schema}, feature: string, position: int>>")
-    vectors = games.select("game_id", F.array(*features).cast("array<double>").alias("vector"))
-    return vectors.select("*", F.inline(constant)).withColumn("own_value", F.get("vector", "position"))
-
-
-def aligned_features(games: DataFrame, lists: Mapping[str, Sequence[str | None]]) -> DataFrame:
+def aligned_features(games: DataFrame, lists: DataFrame) -> DataFrame:
     """Per model, game and entry of the model's list: the value that the model is fed, 0 if absent."""
-    entries = [
-        {"model_name": model, "feature_no": number, "feature": name}
-        for model, names in lists.items()
-        for number, name in enumerate(names, start=1)
-    ]
-    return _look_up_features(games, entries, "model_name: string, feature_no: int").select(
+    entries = lists.select("model_name", F.posexplode("features").alias("index", "feature"))
+    return _for_every_game(games, entries.withColumn("position", _position(games, F.col("feature")))).select(
         "model_name",
         "game_id",
-        "feature_no",
+        (F.col("index") + 1).alias("feature_no"),
         "feature",
-        F.coalesce("own_value", F.lit(0.0)).alias("feature_value"),
+        F.coalesce(F.get("vector", "position"), F.lit(0.0)).alias("feature_value"),
         F.isnull("position").alias("is_absent"),
     )
 
 
 def defaulted_features(games: DataFrame, values: Mapping[str, float]) -> DataFrame:
     """Per game and feature in ``values``: its own value, or the neutral one if it is absent or null."""
-    entries = [{"feature": name, "neutral": value} for name, value in values.items()]
-    return _look_up_features(games, entries, "neutral: double").select(
+    records = [{"feature": name, "neutral": value} for name, value in values.items()]
+    entries = constant_rows(games.sparkSession, records, "feature string, neutral double")
+    own_value = F.get("vector", "position")
+    return _for_every_game(games, entries.withColumn("position", _position(games, F.col("feature")))).select(
         "game_id",
         "feature",
-        F.coalesce("own_value", "neutral").alias("feature_value"),
-        F.isnull("own_value").alias("is_default"),
+        F.coalesce(own_value, "neutral").alias("feature_value"),
+        own_value.isNull().alias("is_default"),
     )

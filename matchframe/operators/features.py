@@ -72,6 +72,46 @@ def pregame_table(games: DataFrame, boxscores: DataFrame, recent_games: int = fo
     return table.selectExpr(*FIXTURE, "season", "home_score", "away_score", "home_win", *PREGAME_FEATURES)
 
 
+def head_to_head(games: DataFrame, as_of: date, days_ahead: int = 7) -> DataFrame:
+    """The completed and upcoming ones of :func:`cleaning.current_games`, with their teams' earlier meetings.
+
+    Meetings count at either venue and in any season, and are seen from this game's home side; a tie is half a
+    win. An upcoming game knows only those up to ``as_of``. Running totals per pair replace a self-join.
+    """
+    home, away, is_final = F.col("home_team_id"), F.col("away_team_id"), cleaning.is_final()
+    relevant = games.where((is_final & cleaning.is_playable()) | cleaning.is_upcoming(as_of, days_ahead))
+
+    def for_lower_id(if_home: Column, if_away: Column) -> Column:
+        return F.when(home < away, if_home).otherwise(if_away)
+
+    outcome = {
+        "meetings": F.lit(1),
+        "low_wins": for_lower_id(cleaning.home_win(), 1 - cleaning.home_win()),
+        "low_goals": for_lower_id(F.col("home_score"), F.col("away_score")),
+        "high_goals": for_lower_id(F.col("away_score"), F.col("home_score")),
+        "day": F.col("game_date"),
+    }
+    views = {"all": is_final, "known": is_final & (F.col("game_date") <= as_of)}
+    tallies = {f"{view}_{name}": F.when(views[view], value) for view in views for name, value in outcome.items()}
+    pair = {"low": F.least(home, away), "high": F.greatest(home, away)}
+    columns = {"is_upcoming": ~is_final, **pair, **tallies}
+    history = History(relevant.withColumns(columns).select(*FIXTURE, *columns), list(pair), form.GAME_ORDER)
+    days = [f"{view}_day" for view in views]
+    earlier = history.running([name for name in tallies if name not in days], include_current=False, maxima=days)
+    totals = history.with_columns({name: (F.max if name in days else F.sum)(name).over(earlier) for name in tallies})
+
+    seen = {name: F.expr(f"if(is_upcoming, known_{name}, all_{name})") for name in outcome}
+    return totals.select(
+        *FIXTURE,
+        "is_upcoming",
+        seen["meetings"].alias("meetings"),
+        seen["day"].alias("last_meeting_date"),
+        for_lower_id(seen["low_wins"], seen["meetings"] - seen["low_wins"]).alias("h2h_wins"),
+        (for_lower_id(seen["low_goals"], seen["high_goals"]) / seen["meetings"]).alias("h2h_goals_scored"),
+        (for_lower_id(seen["high_goals"], seen["low_goals"]) / seen["meetings"]).alias("h2h_goals_conceded"),
+    ).fillna(0)
+
+
 def season_rates(team_rates: DataFrame, season: str | None) -> DataFrame:
     """One row per team: its figures in a single season."""
     return team_rates.where(F.col("season") == F.lit(season)).drop("season")

@@ -52,13 +52,17 @@ class History:
             self._carried.append(lead_in.withColumn("_origin", F.lit(_LEAD_IN)))
         return self._window([]).rowsBetween(-self._lookback, 0 if include_current else -1)
 
-    def running(self, columns: Sequence[str], per: Sequence[str] = (), include_current: bool = True) -> WindowSpec:
-        """A window over all earlier rows with the same ``per`` values, for sums of ``columns``."""
+    def running(
+        self, columns: Sequence[str], per: Sequence[str] = (), include_current: bool = True, maxima: Sequence[str] = ()
+    ) -> WindowSpec:
+        """A window over all earlier rows with the same ``per`` values, for sums of ``columns`` and for ``maxima``."""
         if self._hot:
             group = [*self._key, *per]
-            totals = self._hot_rows().groupBy(*group, "_block").agg(*[F.sum(name).alias(name) for name in columns])
+            summaries = {**{name: F.sum(name) for name in columns}, **{name: F.max(name) for name in maxima}}
+            blocks = self._hot_rows().groupBy(*group, "_block")
+            totals = blocks.agg(*[summary.alias(name) for name, summary in summaries.items()])
             earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-            opening = totals.withColumns({name: F.sum(name).over(earlier) for name in columns})
+            opening = totals.withColumns({name: summary.over(earlier) for name, summary in summaries.items()})
             self._carried.append(opening.withColumn("_origin", F.lit(_OPENING_TOTALS)))
         return self._window(per).rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
 

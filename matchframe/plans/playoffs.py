@@ -1,13 +1,15 @@
 """Playoff jobs: drawing brackets, projecting them to the end, and playing one round of saved ones."""
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.operators import brackets, standings
-from matchframe.plans.stages import run_stages, run_time
+from matchframe.models.model import GameModel
+from matchframe.operators import brackets, odds, standings
+from matchframe.plans.predict import score_pairings
+from matchframe.plans.stages import content_signature, run_stages, run_time
 from matchframe.session import concurrently
 from matchframe.sources.snapshots import keep_snapshot
 from matchframe.sources.workspace import Workspace, materialize
@@ -19,13 +21,15 @@ def of_season(rows: DataFrame, season: str | None) -> DataFrame:
 
 
 def draw(workspace: Workspace, figures: DataFrame, season: str | None = None) -> DataFrame:
-    """Draw and save the brackets from :func:`standings.league_figures`, replacing only the seasons drawn.
+    """Draw and save the brackets from :func:`standings.league_figures`, replacing only its seasons.
 
     League-seasons with a short conference get none, and are listed in ``reports/short_conferences``.
     """
     figures = of_season(figures, season)
     drawn = materialize(brackets.draw(standings.conference_seeds(figures)))
-    workspace.table("playoffs/brackets").write_partitions(drawn)
+    table = workspace.table("playoffs/brackets")
+    table.recover()
+    table.rewrite(drawn, table.partitions_of(figures) if season is None else [season])
     workspace.save("reports/short_conferences", standings.conference_balance(figures).where(~F.col("has_bracket")))
     return drawn
 
@@ -42,10 +46,13 @@ def project(
     """Carry every bracket through its four rounds, advancing the favourites, and keep a snapshot.
 
     ``chances`` are :func:`odds.pair_chances`, and ``source`` names where they come from. Each round is
-    saved before the next, which reads nothing but that round's winners; a stopped run goes on from there.
+    saved before the next, which reads nothing but that round's winners; a stopped run goes on from there
+    if its seeds and chances are still the same.
     """
     table = workspace.table("playoffs/projection")
-    seeds, chances = concurrently(workspace.spark, materialize, [of_season(seeds, season), of_season(chances, season)])
+    seeds = materialize(of_season(seeds, season))
+    seeded = seeds.select(F.col("team_id").alias("home_team_id"), "season")
+    chances = materialize(of_season(chances, season).join(seeded, seeded.columns, "left_semi"))
 
     def open_and_play_first_round() -> None:
         drawn, is_first = brackets.draw(seeds), F.col("round_no") == 1
@@ -67,7 +74,8 @@ def project(
         **{f"round {round_no}": partial(play, round_no) for round_no in brackets.ROUNDS[1:]},
         "snapshot": snapshot,
     }
-    return run_stages(workspace, "playoff_projection", (season, edge_to, source), stages)
+    parameters = (season, edge_to, source, content_signature(seeds, chances))
+    return run_stages(workspace, "playoff_projection", parameters, stages)
 
 
 def play_round(
@@ -83,17 +91,14 @@ def play_round(
     Completed series never change. Brackets whose earlier round was still open are listed in
     ``reports/unfinished_rounds``.
     """
-    if round_no not in brackets.ROUNDS:
-        raise ValueError(f"a bracket has the rounds 1 to 4, not {round_no}")
+    _check_round(round_no)
     table = workspace.table("playoffs/brackets")
     table.recover()
     saved = of_season(table.read(), season)
     points = of_season(points, season).select("team_id", "season", "pts")
     points, chances = concurrently(workspace.spark, materialize, [points, of_season(chances, season)])
 
-    before = brackets.round_status(saved.where(F.col("round_no") == round_no - 1))
-    workspace.save("reports/unfinished_rounds", before.where(~F.col("round_complete")).drop("playable"))
-
+    _report_unfinished(workspace, saved, round_no - 1)
     decided = saved.limit(0)
     for number in range(max(1, round_no - 1), round_no + 1):
         # A newly decided series is in here twice, but its stored row is open and so feeds nothing.
@@ -101,3 +106,50 @@ def play_round(
         decided = decided.unionByName(materialize(results))
     table.upsert(brackets.SERIES_KEY, decided)
     return decided
+
+
+def play_round_by_model(
+    workspace: Workspace,
+    season: str,
+    round_no: int,
+    profiles: DataFrame,
+    model: GameModel,
+    seeds: DataFrame | None = None,
+    edge_to: str = "seed",
+) -> DataFrame:
+    """Decide one round of a season's saved brackets with a win model; return the new results with their odds.
+
+    Where the round before has an open series, all earlier rounds are played first, and the bracket is listed in
+    ``reports/unfinished_rounds``. Each round is saved before the next, and completed series never change.
+    ``profiles`` are the season's written :func:`features.team_profiles`. With ``seeds``, a league without a
+    saved bracket has one drawn.
+    """
+    _check_round(round_no)
+    table, league = workspace.table("playoffs/brackets"), standings.LEAGUE_SEASON
+    table.recover()
+    if seeds is not None:
+        lacking = of_season(seeds, season).join(table.read_or_empty(), league, "left_anti")
+        table.upsert(brackets.SERIES_KEY, materialize(brackets.draw(lacking)))
+    behind = _report_unfinished(workspace, of_season(table.read(), season), round_no - 1)
+    points = profiles.select("team_id", F.lit(season).alias("season"), "pts")
+    both_venues = "stack(2, home_team_id, away_team_id, away_team_id, home_team_id) AS (home_team_id, away_team_id)"
+
+    results = []
+    for number in range(round_no if behind.isEmpty() else 1, round_no + 1):
+        saved = of_season(table.read(), season)
+        due = saved if number == round_no else saved.join(behind, league, "left_semi")
+        series = materialize(brackets.ready_series(due, number, points))
+        scored = score_pairings(series.selectExpr("season", both_venues), profiles, {"home_win": model})
+        results.append(materialize(brackets.decide(series, odds.pair_chances(scored), edge_to)))
+        table.upsert(brackets.SERIES_KEY, results[-1])
+    return reduce(DataFrame.unionByName, results)
+
+
+def _check_round(round_no: int) -> None:
+    if round_no not in brackets.ROUNDS:
+        raise ValueError(f"a bracket has the rounds 1 to 4, not {round_no}")
+
+
+def _report_unfinished(workspace: Workspace, saved: DataFrame, round_no: int) -> DataFrame:
+    status = brackets.round_status(saved.where(F.col("round_no") == round_no))
+    return workspace.save("reports/unfinished_rounds", status.where(~F.col("round_complete")).drop("playable"))

@@ -4,8 +4,11 @@ import json
 import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
+from functools import reduce
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from matchframe.sources.files import FilePath
 from matchframe.sources.workspace import Workspace
 
@@ -17,6 +20,12 @@ def run_time(run_ts: datetime | None) -> datetime:
     return run_ts or datetime.now(timezone.utc)
 
 
+def content_signature(*tables: DataFrame) -> str:
+    """Text that changes with the rows of some written tables, and not with their order."""
+    hashes = reduce(DataFrame.union, [rows.selectExpr("xxhash64(*) AS hash") for rows in tables])
+    return str(hashes.selectExpr("sum(CAST(hash AS decimal(38, 0)))").first()[0])
+
+
 def run_stages(workspace: Workspace, job: str, parameters: object, stages: Mapping[str, Callable[[], Any]]) -> Any:
     """Run stages in order and return the last one's result.
 

@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.columns import TARGETS
@@ -17,13 +18,12 @@ from matchframe.operators.versions import union_batches
 from matchframe.plans.stages import run_time
 from matchframe.session import concurrently
 from matchframe.sources.constants import constant_rows
-from matchframe.sources.workspace import Workspace
+from matchframe.sources.workspace import Workspace, scratch
 
 log = logging.getLogger(__name__)
 
 TOP_FEATURES = 20
-# Seven noisy features support only small ensembles; larger ones overfit.
-_FOR_DIFFERENCES = {"forest": {"max_depth": 6}, "boosting": {"n_rounds": 25, "max_depth": 3}}
+SELECTION_REPORT = "reports/feature_selection"
 
 
 def model_store(workspace: Workspace, hindsight: bool = False) -> ModelStore:
@@ -47,12 +47,13 @@ def train_forests(
     features: Sequence[str] | None = None,
     test_share: float = split.TEST_SHARE,
     run_ts: datetime | None = None,
+    settings: forests.ForestSettings = forests.ForestSettings(),
 ) -> dict[str, GameModel]:
     """Fit one forest per target on the training games, and save each under the name of its target."""
     training, run_ts = split.training_games(split.with_split(table, test_share)), run_time(run_ts)
 
     def train(target: str) -> GameModel:
-        model = forests.train_forest(training, target, choose_features(table, target, features))
+        model = forests.train_forest(training, target, choose_features(table, target, features), settings)
         store.save(target, model, run_ts)
         return model
 
@@ -79,11 +80,55 @@ def load_or_train(
     return models
 
 
-def train_on_differences(store: ModelStore, table: DataFrame, kind: str, run_ts: datetime | None = None) -> GameModel:
-    """Fit one kind of win model, untuned, on the home-minus-away differences and save it under its kind."""
+def train_on_lists(
+    workspace: Workspace,
+    table: DataFrame,
+    lists: DataFrame,
+    test_share: float = split.TEST_SHARE,
+    settings: forests.ForestSettings = forests.ForestSettings(),
+) -> DataFrame:
+    """Train forests on each ``model_name``'s list of ``features``, and predict the held-out games with them.
+
+    ``score`` learns both scores and any other name the winner. Each gets a workspace of its own under
+    ``feature_lists/``, with its models and their reports. What became of the lists is in ``reports/feature_selection``.
+    """
+    selections = feature_lists.selections(lists, feature_lists.candidate_features(table.columns), score_model="score")
+    answers = scratch(workspace.spark)
+
+    def train_one(numbered: tuple[int, Row]) -> None:
+        number, chosen = numbered
+        own = Workspace(workspace.spark, workspace.path(f"feature_lists/model-{quote(chosen.model_name, safe='')}"))
+        targets = ["home_score", "away_score"] if chosen.model_name == "score" else ["home_win"]
+        models = train_forests(model_store(own), table, targets, chosen.selected, test_share, settings=settings)
+        scored, _ = evaluate(own, table, models, test_share)
+        parts = {
+            target: (split.labelled(scored) if target == "home_win" else scored).select(
+                "game_id", F.col(target).cast("double").alias("actual"), F.col(OUTPUTS[target]).alias("prediction")
+            )
+            for target in targets
+        }
+        facts = {"model_name": chosen.model_name, "n_features": len(chosen.selected), "used_defaults": chosen.used_defaults}
+        rows = union_batches(parts, "target").withColumns({name: F.lit(value) for name, value in facts.items()})
+        answers.save(str(number), rows)
+
+    concurrently(workspace.spark, train_one, enumerate(workspace.save(SELECTION_REPORT, selections).toLocalIterator()), 4)
+    schema = (
+        "model_name string, target string, game_id bigint, n_features int, used_defaults boolean, "
+        "actual double, prediction double"
+    )
+    return workspace.spark.read.schema(schema).parquet(answers.root, recursiveFileLookup=True)
+
+
+def train_on_differences(
+    store: ModelStore, table: DataFrame, kind: str, run_ts: datetime | None = None, **setting: object
+) -> GameModel:
+    """Fit one kind of win model on the home-minus-away differences and save it under its kind.
+
+    ``setting`` overrides the defaults of the kind's estimator, such as ``n_rounds`` or ``max_depth``.
+    """
     games = split.training_games(split.with_split(table)).withColumns(relative_features())
     training = TrainingSet.prepare(games, "home_win", RELATIVE_FEATURES)
-    model = training.fit(tuning.FAMILIES[kind].estimator(training.scaling.rows, **_FOR_DIFFERENCES.get(kind, {})))
+    model = training.fit(tuning.FAMILIES[kind].estimator(training.scaling.rows, **setting))
     store.save(kind, model, run_time(run_ts))
     return model
 
@@ -108,7 +153,7 @@ def evaluate(
 def prepare_search(table: DataFrame, folds: int = split.FOLDS, test_share: float = split.TEST_SHARE) -> TrainingSet:
     """The decided training games of a table with their folds, laid out for many fits at once."""
     games = split.training_games(split.with_split(table, test_share, folds))
-    return TrainingSet.prepare(games, "home_win", feature_lists.candidate_features(table.columns), tuning.FITS_AT_ONCE)
+    return TrainingSet.prepare(games, "home_win", feature_lists.candidate_features(table.columns), for_search=True)
 
 
 def tune(
@@ -117,9 +162,10 @@ def tune(
     kind: str,
     grid: tuning.Grid | None = None,
     run_ts: datetime | None = None,
+    parallelism: int = tuning.PARALLELISM,
 ) -> tuning.Search:
     """Search one kind of win model, write every candidate's score and save the best under its kind."""
-    found = tuning.search(training, kind, grid)
+    found = tuning.search(training, kind, grid, parallelism)
     model_store(workspace).save(kind, found.model, run_time(run_ts))
     workspace.save(f"reports/search_{kind}", found.scores)
     return found
@@ -142,17 +188,17 @@ def tune_and_compare(
     test_share: float = split.TEST_SHARE,
     grids: Mapping[str, tuning.Grid] | None = None,
     run_ts: datetime | None = None,
+    parallelism: int = tuning.PARALLELISM,
 ) -> DataFrame:
     """Tune each kind in ``grids`` (default: all three, quickly), and rank them on the same held-out games.
 
-    Writes the comparison and each model's confusion matrix, class report and top features.
+    Writes the comparison and each model's confusion matrix, class report and top features. The searches
+    run one after another, so there are never more than ``parallelism`` fits at once.
     """
     spark, run_ts = workspace.spark, run_time(run_ts)
     grids = grids or {kind: family.quick_grid for kind, family in tuning.FAMILIES.items()}
     training = prepare_search(table, folds, test_share)
-    searches = dict(
-        zip(grids, concurrently(spark, lambda kind: tune(workspace, training, kind, grids[kind], run_ts), grids))
-    )
+    searches = {kind: tune(workspace, training, kind, grid, run_ts, parallelism) for kind, grid in grids.items()}
 
     held_out = split.labelled(split.held_out_games(split.with_split(table, test_share, folds)))
     answers = {

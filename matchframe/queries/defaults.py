@@ -8,3 +8,7 @@ LANDED_AS_OF = date(2025, 3, 15)
 SEASON = "20242025"
 # When the stored form table was last brought up to date.
 FORM_BUILT_AT = datetime(2025, 2, 1, tzinfo=timezone.utc)
+# When predictions are asked for: twice within an hour, once after all responses, and once with nothing new.
+REQUEST_TIMES = [
+    datetime(2025, 3, day, hour, tzinfo=timezone.utc) for day, hour in [(2, 12), (2, 13), (16, 12), (18, 12)]
+]

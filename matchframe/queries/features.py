@@ -1,6 +1,5 @@
 """Model inputs: training and scoring tables, and the steps that prepare them."""
 
-from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,6 @@ from matchframe.operators.form import RECENT_GAMES
 from matchframe.operators.seasons import choose_season
 from matchframe.plans import preprocess
 from matchframe.queries.defaults import AS_OF, SEASON
-from matchframe.sources.constants import constant_rows
 from matchframe.sources.dataset import read_table, read_tables
 from matchframe.sources.workspace import Workspace, materialize
 
@@ -70,16 +68,18 @@ def relative_matchup_features(
     )
 
 
+def head_to_head_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days_ahead: int = 7) -> DataFrame:
+    """Every completed and upcoming game with the record of its two teams' earlier meetings."""
+    games = cleaning.current_games(read_table(spark, data_dir, "game_schedule"))
+    return features.head_to_head(games, as_of, days_ahead)
+
+
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training matrix for each model's newest feature list; what was kept and dropped is written as a report."""
     lists = feature_lists.newest_lists(read_table(spark, data_dir, "feature_lists"))
-    selections = {model: feature_lists.select_features(POSTGAME_FEATURES, names) for model, names in lists.items()}
-    report = constant_rows(
-        spark,
-        [{"model_name": model, **asdict(selection)} for model, selection in selections.items()],
-        "model_name string, selected array<string>, dropped array<string>, used_defaults boolean",
+    selections = Workspace.fresh(spark, "features").save(
+        "reports/feature_selection", feature_lists.selections(lists, POSTGAME_FEATURES)
     )
-    Workspace.fresh(spark, "features").save("reports/feature_selection", report)
     return feature_lists.training_matrices(postgame_features(spark, data_dir), selections)
 
 
@@ -92,7 +92,8 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upcoming games' inputs for the win and score models, with league averages for what is unavailable."""
     lists = feature_lists.newest_lists(read_table(spark, data_dir, "feature_lists"))
-    neutral = feature_lists.neutral_values(lists.get("win", []), lists.get("score", []))
+    both = dict(lists.where(F.col("model_name").isin("win", "score")).collect())
+    neutral = feature_lists.neutral_values(both.get("win", []), both.get("score", []))
     return feature_lists.defaulted_features(prediction_table(spark, data_dir, fill=False), neutral)
 
 

@@ -9,10 +9,12 @@ from matchframe.columns import PREGAME_FEATURES
 from matchframe.models import forests, split, tuning
 from matchframe.models.model import TrainingSet
 from matchframe.models.store import ModelStore
+from matchframe.operators import feature_lists
 from matchframe.operators.reports import picks_home
 from matchframe.plans import train
 from matchframe.queries.features import postgame_features, pregame_features
 from matchframe.session import concurrently
+from matchframe.sources.dataset import read_table
 from matchframe.sources.files import FilePath
 from matchframe.sources.workspace import Workspace, materialize
 
@@ -39,6 +41,13 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality
 
 
+def train_on_feature_lists(spark: SparkSession, data_dir: str, test_share: float = split.TEST_SHARE) -> DataFrame:
+    """Train and save forests on each model's newest feature list, and predict the held-out games with them."""
+    lists = feature_lists.newest_lists(read_table(spark, data_dir, "feature_lists"))
+    table = materialize(postgame_features(spark, data_dir))
+    return train.train_on_lists(Workspace.fresh(spark, "train"), table, lists, test_share)
+
+
 def _held_out_predictions(spark: SparkSession, data_dir: str, targets: list[str]) -> DataFrame:
     table = training_table(spark, data_dir)
     models = train.train_forests(store_for(spark, data_dir), table, targets)

@@ -143,9 +143,9 @@ def test_neutral_values_go_by_the_first_matching_rule():
 def test_an_unseen_category_sets_no_indicator(spark):
     schema, columns = "id int, conference string", ["conference", "division"]
     vocabulary = encoding.fit_vocabulary(frame(spark, schema, [(1, "East"), (2, "West"), (3, "east")]), columns)
-    encoded = encoding.indicator_columns(
-        frame(spark, schema, [(1, "West"), (2, "North"), (3, None)]), columns, vocabulary
-    )
+    teams = frame(spark, schema, [(1, "West"), (2, "North"), (3, None)])
+    encoded = encoding.indicator_rows(teams, ["id"], columns, vocabulary)
+    encoded = encoded.groupBy("id").pivot("indicator").agg({"is_set": "max"})
     assert encoded.columns == ["id", "conference_West", "conference_east"]
     assert_rows(encoded, [(1, True, False), (2, False, False), (3, False, False)])
 
@@ -167,3 +167,34 @@ def test_the_split_takes_other_shares_and_folds(spark):
     assert sizes == pytest.approx({None: 2000, 0: 1000, 1: 1000, 2: 1000}, rel=0.1)
     with pytest.raises(ValueError):
         with_split(games, test_share=1.0)
+
+
+def test_any_number_of_models_can_have_a_feature_list(spark):
+    rows = [(number, f"model {number}", hour(0), ["away_pts", None, "Home_Pts"]) for number in range(1001)]
+    lists = feature_lists.newest_lists(frame(spark, "feature_lists", rows))
+    games = frame(spark, "game_id bigint, home_win double, home_pts bigint, away_pts bigint", [(1, 0.5, 10, 20)])
+    matrices = feature_lists.training_matrices(games, feature_lists.selections(lists, ["home_pts", "away_pts"]))
+    assert_rows(matrices.drop("model_name"), [(1, False, 1, [20.0], 0.5)] * 1001)
+    aligned = feature_lists.aligned_features(games, lists).select("feature_no", "feature_value", "is_absent")
+    assert_rows(aligned, [(1, 20.0, False), (2, 0.0, True), (3, 0.0, True)] * 1001)
+
+
+def test_meetings_count_at_both_venues_and_upcoming_games_know_only_the_past(spark):
+    rows = [game(1, 1, 2, 4, 1), game(2, 2, 1, 2, 2), game(3, 1, 3), game(5, 1, 2, 0, 9), game(6, 2, 1, status="Live")]
+    table = features.head_to_head(cleaning.current_games(frame(spark, "game_schedule", rows)), as_of=day(4))
+    assert_rows(
+        table.drop("game_date", "home_team_id", "away_team_id"),
+        [
+            (1, False, 0, None, 0.0, 0.0, 0.0),
+            (2, False, 1, day(1), 0.0, 1.0, 4.0),
+            (3, False, 0, None, 0.0, 0.0, 0.0),
+            (5, False, 2, day(2), 1.5, 3.0, 1.5),
+            (6, True, 2, day(2), 0.5, 1.5, 3.0),
+        ],
+    )
+
+
+def test_a_pair_that_meets_very_often_is_cut_into_blocks_without_a_trace(spark, as_if_huge):
+    games = cleaning.current_games(frame(spark, "game_schedule", [game(number, 2, 1) for number in range(300)]))
+    table = features.head_to_head(games, day(400)).select("game_id", "meetings", "last_meeting_date", "h2h_wins")
+    assert_rows(table, [(number, number, day(number - 1) if number else None, float(number)) for number in range(300)])

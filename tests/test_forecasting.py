@@ -1,5 +1,6 @@
 """The model queries on league data: held-out quality, and agreement between the ways of scoring."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -7,14 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchframe.columns import FIXTURE
+from matchframe.models import tuning
 from matchframe.operators import cleaning, metrics, odds
-from matchframe.plans import full_run, preprocess, train
+from matchframe.operators.skew import lookup_sides
+from matchframe.plans import full_run, preprocess, serve, train
+from matchframe.plans.playoffs import play_round_by_model
 from matchframe.queries import features, ingest, playoffs, predictions, streams, training
-from matchframe.queries.defaults import LANDED_AS_OF, SEASON
-from matchframe.sources.dataset import stream_table
+from matchframe.queries.defaults import LANDED_AS_OF, REQUEST_TIMES, SEASON
+from matchframe.sources.dataset import read_table, stream_table
 from matchframe.sources.workspace import materialize
 from matchframe.streaming.predictions import LivePredictions
-from matchframe.streaming.runner import await_all
 from tests.builders import Stopped, day, game, hour, land
 from tests.compare import assert_rows
 
@@ -49,6 +52,7 @@ def test_top_features_cover_both_sides(spark, small_dir):
     for model in ("forest", "logistic"):
         names = [row.feature for row in sorted(rows, key=lambda row: row.feature_rank) if row.model_name == model]
         assert len(set(names)) == 20 and {name[:4] for name in names[:10]} == {"home", "away"}
+        assert any("goals" in name or "shots" in name for name in names[:10])
 
 
 def test_the_logistic_search_finds_a_model_of_honest_quality(spark, small_dir):
@@ -58,6 +62,29 @@ def test_the_logistic_search_finds_a_model_of_honest_quality(spark, small_dir):
     assert 0.58 < best.mean_auc < 0.8
 
 
+@pytest.fixture
+def stumps(monkeypatch):
+    """Make every tree setting fit the same single stump, so that a search is quick and all its candidates tie."""
+    for kind, stump in {"forest": {"n_trees": 1}, "boosting": {"n_rounds": 1}}.items():
+        family = tuning.FAMILIES[kind]
+        estimator = family.estimator(1, max_depth=1, **stump)
+        monkeypatch.setitem(tuning.FAMILIES, kind, replace(family, estimator=lambda *_, same=estimator, **__: same.copy()))
+
+
+def test_the_tree_searches_cover_their_grids_and_break_ties_by_setting(spark, tiny_dir, stumps):
+    assert_rows(
+        training.tune_forest(spark, tiny_dir).select("n_trees", "max_depth", "min_leaf", "max_features", "is_best"),
+        [(100, 10, leaf, tried, (leaf, tried) == (1, "log2")) for leaf in (1, 4) for tried in ("sqrt", "log2")],
+    )
+    assert_rows(
+        training.tune_boosting(spark, tiny_dir).select("n_rounds", "max_depth", "learning_rate", "is_best"),
+        [(100, depth, rate, (depth, rate) == (3, 0.05)) for depth in (3, 5) for rate in (0.05, 0.1)],
+    )
+    compared = {row.model_name: row for row in training.tune_and_compare_models(spark, tiny_dir, folds=2).collect()}
+    assert sorted(row.model_rank for row in compared.values()) == [1, 2, 3]
+    assert compared["boosting"].best_params == "n_rounds=100, max_depth=3, learning_rate=0.05"
+
+
 def test_a_backtest_learns_from_earlier_seasons_only(spark, small_dir):
     rows = sorted(training.season_backtest(spark, small_dir).collect())
     assert [row.season for row in rows] == ["20222023", "20232024", "20242025"]
@@ -85,13 +112,50 @@ def test_a_refresh_withdraws_games_and_moves_on_with_the_days(spark, small_dir,
     live, coming = LivePredictions(workspace), {"status": "Preview"}
 
     def refresh(today: date, rows: list[dict]) -> set[int]:
-        land(tmp_path, "game_schedule", rows)
-        await_all(live.start(stream_table(spark, str(tmp_path), "game_schedule"), profiles, models, lambda: today))
+        if rows:
+            land(tmp_path, "game_schedule", rows)
+        schedule = stream_table(spark, str(tmp_path), "game_schedule")
+        LivePredictions(workspace).run(schedule, lambda: profiles, models, lambda: today)
         return {row.game_id for row in live.read().collect()}
 
-    assert refresh(day(0), [game(number, 101, 102, **coming) for number in (1, 5, 6, 9)]) == {1, 5, 6}
+    assert refresh(day(0), [game(number, 101, 102, **coming) for number in (1, 5, 6, 9, 12)]) == {1, 5, 6}
     assert refresh(day(2), [game(5, 101, 102, fetched_at=hour(1)), game(6, 101, 102, fetched_at=hour(-1))]) == {6, 9}
-    assert live.refreshes() == [0, 1]
+    assert refresh(day(7), []) == refresh(day(7), []) == {9, 12}
+    assert live.refreshes() == [(0, day(0)), (1, day(2)), (1, day(7))]
+
+
+def test_requests_within_an_hour_share_a_refresh_and_later_ones_see_the_responses(spark, small_dir):
+    served = predictions.timed_prediction_refresh(spark, small_dir)
+    assert_no_nulls(served)
+    ages = served.selectExpr("requested_at", "unix_seconds(requested_at) - unix_seconds(refreshed_at)").distinct()
+    assert [age for _, age in sorted(ages.collect())] == [0, 3600, 0, 0]
+    last = served.where(F.col("requested_at") == REQUEST_TIMES[-1]).select(FIXTURE)
+    assert_rows(last, ingest.schedule_upsert(spark, small_dir).where(cleaning.is_upcoming(REQUEST_TIMES[-1].date())))
+    assert served.selectExpr("corr(win_probability, home_win_pct - away_win_pct)").first()[0] > 0.3
+
+
+def test_a_refresh_without_games_leaves_no_snapshot(spark, small_dir, tiny_dir, workspace):
+    served = serve.predictions_at(workspace, tiny_dir, hour(9000), lambda: predictions.saved_models(spark, small_dir))
+    assert served.collect() == [] and not Path(workspace.path("served")).exists()
+
+
+def test_the_model_decides_a_round_after_the_open_ones_before_it(spark, small_dir, workspace):
+    seeds = materialize(playoffs.conference_seeds(spark, small_dir))
+    profiles = materialize(features.team_profiles(spark, small_dir, SEASON))
+    model = predictions.saved_models(spark, small_dir, ["home_win"])["home_win"]
+    decided = play_round_by_model(workspace, SEASON, 3, profiles, model, seeds)
+    assert_rows(predictions.playoff_projection_from_model(spark, small_dir).where("round_no < 4"), decided)
+    assert play_round_by_model(workspace, SEASON, 3, profiles, model, seeds).isEmpty()
+    with pytest.raises(ValueError):
+        play_round_by_model(workspace, SEASON, 5, profiles, model)
+
+
+def test_playing_by_the_model_changes_only_open_series_of_the_season(spark, small_dir):
+    saved, after = read_table(spark, small_dir, "playoff_brackets"), predictions.playoff_round_from_model(spark, small_dir)
+    decided, key = after.where("decided_now"), saved.columns[:4]
+    assert_no_nulls(decided)
+    assert_rows(saved.join(decided, key, "left_anti"), after.where("NOT decided_now AND p_home_hosts IS NULL"))
+    assert saved.join(decided, key, "left_semi").where(f"completed OR round_no = 4 OR season <> '{SEASON}'").isEmpty()
 
 
 def test_playoffs_follow_from_the_scored_matchups(spark, small_dir):
@@ -101,6 +165,8 @@ def test_playoffs_follow_from_the_scored_matchups(spark, small_dir):
     ).groupBy("league_id").count()
     assert_no_nulls(matchups)
     assert matchups.count() == sum(size * (size - 1) for _, size in field_sizes.collect())
+    rated = lookup_sides(matchups, features.team_profiles(spark, small_dir, SEASON), row_key=["league_id"])
+    assert rated.selectExpr("corr(win_probability, home_win_pct - away_win_pct)").first()[0] > 0.3
 
     projected = predictions.playoff_projection_from_model(spark, small_dir)
     assert_no_nulls(projected)

@@ -47,6 +47,45 @@ def test_training_fails_clearly_without_games_or_with_one_class(games):
         forests.train_forest(games.where("home_win > 0"), "home_win", FEATURES)
 
 
+def test_forests_are_ten_deep_by_default_and_score_forests_try_every_feature(spark):
+    def shape(target, *settings):
+        forest = forests.forest_for(target, *settings)
+        return forest.getNumTrees(), forest.getMaxDepth(), forest.getFeatureSubsetStrategy()
+
+    assert [shape(target) for target in TARGETS] == [(100, 10, "sqrt"), (100, 10, "all"), (100, 10, "all")]
+    assert shape("home_score", forests.ForestSettings(7, 20, score_features="0.5")) == (7, 20, "0.5")
+
+
+def test_each_list_trains_on_its_own_features_or_on_the_defaults(spark, workspace, games):
+    rows = [("a/b", ["home_hits", "gone", "home_hits"]), ("score", [None])]
+    lists = frame(spark, "model_name string, features array<string>", rows)
+    scored = train.train_on_lists(workspace, games, lists, 0.3, forests.ForestSettings(trees=5, max_depth=3))
+    held_out = split.held_out_games(split.with_split(games, 0.3))
+    assert_rows(
+        scored.groupBy("model_name", "target", "n_features", "used_defaults").count(),
+        [
+            ("a/b", "home_win", 2, False, split.labelled(held_out).count()),
+            *[("score", target, 2, True, held_out.count()) for target in ("home_score", "away_score")],
+        ],
+    )
+    fits = dict(scored.groupBy("model_name").agg(F.corr("actual", "prediction")).collect())
+    assert abs(fits["a/b"]) < 0.2 < fits["score"]
+    report = spark.read.parquet(workspace.path(train.SELECTION_REPORT)).select("model_name", "selected", "dropped")
+    assert_rows(report, [("a/b", ["home_hits"] * 2, ["gone"]), ("score", ["home_pts", "away_pts"], [None])])
+
+
+def test_a_team_without_history_is_scored_with_average_form(spark):
+    class Echo:
+        features = ["away_last_n_wins", "away_last_n_goals_scored", "away_last_n_goals_conceded", "home_last_n_wins"]
+
+        def predict(self, games):
+            return games.withColumn("win_probability", F.array(*self.features))
+
+    pairings = frame(spark, "home_team_id bigint, away_team_id bigint", [(1, 2)])
+    profiles = frame(spark, "team_id bigint, last_n_wins double", [(1, 0.0)])
+    assert_rows(predict.score_pairings(pairings, profiles, {"home_win": Echo()}), [(1, 2, [2.5, 3.0, 2.8, 0.0])])
+
+
 def test_the_same_games_give_the_same_model_however_they_are_stored(games, win_model):
     again = forests.train_forest(games.orderBy(F.desc("away_pts")).repartition(5), "home_win", FEATURES)
     assert_rows(again.predict(games), win_model.predict(games))

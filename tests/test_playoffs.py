@@ -72,6 +72,12 @@ def test_drawing_pairs_the_seeds_and_replaces_only_its_season(spark, workspace):
     assert_rows(workspace.table("playoffs/brackets").read().groupBy("season").count(), [(SEASON, 15), ("20232024", 15)])
 
 
+def test_redrawing_a_season_that_has_lost_its_bracket_leaves_none_saved(spark, workspace):
+    playoffs.draw(workspace, league(spark))
+    playoffs.draw(workspace, league(spark, teams=15))
+    assert workspace.table("playoffs/brackets").read().isEmpty()
+
+
 def test_playing_a_round_finishes_the_one_before_and_is_safe_to_repeat(spark, workspace, no_quotes):
     playoffs.draw(workspace, league(spark))
     decided = playoffs.play_round(workspace, 2, league(spark), no_quotes)
