@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 16 * 2**20
 
 
@@ -19,7 +20,7 @@ def bound_batches(spark: SparkSession) -> None:
     The default suits narrow rows. Documents take several times their size while they are worked on.
     """
     if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:

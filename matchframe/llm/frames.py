@@ -1,6 +1,9 @@
 """What the operators share: their view of the input, and written intermediate steps."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.sources.workspace import Workspace, scratch
@@ -24,15 +27,21 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the actions in a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def settle(rows: DataFrame, into: Workspace | None = None) -> DataFrame:
     """Write a step's result to the shared folder, where it outlives any executor, and read it from there.
 
     Nothing needs the step's shuffle files after that, so Spark is told to free them at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         return (into or scratch(rows.sparkSession)).save("rows", rows)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)

@@ -16,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.llm.batches import Batches, map_batches
-from matchframe.llm.frames import settle
+from matchframe.llm.batches import BATCH_SETTING, Batches, map_batches
+from matchframe.llm.frames import setting, settle
 from matchframe.llm.token_streams import ID_TYPE, TokenStream
 
 CAPACITY = 1024
@@ -26,6 +26,9 @@ _NUMBERS = [*PIECE_COLUMNS[:-1], "merge_group"]
 _SCHEMA = ", ".join(f"{name} bigint" for name in _NUMBERS) + ", ids binary"
 _LONGEST_FIRST = [(name, "descending") for name in ("length", "doc_id", "start", "doc_tokens", "ids")]
 _PARTITIONS_PER_MERGE = 64
+# Texts, ids and pieces are all in flight at once, in both the JVM and Python, so batches are kept small.
+_BATCH_BYTES = 3_500_000
+_PIECES_PER_BATCH = 500
 _ROOM = attrgetter("room")
 
 
@@ -57,9 +60,10 @@ class Window:
 
     def take(self, piece: Piece) -> Piece:
         """Add as much of a piece as fits, and return the rest."""
-        head, rest = piece.cut(min(self.room, len(piece)))
+        length = min(self.room, len(piece))
+        head, rest = piece.cut(length)
         self.pieces.append(head)
-        self.room -= len(head)
+        self.room -= length
         return rest
 
 
@@ -147,7 +151,8 @@ def pack(
     else:
         placed = map_batches(docs.select("doc_id", "ids"), pack_partition, _SCHEMA)
     # Written once, the placement can't change when a task is run again on rows in another order.
-    placed = settle(placed)
+    with setting(docs.sparkSession, BATCH_SETTING, str(_BATCH_BYTES)):
+        placed = settle(placed)
     merged = placed.where(F.isnull("sequence_id")).groupBy("merge_group").applyInArrow(merge_leftovers, _SCHEMA)
     return placed.where(F.isnotnull("sequence_id")).union(merged).select(PIECE_COLUMNS)
 
@@ -180,7 +185,7 @@ def _rows(windows: Iterable[Window], sequence_ids: Iterable[int | None], group:
                 offset += len(piece)
 
     waiting = records()
-    while some := list(islice(waiting, 2_000)):
+    while some := list(islice(waiting, _PIECES_PER_BATCH)):
         *numbers, ids = zip(*some)
         columns = [*[pa.array(column, pa.int64()) for column in numbers], pa.array(ids, pa.binary())]
         yield pa.record_batch(columns, [*_NUMBERS, "ids"])
