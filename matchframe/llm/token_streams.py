@@ -3,9 +3,10 @@
 import codecs
 import gc
 import json
-import struct
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -28,8 +29,8 @@ from matchframe.llm.frames import id_and_text
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 650_000
-_LONGEST_REMEMBERED = 32
+_MEMORY_BYTES = 40 * 2**20
+_ID = attrgetter("id")
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others in order from U+0100 on.
 _INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _ALPHABET = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
@@ -75,7 +76,7 @@ class TokenStream:
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.array(ids, ID_TYPE).tobytes()
 
 
 def _splits_like_words(definition: dict) -> bool:
@@ -90,7 +91,7 @@ def _splits_like_words(definition: dict) -> bool:
     )
 
 
-class _Encoder(dict):
+class _Encoder:
     """A task's tokenizer, and a bounded memory of the ids of the words that it has met."""
 
     def __init__(self, definition: str):
@@ -98,36 +99,45 @@ class _Encoder(dict):
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
+        # As Arrow arrays the words take a fifth of the memory of a dict.
+        self._words = self._ids = pa.array([], pa.binary())
 
     def by_text(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._whole(text.decode()) for text in python_values(texts)])
+        return pa.array([_as_bytes(self._whole(text)) for text in python_values(texts)])
 
     def by_word(self, texts: pa.Array) -> pa.Array:
         """The same ids as :meth:`by_text`, asking the tokenizer only about new words."""
-        if len(self) > _REMEMBERED_WORDS:
-            # Frequent words are met early, so the newest are the ones to forget.
-            for _ in range(len(self) - _REMEMBERED_WORDS * 3 // 4):
-                self.popitem()
         data, text_starts = bytes_and_offsets(texts)
         cuts = _certain_splits(data, text_starts)
         coded = binary_array(data, cuts).dictionary_encode()
-        ids = pa.array([self[word] for word in python_values(coded.dictionary)], pa.binary())
-        return concatenate_runs(ids, coded.indices, cuts.searchsorted(text_starts))
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        # A run of letters is a single pre-token, so it can go straight to the merges, which is three times as fast.
-        if text.removeprefix(" ").isalpha():
-            ids = _as_bytes([token.id for token in self._merge(codecs.charmap_decode(word, "strict", _ALPHABET)[0])])
-        else:
-            ids = self._whole(text)
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
+        return concatenate_runs(self._ids_of(coded.dictionary), coded.indices, cuts.searchsorted(text_starts))
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        met, places = pc.index_in(self._words, distinct), np.full(len(distinct), -1)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self._merged(new)])
+        ids = self._ids.take(places)
+        # Frequent words are met early, so the newest are the ones to forget.
+        while self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         return ids
 
-    def _whole(self, text: str) -> bytes:
-        return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """A run of letters is a single pre-token, so it can go straight to the merges, which is much faster."""
+        data, offsets = bytes_and_offsets(words)
+        spelled, merge = codecs.charmap_decode(data, "strict", _ALPHABET)[0], self._tokenizer.model.tokenize
+        are_letters = pc.match_substring_regex(words.cast(pa.string()), r"^ ?\pL+$")
+        ids, ends = [], [0]
+        for (start, stop), is_letters in zip(pairwise(offsets.tolist()), python_values(are_letters)):
+            ids += map(_ID, merge(spelled[start:stop])) if is_letters else self._whole(data[start:stop].tobytes())
+            ends.append(len(ids))
+        return binary_array(np.array(ids, ID_TYPE).view(np.uint8), np.array(ends) * ID_TYPE.itemsize)
+
+    def _whole(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
 
 def _certain_splits(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
