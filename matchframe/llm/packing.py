@@ -187,5 +187,6 @@ def _rows(windows: Iterable[Window], sequence_ids: Iterable[int | None], group:
     waiting = records()
     while some := list(islice(waiting, _PIECES_PER_BATCH)):
         *numbers, ids = zip(*some)
-        columns = [*[pa.array(column, pa.int64()) for column in numbers], pa.array(ids, pa.binary())]
+        # PyArrow never releases a memoryview that it has converted, so it is given copies.
+        columns = [*[pa.array(column, pa.int64()) for column in numbers], pa.array([bytes(part) for part in ids])]
         yield pa.record_batch(columns, [*_NUMBERS, "ids"])

@@ -1,7 +1,6 @@
 """Documents as runs of token ids from a ``tokenizers`` file, ready to be packed."""
 
 import codecs
-import gc
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -63,8 +62,6 @@ class TokenStream:
 
         def encode(batches: Batches) -> Batches:
             if "encoder" not in shared.value:
-                # An earlier job's tokenizer may linger in a reference cycle.
-                gc.collect()
                 shared.value["encoder"] = _Encoder(shared.value["definition"])
             encoder = shared.value["encoder"]
             for batch in slices(batches, "text", 4 * 2**20):
