@@ -37,6 +37,7 @@ _CELL = ["band", "leader"]
 _FREQUENCY_STRIDE = 32
 _MOST_FREQUENT = 250_000
 _FIRST_CANDIDATES = 32
+_EARLIER_CELLS = 8
 
 
 def near_duplicate_groups(
@@ -86,7 +87,8 @@ def _link(docs: DataFrame, sketches: DataFrame, similarity: Similarity, tile_sid
     copies = sets.join(originals, "digest").where(F.col("doc_id") != F.col("original")).select("doc_id", "original")
 
     cells = _pigeonhole_join(docs, similarity, _estimate_frequencies(docs, similarity))
-    members = settle(settle(cells).join(originals, F.col("doc_id") == F.col("original"), "left_semi"))
+    members = settle(cells).join(originals, F.col("doc_id") == F.col("original"), "left_semi")
+    members = settle(_with_earlier_cells(members))
     texts = settle(docs.join(members, "doc_id", "left_semi").dropDuplicates())
 
     spokes = _compare_sketches(_tiles(_around_hubs(members), sketches, tile_side), similarity, 2 * tile_side)
@@ -101,7 +103,7 @@ def _link(docs: DataFrame, sketches: DataFrame, similarity: Similarity, tile_sid
         if not unfinished:
             return groups
         members = settle(members.join(pairs.where("has_more"), _CELL, "left_semi"))
-        candidates *= 8
+        candidates *= _FIRST_CANDIDATES
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -191,13 +193,19 @@ def _pigeonhole_join(docs: DataFrame, similarity: Similarity, frequencies: _Freq
     )
 
 
+def _with_earlier_cells(members: DataFrame) -> DataFrame:
+    """Name the first few cells that a member is in before this one. Pairs that met there needn't meet again."""
+    before = Window.partitionBy("doc_id").orderBy("leader", "band").rowsBetween(Window.unboundedPreceding, -1)
+    return members.withColumn("earlier", F.slice(F.collect_list(F.xxhash64(*_CELL)).over(before), 1, _EARLIER_CELLS))
+
+
 def _around_hubs(members: DataFrame) -> DataFrame:
     """The members of cells with several, where the probe is the one that shares most segments."""
     hub = F.max_by("doc_id", F.struct("shared", F.bitwise_not("doc_id")))
     cells = members.groupBy(_CELL).agg(hub.alias("hub"), F.count("*").alias("size")).where(F.col("size") > 1)
-    return members.join(settle(cells), _CELL).withColumns(
-        {"component_id": F.col("doc_id"), "is_probe": F.col("doc_id") == F.col("hub"), "probes": F.lit(1)}
-    )
+    roles = {"component_id": F.col("doc_id"), "is_probe": F.col("doc_id") == F.col("hub"), "probes": F.lit(1)}
+    # Each cell has a hub of its own, so no earlier cell can stand in for it.
+    return members.join(settle(cells), _CELL).withColumns({**roles, "earlier": F.slice("earlier", 1, 0)})
 
 
 def _around_outsiders(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -226,7 +234,7 @@ def _tiles(members: DataFrame, sketches: DataFrame, tile_side: int) -> DataFrame
     as_member = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: place(row, own_column, False))
     as_probe = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: place(own_row, column, True))
     places = F.when(F.col("is_probe"), F.concat(as_member, as_probe)).otherwise(as_member)
-    entry = F.struct("doc_id", "component_id", "n_shingles", "probing", "parity")
+    entry = F.struct("doc_id", "component_id", "n_shingles", "probing", "is_probe", "earlier", "parity")
     dealt = members.join(sketches, ["doc_id", "band"]).select("*", F.inline(places))
     return dealt.groupBy(*_CELL, "tile_row", "tile_column").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
@@ -234,15 +242,16 @@ def _tiles(members: DataFrame, sketches: DataFrame, tile_side: int) -> DataFrame
 def _compare_sketches(tiles: DataFrame, similarity: Similarity, candidates: int) -> DataFrame:
     """For each probe and tile, the nearest ``candidates`` in other groups that the sketches don't rule out.
 
+    A pair is left to the first cell that both are in, and of two probes to the one with the greater id.
     ``has_more`` marks a probe that has further ones, which the next sweep takes up.
     """
 
     def compare(batches: Batches) -> Batches:
         for batch in batches:
             entries = batch["entries"].flatten()
-            ids, groups, sizes, probing = (
+            ids, groups, sizes, probing, is_probe, earlier = (
                 entries.field(name).to_numpy(zero_copy_only=False)
-                for name in ("doc_id", "component_id", "n_shingles", "probing")
+                for name in ("doc_id", "component_id", "n_shingles", "probing", "is_probe", "earlier")
             )
             parity, parity_offsets = bytes_and_offsets(entries.field("parity"))
             found = []
@@ -255,6 +264,10 @@ def _compare_sketches(tiles: DataFrame, similarity: Similarity, candidates: int)
                     at_least = np.maximum(distances, abs(their_sizes - sizes[probe]))
                     possible = at_least <= similarity.widest_difference(their_sizes + sizes[probe])
                     near = np.flatnonzero(possible & (their_groups != groups[probe]))
+                    if len(near):
+                        met_in, rows = set(earlier[probe]), others[near]
+                        is_ours = ~is_probe[rows] | (ids[rows] < ids[probe])
+                        near = near[is_ours & [met_in.isdisjoint(cells) for cells in earlier[rows]]]
                     if len(near):
                         nearest = others[near[distances[near].argsort(kind="stable")[:candidates]]]
                         found.append(np.broadcast_arrays(tile, ids[probe], ids[nearest], len(near) > candidates))
