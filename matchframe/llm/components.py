@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.llm.frames import settle
+from matchframe.llm.frames import settle_ids
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.select(F.greatest(*links.columns).alias("doc_id"), F.least(*links.columns).alias("component_id"))
     edges = ordered.where(node != target)
     while True:
-        parents = settle(edges.groupBy("doc_id").agg(F.min("component_id").alias("parent")))
+        parents = settle_ids(edges.groupBy("doc_id").agg(F.min("component_id").alias("parent")))
         joined = edges.join(parents, "doc_id").join(parents.toDF("component_id", "beyond"), "component_id", "left")
         ends = F.when(target == parent, node).otherwise(parent), F.coalesce("beyond", target)
         moved = joined.select(
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.least(*ends).alias("component_id"),
             ((target != parent) | F.isnotnull("beyond")).alias("moved"),
         )
-        step = settle(moved.where(node != target).groupBy(node, target).agg(F.bool_or("moved").alias("moved")))
+        step = settle_ids(moved.where(node != target).groupBy(node, target).agg(F.bool_or("moved").alias("moved")))
         edges = step.drop("moved")
         if not step.where("moved").count():
             return edges

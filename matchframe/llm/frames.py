@@ -45,3 +45,16 @@ def settle(rows: DataFrame, into: Workspace | None = None) -> DataFrame:
     """
     with setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         return (into or scratch(rows.sparkSession)).save("rows", rows)
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Rows that are far smaller than the corpus, such as ids, in a sixteenth of the tasks that suit its texts.
+
+    Every core still gets two. In a job of many short steps, starting tasks and files would outweigh the work.
+    """
+    return rows.coalesce(max(shuffle_partitions(rows) // 16, 2 * rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def settle_ids(rows: DataFrame, into: Workspace | None = None) -> DataFrame:
+    """:func:`settle` for a table of ids and counts."""
+    return settle(in_few_tasks(rows), into)

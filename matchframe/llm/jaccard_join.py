@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from matchframe.llm.batches import Batches, bytes_and_offsets, map_batches, slices
 from matchframe.llm.components import connected_components
-from matchframe.llm.frames import id_and_text, settle
+from matchframe.llm.frames import id_and_text, in_few_tasks, settle, settle_ids
 from matchframe.llm.parity_sketch import BAND_BITS, Similarity
 from matchframe.operators.skew import one_in
 from matchframe.operators.versions import top_per_group
@@ -62,7 +62,7 @@ def near_duplicate_groups(
         groups = _link(docs.where(F.isnotnull("doc_id")), linkable, similarity, tile_side)
         rows = sketches.where("is_own_band").join(groups, "doc_id", "left")
         component = F.coalesce("component_id", "doc_id").alias("component_id")
-        return settle(rows.select("doc_id", "n_shingles", component), result)
+        return settle_ids(rows.select("doc_id", "n_shingles", component), result)
 
 
 def drop_near_duplicates(
@@ -83,26 +83,26 @@ def drop_near_duplicates(
 def _link(docs: DataFrame, sketches: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
     """The ``component_id`` of every ``doc_id`` that isn't the least of its group."""
     sets = sketches.where("is_own_band").select("doc_id", "digest")
-    originals = settle(sets.groupBy("digest").agg(F.min("doc_id").alias("original")))
+    originals = settle_ids(sets.groupBy("digest").agg(F.min("doc_id").alias("original")))
     copies = sets.join(originals, "digest").where(F.col("doc_id") != F.col("original")).select("doc_id", "original")
 
     cells = _pigeonhole_join(docs, similarity, _estimate_frequencies(docs, similarity))
-    members = settle(cells).join(originals, F.col("doc_id") == F.col("original"), "left_semi")
-    members = settle(_with_earlier_cells(members))
+    members = settle_ids(cells).join(originals, F.col("doc_id") == F.col("original"), "left_semi")
+    members = settle_ids(_with_earlier_cells(members))
     texts = settle(docs.join(members, "doc_id", "left_semi").dropDuplicates())
 
     spokes = _compare_sketches(_tiles(_around_hubs(members), sketches, tile_side), similarity, 2 * tile_side)
-    groups = connected_components(settle(_verify(spokes, texts, similarity).union(copies)))
+    groups = connected_components(settle_ids(_verify(spokes, texts, similarity).union(copies)))
     candidates = min(_FIRST_CANDIDATES, max(tile_side // 4, 1))
     while True:
         tiles = _tiles(_around_outsiders(members, groups), sketches, tile_side)
-        pairs = settle(_compare_sketches(tiles, similarity, candidates))
+        pairs = settle_ids(_compare_sketches(tiles, similarity, candidates))
         found, unfinished = pairs.agg(F.count("*"), F.count_if("has_more")).first()
-        if found and (links := settle(_verify(pairs, texts, similarity))).count():
+        if found and (links := settle_ids(_verify(pairs, texts, similarity))).count():
             groups = connected_components(groups.union(links))
         if not unfinished:
             return groups
-        members = settle(members.join(pairs.where("has_more"), _CELL, "left_semi"))
+        members = settle_ids(members.join(pairs.where("has_more"), _CELL, "left_semi"))
         candidates *= _FIRST_CANDIDATES
 
 
@@ -205,7 +205,7 @@ def _around_hubs(members: DataFrame) -> DataFrame:
     cells = members.groupBy(_CELL).agg(hub.alias("hub"), F.count("*").alias("size")).where(F.col("size") > 1)
     roles = {"component_id": F.col("doc_id"), "is_probe": F.col("doc_id") == F.col("hub"), "probes": F.lit(1)}
     # Each cell has a hub of its own, so no earlier cell can stand in for it.
-    return members.join(settle(cells), _CELL).withColumns({**roles, "earlier": F.slice("earlier", 1, 0)})
+    return members.join(settle_ids(cells), _CELL).withColumns({**roles, "earlier": F.slice("earlier", 1, 0)})
 
 
 def _around_outsiders(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -217,7 +217,7 @@ def _around_outsiders(members: DataFrame, groups: DataFrame) -> DataFrame:
         F.sum("part").alias("size"),
         (F.sum("part") - F.max("part")).alias("probes"),
     )
-    divided = placed.join(settle(cells.where(F.col("probes") > 0)), _CELL)
+    divided = placed.join(settle_ids(cells.where(F.col("probes") > 0)), _CELL)
     return divided.withColumn("is_probe", F.col("component_id") != F.col("largest"))
 
 
@@ -276,7 +276,8 @@ def _compare_sketches(tiles: DataFrame, similarity: Similarity, candidates: int)
                 cell = [batch[name].take(owners) for name in _CELL]
                 yield pa.record_batch([*cell, *columns], [*_CELL, "probe", "other", "has_more"])
 
-    return map_batches(tiles, compare, "band bigint, leader bigint, probe bigint, other bigint, has_more boolean")
+    schema = "band bigint, leader bigint, probe bigint, other bigint, has_more boolean"
+    return map_batches(in_few_tasks(tiles), compare, schema)
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -289,4 +290,4 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
     ends = pairs.select(F.least("probe", "other").alias("low"), F.greatest("probe", "other").alias("high")).distinct()
     both = ends.join(texts.toDF("low", "low_text"), "low").join(texts.toDF("high", "high_text"), "high")
-    return map_batches(both, verify, "high bigint, low bigint")
+    return map_batches(in_few_tasks(both), verify, "high bigint, low bigint")
