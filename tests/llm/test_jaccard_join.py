@@ -56,7 +56,8 @@ def test_groups_equal_brute_force_on_borderline_and_odd_rows(spark):
         *[crowded, f"{crowded} more", "ONE", "É b", "é b", "a  b\nC", "A B c", edited(LONG_TEXT, 1, 900)],
     ]
     rows = [*zip(random.Random(1).sample(range(-50, 500), len(texts)), texts), *ODD_ROWS, (9004, "a b c")]
-    assert Counter(map(tuple, jaccard_join.near_duplicate_groups(documents(spark, rows)).collect())) == brute_force(rows)
+    groups = jaccard_join.near_duplicate_groups(documents(spark, rows))
+    assert Counter(map(tuple, groups.collect())) == brute_force(rows)
 
 
 def test_a_hot_group_cut_into_many_tiles_loses_no_link(spark):

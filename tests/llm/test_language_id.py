@@ -60,7 +60,8 @@ def test_odd_rows_get_a_verdict_and_foreign_texts_are_rejected(spark):
     assert [(found[key].lang_pred, found[key].score > 0.99) for key in (9008, 1)] == [("aa", True), ("bb", True)]
     assert found[2].rejected and found[2].lang_pred in SYLLABLES
     # A single short word of familiar letters is too little to call foreign.
-    assert Counter(identifier.keep(docs).collect()) == Counter(docs.where("doc_id IN (1, 9008) OR text = 'one'").collect())
+    staying = docs.where("doc_id IN (1, 9008) OR text = 'one'")
+    assert Counter(identifier.keep(docs).collect()) == Counter(staying.collect())
 
 
 def test_of_equally_good_languages_the_first_wins(spark):

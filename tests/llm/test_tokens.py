@@ -53,8 +53,9 @@ class TestBytePairs:
         assert sorted(codec.encode(documents(spark, rows)).collect()) == [(key, []) for key, _ in rows]
 
     def test_unknown_ids_decode_to_null(self, spark, codec):
-        lists = frame(spark, "ids array<int>", [([0],), (None,), ([],), ([0, 10**6],), ([None],), ([0, 0],)]).coalesce(1)
-        assert [back for (back,) in lists.select(codec.decode(lists.ids)).collect()] == [b"!", None, b"", None, None, b"!!"]
+        lists = frame(spark, "ids array<int>", [([0],), (None,), ([],), ([0, 10**6],), ([None],), ([0, 0],)])
+        decoded = lists.coalesce(1).select(codec.decode(lists.ids)).collect()
+        assert [back for (back,) in decoded] == [b"!", None, b"", None, None, b"!!"]
 
     def test_the_query_digests_every_document(self, spark, tiny_dir, encoding):
         def expected(text):
@@ -84,7 +85,8 @@ class TestPacking:
 
     def test_the_query_places_every_id_once_with_little_padding(self, spark, small_dir):
         encode, pieces = tokenizer_for(queries.TOKENIZER_FILE), queries.packed_pieces(spark, small_dir).collect()
-        ids, placed = {doc.doc_id: encode(doc.text) for doc in queries.read_corpus(spark, small_dir).collect()}, Counter()
+        ids = {doc.doc_id: encode(doc.text) for doc in queries.read_corpus(spark, small_dir).collect()}
+        placed = Counter()
         for piece in sorted(pieces):
             own = ids[piece.doc_id]
             assert (piece.start, 4 * piece.doc_tokens) == (placed[piece.doc_id], len(own))
@@ -95,7 +97,8 @@ class TestPacking:
 
     def test_odd_rows_and_the_leftovers_of_many_partitions_are_merged(self, spark):
         rows = [(size % 7 or None, list(range(size))) for size in [*range(1, 60), 32, 32, 500]]
-        table = frame(spark, "doc_id bigint, ids binary", [*[(key, as_bytes(ids)) for key, ids in rows], (1, None), (2, b"")])
+        encoded = [(key, as_bytes(ids)) for key, ids in rows]
+        table = frame(spark, "doc_id bigint, ids binary", [*encoded, (1, None), (2, b"")])
         pieces = packing.pack(table.withColumn("start", F.lit("x")).repartition(5), None, 32, 3, 2).collect()
         found = Counter((piece.doc_id, token) for piece in pieces for token in np.frombuffer(piece.ids, "<u4").tolist())
         assert found == Counter((key, token) for key, ids in rows for token in ids)

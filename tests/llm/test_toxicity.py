@@ -42,7 +42,8 @@ def test_scores_and_evidence_on_odd_rows(spark):
     toxic = [(key, f"{prose(key, 30)} {INSULTS[key % 3]} {INSULTS[key % 2]}") for key in range(45)]
     clean = [(key, prose(key, 30)) for key in range(100, 200)]
     rows = [*toxic, *clean, *ODD_ROWS, (300, f"{LONG_TEXT} GROX! grox, flurp")]
-    labels = [*[(key, 1) for key, _ in toxic], *[(key, 0) for key, _ in clean], (9000, 0), (9003, None), (None, 1), (0, 1)]
+    labels = [*[(key, 1) for key, _ in toxic], *[(key, 0) for key, _ in clean]]
+    labels += [(9000, 0), (9003, None), (None, 1), (0, 1)]
     scored = score_toxicity(documents(spark, rows), frame(spark, LABELS, labels), neighbours=5).collect()
     found = {row.doc_id: row for row in scored}
     assert len(scored) == len(rows) and {row.doc_id for row in scored if row.score > 0.1} == {*range(45), 300}
@@ -80,6 +81,6 @@ def test_most_held_out_documents_are_caught_and_clean_ones_left_alone(flagged):
     assert flagged[1] >= 0.8 and flagged[0] <= 0.02
 
 
-@pytest.mark.xfail(reason="300 toxic examples give a recall of about 0.85: the rarer languages' terms are seen too seldom")
+@pytest.mark.xfail(reason="300 toxic examples give a recall of about 0.85: rare terms are seen too seldom")
 def test_nine_in_ten_held_out_documents_are_caught(flagged):
     assert flagged[1] >= 0.9

@@ -55,7 +55,8 @@ def test_standing_solves_the_page_rank_equations(spark):
     adjacent[tuple(zip(*links))] = 1
     for column, (edges, seed) in enumerate([(adjacent, 0), (adjacent.T, 5)]):
         passing = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
-        assert found[:, column] == pytest.approx(np.linalg.solve(np.eye(6) - 0.4 * passing.T, np.eye(6)[seed]), abs=0.002)
+        solved = np.linalg.solve(np.eye(6) - 0.4 * passing.T, np.eye(6)[seed])
+        assert found[:, column] == pytest.approx(solved, abs=0.002)
 
 
 def test_hosts_that_link_to_blocked_ones_go_unless_they_are_trusted_more(spark, as_if_huge):
@@ -69,7 +70,7 @@ def test_hosts_that_link_to_blocked_ones_go_unless_they_are_trusted_more(spark,
         *[(6, "http://farm.test/other", None)] * 40,
     ]
     judged = filter_urls(pages(spark, rows), [UrlRule(BLOCK, "spam.test"), UrlRule(ALLOW, "good.test")])
-    expected = {(1, BLOCK): 1, (2, ALLOW): 1, (3, ALLOW): 1, (4, BLOCK): 1, (5, ALLOW): 1, (None, ALLOW): 1, (6, BLOCK): 40}
+    expected = {(1, BLOCK): 1, (4, BLOCK): 1, (6, BLOCK): 40, **{(key, ALLOW): 1 for key in (2, 3, 5, None)}}
     assert Counter((row.page_id, row.verdict) for row in judged.collect()) == expected and runs_no_python(judged)
 
 
@@ -78,7 +79,8 @@ def test_an_empty_table_without_rules(spark):
 
 
 def test_the_query_gives_every_page_a_verdict(spark, small_dir):
-    rows, verdicts = queries.url_verdicts(spark, small_dir).collect(), {rule.name: rule.verdict for rule in queries.URL_RULES}
+    rows = queries.url_verdicts(spark, small_dir).collect()
+    verdicts = {rule.name: rule.verdict for rule in queries.URL_RULES}
     assert len(rows) == queries.read_corpus(spark, small_dir, "pages").count()
     assert {row.verdict for row in rows} == {ALLOW, BLOCK}
     assert all(row.verdict == verdicts[row.rule] for row in rows if row.rule)
