@@ -107,11 +107,13 @@ def train_on_lists(
             )
             for target in targets
         }
-        facts = {"model_name": chosen.model_name, "n_features": len(chosen.selected), "used_defaults": chosen.used_defaults}
-        rows = union_batches(parts, "target").withColumns({name: F.lit(value) for name, value in facts.items()})
-        answers.save(str(number), rows)
+        rows = union_batches(parts, "target").withColumn("n_features", F.lit(len(chosen.selected)))
+        facts = {name: F.lit(chosen[name]) for name in ("model_name", "used_defaults")}
+        answers.save(str(number), rows.withColumns(facts))
 
-    concurrently(workspace.spark, train_one, enumerate(workspace.save(SELECTION_REPORT, selections).toLocalIterator()), 4)
+    jobs = enumerate(workspace.save(SELECTION_REPORT, selections).toLocalIterator())
+    # A list has up to two forests.
+    concurrently(workspace.spark, train_one, jobs, tuning.PARALLELISM // 2)
     schema = (
         "model_name string, target string, game_id bigint, n_features int, used_defaults boolean, "
         "actual double, prediction double"

@@ -68,7 +68,8 @@ def stumps(monkeypatch):
     for kind, stump in {"forest": {"n_trees": 1}, "boosting": {"n_rounds": 1}}.items():
         family = tuning.FAMILIES[kind]
         estimator = family.estimator(1, max_depth=1, **stump)
-        monkeypatch.setitem(tuning.FAMILIES, kind, replace(family, estimator=lambda *_, same=estimator, **__: same.copy()))
+        stunted = replace(family, estimator=lambda *_, same=estimator, **__: same.copy())
+        monkeypatch.setitem(tuning.FAMILIES, kind, stunted)
 
 
 def test_the_tree_searches_cover_their_grids_and_break_ties_by_setting(spark, tiny_dir, stumps):
@@ -151,7 +152,8 @@ def test_the_model_decides_a_round_after_the_open_ones_before_it(spark, small_di
 
 
 def test_playing_by_the_model_changes_only_open_series_of_the_season(spark, small_dir):
-    saved, after = read_table(spark, small_dir, "playoff_brackets"), predictions.playoff_round_from_model(spark, small_dir)
+    saved = read_table(spark, small_dir, "playoff_brackets")
+    after = predictions.playoff_round_from_model(spark, small_dir)
     decided, key = after.where("decided_now"), saved.columns[:4]
     assert_no_nulls(decided)
     assert_rows(saved.join(decided, key, "left_anti"), after.where("NOT decided_now AND p_home_hosts IS NULL"))
