@@ -1,7 +1,8 @@
 """A fitted MLlib model together with the features and scaling that it expects."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchframe.models.scaling import Scaling
 from matchframe.models.split import labelled
+from matchframe.session import concurrently
 from matchframe.sources.workspace import shared_folder
 
 # Target -> the column that holds a model's answer.
@@ -70,21 +72,40 @@ class TrainingSet:
         MLlib's trees draw their samples by partition and position. Both are fixed here by the game's
         id, so that the same games give the same model however they were stored.
         """
+        return cls._prepare_alike(games, [target], features, for_search)[0]
+
+    @classmethod
+    def prepare_each(cls, games: DataFrame, features: Mapping[str, Sequence[str]]) -> dict[str, "TrainingSet"]:
+        """:meth:`prepare` for each target and its features. Scores with equal features share their stored vectors."""
+        groups = defaultdict(list)
+        for target, names in features.items():
+            groups[target == "home_win", tuple(names)].append(target)
+        prepared = concurrently(
+            games.sparkSession, lambda alike: cls._prepare_alike(games, alike, features[alike[0]]), groups.values()
+        )
+        return {training.target: training for alike in prepared for training in alike}
+
+    @classmethod
+    def _prepare_alike(
+        cls, games: DataFrame, targets: Sequence[str], features: Sequence[str], for_search: bool = False
+    ) -> list["TrainingSet"]:
         if not features:
-            raise NotTrainable(f"there are no features to learn {target} from")
-        games = labelled(games) if target == "home_win" else games
-        scaling = Scaling.fit(games, [*features, target])
+            raise NotTrainable(f"there are no features to learn {' and '.join(targets)} from")
+        games = labelled(games) if "home_win" in targets else games
+        scaling = Scaling.fit(games, [*features, *targets])
         if not scaling.rows:
-            raise NotTrainable(f"there are no training games for {target}")
-        if target == "home_win" and scaling.means[target] in (0.0, 1.0):
+            raise NotTrainable(f"there are no training games for {' and '.join(targets)}")
+        if "home_win" in targets and scaling.means["home_win"] in (0.0, 1.0):
             raise NotTrainable("the training games all have the same outcome, so there is a single class")
 
         vector = array_to_vector(scaling.z_scores(features, games.columns))
         kept = [name for name in ("game_id", "fold") if name in games.columns]
-        vectors = games.select(*kept, F.col(target).cast("double").alias("label"), vector.alias("features"))
+        vectors = games.select(*kept, *targets, vector.alias("features"))
         placed = vectors.repartition(_partitions(scaling.rows, for_search), "game_id").sortWithinPartitions("game_id")
         shared_folder(games.sparkSession)
-        return cls(target, list(features), scaling, placed.checkpoint())
+        stored = placed.checkpoint()
+        labels = {target: F.col(target).cast("double").alias("label") for target in targets}
+        return [cls(name, list(features), scaling, stored.select(*kept, labels[name], "features")) for name in targets]
 
     def fit(self, estimator: Estimator) -> GameModel:
         return GameModel(self.target, self.features, self.scaling, estimator.fit(self.vectors))

@@ -51,9 +51,10 @@ def train_forests(
 ) -> dict[str, GameModel]:
     """Fit one forest per target on the training games, and save each under the name of its target."""
     training, run_ts = split.training_games(split.with_split(table, test_share)), run_time(run_ts)
+    prepared = TrainingSet.prepare_each(training, {name: choose_features(table, name, features) for name in targets})
 
     def train(target: str) -> GameModel:
-        model = forests.train_forest(training, target, choose_features(table, target, features), settings)
+        model = prepared[target].fit(forests.forest_for(target, settings))
         store.save(target, model, run_ts)
         return model
 
