@@ -202,5 +202,11 @@ def test_a_stopped_full_run_goes_on_and_predicts_every_upcoming_game(spark, tiny
     assert_rows(
         predicted.select(FIXTURE), ingest.schedule_upsert(spark, tiny_dir).where(cleaning.is_upcoming(LANDED_AS_OF))
     )
+    listed = ingest.flatten_teams(spark, tiny_dir).orderBy("fetched_at", "response_id", "entry_no").collect()
+    names = {row.team_id: row.team_name for row in read_table(spark, tiny_dir, "teams").collect() + listed}
+    for row in predicted.collect():
+        for team, name in [(row.home_team_id, row.home_team_name), (row.away_team_id, row.away_team_name)]:
+            assert name == (f"Team {team}" if names.get(team) is None else names[team])
+        assert row.winner_name == (row.home_team_name if row.win_probability >= 0.5 else row.away_team_name)
     assert_rows(full_run.run(workspace, tiny_dir, LANDED_AS_OF, only="predict", run_ts=hour(1)), predicted)
     assert len(list(Path(workspace.path("predictions")).iterdir())) == 2
