@@ -6,9 +6,12 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In the JVM, white space is just the space and the characters from tab to carriage return.
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
+# Enough for any position in an array.
+_START_BITS = 31
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -64,24 +67,40 @@ def _lines(doc: Measures) -> Column:
     return F.filter(F.split(doc.text, "\n"), lambda line: line.rlike(WORD))
 
 
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. Sorting the items must bring equal keys together."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), among)
+
+
 def _repeated_words(doc: Measures) -> Column:
-    """The number of words that lie in a window which the text has twice or more."""
+    """The number of words that lie in a window which the text has twice or more.
+
+    Sorting numbers is far cheaper than sorting phrases. So each window is first a hash with its start in the
+    low bits, and only those whose hash repeats are spelled out and compared.
+    """
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["phrase"] for step in (-1, 1))
-            return (window["phrase"] == before) | (window["phrase"] == after)
+    def tagged(start: Column, words: list[Column]) -> Column:
+        return F.shiftleft(F.xxhash64(*words), _START_BITS).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled_out(tag: Column) -> Column:
+        start = tag.bitwiseAND(2**_START_BITS - 1).cast("int")
+        phrase = F.concat_ws(" ", *[F.get(doc.words, start + step) for step in range(REPEAT_WINDOW)])
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def window(start: Column, words: list[Column]) -> Column:
-        return F.struct(F.concat_ws(" ", *words).alias("phrase"), start.alias("start"))
-
-    return let(let(F.sort_array(windows(doc.words, REPEAT_WINDOW, window)), repeated_starts), covered)
+    suspects = _with_twins(windows(doc.words, REPEAT_WINDOW, tagged), lambda tag: F.shiftright(tag, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelled_out), lambda window: window["phrase"])
+    return let(F.sort_array(repeated["start"]), covered)
 
 
 # Lines are counted only if they hold a word. A "dup" is equal to an earlier one.

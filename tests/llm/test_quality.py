@@ -41,6 +41,17 @@ class TestRules:
         assert Counter(row[:6] for row in judged.collect()) == Counter((key, *base_counts(text)) for key, text in rows)
         assert runs_no_python(judged)
 
+    def test_phrases_that_merely_hash_alike_are_no_repeats(self, spark):
+        # Among so many different phrases, some twenty pairs agree in the 33 bits of hash that are compared first.
+        docs = documents(spark, [(1, " ".join(map(str, range(600_000))))])
+        cascade = Cascade([Step("short", RULES["too_few_words"], 1, 1)])
+        assert cascade.judge(docs, ["n_repeat_words"]).first().n_repeat_words == 0
+
+    def test_only_ascii_white_space_parts_words(self, spark):
+        docs = documents(spark, [(1, "a b\tc\nd\ve\ff\rg"), (2, "a\x1cb\x85c\xa0d\u2003e\u2028f\u3000g")])
+        cascade = Cascade([Step("short", RULES["too_few_words"], 1, 1)])
+        assert {row.doc_id: row.n_words for row in cascade.judge(docs).collect()} == {1: 7, 2: 1}
+
     def test_each_rule_rejects_its_kind_and_clean_rows_stay_whole(self, spark):
         docs = documents(spark, [*enumerate(SPOILT.values()), (None, prose(9, 50)), (None, prose(9, 50)), (99, None)])
         cascade = Cascade.plan(docs)
