@@ -1,6 +1,7 @@
 """Working on Arrow batches of documents in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -8,10 +9,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe.llm.frames import setting
+
 Batches = Iterator[pa.RecordBatch]
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 16 * 2**20
+SLICE_BYTES = 2 * 2**20
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -19,17 +27,22 @@ def bound_batches(spark: SparkSession) -> None:
 
     The default suits narrow rows. Documents take several times their size while they are worked on.
     """
-    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
+    if _batch_bytes(spark) > BATCH_BYTES:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
+def slice_sized_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Batches of :data:`SLICE_BYTES` for the actions in a block. Work done in :func:`slices` needs no larger ones."""
+    return setting(spark, BATCH_SETTING, str(min(_batch_bytes(spark), SLICE_BYTES)))
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` over batches of bounded size."""
     bound_batches(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 2 * 2**20) -> Batches:
+def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Batches:
     """The same rows in runs of about ``size`` bytes of a text column. No row is cut."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchframe.llm.batches import Batches, bytes_and_offsets, map_batches, slices
+from matchframe.llm.batches import Batches, bytes_and_offsets, map_batches, slice_sized_batches, slices
 from matchframe.llm.components import connected_components
 from matchframe.llm.frames import id_and_text, in_few_tasks, settle, settle_ids
 from matchframe.llm.parity_sketch import BAND_BITS, Similarity
@@ -56,7 +56,7 @@ def near_duplicate_groups(
         raise ValueError("the threshold must be above 0 and at most 1, and both counts at least 1")
     similarity = Similarity(Fraction(threshold).limit_denominator(10**6), shingle_words)
     docs, result = id_and_text(docs), scratch(docs.sparkSession)
-    with scratch_scope():
+    with scratch_scope(), slice_sized_batches(docs.sparkSession):
         sketches = settle(_sketch(docs, similarity))
         linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
         groups = _link(docs.where(F.isnotnull("doc_id")), linkable, similarity, tile_side)
@@ -92,13 +92,13 @@ def _link(docs: DataFrame, sketches: DataFrame, similarity: Similarity, tile_sid
     texts = settle(docs.join(members, "doc_id", "left_semi").dropDuplicates())
 
     spokes = _compare_sketches(_tiles(_around_hubs(members), sketches, tile_side), similarity, 2 * tile_side)
-    groups = connected_components(settle_ids(_verify(spokes, texts, similarity).union(copies)))
+    groups = connected_components(_verify(spokes, texts, similarity).union(settle_ids(copies)))
     candidates = min(_FIRST_CANDIDATES, max(tile_side // 4, 1))
     while True:
         tiles = _tiles(_around_outsiders(members, groups), sketches, tile_side)
-        pairs = settle_ids(_compare_sketches(tiles, similarity, candidates))
+        pairs = settle(_compare_sketches(tiles, similarity, candidates))
         found, unfinished = pairs.agg(F.count("*"), F.count_if("has_more")).first()
-        if found and (links := settle_ids(_verify(pairs, texts, similarity))).count():
+        if found and (links := _verify(pairs, texts, similarity)).count():
             groups = connected_components(groups.union(links))
         if not unfinished:
             return groups
@@ -281,7 +281,11 @@ def _compare_sketches(tiles: DataFrame, similarity: Similarity, candidates: int)
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose shingle sets really are similar."""
+    """The pairs whose shingle sets really are similar, as a written table.
+
+    Arrow buffers are freed only when their task ends. Writing the pairs straight away keeps a later ``coalesce``
+    from running several partitions of texts in one task, where their buffers would pile up outside the heap.
+    """
 
     def verify(batches: Batches) -> Batches:
         for batch in slices(batches, "low_text"):
@@ -290,4 +294,4 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
     ends = pairs.select(F.least("probe", "other").alias("low"), F.greatest("probe", "other").alias("high")).distinct()
     both = ends.join(texts.toDF("low", "low_text"), "low").join(texts.toDF("high", "high_text"), "high")
-    return map_batches(in_few_tasks(both), verify, "high bigint, low bigint")
+    return settle(map_batches(in_few_tasks(both), verify, "high bigint, low bigint"))
