@@ -13,7 +13,7 @@ from matchframe.session import concurrently
 from matchframe.sources import payloads
 from matchframe.sources.constants import no_rows
 from matchframe.sources.csv_files import parse_archived_schedules
-from matchframe.sources.schemas import KEYS
+from matchframe.sources.schemas import KEYS, WORKSPACE_TABLES
 from matchframe.sources.workspace import Workspace, materialize
 
 
@@ -32,9 +32,12 @@ class RawSource:
         return ["fetched_at", "response_id", *self.position]
 
 
-def _verdicts(responses: DataFrame) -> DataFrame:
-    month = F.trunc(utc_day(F.col("fetched_at")), "month").cast("string")
-    return payloads.judge_responses(responses).withColumn("fetched_month", month)
+def _placed(rows: DataFrame, table: str) -> DataFrame:
+    """The rows with their ``fetched_month``, if the table is partitioned by it."""
+    _, partition_by = WORKSPACE_TABLES[table]
+    if "fetched_month" not in partition_by:
+        return rows
+    return rows.withColumn("fetched_month", F.trunc(utc_day(F.col("fetched_at")), "month").cast("string"))
 
 
 _PLAYER_SEASON = ["player_id", "season"]
@@ -45,7 +48,7 @@ RAW_SOURCES = {
     "team_stats": RawSource("raw/team_stats", payloads.flatten_team_stats, KEYS["team_stats"]),
     "roster_entries": RawSource("landed/roster_entries", payloads.roster_entries, KEYS["player_stats"], ("entry_no",)),
     "player_figures": RawSource("landed/player_figures", payloads.player_figures, _PLAYER_SEASON),
-    "verdicts": RawSource("landed/verdicts", _verdicts, ["response_id"]),
+    "verdicts": RawSource("landed/verdicts", payloads.judge_responses, ["response_id"]),
 }
 
 
@@ -55,7 +58,7 @@ def current_rows(name: str, responses: DataFrame, stored: DataFrame | None = Non
     rows = source.flatten(responses).dropna(subset=source.key)
     if stored is not None:
         rows = rows.unionByName(cleaning.numeric_scores(stored), allowMissingColumns=True)
-    return latest(rows, source.key, source.version)
+    return _placed(latest(rows, source.key, source.version), source.table)
 
 
 def collected_tables(workspace: Workspace) -> dict[str, DataFrame]:
@@ -105,7 +108,8 @@ def load_stored(workspace: Workspace, name: str, stored: DataFrame) -> None:
     table = workspace.table(f"raw/{name}")
     current = latest(stored, KEYS[name]) if "fetched_at" in stored.columns else stored
     all_columns = no_rows(workspace.spark, table.schema)
-    table.write(all_columns.unionByName(cleaning.numeric_scores(current), allowMissingColumns=True))
+    rows = all_columns.unionByName(cleaning.numeric_scores(current), allowMissingColumns=True)
+    table.write(_placed(rows, f"raw/{name}"))
 
 
 def upsert_responses(workspace: Workspace, name: str, responses: DataFrame) -> DataFrame:

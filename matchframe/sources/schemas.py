@@ -72,19 +72,25 @@ KEYS = {
     "player_stats": ["player_id", "team_id", "season"],
 }
 
+# Box scores have no season. A game's fetches lie close together, so by month a batch leaves the years before alone.
+_FETCHED_BOXSCORES = (
+    f"{INPUT_TABLES['game_stats']}, league_id bigint, response_id bigint, fetched_month string",
+    ("fetched_month",),
+)
+
 # Workspace table -> (schema, partition columns). Raw rows name the response that they came from and
 # their position in it, so that a later merge can tell which of two rows is newer.
 WORKSPACE_TABLES = {
     "raw/teams": (f"{INPUT_TABLES['teams']}, fetched_at timestamp, response_id bigint, entry_no int", ()),
     "raw/game_schedule": (f"{GAME}, fetched_at timestamp, response_id bigint, date_no int, game_no int", ("season",)),
-    "raw/game_stats": (f"{INPUT_TABLES['game_stats']}, league_id bigint, response_id bigint", ()),
+    "raw/game_stats": _FETCHED_BOXSCORES,
     "raw/team_stats": (f"{INPUT_TABLES['team_stats']}, league_id bigint, response_id bigint", ("season",)),
     "raw/player_stats": (
         f"{INPUT_TABLES['player_stats']}, league_id bigint, response_id bigint, entry_no int",
         ("season",),
     ),
     # What has landed and may only count once its counterpart does too: a game's result, a roster, a good retry.
-    "landed/boxscores": (f"{INPUT_TABLES['game_stats']}, league_id bigint, response_id bigint", ()),
+    "landed/boxscores": _FETCHED_BOXSCORES,
     "landed/roster_entries": (
         f"{_ROSTER_ENTRY}, fetched_at timestamp, league_id bigint, response_id bigint, entry_no int",
         ("season",),

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 from matchframe.plans import collect
 from matchframe.sources import payloads
@@ -155,6 +156,24 @@ def test_a_batch_that_is_run_again_after_a_stop_completes_what_earlier_ones_bega
     assert_rows(tables["rejects"].select("response_id", "needs_refetch"), [(3, False), (4, True)])
 
 
+def test_new_box_scores_leave_the_files_of_other_months_alone(spark, workspace):
+    def january_files() -> set[Path]:
+        return set(Path(workspace.root).glob("*/*/fetched_month=2025-01-01/*.parquet"))
+
+    february, march = hour(24 * 40), hour(24 * 70)
+    earlier = [
+        schedule_response(1, listing(1), listing(2)),
+        boxscore_response(2, 1, {"shots": 1}),
+        boxscore_response(3, 2, {"shots": 2}, fetched_at=february),
+    ]
+    collect.collect(workspace, frame(spark, "api_responses", earlier))
+    before = january_files()
+    collect.update(workspace, frame(spark, "api_responses", [boxscore_response(4, 2, {"shots": 3}, fetched_at=march)]))
+    assert january_files() == before and {"game_stats", "boxscores"} <= {path.parts[-3] for path in before}
+    stored = workspace.table("raw/game_stats").read().select("game_id", "home_shots", "fetched_month")
+    assert_rows(stored, [(1, 1, "2025-01-01"), (2, 3, "2025-03-01")])
+
+
 def test_upserts_give_the_same_table_in_any_order(spark, tmp_path):
     stored = frame(
         spark,
