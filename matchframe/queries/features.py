@@ -52,7 +52,7 @@ def prediction_table(
     fixtures = cleaning.upcoming_games(schedule, as_of, days_ahead).select(
         *FIXTURE, F.lit(season).cast("string").alias("season")
     )
-    return features.scoring_table(fixtures, team_profiles(spark, data_dir, season, as_of), fill)
+    return features.scoring_table(fixtures, materialize(team_profiles(spark, data_dir, season, as_of)), fill)
 
 
 def relative_matchup_features(
