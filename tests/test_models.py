@@ -154,6 +154,22 @@ def test_a_search_reports_held_out_areas_and_breaks_ties_by_setting(games):
     assert (best.mean_auc, best.std_auc) == pytest.approx((np.mean(areas), np.std(areas)), abs=1e-4)
 
 
+@pytest.mark.parametrize("kind, size", [("forest", "n_trees"), ("boosting", "n_rounds")])
+def test_ensembles_that_differ_only_in_size_share_one_fit(games, monkeypatch, kind, size):
+    vectors = train.prepare_search(games, folds=2).vectors
+    small, large = (tuning.FAMILIES[kind].estimator(400, max_depth=1, **{size: count}) for count in (2, 8))
+    fit, fitted = type(small).fit, []
+    monkeypatch.setattr(type(small), "fit", lambda self, rows: fitted.append(self) or fit(self, rows))
+    answers = tuning.fit_separately(vectors, [(small, 0), (large, 0)], 2)
+    assert fitted == [large]
+
+    levels = dict(answers.groupBy("trial").agg(F.count_distinct("win_probability")).collect())
+    assert 1 < levels[0] <= 4 < levels[1]
+    number, alone = (0, small) if kind == "boosting" else (1, large)
+    expected = tuning.fit_separately(vectors, [(alone, 0)], 1)
+    assert_rows(answers.where(F.col("trial") == number).drop("trial"), expected.drop("trial"))
+
+
 def test_every_setting_of_the_full_grids_makes_an_estimator(spark):
     for family in tuning.FAMILIES.values():
         for name, values in family.full_grid.items():
