@@ -1,13 +1,20 @@
-"""Strict JSON parsing.
+"""JSON parsing that is strict about syntax and lenient about shape.
 
 ``from_json`` reads as far as it can: it returns the first half of a cut-off document and ignores
 whatever follows a complete one. So a payload is parsed inside a frame, ``{"body":[seal,...,seal]}``.
 The seals hold a hash of the payload, which therefore can't imitate them. The parser finds both with one
 element between them only if the payload is a single, whole value.
+
+``from_json`` also drops a whole list for one entry of the wrong type. So a valid payload that doesn't fit its
+schema is read again, with every list as texts and each of those parsed alone. As text, a string can't be told
+from the number or object that it spells, so scalars are first *tagged*: ``"7"`` becomes ``":7"`` and ``7`` ``"7:"``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 # Options under which ``to_json`` and ``from_json`` keep the microseconds of a timestamp.
 LOSSLESS_JSON = {
@@ -15,6 +22,43 @@ LOSSLESS_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+_OPENS_OBJECT = r"\A\s*+\{"
+_CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_NUMBER = "-?[0-9][0-9.eE+-]*+"
+
+
+def is_json(payload: Column) -> Column:
+    """True if the whole text is one valid JSON value. Never null."""
+    return _once(_framed(payload, "string"), lambda frame: _is_whole(frame, frame["body"], _seal(payload)))
+
+
+def is_json_object(payload: Column) -> Column:
+    """True if the whole text is one valid JSON object, whatever its keys. Never null."""
+    return payload.rlike(_OPENS_OBJECT).eqNullSafe(True) & is_json(payload)
+
+
+def parse_object(payload: Column, schema: str) -> Column:
+    """An array holding the payload as a ``schema`` struct, or an empty array unless it is a JSON object.
+
+    Exploding the result parses and filters in one step. The schema may nest structs, lists of structs and maps of
+    scalars. A value of the wrong type is null and costs nothing else: a list keeps its length and its other
+    entries. Of a repeated field the last counts, and of a repeated map key the first.
+    """
+    kind = DataType.fromDDL(schema)
+    sealed = schema.replace("struct<", "struct<frame_seal: bigint, ", 1)
+
+    def document(frame: Column) -> Column:
+        parsed = F.get(frame["body"], 1)
+        fits = _is_whole(frame, frame["body"]["frame_seal"], F.xxhash64(payload)) & parsed.isNotNull()
+        piecewise = _read_object(_tagged(payload), kind)
+        return F.when(fits, parsed.dropFields("frame_seal")).when(is_json_object(payload), piecewise)
+
+    return F.array_compact(F.transform(F.array(_framed(payload, sealed)), document))
+
+
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, where the value is computed once however often it is used."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _seal(payload: Column) -> Column:
@@ -22,10 +66,8 @@ def _seal(payload: Column) -> Column:
 
 
 def _framed(payload: Column, schema: str) -> Column:
-    """The parsed frame as an array of one, so that a lambda can use it often but parse it once."""
     body = F.concat_ws(",", _seal(payload), payload, _seal(payload))
-    text = F.concat(F.lit('{"body":['), body, F.lit("]}"))
-    return F.array(F.from_json(text, f"body array<{schema}>, flaw string", _STRICT))
+    return F.from_json(F.concat(F.lit('{"body":['), body, F.lit("]}")), f"body array<{schema}>, flaw string", _STRICT)
 
 
 def _is_whole(frame: Column, seals: Column, expected: Column) -> Column:
@@ -33,31 +75,41 @@ def _is_whole(frame: Column, seals: Column, expected: Column) -> Column:
     return (frame["flaw"].isNull() & is_sealed).eqNullSafe(True)
 
 
-def _holds_object(frame: Column, payload: Column) -> Column:
-    return _is_whole(frame, frame["body"]["frame_seal"], F.xxhash64(payload)) & F.get(frame["body"], 1).isNotNull()
+def _tagged(json: Column) -> Column:
+    return F.regexp_replace(json, f'"({_CHARACTERS})"|({_NUMBER})', '"$2:$1"')
 
 
-def is_json(payload: Column) -> Column:
-    """True if the whole text is one valid JSON value. Never null."""
-    return F.exists(_framed(payload, "string"), lambda frame: _is_whole(frame, frame["body"], _seal(payload)))
+def _untagged(value: Column) -> Column:
+    """The JSON text of a tagged value that isn't a string."""
+    return F.regexp_replace(value, rf'("):({_CHARACTERS}")|"({_NUMBER}):"|:\z', "$1$2$3")
 
 
-def is_json_object(payload: Column) -> Column:
-    """True if the whole text is one valid JSON object. Never null."""
-    return F.exists(_framed(payload, "struct<frame_seal: bigint>"), lambda frame: _holds_object(frame, payload))
+def _read_object(tagged: Column, kind: StructType) -> Column:
+    members = F.from_json(F.when(tagged.rlike(_OPENS_OBJECT), tagged), _as_texts(kind))
+    return _once(members, lambda parsed: _typed(parsed, kind))
 
 
-def parse_object(payload: Column, schema: str) -> Column:
-    """An array holding the payload as a ``schema`` struct, or an empty array unless it is a JSON object.
+def _as_texts(kind: DataType) -> DataType:
+    """The same shape with tagged names, and with text for every leaf and every entry of a list."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f":{field.name}", _as_texts(field.dataType)) for field in kind])
+    if isinstance(kind, MapType):
+        return MapType(StringType(), StringType())
+    return ArrayType(StringType()) if isinstance(kind, ArrayType) else StringType()
 
-    Exploding the result parses and filters in one step. Only a payload that breaks the syntax or the schema
-    is read again, as a variant. Then a value of the wrong type merely becomes null, even inside a list, which
-    ``from_json`` would drop whole. That is the last resort for an object that also repeats a key.
-    """
-    sealed = schema.replace("struct<", "struct<frame_seal: bigint, ", 1)
-
-    def document(frame: Column) -> Column:
-        lenient = F.coalesce(F.try_parse_json(payload).try_cast(sealed), F.from_json(payload, sealed, _STRICT))
-        return F.when(_holds_object(frame, payload), F.get(frame["body"], 1)).when(is_json_object(payload), lenient)
 
-    return F.array_compact(F.transform(_framed(payload, sealed), document))
+def _typed(value: Column, kind: DataType) -> Column:
+    """A value that was parsed :func:`_as_texts`, as the type that it should have."""
+    if isinstance(kind, StructType):
+        fields = [_typed(value[f":{field.name}"], field.dataType).alias(field.name) for field in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda entry: _read_object(entry, kind.elementType))
+    if isinstance(kind, MapType):
+        keys = F.array_distinct(F.map_keys(value))
+        entries = F.transform(keys, lambda key: F.struct(F.substr(key, F.lit(2)), _typed(value[key], kind.valueType)))
+        return F.map_from_entries(entries)
+    is_string, content = value.startswith(":"), F.substr(value, F.lit(2))
+    if isinstance(kind, StringType):
+        return F.when(is_string, content).otherwise(_untagged(value))
+    return F.when(is_string, content.cast("variant")).otherwise(F.try_parse_json(_untagged(value))).try_cast(kind)
