@@ -1,30 +1,36 @@
 """Collection: landed responses and archived files become the raw layer."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.dates import utc_day
 from matchframe.operators import cleaning
+from matchframe.operators.key_sets import KeySet
 from matchframe.operators.versions import latest, union_batches
 from matchframe.session import concurrently
 from matchframe.sources import payloads
 from matchframe.sources.constants import no_rows
 from matchframe.sources.csv_files import parse_archived_schedules
 from matchframe.sources.schemas import KEYS, WORKSPACE_TABLES
+from matchframe.sources.tables import Table
 from matchframe.sources.workspace import Workspace, materialize
 
 
 @dataclass(frozen=True)
 class RawSource:
-    """A table of the newest row per ``key``: how its rows are read, and which columns place them in a payload."""
+    """A table of the newest row per ``key``: how its rows are read, and which columns place them in a payload.
+
+    Where a key can move between seasons, the table ``any_season`` has its newest row whichever are collected.
+    """
 
     table: str
     flatten: Callable[[DataFrame], DataFrame]
     key: list[str]
     position: tuple[str, ...] = ()
+    any_season: str | None = None
 
     @property
     def version(self) -> list[str]:
@@ -43,7 +49,9 @@ def _placed(rows: DataFrame, table: str) -> DataFrame:
 _PLAYER_SEASON = ["player_id", "season"]
 RAW_SOURCES = {
     "teams": RawSource("raw/teams", payloads.flatten_teams, KEYS["teams"], ("entry_no",)),
-    "game_schedule": RawSource("raw/game_schedule", payloads.flatten_schedule, ["game_id"], ("date_no", "game_no")),
+    "game_schedule": RawSource(
+        "raw/game_schedule", payloads.flatten_schedule, ["game_id"], ("date_no", "game_no"), "landed/listings"
+    ),
     "game_stats": RawSource("landed/boxscores", payloads.flatten_boxscores, ["game_id"]),
     "team_stats": RawSource("raw/team_stats", payloads.flatten_team_stats, KEYS["team_stats"]),
     "roster_entries": RawSource("landed/roster_entries", payloads.roster_entries, KEYS["player_stats"], ("entry_no",)),
@@ -85,13 +93,13 @@ def collect(
     the tables are replaced. With them, those seasons are brought up to date as by :func:`update` and
     the others kept. Only final games have their box score in ``game_stats``.
     """
-    stored = dict(stored or {})
-    if "player_stats" in stored:
-        players = stored["player_stats"]
-        stored.update(roster_entries=players, player_figures=players.withColumn("has_figures", F.lit(True)))
+    stored = _by_source(stored or {})
 
     def rebuild(name: str) -> None:
-        workspace.table(RAW_SOURCES[name].table).write(current_rows(name, responses, stored.get(name)))
+        source = RAW_SOURCES[name]
+        rows = workspace.table(source.table).write(current_rows(name, responses, stored.get(name)))
+        if source.any_season:
+            workspace.table(source.any_season).write(_placed(rows, source.any_season))
 
     if seasons is None:
         concurrently(workspace.spark, rebuild, RAW_SOURCES)
@@ -103,6 +111,35 @@ def collect(
     return leagues.groupBy("table_name", "league_id").agg(F.count("*").alias("row_count"))
 
 
+def _by_source(stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Rows by raw table, and the players' also under the two sources that their table is made from."""
+    if "player_stats" not in stored:
+        return dict(stored)
+    players = stored["player_stats"]
+    return {**stored, "roster_entries": players, "player_figures": players.withColumn("has_figures", F.lit(True))}
+
+
+def merge_stored(workspace: Workspace, stored: Mapping[str, DataFrame]) -> None:
+    """Merge rows that came without responses, one per key, into the raw tables of their names. Safe to repeat.
+
+    The newer ``fetched_at`` wins. Later collections build on these rows as on any that have landed.
+    """
+    rows_of = _by_source(stored)
+    derived = {
+        "game_stats": replace(RAW_SOURCES["game_stats"], table="raw/game_stats"),
+        "player_stats": replace(RAW_SOURCES["roster_entries"], table="raw/player_stats"),
+    }
+
+    def merge(target: tuple[str, RawSource]) -> None:
+        name, source = target
+        table = workspace.table(source.table)
+        rows = no_rows(workspace.spark, table.schema).unionByName(rows_of[name], allowMissingColumns=True)
+        _merge_source(workspace, source, _placed(rows, source.table).select(table.columns))
+
+    targets = [(name, source) for name, source in [*RAW_SOURCES.items(), *derived.items()] if name in rows_of]
+    concurrently(workspace.spark, merge, targets)
+
+
 def load_stored(workspace: Workspace, name: str, stored: DataFrame) -> None:
     """Start a raw table from rows that were stored without their responses, keeping each key's latest."""
     table = workspace.table(f"raw/{name}")
@@ -118,7 +155,7 @@ def upsert_responses(workspace: Workspace, name: str, responses: DataFrame) -> D
     Only partitions with a change are rewritten. The table ends up the same whether responses come in one
     batch or several, in any order, or twice.
     """
-    return _merge(workspace, name, current_rows(name, responses)).dropna(subset="merge_action")
+    return _merge_source(workspace, RAW_SOURCES[name], current_rows(name, responses)).dropna(subset="merge_action")
 
 
 def update(
@@ -131,11 +168,13 @@ def update(
 
     Afterwards they equal one :func:`collect` of all batches so far, whatever their order. A batch may come
     again, as it must after a stop. ``seasons`` leaves other seasons as they are; a game is of the season of
-    its latest listing, and what has no season is always merged.
+    its latest listing in any batch, and what has no season is always merged. So a game that moves into one of
+    ``seasons`` is taken out of its old one, and one that moves out of them waits until its new season is collected.
     """
 
     def merge(name: str) -> DataFrame:
-        return _merge(workspace, name, current_rows(name, responses, (stored or {}).get(name)), seasons)
+        rows = current_rows(name, responses, (stored or {}).get(name))
+        return _merge_source(workspace, RAW_SOURCES[name], rows, seasons)
 
     offered = dict(zip(RAW_SOURCES, concurrently(workspace.spark, merge, RAW_SOURCES)))
     _derive(workspace, offered, seasons)
@@ -143,21 +182,42 @@ def update(
     return actions.dropna().groupBy("table_name", "merge_action").agg(F.count("*").alias("row_count"))
 
 
-def _merge(workspace: Workspace, name: str, rows: DataFrame, seasons: Sequence[str] | None = None) -> DataFrame:
-    """Store the rows that are newer than their key's, and return all with a ``merge_action``, null for the rest."""
-    source = RAW_SOURCES[name]
-    table, version = workspace.table(source.table), F.struct(*source.version)
+def _merge_source(
+    workspace: Workspace, source: RawSource, rows: DataFrame, seasons: Sequence[str] | None = None
+) -> DataFrame:
+    """:func:`_merge` a batch's rows, one per key, into the tables of their source."""
+    table = workspace.table(source.table)
+    if source.any_season:
+        record = workspace.table(source.any_season)
+        keys = KeySet(_merge(record, source, _placed(rows, source.any_season)).select(source.key))
+        return _merge(table, source, keys.pick(record.read()), seasons)
+    if seasons is not None and "season" in table.columns:
+        rows = rows.where(F.col("season").isin(list(seasons)) | F.isnull("season"))
+    return _merge(table, source, rows)
+
+
+def _merge(table: Table, source: RawSource, rows: DataFrame, seasons: Sequence[str] | None = None) -> DataFrame:
+    """Store the rows that are newer than their key's, and return all with a ``merge_action``, null for the rest.
+
+    Only the stored rows of the batch's own keys are joined. With ``seasons``, a newer row of another season isn't
+    stored, and its key is ``withdrawn`` if it was in one of them.
+    """
     table.recover()
+    held = table.read_or_empty()
+    if table.exists():
+        rows = materialize(rows)
+        held = KeySet(rows.select(source.key)).pick(held)
+    version = F.struct(*source.version)
     before = F.struct(version.alias("version"), *table.partition_by).alias("stored")
-    rows = rows.join(table.read_or_empty().select(*source.key, before), source.key, "left")
-    if seasons is not None and "season" in table.columns:
-        leaves = F.col("stored.season").isin(list(seasons)) if "season" in table.partition_by else F.lit(False)
-        rows = rows.where(F.col("season").isin(list(seasons)) | F.isnull("season") | leaves)
+    rows = rows.join(held.select(*source.key, before), source.key, "left")
     action = F.when(F.isnull("stored"), "inserted").when(version > F.col("stored.version"), "updated")
+    if seasons is not None:
+        stays, was_in = (F.col(name).isin(list(seasons)) for name in ("season", "stored.season"))
+        action = F.when(stays, action).when(was_in & action.isNotNull(), "withdrawn")
     offered = materialize(rows.withColumn("merge_action", action))
     winners = offered.dropna(subset="merge_action")
     replaced = winners.dropna(subset="stored").withColumns({part: F.col("stored")[part] for part in table.partition_by})
-    table.upsert(source.key, added=winners, removed=replaced)
+    table.upsert(source.key, added=winners.where(F.col("merge_action") != "withdrawn"), removed=replaced)
     return offered.drop("stored")
 
 
@@ -173,7 +233,8 @@ def _derive(
         return workspace.table(RAW_SOURCES[name].table).read()
 
     def game_stats(only: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return only(source("game_stats")).join(source("game_schedule").where(cleaning.is_final()), "game_id", "semi")
+        finals = only(source("game_schedule")).where(cleaning.is_final())
+        return only(source("game_stats")).join(finals, "game_id", "semi")
 
     def player_stats(only: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return payloads.with_figures(only(source("roster_entries")), only(source("player_figures")))
@@ -193,15 +254,11 @@ def _derive(
         if offered is None:
             table.write(rows_of(lambda rows: rows))
             return
-        touched = union_batches({part: offered[part].select(link) for part in sources}, "source")
+        touched = union_batches({part: offered[part].select(link) for part in sources}, "source").select(link)
+        only = KeySet(touched).pick
         if seasons is not None and rows_of is game_stats:
-            of_other_seasons = source("game_schedule").where(~F.col("season").isin(list(seasons)))
-            touched = touched.join(of_other_seasons.join(offered["game_schedule"], link, "anti"), link, "anti")
-        touched = touched.select(F.struct(*link).alias("touched"))
-
-        def only(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, F.struct(*link) == F.col("touched"), "semi")
-
+            of_other_seasons = only(source("game_schedule")).where(~F.col("season").isin(list(seasons)))
+            only = KeySet(materialize(touched.join(of_other_seasons, link, "anti"))).pick
         table.recover()
         table.upsert(key, added=materialize(rows_of(only)), removed=only(table.read_or_empty()))
 

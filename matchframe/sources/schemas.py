@@ -77,18 +77,21 @@ _FETCHED_BOXSCORES = (
     f"{INPUT_TABLES['game_stats']}, league_id bigint, response_id bigint, fetched_month string",
     ("fetched_month",),
 )
+_LISTED_GAME = f"{GAME}, fetched_at timestamp, response_id bigint, date_no int, game_no int"
 
 # Workspace table -> (schema, partition columns). Raw rows name the response that they came from and
 # their position in it, so that a later merge can tell which of two rows is newer.
 WORKSPACE_TABLES = {
     "raw/teams": (f"{INPUT_TABLES['teams']}, fetched_at timestamp, response_id bigint, entry_no int", ()),
-    "raw/game_schedule": (f"{GAME}, fetched_at timestamp, response_id bigint, date_no int, game_no int", ("season",)),
+    "raw/game_schedule": (_LISTED_GAME, ("season",)),
     "raw/game_stats": _FETCHED_BOXSCORES,
     "raw/team_stats": (f"{INPUT_TABLES['team_stats']}, league_id bigint, response_id bigint", ("season",)),
     "raw/player_stats": (
         f"{INPUT_TABLES['player_stats']}, league_id bigint, response_id bigint, entry_no int",
         ("season",),
     ),
+    # Every game's latest listing, also where its season isn't collected.
+    "landed/listings": (f"{_LISTED_GAME}, fetched_month string", ("fetched_month",)),
     # What has landed and may only count once its counterpart does too: a game's result, a roster, a good retry.
     "landed/boxscores": _FETCHED_BOXSCORES,
     "landed/roster_entries": (

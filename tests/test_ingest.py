@@ -1,9 +1,15 @@
+import json
 from datetime import date
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
+from matchframe.operators.key_sets import KeySet
 from matchframe.plans import collect
+from matchframe.session import concurrently
 from matchframe.sources import payloads
-from matchframe.sources.workspace import Workspace
+from matchframe.sources.workspace import Workspace, materialize
 from tests.builders import (
     SEASON,
     boxscore_response,
@@ -16,6 +22,7 @@ from tests.builders import (
     schedule_response,
 )
 from tests.compare import assert_rows
+from tests.work import measured_work
 
 
 def test_schedule_ids_are_strict_and_scores_lenient(spark):
@@ -52,6 +59,65 @@ def test_a_stray_value_in_a_list_costs_only_its_own_entry(spark):
     assert payloads.judge_responses(responses).dropna(subset="reason").isEmpty()
 
 
+@pytest.mark.parametrize("extra", ['"x": 1, "x": 2', '"frame_seal": "a"', '"frame_seal": 1, "body": [], "flaw": "x"'])
+def test_no_unknown_key_costs_a_row(spark, extra):
+    # These payloads are spoilt on purpose.
+    def spoilt(row: dict) -> dict:
+        return {**row, "payload": f" \n{{{extra}, {row['payload'][1:]}"}
+
+    splits = ["n/a", 7, {"stat": 0}, {"season": SEASON, "stat": {"gamesPlayed": 3, "games": "2", "goals": 1e1}}]
+    rows = [
+        response(1, "schedule", {"dates": [[], {"date": "2025-03-02", "games": [listing(7), 7, listing(8, "4")]}]}),
+        response(2, "teams", {"teams": [{"id": 1}, True, {"id": 2, "name": 'a "b" \\ 7: é', "division": 5}]}),
+        response(3, "team_stats", {"teams": [{"teamStats": [{"splits": splits}, 1]}, 1]}, team_id=1),
+        response(4, "roster", {"roster": [0, {"person": {"id": 5, "fullName": ""}, "position": []}]}, team_id=1),
+        response(5, "player_stats", {"stats": [{"splits": splits}, None, 1]}, player_id=5),
+        boxscore_response(6, 7, {"shots": 30, "hits": "4.5", "pim": {"minor": 2}}),
+    ]
+    responses = frame(spark, "api_responses", [spoilt(row) for row in rows])
+    games = payloads.flatten_schedule(responses).select("date_no", "game_no", "game_id", "home_team_id", "home_score")
+    assert_rows(games, [(2, 1, 7, 1, 3), (2, 2, None, None, 0), (2, 3, 8, 1, 4)])
+    teams = payloads.flatten_teams(responses).select("entry_no", "team_id", "team_name", "division")
+    assert_rows(teams, [(1, 1, None, None), (2, None, None, None), (3, 2, 'a "b" \\ 7: é', None)])
+    assert_rows(payloads.flatten_team_stats(responses).select("games_played"), [(3,)])
+    players = payloads.flatten_player_stats(responses).select("entry_no", "player_id", "games", "goals")
+    assert_rows(players, [(2, 5, 2, 10)])
+    assert_rows(payloads.flatten_boxscores(responses).select("home_shots", "home_hits", "home_pim"), [(30, 4, 0)])
+    assert payloads.judge_responses(responses).dropna(subset="reason").isEmpty()
+
+
+def test_an_entry_keeps_its_type_and_digits_when_it_is_read_alone(spark):
+    # These entries are spoilt on purpose.
+    entries = [
+        json.dumps(json.dumps(listing(1))),
+        '{"gamePk": 1, "gamePk": 2, "venue": {"name": {"en": "a:", "seats": [1, true]}}}',
+        '{"gamePk": "3", "teams": {"home": {"score": {"a": {"b": 1, "b": 2}}}, "away": {"score": 5}}}',
+        '{"gamePk": 9223372036854775807, "teams": {"home": {"score": 9007199254740993.5}, "away": [{"score": 5}]}}',
+        '{"gamePk": 5.0, "teams": {"home": {"score": 1e400}}, "venue": {"name": "\\u007b\\n"}, "x": "\\ud800"}',
+    ]
+    payload = f'{{"dates": [{{"games": [{", ".join(entries)}]}}, {{"games": {json.dumps(json.dumps([listing(6)]))}}}]}}'
+    games = payloads.flatten_schedule(frame(spark, "api_responses", [response(1, "schedule", payload)]))
+    assert_rows(
+        games.select("game_no", "game_id", "home_score", "away_score", "venue"),
+        [
+            (1, None, 0, 0, ""),
+            (2, 2, 0, 0, '{"en":"a:","seats":[1,true]}'),
+            (3, None, 0, 5, ""),
+            (4, 2**63 - 1, 2**53 + 1, 0, ""),
+            (5, None, 0, 0, "{\n"),
+        ],
+    )
+
+
+@pytest.mark.parametrize("name", ["teams", "schedule", "boxscores", "team_stats", "player_stats"])
+def test_payloads_give_the_same_rows_whole_and_entry_by_entry(spark, tiny_dir, name):
+    responses, flatten = spark.read.parquet(f"{tiny_dir}/api_responses.parquet"), getattr(payloads, f"flatten_{name}")
+    # A value that the frame can't take sends a payload down the slow path.
+    misfit = F.regexp_replace("payload", r'\A\s*\{\s*"', '{"frame_seal": [], "')
+    assert flatten(responses).count() > 0
+    assert_rows(flatten(responses.withColumn("payload", misfit)), flatten(responses))
+
+
 def test_only_quoted_numbers_are_bounded(spark):
     scores = {2 * 10**9: 2 * 10**9, "2000000000": 0, -3e9 - 0.9: -3 * 10**9, 2**63 - 1: 2**63 - 1, 2**63: 0, 1e30: 0}
     rows = [
@@ -132,6 +198,51 @@ def test_collecting_one_season_keeps_the_others_and_goes_by_the_latest_listing(s
     assert_rows(tables["game_stats"].select("game_id", "home_shots"), [(1, 9)])
 
 
+def test_games_that_change_season_end_up_the_same_in_any_order(spark, tmp_path):
+    old = [
+        schedule_response(1, listing(1), listing(3)),
+        schedule_response(2, listing(2), season="20232024"),
+        *[boxscore_response(2 + game_id, game_id, {}) for game_id in (1, 2, 3)],
+    ]
+    new = [schedule_response(6, listing(1, 7), season="20232024"), schedule_response(7, listing(2, 8))]
+
+    def check(name: str) -> None:
+        workspace = Workspace(spark, str(tmp_path / name))
+        for batch in orders[name]:
+            collect.update(workspace, frame(spark, "api_responses", batch), [SEASON])
+        tables = collect.collected_tables(workspace)
+        assert_rows(tables["game_schedule"].select("game_id", "home_score", "season"), [(2, 8, SEASON), (3, 3, SEASON)])
+        assert_rows(tables["game_stats"].select("game_id"), [(2,), (3,)])
+
+    orders = {"at_once": [old + new], "forward": [old, new], "backward": [new, old]}
+    concurrently(spark, check, orders)
+
+
+def test_a_small_batch_neither_reads_nor_shuffles_the_seasons_before(spark, workspace):
+    history = spark.range(100_000).select(
+        F.col("id").alias("game_id"),
+        F.lit("Final").alias("status"),
+        F.lit("20102011").alias("season"),
+        F.lit(hour(-24 * 400)).alias("fetched_at"),
+    )
+    collect.merge_stored(workspace, {"game_schedule": history, "game_stats": history.drop("status", "season")})
+    batch = [schedule_response(1, listing(200_000)), boxscore_response(2, 200_000, {"shots": 9})]
+    with measured_work(spark) as work:
+        collect.update(workspace, frame(spark, "api_responses", batch))
+    assert 0 < work.rows_shuffled < 100 and 0 < work.rows_read < 1000
+    assert workspace.table("raw/game_stats").read().count() == 100_001
+
+
+def test_keys_from_all_over_a_table_are_found_without_shuffling_it(spark):
+    table = materialize(spark.range(100_000).withColumn("season", F.when(F.col("id") > 5, SEASON)))
+    wanted = [(0, None), (1, SEASON), (99_999, SEASON), (99_999, SEASON), (None, None)]
+    keys = KeySet(materialize(frame(spark, "id bigint, season string", wanted)))
+    with measured_work(spark) as work:
+        assert_rows(keys.pick(table), [(0, None), (99_999, SEASON)])
+    assert work.rows_shuffled == 0
+    assert KeySet(table.limit(0)).pick(table).isEmpty()
+
+
 def test_a_batch_that_is_run_again_after_a_stop_completes_what_earlier_ones_began(spark, workspace, monkeypatch):
     def figures(number: int, player_id: int, stat: dict) -> dict:
         payload = {"stats": [{"splits": [{"season": SEASON, "stat": stat}]}]}
