@@ -1,8 +1,10 @@
 """Turning a stream of fetches into a stream of changes.
 
-A game is fetched many times, in any order, and a newer fetch may correct or strike its result. Spark's
-streaming aggregates can't take a value back, so each batch is joined to a stored table of what is current
-for every game. Where that changes, the old records come out with ``sign`` -1 and the new ones with ``sign`` 1.
+A game is fetched many times, in any order, and a newer fetch may correct or strike its result. Spark's state store
+keeps what is current for each game, and a batch looks up only its own games there. A streaming aggregate doesn't
+say what it replaced, though. So every batch writes down the records of its games, and the state also tells which
+batch last had a game. Where the two differ, the old records come out with ``sign`` -1 and the new ones with 1.
+
 Repeats and stale rows give nothing. There is no watermark, because no correction is ever too late.
 """
 
@@ -12,18 +14,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.operators.versions import latest, union_batches
+from matchframe.operators.key_sets import KeySet
+from matchframe.operators.versions import union_batches
 from matchframe.sources.workspace import Workspace, materialize
 
-_SLOT = ["game_id", "feed", "per"]
+# A game has one slot of state for itself, and one for each value of a feed's ``per`` column.
+_KEY = ["game_id", "slot"]
+_OWN_SLOT = ""
 
 
 @dataclass(frozen=True)
 class Feed:
     """A stream of rows about games.
 
-    Of a game's rows the greatest by ``version`` (timestamps and integers) is current, separately for each
-    value of ``per`` if that is given. ``record`` is the struct to keep of it, or null to keep nothing.
+    Of a game's rows the greatest by ``version`` is current, separately for each value of ``per`` if that is
+    given. ``record`` is the struct to keep of it, or null to keep nothing.
     """
 
     rows: DataFrame
@@ -32,47 +37,61 @@ class Feed:
     per: str | None = None
 
 
-def game_fetches(**feeds: Feed) -> DataFrame:
-    """The feeds as one stream, with a column for the records of each."""
+def game_states(**feeds: Feed) -> DataFrame:
+    """A streaming aggregate of each feed's current record per game and slot, to be run in update mode.
+
+    ``batch`` and ``last_batch`` name the present batch and the one that had the slot before it, by the time at
+    which they began. Spark logs that time, so a batch that is repeated keeps its name.
+    """
 
     def fetches(name: str, feed: Feed) -> DataFrame:
-        types = dict(feed.rows.dtypes)
-        version = F.array(*[F.unix_micros(part) if types[part] == "timestamp" else part for part in feed.version])
-        per = F.col(feed.per) if feed.per else F.lit("")
         rows = feed.rows.where(F.isnotnull("game_id"))
-        return rows.select("game_id", per.alias("per"), version.alias("version"), feed.record.alias(name))
-
-    return union_batches({name: fetches(name, feed) for name, feed in feeds.items()}, "feed")
-
-
-def game_changes(state: Workspace, fetches: DataFrame, batch_id: int) -> DataFrame:
-    """For each game that a batch of :func:`game_fetches` changes: ``game_id``, ``sign`` and each feed's records.
-
-    A row holds all of the game's records before (-1) or after (1) the batch, so feeds arrive joined.
-
-    The current rows lie in ``state``, in one table for each bit that is set in the number of batches so far. Like
-    a carry, a batch merges only the tables of the lowest bits with its own rows, so most batches rewrite little.
-    It never writes to a table that it reads, and so gives the same changes if it is repeated.
+        fetch = F.struct(F.struct(*feed.version).alias("version"), feed.record.alias("record"))
+        if not feed.per:
+            return rows.select("game_id", F.lit(_OWN_SLOT).alias("slot"), fetch.alias(name))
+        rows = rows.withColumn("slot", F.explode(F.array(F.lit(_OWN_SLOT), F.concat_ws(":", F.lit(name), feed.per))))
+        return rows.select(*_KEY, F.when(F.col("slot") != _OWN_SLOT, fetch).alias(name))
+
+    rows = union_batches({name: fetches(name, feed) for name, feed in feeds.items()}, "feed")
+    batches = F.sort_array(F.collect_set("batch"), asc=False)
+    return (
+        rows.withColumn("batch", F.unix_millis(F.current_timestamp()))
+        .groupBy(_KEY)
+        .agg(
+            F.get(batches, 0).alias("batch"),
+            F.get(batches, 1).alias("last_batch"),
+            *[F.max(name)["record"].alias(name) for name in feeds],
+        )
+    )
+
+
+def game_changes(folder: Workspace, states: DataFrame) -> DataFrame:
+    """For each game that a batch of :func:`game_states` changes: ``game_id``, ``sign`` and each feed's records.
+
+    A row holds all of the game's records before (-1) or after (1) the batch, so feeds arrive joined. A batch writes
+    only its own part of ``folder`` and reads only earlier ones, so it gives the same changes if it is repeated.
     """
-    fresh = materialize(latest(fetches, _SLOT, ["version"]), state.spark)
-    feeds = [name for name in fresh.columns if name not in (*_SLOT, "version")]
-    held = [state.path(f"bit_{bit}") for bit in range(batch_id.bit_length()) if batch_id >> bit & 1]
-    carry = (batch_id ^ (batch_id + 1)).bit_length() - 1
-
-    def stored(paths: list[str]) -> DataFrame:
-        return state.spark.read.schema(fresh.schema).parquet(*paths) if paths else fresh.limit(0)
-
-    def current(rows: DataFrame, is_current: bool) -> DataFrame:
-        return rows if is_current else latest(rows, _SLOT, ["version"])
+    states = materialize(states, folder.spark)
+    feeds = [name for name in states.columns if name not in (*_KEY, "batch", "last_batch")]
+    games = states.where(F.col("slot") == _OWN_SLOT)
+    batch, last_batches = games.agg(F.max("batch"), F.collect_set("last_batch")).first()
+    slots = states.select(*_KEY, *feeds)
+
+    before = slots.limit(0)
+    if last_batches:
+        reader = folder.spark.read.schema(states.drop("last_batch").schema).option("basePath", folder.root)
+        written = reader.parquet(*[folder.path(f"batch={name}") for name in last_batches])
+        known = KeySet(games.select("game_id", F.col("last_batch").alias("batch")).dropna())
+        before = materialize(known.pick(written).select(slots.columns))
+    after = slots.dropna(how="all", subset=feeds).union(before.join(slots, _KEY, "anti"))
+    if batch is not None:
+        after = folder.save(f"batch={batch}", after.orderBy("game_id"))
 
     def records(sign: int) -> Column:
         of_sign = {name: F.collect_list(F.when(F.col("sign") == sign, F.col(name))) for name in feeds}
         return F.struct(*[F.sort_array(listed).alias(name) for name, listed in of_sign.items()])
 
-    state.save(f"bit_{carry}", current(stored(held[:carry]).union(fresh), not carry))
-    before = current(stored(held).join(fresh, "game_id", "left_semi"), not held)
-    after = current(before.unionByName(fresh), not held)
     signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-    games = signed.groupBy("game_id").agg(records(-1).alias("before"), records(1).alias("after"))
-    changes = games.where("before <> after").selectExpr("game_id", "stack(2, -1, before, 1, after) AS (sign, records)")
+    both = signed.groupBy("game_id").agg(records(-1).alias("before"), records(1).alias("after"))
+    changes = both.where("before <> after").selectExpr("game_id", "stack(2, -1, before, 1, after) AS (sign, records)")
     return changes.select("game_id", "sign", "records.*").where(sum(F.size(name) for name in feeds) > 0)

@@ -12,7 +12,7 @@ from matchframe.session import concurrently
 from matchframe.sources import payloads, schemas
 from matchframe.sources.tables import Table
 from matchframe.sources.workspace import Workspace
-from matchframe.streaming.changes import Feed, game_fetches
+from matchframe.streaming.changes import Feed, game_states
 from matchframe.streaming.runner import StreamFolder
 
 
@@ -41,12 +41,12 @@ class LiveGames:
             source, record = RAW_SOURCES[name], F.struct(*[column for column in columns if column != "game_id"])
             return Feed(source.flatten(responses).withColumn("fetched_week", week), source.version, record)
 
-        fetches = game_fetches(
+        states = game_states(
             listing=feed("game_schedule", self.games.columns), boxscore=feed("game_stats", self.boxscores.columns)
         )
         unusable = payloads.judge_responses(responses).dropna(subset="reason")
         return [
-            self._folder.follow(fetches, self._apply, every),
+            self._folder.follow(states, self._apply, every),
             self._quarantine.start(unusable.writeStream.format("parquet").option("path", self.rejects.path), every),
         ]
 

@@ -1,12 +1,13 @@
 """Keeping the coming week's predictions fresh as schedule rows land."""
 
 from collections.abc import Callable, Mapping
-from datetime import date
+from datetime import date, timedelta
 from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.functions.dates import week_start
 from matchframe.models import forests
 from matchframe.models.model import GameModel
 from matchframe.operators import cleaning, features, reports
@@ -15,7 +16,7 @@ from matchframe.sources.constants import no_rows
 from matchframe.sources.files import FilePath
 from matchframe.sources.tables import Table
 from matchframe.sources.workspace import Workspace, scratch_scope
-from matchframe.streaming.changes import Feed, game_fetches
+from matchframe.streaming.changes import Feed, game_states
 from matchframe.streaming.runner import StreamFolder
 
 _SNAPSHOT = (
@@ -25,15 +26,25 @@ _SNAPSHOT = (
 _SECONDS_BETWEEN_DAY_CHECKS = 60
 
 
+def _weeks(first: date, days_ahead: int) -> list[str]:
+    """The Mondays of the weeks that some days fall in."""
+    return [str(first + timedelta(days=offset)) for offset in range(-first.weekday(), days_ahead + 1, 7)]
+
+
 class LivePredictions:
     """A table of the unfinished games that lie ahead, and one snapshot of predictions per refresh.
 
+    The games are partitioned by week. A batch rewrites the weeks that its games enter or leave, and a refresh
+    reads those of the coming days, so neither costs more as seasons pile up.
+
     Snapshots are named after their batch and day, so a refresh that is repeated after a stop replaces its own.
     """
 
     def __init__(self, workspace: Workspace):
         self._folder = StreamFolder(workspace, "predictions")
-        self._fixtures = self._folder.table("fixtures", f"{schemas.FIXTURE}, status string, fetched_at timestamp")
+        self._fixtures = self._folder.table(
+            "fixtures", f"{schemas.FIXTURE}, status string, fetched_at timestamp, week string", ["week"]
+        )
         self._snapshots = FilePath(workspace.spark, self._folder.path("snapshots"))
 
     def run(
@@ -50,32 +61,31 @@ class LivePredictions:
         Each refresh asks for the written :func:`features.team_profiles` and for ``today``, which mustn't move back.
         """
         fixture = F.struct(*[name for name in self._fixtures.columns if name != "game_id"])
-        feed = Feed(schedule, ["fetched_at"], F.when(~cleaning.is_final() & cleaning.is_playable(), fixture))
+        dated = schedule.withColumn("week", week_start(F.col("game_date")).cast("string"))
+        feed = Feed(dated, ["fetched_at"], F.when(~cleaning.is_final() & cleaning.is_playable(), fixture))
         one_at_a_time = Lock()
 
         def publish(batch_id: int, as_of: date) -> None:
-            coming = self._fixtures.read().where(cleaning.is_upcoming(as_of, days_ahead))
-            scored = forests.predict(features.scoring_table(coming, profiles()), models.values())
-            self._snapshot(batch_id, as_of).write(reports.with_picks(scored))
+            self._fixtures.recover()
+            near = self._fixtures.read_partitions(_weeks(as_of, days_ahead))
+            coming = features.scoring_table(near.where(cleaning.is_upcoming(as_of, days_ahead)), profiles())
+            self._snapshot(batch_id, as_of).write(reports.with_picks(forests.predict(coming, models.values())))
 
         def take_in(changes: DataFrame, batch_id: int) -> None:
             with one_at_a_time:
                 as_of = today()
-                self._fixtures.recover()
-                unchanged = self._fixtures.read_or_empty().join(changes, "game_id", "left_anti")
-                changed = changes.where(F.col("sign") > 0).select("game_id", F.inline("fixture"))
-                ahead = unchanged.unionByName(changed).where(F.col("game_date") >= as_of)
-                self._fixtures.rewrite(ahead, change_id=batch_id)
+                ahead = changes.select("game_id", "sign", F.inline("fixture")).where(F.col("game_date") >= as_of)
+                self._fixtures.upsert(["game_id"], added=ahead.where("sign > 0"), removed=ahead.where("sign < 0"))
                 publish(batch_id, as_of)
 
-        query, has_ended = self._folder.follow(game_fetches(fixture=feed), take_in, every), False
+        query, has_ended = self._folder.follow(game_states(fixture=feed), take_in, every), False
         try:
             while not has_ended:
                 has_ended = query.awaitTermination(_SECONDS_BETWEEN_DAY_CHECKS)
                 with one_at_a_time, scratch_scope():
-                    batch_id, as_of = self._fixtures.recover(), today()
-                    if batch_id is not None and (batch_id, as_of) not in self.refreshes():
-                        publish(batch_id, as_of)
+                    for batch_id, published_on in self.refreshes()[-1:]:
+                        if published_on < (as_of := today()):
+                            publish(batch_id, as_of)
         finally:
             query.stop()
 

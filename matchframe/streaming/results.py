@@ -2,6 +2,7 @@
 
 Each batch adjusts the stored totals by its signed changes; the history of games isn't read again.
 Adjusting twice would be wrong, so a table remembers the number of the last batch that it took in.
+Standings and form are stored in :meth:`StreamFolder.buckets`, of which a batch rewrites those that it touches.
 """
 
 from collections.abc import Sequence
@@ -20,13 +21,10 @@ from matchframe.operators.skew import lookup
 from matchframe.operators.standings import LEAGUE_SEASON
 from matchframe.sources import schemas
 from matchframe.sources.workspace import Workspace, materialize
-from matchframe.streaming.changes import Feed, game_fetches
+from matchframe.streaming.changes import Feed, game_states
 from matchframe.streaming.runner import StreamFolder
 
 _SCORELINE = ["home_team_id", "away_team_id", "home_score", "away_score"]
-# Standings and form are stored in so many buckets, of which a batch rewrites those that it touches.
-# The number can't change once a stream has run.
-BUCKETS = 8
 
 
 def _bucket(key: str, buckets: int) -> Column:
@@ -57,17 +55,17 @@ def _adjusted(stored: DataFrame, signed: DataFrame, key: Sequence[str], totals:
 class LiveStandings:
     """Every team's record, points and place in its league and season."""
 
-    def __init__(self, workspace: Workspace, buckets: int = BUCKETS):
+    def __init__(self, workspace: Workspace, buckets: int | None = None):
         self._folder = StreamFolder(workspace, "standings")
-        self._bucket = F.concat_ws("_", "season", _bucket("league_id", buckets))
+        self._bucket = F.concat_ws("_", "season", _bucket("league_id", self._folder.buckets(buckets)))
         counts = ["games_played", "wins", "losses", "ot_losses", "pts", "goals_for", "goals_against"]
         record = schemas.ddl(dict.fromkeys(counts, "bigint"))
         schema = f"league_id bigint, season string, team_id bigint, {record}, standing int, bucket string"
         self._table = self._folder.table("table", schema, ["bucket"])
 
     def start(self, schedule: DataFrame, every: str | None = None) -> StreamingQuery:
-        fetches = game_fetches(result=_result_feed(schedule, [*LEAGUE_SEASON, *_SCORELINE]))
-        return self._folder.follow(fetches, self._apply, every)
+        states = game_states(result=_result_feed(schedule, [*LEAGUE_SEASON, *_SCORELINE]))
+        return self._folder.follow(states, self._apply, every)
 
     def read(self) -> DataFrame:
         return self._table.read_or_empty().drop("bucket")
@@ -94,12 +92,12 @@ class LiveForm:
     _GAME = [*form.GAME_ORDER, *form.FORM_INPUTS]
 
     def __init__(
-        self, workspace: Workspace, recent_games: int = form.RECENT_GAMES, reserve: int = 10, buckets: int = BUCKETS
+        self, workspace: Workspace, recent_games: int = form.RECENT_GAMES, reserve: int = 10, buckets: int | None = None
     ):
         form.check_window(recent_games)
         self._window, self._depth = recent_games, recent_games + reserve
         self._folder = StreamFolder(workspace, "form")
-        self._bucket = _bucket("team_id", buckets)
+        self._bucket = _bucket("team_id", self._folder.buckets(buckets))
         self._ledger = self._folder.table(
             "ledger", f"{schemas.FIXTURE}, home_score bigint, away_score bigint, sign int, batch bigint", ["batch"]
         )
@@ -112,8 +110,8 @@ class LiveForm:
         )
 
     def start(self, schedule: DataFrame, every: str | None = None) -> StreamingQuery:
-        fetches = game_fetches(result=_result_feed(schedule, ["game_date", *_SCORELINE]))
-        return self._folder.follow(fetches, self._apply, every)
+        states = game_states(result=_result_feed(schedule, ["game_date", *_SCORELINE]))
+        return self._folder.follow(states, self._apply, every)
 
     def read(self) -> DataFrame:
         return self._table.read_or_empty().drop("games", "recent", "bucket")
@@ -200,10 +198,10 @@ class LiveAccuracy:
             is_probability(F.col("win_probability")), F.struct("model_name", picks_home().alias("picks_home"))
         )
         outcome = [week_start(F.col("game_date")).alias("week_start"), cleaning.home_win().alias("home_win")]
-        fetches = game_fetches(
+        states = game_states(
             forecast=Feed(forecasts, ["run_ts"], pick, per="model_name"), result=_result_feed(schedule, outcome)
         )
-        return self._folder.follow(fetches, self._apply, every)
+        return self._folder.follow(states, self._apply, every)
 
     def read(self) -> DataFrame:
         return self._table.read_or_empty()

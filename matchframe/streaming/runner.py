@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from matchframe.sources.files import FilePath
 from matchframe.sources.tables import Table
 from matchframe.sources.workspace import Workspace, materialize, scratch_scope
 from matchframe.streaming.changes import game_changes
@@ -29,19 +30,31 @@ class StreamFolder:
         triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return triggered.option("checkpointLocation", self.path("checkpoint")).start()
 
-    def follow(self, fetches: DataFrame, apply: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
-        """Hand the :func:`game_changes` of each batch of fetches to ``apply``, with its number.
+    def buckets(self, wanted: int | None = None) -> int:
+        """How many buckets the stream's table has: ``wanted``, or one per shuffle partition, as of its first start."""
+        spark = self.workspace.spark
+        record, draft = (FilePath(spark, self.path(name)) for name in ("buckets", "buckets.draft"))
+        if not record.exists():
+            draft.write_text(str(wanted or spark.conf.get("spark.sql.shuffle.partitions")))
+            draft.rename(record)
+        buckets = int(record.read_text())
+        if wanted not in (None, buckets):
+            raise ValueError(f"the stream {self.name} was started with {buckets} buckets, which can't change")
+        return buckets
+
+    def follow(self, states: DataFrame, apply: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
+        """Hand the :func:`game_changes` of each batch of :func:`game_states` to ``apply``, with its number.
 
         They are written first, so ``apply`` may use them any number of times. After a stop it gets
         the last batch again, with the same rows and number, so it has to be safe to repeat.
         """
-        state = Workspace(self.workspace.spark, self.path("current"))
+        records = Workspace(self.workspace.spark, self.path("records"))
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
-                apply(materialize(game_changes(state, batch, batch_id)), batch_id)
+                apply(materialize(game_changes(records, batch)), batch_id)
 
-        return self.start(fetches.writeStream.foreachBatch(on_batch), every)
+        return self.start(states.writeStream.outputMode("update").foreachBatch(on_batch), every)
 
 
 def await_all(*queries: StreamingQuery) -> None:

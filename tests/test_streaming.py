@@ -11,7 +11,7 @@ from matchframe.sources.dataset import stream_table
 from matchframe.sources.tables import Table
 from matchframe.streaming.ingest import LiveGames
 from matchframe.streaming.results import LiveAccuracy, LiveForm, LiveStandings
-from matchframe.streaming.runner import await_all
+from matchframe.streaming.runner import StreamFolder, await_all
 from tests.builders import (
     SEASON,
     Stopped,
@@ -23,8 +23,10 @@ from tests.builders import (
     listing,
     response,
     schedule_response,
+    settings,
 )
 from tests.compare import assert_rows, differences, duckdb_over
+from tests.work import measured_work
 
 
 def assert_equals_definition(live, data_dir, name: str) -> None:
@@ -66,6 +68,34 @@ def test_a_batch_of_one_game_leaves_the_other_buckets_alone(spark, workspace, tm
     assert 0 < len({file.parent for file in replaced}) <= touched < len({file.parent for file in before})
 
 
+def test_a_batch_of_one_game_reads_little_of_a_large_state(spark, workspace, tmp_path):
+    games = 200_000
+
+    def run(rows: list[dict]) -> tuple[int, int, int]:
+        land(tmp_path, "game_schedule", rows)
+        with measured_work(spark) as work:
+            await_all(query := LiveStandings(workspace).start(stream_table(spark, str(tmp_path), "game_schedule")))
+        (state,) = query.lastProgress.stateOperators
+        return state.numRowsTotal, state.numRowsUpdated, work.rows_read
+
+    assert run([game(number, 1, 2) for number in range(games)])[:2] == (games, games)
+    held, looked_up, rows_read = run([game(games, 1, 2)])
+    assert (held, looked_up) == (games + 1, 1) and rows_read < 100
+    # A correction needs the game's old record, and Parquet can't read less than the page that it is on.
+    held, looked_up, rows_read = run([game(77_777, 1, 2, 0, 1, fetched_at=hour(1))])
+    assert (held, looked_up) == (games + 1, 1) and rows_read < games / 8
+    assert_rows(LiveStandings(workspace).read().select("team_id", "wins"), [(1, games), (2, 1)])
+
+
+def test_the_number_of_buckets_stays_what_it_was_at_the_first_start(spark, workspace):
+    folder = StreamFolder(workspace, "standings")
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        assert folder.buckets() == 500
+    assert folder.buckets() == 500
+    with pytest.raises(ValueError, match="500 buckets"):
+        LiveStandings(workspace, buckets=8)
+
+
 def test_older_games_come_back_when_the_reserve_is_struck(spark, workspace, tmp_path):
     land(tmp_path, "game_schedule", [game(number, 1, 2, number) for number in range(2, 30)] + [game(40, 3, 4)])
     struck = [game(number, 1, 2, status="Postponed", fetched_at=hour(1)) for number in [*range(15, 30), 40]]
