@@ -3,12 +3,13 @@
 import random
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.builders import frame, physical_plan
+from tests.builders import frame, physical_plan, settings
 
 # Names that the operators use for results and for steps on the way.
 CLASHING = """
@@ -76,3 +77,8 @@ def duckdb_over_corpus(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in ("documents", "labels", "pages"):
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return connection
+
+
+def uncoalesced(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark from merging the small partitions of a test, so that their sizes show how keys are spread."""
+    return settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
