@@ -68,3 +68,36 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
             OR 5 * n_non_letters > 2 * word_chars OR word_chars NOT BETWEEN 2 * n_words AND 15 * n_words) AS kept
 FROM counted
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+    FROM documents),
+occurrences AS MATERIALIZED (
+    SELECT doc_id, lang, source, unnest(regexp_extract_all(body, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS lang_uses FROM occurrences GROUP BY ALL HAVING count(DISTINCT doc_id) >= 10),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counted AS (SELECT lang, source, term, count(*) AS uses FROM occurrences GROUP BY ALL),
+shares AS MATERIALIZED (
+    SELECT lang, source, term, uses,
+           1 + 1000000000::HUGEINT * (coalesce(uses, 0) + 2) // sum(coalesce(uses, 0) + 2) OVER own AS p,
+           1 + 1000000000::HUGEINT * (lang_uses + 2) // sum(lang_uses + 2) OVER own AS q
+    FROM sources JOIN kept USING (lang) LEFT JOIN counted USING (lang, source, term)
+    WINDOW own AS (PARTITION BY lang, source)),
+sums AS (
+    SELECT lang, ours.source, theirs.source AS item,
+           sum((ours.p - theirs.p) * (ours.p - theirs.p) // (ours.p + theirs.p)) AS value
+    FROM shares ours JOIN shares theirs USING (lang, term)
+    GROUP BY ALL),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN sources others(lang, item) USING (lang) LEFT JOIN sums USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE uses > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts
+QUALIFY part = 'pair' OR rank <= 10
+"""
