@@ -13,6 +13,8 @@ from matchframe.llm.bpe import BytePairCodec
 from matchframe.llm.language_id import LanguageIdentifier
 from matchframe.llm.quality_classifier import score_quality
 from matchframe.llm.quality_rules import RULES, Cascade
+from matchframe.llm.slack_packing import pack_tightly
+from matchframe.llm.source_divergence import audit_sources
 from matchframe.llm.token_streams import ID_TYPE, TokenStream
 from matchframe.llm.toxicity import score_toxicity
 from matchframe.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
@@ -125,3 +127,14 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in the packed sequences."""
     return pack_documents(read_corpus(spark, data_dir), tokenizer_dir).drop("ids")
+
+
+def tightly_packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document lies in as few sequences of 2,048 tokens as can be found; only longer ones are cut."""
+    tokens = TokenStream.load(vocabulary_path(TOKENIZER_FILE, tokenizer_dir), END_OF_DOCUMENT)
+    return pack_tightly(read_corpus(spark, data_dir), tokens).drop("ids")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source of every language: how far it is from each other source, and its ten most telling terms."""
+    return audit_sources(read_corpus(spark, data_dir))
