@@ -1,7 +1,7 @@
 """CSV in both directions. Columns always bind by header name, because files differ in their order."""
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -14,6 +14,7 @@ from matchframe.functions.numbers import parse_measure, parse_whole
 from matchframe.operators.versions import top_per_group
 from matchframe.sources.constants import no_rows
 from matchframe.sources.files import FilePath
+from matchframe.sources.schemas import ddl
 
 # RFC 4180 quoting, and no trimming: white space and line breaks inside a value survive.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -62,7 +63,37 @@ def read_csv(spark: SparkSession, path: str, schema: str, partition_by: Sequence
     return reduce(DataFrame.unionByName, parts) if parts else no_rows(spark, schema)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+def read_records(spark: SparkSession, paths: list[str], columns: Mapping[str, str | None]) -> DataFrame:
+    """Every record of some CSV files, with the text of its ``fields`` by each file's own header. Nothing raises.
+
+    ``columns`` gives the fields to read, each with its value in files that lack it. An empty field is null. A record
+    also has its ``file``, a ``position`` that ascends within that, its text as ``record``, and whether it
+    ``is_ragged``, with more or fewer fields than its header.
+    """
+
+    def read(header: list[str], files: list[str]) -> DataFrame:
+        # Fields are named by number, because a header may hold empty or repeated names.
+        places = [f"field_{at}" for at in range(len(header))]
+        reader = spark.read.options(**_DIALECT, multiLine=True, columnPruning=False, columnNameOfCorruptRecord="ragged")
+        texts = [
+            (F.col(places[header.index(name)]) if name in header else F.lit(absent).cast("string")).alias(name)
+            for name, absent in columns.items()
+        ]
+        return reader.schema(ddl(dict.fromkeys([*places, "ragged"], "string"))).csv(files).select(
+            F.struct(*texts).alias("fields"),
+            F.col("_metadata.file_path").alias("file"),
+            F.monotonically_increasing_id().alias("position"),
+            F.coalesce("ragged", F.to_csv(F.struct(*places), _DIALECT)).alias("record"),
+            F.isnotnull("ragged").alias("is_ragged"),
+        )
+
+    parts = [read(next(csv.reader([header])), files) for header, files in _files_by_header(spark, paths).items()]
+    fields = ddl(dict.fromkeys(columns, "string"))
+    schema = f"fields struct<{fields}>, file string, position bigint, record string, is_ragged boolean"
+    return reduce(DataFrame.union, parts, no_rows(spark, schema))
+
+
+def _files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
     """The files that aren't empty, by their first line. Only the first split of each is looked at."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value <> ''")
     numbered = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("number"))

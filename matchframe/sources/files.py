@@ -18,6 +18,10 @@ class FilePath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def matches(self) -> bool:
+        """Whether any file or folder matches this path as a glob pattern."""
+        return bool(self._system.globStatus(self._path))
+
     def uri(self) -> str:
         """The path with its scheme and authority, which means the same place to any library on any machine."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
