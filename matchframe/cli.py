@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchframe.columns import TARGETS
 from matchframe.models import forests, split, tuning
@@ -13,8 +14,8 @@ from matchframe.models.model import GameModel
 from matchframe.operators import cleaning, odds, reports, standings
 from matchframe.operators.brackets import ROUNDS, SERIES_KEY, possible_games
 from matchframe.operators.seasons import choose_season
-from matchframe.plans import collect, csv_tables, full_run, playoffs, predict, preprocess, serve, train
-from matchframe.queries import features
+from matchframe.plans import collect, csv_tables, full_run, playoffs, predict, preprocess, raw_import, serve, train
+from matchframe.queries import features, predictions
 from matchframe.session import build_session
 from matchframe.sources.constants import constant_rows
 from matchframe.sources.dataset import FILES_PER_BATCH, read_table, stream_table
@@ -50,6 +51,12 @@ def _import_csv(workspace: Workspace, args: argparse.Namespace) -> None:
     csv_tables.import_league(workspace.spark, args.folder, args.data, args.league_id, datetime.now(timezone.utc))
 
 
+def _import_raw(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Merge the CSV files of any number of leagues into the raw layer."""
+    fetched_at = args.fetched_at or datetime.now(timezone.utc)
+    return raw_import.import_raw_tables(workspace, args.folder, fetched_at, args.league_id)
+
+
 def _export_csv(workspace: Workspace, _: argparse.Namespace) -> None:
     """Write the workspace's processed tables as CSV."""
     csv_tables.export_processed(workspace)
@@ -116,6 +123,19 @@ def _refresh(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     )
 
 
+def _audit(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Compare each league's features for the coming days with those of the training games, furthest first."""
+    audit = features.audit_coming_games(workspace, args.data, args.as_of, args.days_ahead)
+    return audit.orderBy(F.abs("mean_shift").desc())
+
+
+def _project_season(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Project the final standings and seeds from the win model's chances in the remaining games."""
+    model = _saved_models(workspace, args, ["home_win"])["home_win"]
+    projected = predictions.project_latest_season(workspace, args.data, model, args.as_of, args.last_day)
+    return projected.orderBy(F.asc_nulls_last("league_id"), F.desc("projected_pts"))
+
+
 def _playoffs(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Draw the brackets, play one round of the saved ones, or project them to the end."""
     spark = workspace.spark
@@ -202,6 +222,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("folder", help=f"holds {', '.join(csv_tables.LEAGUE_FILES.values())}")
     options.add_argument("--league-id", type=int, default=1)
 
+    options = job(_import_raw, needs_data=False)
+    options.add_argument("folder", help="holds the same files as for import-csv, or a subfolder of them per league")
+    options.add_argument("--fetched-at", type=datetime.fromisoformat, metavar="TIME", help="in UTC; default: now")
+    options.add_argument("--league-id", type=int, help="of the files that have no such column")
+
     job(_export_csv, needs_data=False)
 
     options = job(_train, needs_data=False)
@@ -230,6 +255,14 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("away", type=int, help="id of the visitor")
     options.add_argument("--as-of", type=date.fromisoformat, default=_today(), metavar="DAY")
 
+    options = job(_audit)
+    options.add_argument("--as-of", type=date.fromisoformat, default=_today(), metavar="DAY")
+    options.add_argument("--days-ahead", type=int, default=7)
+
+    options = job(_project_season)
+    options.add_argument("--as-of", type=date.fromisoformat, default=_today(), metavar="DAY")
+    options.add_argument("--last-day", type=date.fromisoformat, required=True, metavar="DAY", help="of the season")
+
     options = job(_playoffs)
     options.add_argument("action", choices=["draw", "play", "project"])
     options.add_argument("--season", help="default: all, or the latest with the model")

@@ -6,6 +6,7 @@ from datetime import date, datetime, timezone
 AS_OF = date(2025, 3, 1)
 LANDED_AS_OF = date(2025, 3, 15)
 SEASON = "20242025"
+SEASON_END = date(2025, 6, 30)
 # When the stored form table was last brought up to date.
 FORM_BUILT_AT = datetime(2025, 2, 1, tzinfo=timezone.utc)
 # When predictions are asked for: twice within an hour, once after all responses, and once with nothing new.

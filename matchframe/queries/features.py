@@ -11,7 +11,7 @@ from matchframe.models.split import training_games, with_split
 from matchframe.operators import cleaning, encoding, feature_lists, features, rollups
 from matchframe.operators.form import RECENT_GAMES
 from matchframe.operators.seasons import choose_season
-from matchframe.plans import preprocess
+from matchframe.plans import predict, preprocess
 from matchframe.queries.defaults import AS_OF, SEASON
 from matchframe.sources.dataset import read_table, read_tables
 from matchframe.sources.workspace import Workspace, materialize
@@ -55,6 +55,21 @@ def prediction_table(
     return features.scoring_table(fixtures, materialize(team_profiles(spark, data_dir, season, as_of)), fill)
 
 
+def scoring_feature_audit(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days_ahead: int = 7) -> DataFrame:
+    """Per league and feature, how far the coming week's values lie from those that the models were trained on."""
+    return audit_coming_games(Workspace.fresh(spark, "audit"), data_dir, as_of, days_ahead)
+
+
+def audit_coming_games(workspace: Workspace, data_dir: str, as_of: date, days_ahead: int) -> DataFrame:
+    """:func:`scoring_feature_audit`, written to a chosen workspace."""
+    spark = workspace.spark
+    schedule, team_stats = read_tables(spark, data_dir, "game_schedule", "team_stats")
+    fixtures = cleaning.upcoming_games(schedule, as_of, days_ahead).select(*FIXTURE, "league_id")
+    profiles = materialize(team_profiles(spark, data_dir, choose_season(team_stats), as_of))
+    games = features.scoring_table(fixtures, profiles)
+    return predict.audit_features(workspace, pregame_features(spark, data_dir), games)
+
+
 def relative_matchup_features(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 7, season: str | None = SEASON
 ) -> DataFrame:
