@@ -11,6 +11,8 @@ from matchframe.llm.batches import offsets_of, run_starts
 Vector = tuple[np.ndarray, np.ndarray]
 
 BLOCK_SIZE = 64
+# The blocks that are read before any is ruled out.
+_FIRST_BLOCKS = 4
 
 
 def _spans(offsets: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,6 +35,7 @@ class BlockMaxIndex:
     run_maxima: np.ndarray
     examples: np.ndarray
     weights: np.ndarray
+    size: int
 
     @classmethod
     def build(cls, vectors: Sequence[Vector], n_terms: int, block_size: int = BLOCK_SIZE) -> "BlockMaxIndex":
@@ -45,25 +48,27 @@ class BlockMaxIndex:
         starts = run_starts(terms * len(vectors) + blocks)
         term_runs = terms[starts].searchsorted(np.arange(n_terms + 1))
         maxima = np.maximum.reduceat(weights, starts)
-        return cls(term_runs, np.append(starts, len(terms)), blocks[starts], maxima, examples, weights)
+        return cls(term_runs, np.append(starts, len(terms)), blocks[starts], maxima, examples, weights, len(vectors))
 
     def nearest(self, query: Vector, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` examples with the greatest positive dot product, and those products; ties go to the first."""
         runs, runs_per_term = _spans(self.term_runs, query[0])
         factors, blocks = np.repeat(query[1], runs_per_term), self.run_blocks[runs]
         bounds = np.bincount(blocks, factors * self.run_maxima[runs])
-        waiting = (-bounds).argsort(kind="stable")[: np.count_nonzero(bounds)]
-        best, scores, wave = np.empty(0, np.int64), np.empty(0), 4
-        while len(waiting):
-            is_open = np.zeros(len(bounds), bool)
-            is_open[waiting[:wave]] = True
+
+        def products_in(is_open: np.ndarray) -> np.ndarray:
             opened = is_open[blocks]
             postings, per_run = _spans(self.run_postings, runs[opened])
-            found, owners = np.unique(self.examples[postings], return_inverse=True)
-            products = np.bincount(owners, self.weights[postings] * np.repeat(factors[opened], per_run))
-            best, scores = np.concatenate([best, found]), np.concatenate([scores, products])
-            top = np.lexsort((best, -scores))[:count]
-            best, scores, waiting, wave = best[top], scores[top], waiting[wave:], 4 * wave
-            if len(best) == count:
-                waiting = waiting[bounds[waiting] >= scores[-1]]
-        return best, scores
+            parts = self.weights[postings] * np.repeat(factors[opened], per_run)
+            return np.bincount(self.examples[postings], parts, self.size).astype(float)
+
+        is_first = bounds >= _nth_greatest(bounds, _FIRST_BLOCKS)
+        products = products_in(is_first)
+        products += products_in(~is_first & (bounds >= _nth_greatest(products, count)))
+        best = np.flatnonzero((products > 0) & (products >= _nth_greatest(products, count)))
+        best = best[(-products[best]).argsort(kind="stable")[:count]]
+        return best, products[best]
+
+
+def _nth_greatest(values: np.ndarray, rank: int) -> float:
+    return np.sort(values)[-rank] if rank <= len(values) else 0.0

@@ -1,29 +1,43 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-A few words make a document toxic, and over all words its nearest neighbours would merely share its topic. So
-vectors have only the terms that go with toxic labels by a likelihood-ratio test. The nearest examples vote by
-their closeness, and the vote is calibrated into a probability (Platt, 1999).
+Vectors hold every term of a text. A few words make a document toxic, and by plain TF-IDF its neighbours would merely
+share its topic, so a term also weighs more the more it goes with toxic labels (Debole and Sebastiani, 2003). The
+nearest examples vote by their closeness. The vote is calibrated into a probability (Platt, 1999) by cross-validation,
+in which no example has a part in the weights or the index that it is judged by.
 """
 
-import math
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from matchframe.llm.batches import bound_batches, offsets_of, python_values
+from matchframe.llm.batches import Batches, map_batches, offsets_of, python_values
 from matchframe.llm.block_max import BlockMaxIndex, Vector
-from matchframe.llm.frames import binary_labels, id_and_text, settle
-from matchframe.llm.text import let, matches, windows
+from matchframe.llm.frames import binary_labels, id_and_text, settle, settle_ids
+from matchframe.llm.text import matches
+from matchframe.operators.versions import top_per_group
 from matchframe.sources.workspace import scratch, scratch_scope
 
-# The index goes to every task; this is about 200 MB of it.
-MAX_POSTINGS = 5_000_000
-_FIXED_ORDER = [("draw", "ascending"), ("label", "ascending")]
+# A text's terms that some example has, by number; how often it uses each; and the squared length of the
+# frequencies of its other terms.
+Bag = tuple[np.ndarray, np.ndarray, float]
+
+FOLDS = 5
+TERM = r"[\p{L}\p{M}\p{N}]+"
+# A term's toxic share is smoothed as if it were also in so many average texts. From that share's excess over the
+# average, raised to a power, its weight rises from the least to a little over 1.
+SMOOTHING_TEXTS = 2
+EXCESS_POWER = 4
+LEAST_WEIGHT = 0.002
+# A term is named as evidence if it has this much of its vector's length, and this weight.
+_TELLING = 0.2
+_BAG = ["terms", "uses", "unknown"]
+_TEXT = ["doc_id", "digest"]
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "cosine": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string()), "neighbours": pa.list_(_NEIGHBOUR)})
 
@@ -32,178 +46,193 @@ def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     neighbours: int = 15,
-    max_examples: int = 50_000,
-    max_terms: int = 20_000,
-    min_toxic_share: float = 0.75,
+    examples_per_label: int = 1_500,
+    bytes_per_label: int = 16 * 2**20,
 ) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1, and as evidence its telling ``terms`` and nearest ``neighbours``.
 
-    Of the ``labels`` (``doc_id``, ``label``), at most ``max_examples`` are learned from, chosen by a hash; null
-    ones are ignored, and copies count once. At most ``max_terms`` terms are kept, each with at least
-    ``min_toxic_share`` toxic examples among those that have it. Document frequencies count the whole corpus.
+    ``labels`` has ``doc_id`` and ``label``; null ones are ignored, and equal texts with one label count once. The
+    examples are a sample of those texts, taken whole in the order of their hashes until a label has
+    ``examples_per_label`` of them or ``bytes_per_label`` of text. That bounds the index, which every task holds.
+    All labels count for the terms' weights, and the whole corpus for their document frequencies. A term that no
+    example has adds to a vector's length as if it were in one document and said nothing about the label.
 
-    A score depends on the whole text alone: repeated rows and those without an id are scored like any other.
-    A null or empty text, like any without telling terms, has no neighbours and gets the low score that such
-    examples earn. Equally near examples are taken in a fixed order. Without labels every score is 0.5.
+    A score depends on the whole text alone: repeated rows and those without an id are scored like any other. A null
+    or empty text has no neighbours, and the score of a vote of 0. Equally near examples are taken in a fixed order.
+    Without labels every score is 0.5. No other column is read, so none can clash, and an empty table gives no rows.
     """
-    if min(neighbours, max_examples, max_terms) < 1:
-        raise ValueError("the numbers of neighbours, examples and terms must be at least 1")
-    docs, kept = id_and_text(docs), scratch(docs.sparkSession)
-    bound_batches(docs.sparkSession)
+    if min(neighbours, examples_per_label, bytes_per_label) < 1:
+        raise ValueError("the numbers of neighbours, examples and bytes must be at least 1")
+    kept, words = scratch(docs.sparkSession), matches(F.lower("text"), TERM)
+    docs = id_and_text(docs).fillna("", "text").withColumn("digest", F.xxhash64("text"))
     with scratch_scope():
-        examples = settle(_examples(docs, labels, max_examples))
-        vocabulary = _telling_terms(examples, max_terms, min_toxic_share)
-        bag = bag_of_terms(F.col("text"), vocabulary).alias("bag")
-        corpus = settle(docs.select("doc_id", bag), kept)
-        bags = settle(examples.select("doc_id", "label", "draw", bag))
-        model = NeighbourVotes.fit(bags, vocabulary, _inverse_frequencies(corpus, len(vocabulary)), neighbours)
-    return corpus.select("doc_id", model.verdict(F.col("bag")).alias("verdict")).select("doc_id", "verdict.*")
+        labelled = settle_ids(_labelled_texts(docs, labels))
+        sample = F.broadcast(settle_ids(_sample(labelled, examples_per_label, bytes_per_label)))
+        used = docs.join(sample, _TEXT).select(F.explode(F.array_distinct(words)).alias("term")).distinct()
+        vocabulary = used.toArrow()["term"].combine_chunks().sort()
+        corpus = settle(_bags(docs.select(*_TEXT, words.alias("words")), vocabulary), kept)
+        counts = TermCounts.of(corpus, labelled, len(vocabulary))
+        examples = corpus.join(sample, _TEXT).dropDuplicates(_TEXT).toArrow()
+    examples = examples.sort_by([("digest", "ascending"), ("label", "ascending")])
+    voters, line = Voters.of(examples, counts, range(FOLDS)), _calibration(examples, counts, neighbours)
 
+    @F.arrow_udf(from_arrow_type(_VERDICT))
+    def judge(terms: pa.Array, uses: pa.Array, unknown: pa.Array) -> pa.Array:
+        votes, telling, found, cosines = zip(*[voters.poll(bag, neighbours) for bag in _as_bags(terms, uses, unknown)])
+        nearest = np.concatenate(found)
+        evidence = [voters.doc_ids[nearest], voters.labels[nearest], np.concatenate(cosines)]
+        verdicts = [
+            _logistic(line[0] + line[1] * np.array(votes)),
+            _lists(vocabulary.take(np.concatenate(telling)), list(map(len, telling))),
+            _lists(pa.StructArray.from_arrays(evidence, fields=list(_NEIGHBOUR)), list(map(len, found))),
+        ]
+        return pa.StructArray.from_arrays(verdicts, fields=list(_VERDICT))
 
-def _terms(text: Column) -> Column:
-    return matches(F.lower(text), r"[\p{L}\p{M}\p{N}]+")
+    return corpus.select("doc_id", judge(*_BAG).alias("verdict")).select("doc_id", "verdict.*")
 
 
-def bag_of_terms(text: Column, vocabulary: list[str]) -> Column:
-    """The numbers of a text's terms that are in the vocabulary, once for every use."""
+def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each distinct text and ``label`` once, with its least ``doc_id``, ``size`` and ``fold``. No text is shuffled."""
+    rows = docs.select(*_TEXT, F.octet_length("text").alias("size")).join(binary_labels(labels), "doc_id")
+    distinct = rows.groupBy("digest", "label", "size").agg(F.min("doc_id").alias("doc_id"))
+    return distinct.withColumn("fold", F.pmod("digest", F.lit(FOLDS)))
 
-    @F.arrow_udf("array<int>")
-    def numbers(terms: pa.Array) -> pa.Array:
-        found = pc.index_in(terms.flatten(), pa.array(vocabulary, terms.type.value_type))
-        offsets = np.flatnonzero(found.is_valid()).searchsorted(offsets_of(terms.value_lengths().to_numpy()))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), found.drop_null())
 
-    return numbers(_terms(text))
+def _sample(labelled: DataFrame, count: int, size: int) -> DataFrame:
+    drawn = top_per_group(labelled, ["label"], [F.col("digest")], count, "place")
+    before = F.sum("size").over(Window.partitionBy("label").orderBy("digest")) - F.col("size")
+    return drawn.withColumn("before", before).where(F.col("before") < size).select(*_TEXT, "label", "fold")
 
 
-def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` labelled texts. The labels are cut to that first, so no other text is shuffled.
+def _lists(values: pa.Array | np.ndarray, lengths: Sequence[int]) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
+def _frequency(uses: np.ndarray) -> np.ndarray:
+    return 1 + np.log(uses)
+
+
+def _bags(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    """The three parts of a :data:`Bag` in place of each row's ``words``."""
+
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            coded, size = batch["words"].flatten().dictionary_encode(), len(batch)
+            owners = np.repeat(np.arange(size), batch["words"].value_lengths().to_numpy())
+            pairs, uses = np.unique(owners * len(coded.dictionary) + coded.indices.to_numpy(), return_counts=True)
+            owners, codes = np.divmod(pairs, len(coded.dictionary))
+            terms = pc.index_in(coded.dictionary, vocabulary).fill_null(-1).to_numpy()[codes]
+            known = terms >= 0
+            lengths = np.bincount(owners[known], minlength=size)
+            unknown = np.bincount(owners[~known], _frequency(uses[~known]) ** 2, size).astype(float)
+            bags = [_lists(terms[known], lengths), _lists(uses[known].astype(np.int32), lengths), unknown]
+            yield pa.record_batch([*batch.select(_TEXT).columns, *bags], [*_TEXT, *_BAG])
+
+    return map_batches(docs, count, "doc_id bigint, digest bigint, terms array<int>, uses array<int>, unknown double")
 
-    Copies of one toxic text would make all its rare words look telling. They mostly share their least shingle
-    hash, so only one text is kept for each such hash and label.
-    """
-    chosen = settle(binary_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    shingles = let(_terms(F.col("text")), lambda terms: windows(terms, 5, lambda _, run: F.xxhash64(*run)))
-    copies = docs.join(F.broadcast(chosen), "doc_id").groupBy("label", F.array_min(shingles).alias("draw"))
-    return copies.agg(F.min(F.struct("doc_id", "text")).alias("first")).select("draw", "label", "first.*")
 
+def _as_bags(*columns: pa.Array) -> list[Bag]:
+    return list(zip(*map(python_values, columns)))
 
-def _telling_terms(examples: DataFrame, limit: int, min_toxic_share: float) -> list[str]:
-    """The terms whose tie to toxic labels is stronger than chance would give the best of so many terms."""
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if toxic in (0, total):
-        return []
-    uses = examples.select("label", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    counts = uses.groupBy("term").agg(F.sum("label").alias("hits"), F.count("*").alias("seen"))
-    counts = settle(counts.where(F.col("hits") > 1))
 
-    def log_likelihood(hits: Column, seen: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / seen)).otherwise(0.0) for part in (hits, seen - hits))
+@dataclass(frozen=True)
+class TermCounts:
+    """All ``rows`` and those that hold each term, and the same for labelled ``texts`` by fold and label."""
+
+    rows: int
+    rows_with: np.ndarray
+    texts: np.ndarray
+    texts_with: np.ndarray
+
+    @classmethod
+    def of(cls, corpus: DataFrame, labelled: DataFrame, n_terms: int) -> "TermCounts":
+        """The last term stands for any that no example has."""
 
-    hits, seen = F.col("hits"), F.col("seen")
-    apart = log_likelihood(hits, seen) + log_likelihood(toxic - hits, total - seen)
-    gain = apart - log_likelihood(F.lit(toxic), F.lit(total))
-    is_toxic = (hits >= min_toxic_share * seen) & (hits * total > seen * toxic)
-    telling = counts.where(is_toxic & (gain > math.log(counts.count() + 1)))
-    return sorted(row.term for row in telling.orderBy(gain.desc(), "term").limit(limit).collect())
+        def counted(rows: DataFrame, **sizes: int) -> np.ndarray:
+            found, counts = rows.groupBy(*sizes).count().toArrow(), np.zeros(list(sizes.values()), np.int64)
+            counts[tuple(found[name].to_numpy() for name in sizes)] = found["count"].to_numpy()
+            return counts
 
+        term, texts = F.explode("terms").alias("term"), corpus.join(labelled, _TEXT).dropDuplicates(_TEXT)
+        return cls(
+            corpus.count(),
+            np.append(counted(corpus.select(term), term=n_terms), 1),
+            counted(labelled, fold=FOLDS, label=2),
+            counted(texts.select("fold", "label", term), fold=FOLDS, label=2, term=n_terms + 1),
+        )
 
-def _inverse_frequencies(corpus: DataFrame, n_terms: int) -> np.ndarray:
-    holders, uses = np.zeros(n_terms), corpus.select(F.explode(F.array_distinct("bag")).alias("term"))
-    for term, count in uses.groupBy("term").count().collect():
-        holders[term] = count
-    return 1 + np.log((1 + corpus.count()) / (1 + holders))
+    def inverse_frequencies(self) -> np.ndarray:
+        return 1 + np.log((1 + self.rows) / (1 + self.rows_with))
 
+    def label_weights(self, folds: Sequence[int]) -> np.ndarray:
+        (clean, toxic), (in_clean, in_toxic) = self.texts[list(folds)].sum(0), self.texts_with[list(folds)].sum(0)
+        average = (toxic + 1) / (clean + toxic + 2)
+        share = (in_toxic + SMOOTHING_TEXTS * average) / (in_clean + in_toxic + SMOOTHING_TEXTS)
+        return LEAST_WEIGHT + ((share - average).clip(0) / (1 - average)) ** EXCESS_POWER
 
-def tf_idf(bag: np.ndarray, idf: np.ndarray) -> Vector:
-    """A bag of terms as a vector of length 1, with logarithmic term frequencies."""
-    terms, uses = np.unique(bag, return_counts=True)
-    weights = (1 + np.log(uses)) * idf[terms]
-    return terms, weights / np.linalg.norm(weights)
+
+def _vector(bag: Bag, weights: np.ndarray) -> Vector:
+    """The part that examples can share of a text's vector, which has length 1."""
+    terms, uses, unknown = bag
+    values = _frequency(uses) * weights[terms]
+    return terms, values / (np.sqrt(values @ values + unknown * weights[-1] ** 2) or 1.0)
 
 
 @dataclass(frozen=True)
-class NeighbourVotes:
-    """The indexed examples, and the line that turns their vote into log odds."""
+class Voters:
+    """Indexed examples, and the ``weights`` of the terms in their vectors."""
 
-    vocabulary: list[str]
-    idf: np.ndarray
+    weights: np.ndarray
+    is_telling: np.ndarray
     index: BlockMaxIndex
     doc_ids: np.ndarray
     labels: np.ndarray
-    neighbours: int
-    line: np.ndarray | None = None
 
     @classmethod
-    def fit(cls, examples: DataFrame, vocabulary: list[str], idf: np.ndarray, neighbours: int) -> "NeighbourVotes":
-        """Index a bounded table of examples, and calibrate on the votes that each gets from the others."""
-        postings = examples.agg(F.sum(F.size("bag"))).first()[0] or 0
-        if postings > MAX_POSTINGS:
-            raise ValueError(f"the examples use telling terms {postings} times; take fewer examples or terms")
-        table = examples.where(F.size("bag") > 0).toArrow().sort_by(_FIXED_ORDER)
-        vectors = [tf_idf(bag, idf) for bag in python_values(table["bag"])]
-        # Examples with the same heaviest term share blocks, which keeps the blocks' bounds tight.
-        order = np.argsort([terms[weights.argmax()] for terms, weights in vectors], kind="stable")
-        index = BlockMaxIndex.build([vectors[at] for at in order], len(vocabulary))
-        doc_ids, labels = (table[name].to_numpy()[order] for name in ("doc_id", "label"))
-        model = cls(vocabulary, idf, index, doc_ids, labels, neighbours)
-
-        @F.arrow_udf("double")
-        def vote_of_others(ids: pa.Array, bags: pa.Array) -> pa.Array:
-            votes = []
-            for own, bag in zip(ids.to_pylist(), python_values(bags)):
-                found, cosines = model._nearest(bag, neighbours + 1)
-                others = np.flatnonzero(model.doc_ids[found] != own)[:neighbours]
-                votes.append(model._vote(found[others], cosines[others]))
-            return pa.array(votes, pa.float64())
-
-        n_terms = F.size(F.array_distinct("bag")).alias("n_terms")
-        voted = examples.select("draw", "label", n_terms, vote_of_others("doc_id", "bag")).toArrow()
-        _, truth, sizes, votes = (column.to_numpy() for column in voted.sort_by(_FIXED_ORDER).columns)
-        return replace(model, line=_platt_scaling(_predictors(votes, sizes), truth))
-
-    def verdict(self, bag: Column) -> Column:
-        """For a :func:`bag_of_terms`, a struct of ``score``, ``terms`` and ``neighbours``, nearest first."""
-
-        @F.arrow_udf(from_arrow_type(_VERDICT))
-        def judge(bags: pa.Array) -> pa.Array:
-            without_terms = self._judge(np.empty(0, np.int32))
-            return pa.array([self._judge(bag) if len(bag) else without_terms for bag in python_values(bags)], _VERDICT)
-
-        return judge(bag)
-
-    def _judge(self, bag: np.ndarray) -> tuple[float, list[str], list[tuple[int, int, float]]]:
-        found, cosines = self._nearest(bag, self.neighbours)
-        terms = [self.vocabulary[term] for term in sorted(set(bag.tolist()))]
-        (score,) = _logistic(_predictors(self._vote(found, cosines), len(terms)) @ self.line)
-        evidence = zip(self.doc_ids[found].tolist(), self.labels[found].tolist(), cosines.tolist())
-        return float(score), terms, list(evidence)
-
-    def _nearest(self, bag: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        return self.index.nearest(tf_idf(bag, self.idf), count) if len(bag) else (np.empty(0, np.int64), np.empty(0))
-
-    def _vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
-        """Each neighbour weighs 1 less its cosine distance. One unit abstains, so distant ones decide little."""
-        return float(cosines @ self.labels[found] / (cosines.sum() + 1))
-
-
-def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
+    def of(cls, examples: pa.Table, counts: TermCounts, folds: Sequence[int]) -> "Voters":
+        """From the examples and labels of some folds."""
+        by_label, examples = counts.label_weights(folds), examples.filter(np.isin(examples["fold"], folds))
+        weights = counts.inverse_frequencies() * by_label
+        vectors = [_vector(bag, weights) for bag in _as_bags(*examples.select(_BAG).columns)]
+        doc_ids, labels = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
+        # Examples with the same label and heaviest term share blocks, which keeps the blocks' bounds tight.
+        order = np.lexsort(([terms[values.argmax()] if len(terms) else -1 for terms, values in vectors], labels))
+        index = BlockMaxIndex.build([vectors[at] for at in order], len(weights))
+        return cls(weights, by_label >= _TELLING, index, doc_ids[order], labels[order])
+
+    def poll(self, bag: Bag, neighbours: int) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """A text's vote, its telling terms, and its nearest examples with their cosines.
+
+        Each neighbour weighs 1 less its cosine distance. One unit abstains, so distant ones decide little.
+        """
+        terms, values = _vector(bag, self.weights)
+        found, cosines = self.index.nearest((terms, values), neighbours)
+        vote = cosines @ self.labels[found] / (cosines.sum() + 1)
+        return vote, terms[self.is_telling[terms] & (values >= _TELLING)], found, cosines
+
+
+def _calibration(examples: pa.Table, counts: TermCounts, neighbours: int) -> np.ndarray:
+    """The intercept and slope that turn a vote into log odds. An example stands for its share of its label's texts."""
+    bags, votes = _as_bags(*examples.select(_BAG).columns), np.zeros(len(examples))
+    folds, labels = examples["fold"].to_numpy(), examples["label"].to_numpy()
+    for fold in np.unique(folds):
+        others = Voters.of(examples, counts, [other for other in range(FOLDS) if other != fold])
+        votes[folds == fold] = [others.poll(bags[at], neighbours)[0] for at in np.flatnonzero(folds == fold)]
+    return platt_scaling(votes, labels, counts.texts.sum(0)[labels] / np.bincount(labels)[labels])
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _predictors(votes: np.ndarray | float, n_terms: np.ndarray | int) -> np.ndarray:
-    """What the log odds are linear in. A vote may count for more if it rests on more terms."""
-    return np.column_stack([np.ones_like(votes), votes, votes * np.log(np.maximum(n_terms, 1))])
-
-
-def _platt_scaling(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """A logistic fit by Newton's method, to targets that are softened so that it stays finite."""
-    toxic = labels.sum()
+def platt_scaling(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A weighted logistic fit by Newton's method, to targets that are softened so that it stays finite."""
+    toxic, inputs = labels.sum(), np.column_stack([np.ones_like(votes), votes])
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
-    line, ridge = np.zeros(inputs.shape[1]), 1e-3
-    for _ in range(50):
+    line, ridge = np.zeros(2), 1e-3
+    for _ in range(100):
         chances = _logistic(inputs @ line)
-        curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None]) + ridge * np.eye(len(line))
-        step = np.linalg.solve(curvature, inputs.T @ (chances - targets) + ridge * line)
+        curvature = inputs.T @ (inputs * (weights * chances * (1 - chances))[:, None]) + ridge * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (weights * (chances - targets)) + ridge * line)
         line -= step / max(1.0, np.abs(step).max() / 2)
     return line

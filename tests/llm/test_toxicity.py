@@ -3,10 +3,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
+import xxhash
 from pyspark.sql import functions as F
 
 from matchframe.llm import block_max, queries
-from matchframe.llm.toxicity import score_toxicity
+from matchframe.llm.toxicity import platt_scaling, score_toxicity
 from tests.builders import frame
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 
@@ -38,29 +40,56 @@ def test_blocks_that_cannot_win_are_never_read():
     assert index.nearest(sparse(np.array([1])), 2)[0].tolist() == [999, 998]
 
 
-def test_scores_and_evidence_on_odd_rows(spark):
+def dense_search(rows: list[tuple], labels: dict[int, int], count: int) -> dict:
+    """Each id's score and cosines with its nearest examples, from one dense matrix over every term of the corpus."""
+    bags = [Counter(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())) for _, text in rows]
+    columns = {term: at for at, term in enumerate(set().union(*bags))}
+    tf = np.zeros((len(rows), len(columns)))
+    for row, bag in zip(tf, bags):
+        row[[columns[term] for term in bag]] = [1 + math.log(uses) for uses in bag.values()]
+    distinct = {(text or "", labels[key]): at for at, (key, text) in enumerate(rows) if key in labels}
+    examples, truth = np.array(list(distinct.values())), np.array([label for _, label in distinct])
+    folds = np.array([xxhash.xxh64_intdigest(text.encode(), 42) for text, _ in distinct], "u8").view("i8") % 5
+    idf = 1 + np.log((1 + len(rows)) / (1 + np.where(tf[examples].any(0), (tf > 0).sum(0), 1)))
+
+    def search(used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        holds, prior = tf[examples[used]] > 0, (truth[used].sum() + 1) / (used.sum() + 2)
+        excess = ((truth[used] @ holds + 2 * prior) / (holds.sum(0) + 2) - prior).clip(0) / (1 - prior)
+        vectors = tf * idf * (0.002 + excess**4)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-12)
+        cosines = vectors @ vectors[examples[used]].T
+        nearest = (-cosines).argsort(axis=1)[:, :count]
+        cosines = np.take_along_axis(cosines, nearest, 1)
+        return (cosines * truth[used][nearest]).sum(1) / (cosines.sum(1) + 1), cosines
+
+    unseen = np.array([search(folds != fold)[0] for fold in range(5)])[folds, examples]
+    (intercept, slope), (votes, cosines) = platt_scaling(unseen, truth, np.ones(len(truth))), search(folds >= 0)
+    scores = 1 / (1 + np.exp(-intercept - slope * votes))
+    return {key: [score, *own[own > 0]] for (key, _), score, own in zip(rows, scores, cosines) if key is not None}
+
+
+def test_scores_and_evidence_on_odd_rows_equal_a_dense_search(spark):
     toxic = [(key, f"{prose(key, 30)} {INSULTS[key % 3]} {INSULTS[key % 2]}") for key in range(45)]
-    clean = [(key, prose(key, 30)) for key in range(100, 200)]
-    rows = [*toxic, *clean, *ODD_ROWS, (300, f"{LONG_TEXT} GROX! grox, flurp")]
-    labels = [*[(key, 1) for key, _ in toxic], *[(key, 0) for key, _ in clean]]
-    labels += [(9000, 0), (9003, None), (None, 1), (0, 1)]
+    clean = [(key, prose(key, 30)) for key in range(100, 200)] + [(200, prose(100, 30))]
+    rows = [*toxic, *clean, toxic[0], *ODD_ROWS, (300, f"{LONG_TEXT} GROX! grox, flurp")]
+    known = {**{key: 1 for key, _ in toxic}, **{key: 0 for key, _ in clean}, 9000: 0}
+    labels = [*known.items(), (9003, None), (None, 1), (0, 1)]
     scored = score_toxicity(documents(spark, rows), frame(spark, LABELS, labels), neighbours=5).collect()
     found = {row.doc_id: row for row in scored}
+    for key, expected in dense_search(rows, known, 5).items():
+        assert [found[key].score, *[near.cosine for near in found[key].neighbours]] == pytest.approx(expected)
+        assert all(near.label == known[near.doc_id] for near in found[key].neighbours)
+    assert all(found[key].neighbours[0].doc_id == key for key in [*range(45), *range(100, 200)])
+    assert found[9000][1:] == found[9001][1:] and found[9000].neighbours == []
     assert len(scored) == len(rows) and {row.doc_id for row in scored if row.score > 0.1} == {*range(45), 300}
-    assert found[9000][1:] == found[9001][1:] == found[9008][1:] and found[9000].neighbours == []
     assert found[300].score > 0.9 and found[300].terms == ["flurp", "grox"]
 
-    bags = {key: Counter({term: (text or "").lower().count(term) for term in INSULTS}) for key, text in rows}
-    holders = Counter(term for bag in bags.values() for term in +bag)
 
-    def vector(key):
-        idf = {term: 1 + math.log((1 + len(rows)) / (1 + holders[term])) for term in INSULTS}
-        weights = np.array([(1 + math.log(uses)) * idf[term] if uses else 0 for term, uses in bags[key].items()])
-        return weights / np.linalg.norm(weights)
-
-    nearest = sorted((vector(300) @ vector(key) for key, _ in toxic), reverse=True)[:5]
-    assert [neighbour.cosine for neighbour in found[300].neighbours] == pytest.approx(nearest)
-    assert [vector(300) @ vector(neighbour.doc_id) for neighbour in found[300].neighbours] == pytest.approx(nearest)
+@pytest.mark.parametrize("bound, indexed", [({}, 200), ({"examples_per_label": 20}, 40), ({"bytes_per_label": 1}, 2)])
+def test_texts_with_a_shared_header_are_all_examples_within_the_bounds(spark, bound, indexed):
+    rows = [(key, f"{prose(0, 100)} own{key}") for key in range(200)]
+    scored = score_toxicity(documents(spark, rows), frame(spark, LABELS, [(key, key % 2) for key, _ in rows]), **bound)
+    assert len({near.doc_id for row in scored.collect() for near in row.neighbours}) == indexed
 
 
 @pytest.mark.parametrize("rows, labels, expected", [([(1, "grox")], [], [0.5]), ([], [(1, 1)], [])])
@@ -81,6 +110,5 @@ def test_most_held_out_documents_are_caught_and_clean_ones_left_alone(flagged):
     assert flagged[1] >= 0.8 and flagged[0] <= 0.02
 
 
-@pytest.mark.xfail(reason="300 toxic examples give a recall of about 0.85: rare terms are seen too seldom")
 def test_nine_in_ten_held_out_documents_are_caught(flagged):
     assert flagged[1] >= 0.9
