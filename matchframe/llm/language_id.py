@@ -20,8 +20,6 @@ from matchframe.operators.versions import top_per_group
 from matchframe.sources.workspace import scratch_scope
 
 UNDETERMINED = "und"
-# More values than there are written languages mean that the column holds something else.
-MAX_LANGUAGES = 10_000
 _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
 _TEMPERATURES = 2.0 ** np.arange(-2, 5, 0.5)
 # A text of this many characters counts as half evidence that it is foreign.
@@ -75,7 +73,8 @@ class LanguageIdentifier:
 
     A verdict depends on the whole text and nothing else, so repeated rows fare alike and a null id doesn't matter.
     A text that is null or has no letter is ``und``, with score 0, and rejected. If no language was learned,
-    every other text is ``und`` too, but isn't rejected.
+    every other text is ``und`` too, but isn't rejected. No other column is read, so none can clash, and an
+    empty table gives no rows.
     """
 
     languages: Sequence[str]
@@ -88,23 +87,24 @@ class LanguageIdentifier:
         examples: DataFrame,
         order: int = 4,
         documents_per_language: int = 2_500,
-        max_ngrams: int = 1_000_000,
+        max_languages: int = 10_000,
         reject_rate: float = 0.001,
     ) -> "LanguageIdentifier":
         """Learn from the rows that have a ``lang``, and a ``text`` with a letter.
 
         At most ``documents_per_language`` distinct texts are used, whole, chosen by their hash. One in five is
-        held out, to set the margin so that about ``reject_rate`` of such documents are rejected. The models keep
-        at most ``max_ngrams`` n-grams together, each language its most frequent ones.
+        held out, to set the margin so that about ``reject_rate`` of such documents are rejected. The models hold
+        every n-gram of the other four. More than ``max_languages`` values mean that ``lang`` holds something else,
+        and raise.
         """
-        if min(order, documents_per_language, max_ngrams) < 1 or not 0 <= reject_rate < 1:
+        if min(order, documents_per_language, max_languages) < 1 or not 0 <= reject_rate < 1:
             raise ValueError("the order and both bounds must be at least 1, and the rate from 0 to below 1")
         with scratch_scope():
-            languages, sample = _sample(examples, documents_per_language)
+            languages, sample = _sample(examples, documents_per_language, max_languages)
             if not languages:
                 return cls([], [], None)
             sample = settle(sample)
-            models = _train(sample.where(~F.col("held_out")), languages, order, max_ngrams)
+            models = _train(sample.where(~F.col("held_out")), languages, order)
             return cls(languages, models, _calibrate(sample.where("held_out"), languages, models, reject_rate))
 
     def identify(self, docs: DataFrame) -> DataFrame:
@@ -140,23 +140,23 @@ class LanguageIdentifier:
         return judge(letters)
 
 
-def _sample(examples: DataFrame, limit: int) -> tuple[list[str], DataFrame]:
+def _sample(examples: DataFrame, limit: int, max_languages: int) -> tuple[list[str], DataFrame]:
     """The languages, and the ``letters`` of their distinct texts with the least hashes. No other text is shuffled."""
     text = F.col("text").cast("string")
     usable = examples.where(F.isnotnull("lang") & text.rlike(r"\p{L}"))
     drawn = usable.select(F.col("lang").cast("string").alias("lang"), F.xxhash64(text).alias("draw"), "text")
     chosen = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], [F.col("draw")], limit, "place")
     ranges = settle(chosen.groupBy("lang").agg(F.min("draw").alias("first"), F.max("draw").alias("last")))
-    languages = sorted(row.lang for row in ranges.head(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    languages = sorted(row.lang for row in ranges.head(max_languages + 1))
+    if len(languages) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values")
     texts = drawn.join(F.broadcast(ranges), "lang").where(F.col("draw") <= F.col("last"))
     held_out = (F.col("draw") % 5 == 0) & (F.col("draw") != F.col("first"))
     distinct = texts.dropDuplicates(["lang", "draw"])
     return languages, distinct.select("lang", held_out.alias("held_out"), _letters(F.col("text")).alias("letters"))
 
 
-def _train(sample: DataFrame, languages: list[str], order: int, max_ngrams: int) -> list[KneserNey]:
+def _train(sample: DataFrame, languages: list[str], order: int) -> list[KneserNey]:
     def count(batches: Batches) -> Batches:
         for batch in batches:
             for language in batch["lang"].unique():
@@ -171,10 +171,8 @@ def _train(sample: DataFrame, languages: list[str], order: int, max_ngrams: int)
         return KneserNey.fit(grams, own["uses"].to_numpy())
 
     counted = map_batches(sample, count, "lang string, gram array<int>, uses bigint")
-    totals = counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
-    share = max(max_ngrams // len(languages), 1)
-    kept = top_per_group(totals, ["lang"], [F.desc("uses"), F.col("gram")], share, "place").toArrow()
-    return [fit(kept.filter(pc.equal(kept["lang"], language))) for language in languages]
+    totals = counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")).toArrow()
+    return [fit(totals.filter(pc.equal(totals["lang"], language))) for language in languages]
 
 
 def _calibrate(sample: DataFrame, languages: list[str], models: list[KneserNey], reject_rate: float) -> Calibration:

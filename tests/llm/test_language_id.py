@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from matchframe.llm import kneser_ney, queries
@@ -64,6 +65,24 @@ def test_odd_rows_get_a_verdict_and_foreign_texts_are_rejected(spark):
     assert Counter(identifier.keep(docs).collect()) == Counter(staying.collect())
 
 
+def test_verdicts_equal_textbook_models_of_every_n_gram_in_the_sample(spark):
+    examples = [(seed, prose(seed, 12, parts), lang) for lang, parts in SYLLABLES.items() for seed in range(12)]
+    identifier = LanguageIdentifier.fit(documents(spark, examples, "lang string"), order=3)
+    counts = {}
+    for lang in SYLLABLES:
+        texts = [text for _, text, own in examples if own == lang]
+        draws = np.array([xxhash.xxh64_intdigest(text.encode(), 42) for text in texts], "u8").view("i8")
+        learned = [text for text, draw in zip(texts, draws) if draw % 5 or draw == draws.min()]
+        counts[lang] = Counter(gram for text in learned for gram in trigrams(text))
+    texts = [prose(50, 5), prose(51, 5, SYLLABLES["bb"]), "bako schung"]
+    for row in identifier.identify(documents(spark, list(enumerate(texts)))).collect():
+        grams = trigrams(texts[row.doc_id])
+        bits = {lang: -np.log2([textbook_probability(counts[lang], gram) for gram in grams]).mean() for lang in counts}
+        assert (row.lang_pred, row.cross_entropy) == (min(bits, key=bits.get), pytest.approx(min(bits.values())))
+    with pytest.raises(ValueError, match="more than 1 values"):
+        LanguageIdentifier.fit(documents(spark, examples, "lang string"), max_languages=1)
+
+
 def test_of_equally_good_languages_the_first_wins(spark):
     docs = documents(spark, [(1, "same words", "zz"), (2, "same words", "yy")], "lang string")
     rows = LanguageIdentifier.fit(docs).identify(docs).collect()
