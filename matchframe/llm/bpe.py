@@ -32,12 +32,13 @@ from matchframe.llm.batches import (
     run_starts,
 )
 from matchframe.llm.frames import id_and_text, shuffle_partitions
+from matchframe.llm.split_patterns import pattern_for_jvm
 from matchframe.llm.text import matches
 
 # The split into pre-tokens that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# With too few buckets for the corpus a task forgets its words beyond this, rather than run out of memory.
-_WORDS_PER_BUCKET = 1_000_000
+# A task holds the distinct words of one bucket at a time. They can't outgrow that bucket's share of the text.
+_TEXT_BYTES_PER_BUCKET = 16 * 2**20
 # Lists of bytes or ids, one for each word that a block has in a bucket.
 _LISTS = "block binary, bucket bigint, lengths binary, items binary"
 _LAYOUT = "block binary, doc_ids array<bigint>, word_counts binary, positions binary, buckets binary"
@@ -59,14 +60,19 @@ class BytePairCodec:
     def encode(self, docs: DataFrame, buckets: int | None = None) -> DataFrame:
         """``doc_id`` and the ``ids`` of each row's whole text, without special tokens.
 
-        A null or empty text has no ids. Repeated rows and those without an id are encoded like any other.
-        Words are dealt to ``buckets``, by default one per shuffle partition. ``docs`` is read twice, for the
-        words and for their positions, and must hold the same rows in each partition both times.
+        A null or empty text has no ids. Repeated rows and those without an id are encoded like any other. No other
+        column is read, so none can clash, and an empty table gives no rows.
+
+        Words are dealt to ``buckets``, whose number by default grows with the size of the texts. ``docs`` is split
+        twice, for the words and for their positions, and must hold the same rows in each partition both times.
         """
-        buckets = buckets or shuffle_partitions(docs)
+        docs, pattern = id_and_text(docs), pattern_for_jvm(docs.sparkSession, self.pattern)
+        if not buckets:
+            text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+            buckets = max(shuffle_partitions(docs), text_bytes // _TEXT_BYTES_PER_BUCKET)
         # Sorted, the rows form the same blocks in both passes and in any retry.
-        ordered = id_and_text(docs).sortWithinPartitions("doc_id", "text")
-        split = ordered.select("doc_id", matches(F.col("text"), f"(?U){self.pattern}").alias("words"))
+        ordered = docs.sortWithinPartitions("doc_id", "text")
+        split = ordered.select("doc_id", matches(F.col("text"), pattern).alias("words"))
 
         def distinct_words(batches: Batches) -> Batches:
             return (block.words_by_bucket() for block in _blocks(batches, buckets) if len(block.words))
@@ -173,8 +179,6 @@ def _encode_words(batches: Batches, ranks: Mapping[bytes, int]) -> Batches:
     for batch in batches:
         rows = batch.to_pylist()
         for row in rows:
-            if len(known) > _WORDS_PER_BUCKET:
-                known.clear()
             words = python_values(binary_array(_unpack(row["items"], "u1"), offsets_of(_unpack(row["lengths"]))))
             for word in words:
                 if word not in known:

@@ -4,12 +4,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matchframe.llm import packing, queries
+from matchframe.llm import bpe, packing, queries
 from matchframe.llm.bpe import SPLIT_PATTERN, BytePairCodec
 from matchframe.llm.token_streams import TokenStream
 from tests.builders import frame, settings
@@ -48,6 +49,23 @@ class TestBytePairs:
         expected = [(key, tuple(encoding.encode_ordinary(text or "")), (text or "").encode()) for key, text in rows]
         assert Counter((key, tuple(ids), bytes(back)) for key, ids, back in found) == Counter(expected)
 
+    def test_every_character_is_split_as_tiktoken_splits_it(self, spark, codec, encoding):
+        characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+        # Only after a letter, a digit or white space is 's a word of its own.
+        texts = ["'s".join(characters[start : start + 4096]) + "'s" for start in range(0, len(characters), 4096)]
+        found = codec.encode(documents(spark, list(enumerate(texts))).repartition(8)).toArrow().sort_by("doc_id")
+        for text, ids in zip(texts, found["ids"].to_numpy(), strict=True):
+            assert np.array_equal(ids, encoding.encode_ordinary(text)), f"from U+{ord(text[0]):X} on"
+
+    def test_each_distinct_word_is_encoded_once(self, codec, monkeypatch):
+        words, encoded = [f" word{number}" for number in range(3000)], Counter()
+        monkeypatch.setattr(tiktoken.Encoding, "encode_ordinary", lambda _, word: encoded.update([word]) or [0])
+        docs = [pa.record_batch({"doc_id": [start], "words": [words[start:] * 2]}) for start in (0, 500, 2000)]
+        dealt = pa.Table.from_batches(block.words_by_bucket() for block in bpe._blocks(docs, 4))
+        for bucket in range(4):
+            list(bpe._encode_words(dealt.filter(dealt["bucket"].to_numpy() == bucket).to_batches(), codec.ranks))
+        assert encoded == Counter(words)
+
     @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
     def test_tables_without_words(self, spark, codec, rows):
         assert sorted(codec.encode(documents(spark, rows)).collect()) == [(key, []) for key, _ in rows]
