@@ -1,6 +1,7 @@
 """What the operators share: their view of the input, and written intermediate steps."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,21 @@ def settle(rows: DataFrame, into: Workspace | None = None) -> DataFrame:
         return (into or scratch(rows.sparkSession)).save("rows", rows)
 
 
+@contextmanager
+def bucketed(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """``rows`` written to the shared folder in buckets of ``keys``, so that no join on those shuffles them again.
+
+    Spark knows of buckets only through its catalog, where the table is listed for as long as the block lasts.
+    """
+    spark, name, buckets = rows.sparkSession, f"matchframe_step_{uuid.uuid4().hex}", shuffle_partitions(rows)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=scratch(spark).path("rows"))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def in_few_tasks(rows: DataFrame) -> DataFrame:
     """Rows that are far smaller than the corpus, such as ids, in a sixteenth of the tasks that suit its texts.
 

@@ -10,16 +10,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from matchframe.llm.frames import settle
+from matchframe.llm.frames import bucketed, settle
 from matchframe.operators.skew import lookup
 from matchframe.sources.workspace import scratch, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.85
 TOLERANCE = 1e-3
+LINKS_PER_PIECE = 100_000
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -73,25 +74,46 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where((F.col("source") != "") & (F.col("source") != F.col("target"))).distinct()
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+def propagate(
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = TOLERANCE,
+    links_per_piece: int = LINKS_PER_PIECE,
+) -> DataFrame:
     """The ``trust`` and ``distrust`` of every ``host`` that the ``seeds`` (``host``, ``verdict``) reach.
 
     Both are personalised PageRanks, scaled so that each seed starts with 1. In every step a host passes
     ``damping`` of what it last received evenly to its neighbours, until none receives more than ``tolerance``.
-    The links are joined to a written table, so adaptive execution splits those of a hub over several tasks.
+
+    The links are laid out once, in buckets by sender, with those of a hub cut into pieces of ``links_per_piece``.
+    After that only masses are shuffled, and each step writes one table of them.
     """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("damping must be from 0 to below 1, and the tolerance above 0")
+    if not (0 <= damping < 1 and tolerance > 0 and links_per_piece > 0):
+        raise ValueError("damping must be from 0 to below 1, and the tolerance and the size of a piece above 0")
     node, result = ["verdict", "host"], scratch(links.sparkSession)
     both_ways = f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source) AS (verdict, host, receiver)"
+    piece, pieces, waves = [*node, "piece"], F.ceil(F.col("degree") / links_per_piece), []
+
+    def add_wave(masses: DataFrame) -> float:
+        seen = Observation()
+        waves.append(settle(masses.observe(seen, F.max("mass").alias("most"))))
+        return seen.get["most"] or 0.0
+
     with scratch_scope():
-        edges = settle(links.selectExpr(both_ways))
+        edges = settle(links).selectExpr(both_ways)
         degrees = settle(edges.groupBy(node).agg(F.count("*").alias("degree")))
-        waves = [settle(seeds.select(node).dropna().distinct().withColumn("mass", F.lit(1.0)))]
-        while waves[-1].where(F.col("mass") > tolerance).count():
-            shares = settle(waves[-1].join(degrees, node).withColumn("mass", damping * F.col("mass") / F.col("degree")))
-            received = edges.join(shares, node).groupBy("verdict", F.col("receiver").alias("host"))
-            waves.append(settle(received.agg(F.sum("mass").alias("mass"))))
+        hubs = settle(degrees.where(pieces > 1).withColumn("pieces", pieces).drop("degree"))
+        shares = lookup(edges, degrees, ["host", "verdict"], ["receiver"]).select(
+            *node, F.pmod(F.xxhash64("receiver"), pieces).alias("piece"), "receiver", "degree"
+        )
+        with bucketed(shares, piece) as laid_out:
+            most = add_wave(seeds.select(node).dropna().distinct().withColumn("mass", F.lit(1.0)))
+            while most > tolerance:
+                each_piece = F.expr("explode(sequence(0L, coalesce(pieces, 1) - 1))")
+                sent = laid_out.join(waves[-1].join(hubs, node, "left").withColumn("piece", each_piece), piece)
+                received = sent.groupBy("verdict", F.col("receiver").alias("host"))
+                most = add_wave(received.agg(F.sum(damping * F.col("mass") / F.col("degree")).alias("mass")))
         totals = [
             F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0)).alias(name)
             for name, verdict in (("trust", ALLOW), ("distrust", BLOCK))
@@ -113,7 +135,8 @@ def filter_urls(
     that no rule fits is blocked if its host's distrust is at least ``threshold`` and greater than its trust.
 
     A URL that is null or has no ``://`` has an empty host and path, and is allowed. Null html has no links,
-    and long html is read whole. Repeated rows and those without an id are judged like any other.
+    and long html is read whole. Repeated rows and those without an id are judged like any other. No other column
+    is read, so none can clash, and an empty table gives no rows.
     """
     ruled = settle(apply_rules(pages, rules))
     majority = [F.when(2 * F.count_if(F.col("verdict") == side) > F.count("*"), side) for side in (ALLOW, BLOCK)]

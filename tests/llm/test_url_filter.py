@@ -1,12 +1,16 @@
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from matchframe.llm import queries
 from matchframe.llm.url_filter import ALLOW, BLOCK, UrlRule, apply_rules, filter_urls, host_links, propagate
-from tests.builders import frame
+from tests.builders import frame, settings
 from tests.llm.corpus import LONG_TEXT, runs_no_python, with_clashing_columns
+from tests.work import measured_work
 
 # Made-up addresses, each with the host, path, rule and verdict that it must get.
 RULED = {
@@ -59,6 +63,26 @@ def test_standing_solves_the_page_rank_equations(spark):
         assert found[:, column] == pytest.approx(solved, abs=0.002)
 
 
+def test_a_million_links_with_a_hub_are_shuffled_only_to_be_laid_out(spark, tmp_path):
+    hosts, random = 20_000, np.random.default_rng(1)
+    to_hub = np.arange(1, hosts) * hosts
+    sources, targets = np.divmod(np.union1d(random.integers(hosts**2, size=1_000_000), to_hub), hosts)
+    pq.write_table(pa.table({"source": sources.astype(str), "target": targets.astype(str)}), tmp_path / "links.parquet")
+    seeds = frame(spark, "host string, verdict string", [("7", ALLOW), ("0", BLOCK)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured_work(spark) as work:
+        standing = propagate(spark.read.parquet(str(tmp_path)), seeds, tolerance=1e-3, links_per_piece=2000)
+    found = np.array(sorted(standing.selectExpr("int(host)", "trust", "distrust").collect()))
+
+    ends = [(sources, targets), (targets, sources)]
+    waves = [[(np.arange(hosts) == seed).astype(float) for seed in (7, 0)]]
+    while np.max(waves[-1]) > 1e-3:
+        shares = [0.85 * mass[senders] / np.bincount(senders)[senders] for mass, (senders, _) in zip(waves[-1], ends)]
+        waves.append([np.bincount(receivers, share, hosts) for share, (_, receivers) in zip(shares, ends)])
+    assert len(waves) > 15 and np.allclose(found[:, 1:], np.sum(waves, axis=0).T, rtol=1e-9, atol=0)
+    # Each link is used in both directions, and shuffled to meet its sender's degree and into its bucket.
+    assert work.rows_shuffled < 2 * len(sources) * (2 + len(waves) / 4)
+
+
 def test_hosts_that_link_to_blocked_ones_go_unless_they_are_trusted_more(spark, as_if_huge):
     rows = [
         (1, "http://spam.test/", '<a href="http://victim.test/">'),
@@ -84,3 +108,14 @@ def test_the_query_gives_every_page_a_verdict(spark, small_dir):
     assert len(rows) == queries.read_corpus(spark, small_dir, "pages").count()
     assert {row.verdict for row in rows} == {ALLOW, BLOCK}
     assert all(row.verdict == verdicts[row.rule] for row in rows if row.rule)
+
+    urls = dict(queries.read_corpus(spark, small_dir, "pages").select("page_id", "url").collect())
+    for row in rows:
+        host, path = re.match("([^/?#]*)([^?#]*)", urls[row.page_id].partition("://")[2]).groups()
+        fitting = [
+            rule.name
+            for rule in queries.URL_RULES
+            if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        assert row[1:4] == (host.lower(), path, max(fitting, key=len, default=None))
+        assert row.rule or (row.verdict == BLOCK) == (row.distrust >= 0.1 and row.distrust > row.trust)
