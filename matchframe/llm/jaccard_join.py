@@ -8,6 +8,10 @@
 A cell may hold a third of the corpus, so its pairs are never listed. A first sweep compares its members with
 their most typical one. Later sweeps compare only members that are still outside the cell's largest group, tile
 by tile, and verify a growing number of their nearest candidates. They end when no candidate is left untried.
+
+Pages that share a template but don't link would all stay outsiders. So in a crowded cell, each member's shingles
+that occur outside its own group are counted first. That count bounds its overlap with any partner, and with it the
+partner's size: its *reach*. Members that reach nobody leave the cell, and no pair out of reach is verified.
 """
 
 from dataclasses import dataclass
@@ -20,11 +24,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchframe.functions.documents import LOSSLESS_JSON
 from matchframe.llm.batches import Batches, bytes_and_offsets, map_batches, slice_sized_batches, slices
 from matchframe.llm.components import connected_components
-from matchframe.llm.frames import id_and_text, in_few_tasks, settle, settle_ids
+from matchframe.llm.frames import id_and_text, settle, settle_ids
 from matchframe.llm.parity_sketch import BAND_BITS, Similarity
-from matchframe.operators.skew import one_in
+from matchframe.operators.skew import lookup, one_in
 from matchframe.operators.versions import top_per_group
 from matchframe.sources.workspace import scratch, scratch_scope
 
@@ -38,6 +43,9 @@ _FREQUENCY_STRIDE = 32
 _MOST_FREQUENT = 250_000
 _FIRST_CANDIDATES = 32
 _EARLIER_CELLS = 8
+# A cell is crowded from so many outsiders on. In others, comparing them costs less than counting their shingles.
+_CROWD = 64
+_ANY_SIZE = 2**62
 
 
 def near_duplicate_groups(
@@ -48,7 +56,8 @@ def near_duplicate_groups(
     Words are split at ASCII white space, with A to Z lower-cased. A text with fewer than ``shingle_words`` is
     one shingle. Two documents link if the Jaccard index of their whole shingle sets is ``threshold`` or more.
     A null, empty or blank text has no shingles and links with nothing. So does a row without an id, whose
-    component is null. Rows with the same id are one node with the links of all their texts.
+    component is null. Rows with the same id are one node with the links of all their texts. No other column is
+    read, so none can clash, and an empty table gives no rows.
 
     A task compares about ``tile_side`` sketches with as many others at a time. ``docs`` is read several times.
     """
@@ -70,13 +79,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of :func:`near_duplicate_groups`, that with the least id, with all its columns.
 
-    Of several rows with that id, the one whose text sorts first stays. Rows without an id all stay.
+    Of several rows with that id, the first by text and then by its other columns stays, even if they have no words.
+    Rows without an id all stay.
     """
     groups = near_duplicate_groups(docs, threshold, shingle_words)
     followers = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     rows = docs.where(F.isnotnull("doc_id")).join(followers, "doc_id", "left_anti")
     boxed = rows.select("doc_id", F.struct("*").alias("row"))
-    firsts = top_per_group(boxed, ["doc_id"], [F.asc_nulls_last("row.text")], 1, "place").select("row.*")
+    order = [F.asc_nulls_last("row.text"), F.to_json(F.col("row").dropFields("text"), LOSSLESS_JSON)]
+    firsts = top_per_group(boxed, ["doc_id"], order, 1, "place").select("row.*")
     return docs.where(F.isnull("doc_id")).unionByName(firsts)
 
 
@@ -94,6 +105,7 @@ def _link(docs: DataFrame, sketches: DataFrame, similarity: Similarity, tile_sid
     spokes = _compare_sketches(_tiles(_around_hubs(members), sketches, tile_side), similarity, 2 * tile_side)
     groups = connected_components(_verify(spokes, texts, similarity).union(settle_ids(copies)))
     candidates = min(_FIRST_CANDIDATES, max(tile_side // 4, 1))
+    members = _within_reach(members, groups, texts, sketches, similarity)
     while True:
         tiles = _tiles(_around_outsiders(members, groups), sketches, tile_side)
         pairs = settle(_compare_sketches(tiles, similarity, candidates))
@@ -204,21 +216,76 @@ def _around_hubs(members: DataFrame) -> DataFrame:
     hub = F.max_by("doc_id", F.struct("shared", F.bitwise_not("doc_id")))
     cells = members.groupBy(_CELL).agg(hub.alias("hub"), F.count("*").alias("size")).where(F.col("size") > 1)
     roles = {"component_id": F.col("doc_id"), "is_probe": F.col("doc_id") == F.col("hub"), "probes": F.lit(1)}
+    roles["reach"] = F.lit(_ANY_SIZE)
     # Each cell has a hub of its own, so no earlier cell can stand in for it.
     return members.join(settle_ids(cells), _CELL).withColumns({**roles, "earlier": F.slice("earlier", 1, 0)})
 
 
+def _in_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return members.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
+def _within_reach(
+    members: DataFrame, groups: DataFrame, texts: DataFrame, sketches: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The members that may link with another group of their cell, each with the ``reach`` of its partners' sizes.
+
+    Of two that link, the smaller one reaches at least its own size. Those that do are marked ``reaches_peers``.
+    """
+    placed = settle_ids(_in_groups(members, groups))
+    parts = placed.groupBy(*_CELL, "component_id").count()
+    outsiders = (F.sum("count") - F.max("count")).alias("outsiders")
+    cells = settle_ids(parts.groupBy(_CELL).agg(outsiders).where("outsiders > 0"))
+    is_crowded = F.col("outsiders") >= _CROWD
+    sparse, crowd = (placed.join(cells.where(wanted), _CELL, "left_semi") for wanted in (~is_crowded, is_crowded))
+    sparse = sparse.select(*members.columns, F.lit(_ANY_SIZE).alias("reach"), F.lit(True).alias("reaches_peers"))
+    if cells.where(is_crowded).isEmpty():
+        return settle_ids(sparse)
+
+    # An id may have several texts. Their least size and all their shared shingles give a bound that holds for each.
+    sizes = sketches.groupBy("doc_id").agg(F.min("n_shingles").alias("size"))
+    shared = _shared_shingles(texts.join(crowd.select("doc_id", "component_id").distinct(), "doc_id"), similarity)
+    reach = similarity.largest_partner(F.col("size"), F.col("count")).alias("reach")
+    crowd = settle_ids(crowd.join(shared.join(sizes, "doc_id").select("doc_id", "size", reach), "doc_id"))
+    limits = settle_ids(crowd.groupBy(_CELL).agg(F.min("size").alias("smallest"), F.max("reach").alias("furthest")))
+    hopeful = crowd.join(limits, _CELL).where("reach >= smallest AND size <= furthest")
+    return settle_ids(sparse.union(hopeful.selectExpr(*members.columns, "reach", "reach >= size")))
+
+
+def _shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``doc_id`` that has any, the ``count`` of its shingles that also occur under another ``component_id``."""
+
+    def spell_out(batches: Batches) -> Batches:
+        for batch in slices(batches, "text"):
+            sets = similarity.shingle_sets(batch["text"])
+            owners = batch.drop_columns("text").take(np.repeat(np.arange(len(batch)), [len(own) for own in sets]))
+            yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+    schema = "doc_id bigint, component_id bigint, shingle bigint"
+    held = settle(map_batches(texts.select("doc_id", "component_id", "text"), spell_out, schema))
+    spread = held.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_shared"))
+    shared = settle(spread.where("is_shared"))
+    return lookup(held, shared, ["shingle"], ["doc_id"]).where("is_shared").groupBy("doc_id").count()
+
+
 def _around_outsiders(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of cells that span several groups, where the probes are those outside the largest."""
-    placed = members.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    parts = placed.groupBy(*_CELL, "component_id").agg(F.count("*").alias("part"))
+    """The members of cells that may still link two groups.
+
+    Every such link has an end outside the cell's largest group, and an end that reaches its peers. The probes are
+    whichever of these two kinds the cell has fewer of.
+    """
+    placed = _in_groups(members, groups)
+    parts = placed.groupBy(*_CELL, "component_id").agg(
+        F.count("*").alias("part"), F.count_if("reaches_peers").alias("reaching")
+    )
     cells = parts.groupBy(_CELL).agg(
         F.max_by("component_id", F.struct("part", "component_id")).alias("largest"),
         F.sum("part").alias("size"),
-        (F.sum("part") - F.max("part")).alias("probes"),
+        F.sum("reaching").alias("reaching"),
+        F.least(F.sum("part") - F.max("part"), F.sum("reaching")).alias("probes"),
     )
     divided = placed.join(settle_ids(cells.where(F.col("probes") > 0)), _CELL)
-    return divided.withColumn("is_probe", F.col("component_id") != F.col("largest"))
+    return divided.withColumn("is_probe", F.expr("if(probes = reaching, reaches_peers, component_id <> largest)"))
 
 
 def _tiles(members: DataFrame, sketches: DataFrame, tile_side: int) -> DataFrame:
@@ -234,7 +301,7 @@ def _tiles(members: DataFrame, sketches: DataFrame, tile_side: int) -> DataFrame
     as_member = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: place(row, own_column, False))
     as_probe = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: place(own_row, column, True))
     places = F.when(F.col("is_probe"), F.concat(as_member, as_probe)).otherwise(as_member)
-    entry = F.struct("doc_id", "component_id", "n_shingles", "probing", "is_probe", "earlier", "parity")
+    entry = F.struct("doc_id", "component_id", "n_shingles", "reach", "probing", "is_probe", "earlier", "parity")
     dealt = members.join(sketches, ["doc_id", "band"]).select("*", F.inline(places))
     return dealt.groupBy(*_CELL, "tile_row", "tile_column").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
@@ -249,9 +316,9 @@ def _compare_sketches(tiles: DataFrame, similarity: Similarity, candidates: int)
     def compare(batches: Batches) -> Batches:
         for batch in batches:
             entries = batch["entries"].flatten()
-            ids, groups, sizes, probing, is_probe, earlier = (
+            ids, groups, sizes, reaches, probing, is_probe, earlier = (
                 entries.field(name).to_numpy(zero_copy_only=False)
-                for name in ("doc_id", "component_id", "n_shingles", "probing", "is_probe", "earlier")
+                for name in ("doc_id", "component_id", "n_shingles", "reach", "probing", "is_probe", "earlier")
             )
             parity, parity_offsets = bytes_and_offsets(entries.field("parity"))
             found = []
@@ -263,6 +330,7 @@ def _compare_sketches(tiles: DataFrame, similarity: Similarity, candidates: int)
                     distances = np.bitwise_count(their_bits ^ bits[probe - start]).sum(axis=1, dtype=np.int64)
                     at_least = np.maximum(distances, abs(their_sizes - sizes[probe]))
                     possible = at_least <= similarity.widest_difference(their_sizes + sizes[probe])
+                    possible &= (their_sizes <= reaches[probe]) & (sizes[probe] <= reaches[others])
                     near = np.flatnonzero(possible & (their_groups != groups[probe]))
                     if len(near):
                         met_in, rows = set(earlier[probe]), others[near]
@@ -277,7 +345,7 @@ def _compare_sketches(tiles: DataFrame, similarity: Similarity, candidates: int)
                 yield pa.record_batch([*cell, *columns], [*_CELL, "probe", "other", "has_more"])
 
     schema = "band bigint, leader bigint, probe bigint, other bigint, has_more boolean"
-    return map_batches(in_few_tasks(tiles), compare, schema)
+    return map_batches(tiles, compare, schema)
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -294,4 +362,4 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
     ends = pairs.select(F.least("probe", "other").alias("low"), F.greatest("probe", "other").alias("high")).distinct()
     both = ends.join(texts.toDF("low", "low_text"), "low").join(texts.toDF("high", "high_text"), "high")
-    return settle(map_batches(in_few_tasks(both), verify, "high bigint, low bigint"))
+    return settle(map_batches(both, verify, "high bigint, low bigint"))

@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from matchframe.llm.batches import python_values, run_starts
 
@@ -62,6 +64,11 @@ class Similarity:
         part, whole = self.threshold.as_integer_ratio()
         return sizes * (whole - part) // (whole + part)
 
+    def largest_partner(self, size: Column, shared: Column) -> Column:
+        """How large a similar set can be, if a set of this size has no more than ``shared`` shingles in common."""
+        part, whole = self.threshold.as_integer_ratio()
+        return F.call_function("div", shared * (whole + part), F.lit(part)) - size
+
     def bands(self, size: int) -> range:
         """The bands in which a set of this size may find a partner. The last is its own."""
         lowest, own = (max(_LOWEST_BAND, (n - 1).bit_length()) for n in (math.ceil(self.threshold * size), size))

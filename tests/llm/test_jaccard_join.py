@@ -69,6 +69,52 @@ def test_a_hot_group_cut_into_many_tiles_loses_no_link(spark):
     assert Counter(map(tuple, groups.collect())) == brute_force(rows, 0.6, 3)
 
 
+@pytest.fixture
+def pair_counts(monkeypatch) -> Counter:
+    """How many sketches the join deals to tiles, and how many pairs it verifies."""
+    counts, compare, verify = Counter(), jaccard_join._compare_sketches, jaccard_join._verify
+
+    def counting_compare(tiles, *rest):
+        counts["dealt"] += tiles.selectExpr("explode(entries)").count()
+        counts["probes"] += tiles.selectExpr("inline(entries)").where("probing AND reach < 1e9").count()
+        return compare(tiles, *rest)
+
+    def counting_verify(pairs, *rest):
+        counts["verified"] += pairs.count()
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_compare_sketches", counting_compare)
+    monkeypatch.setattr(jaccard_join, "_verify", counting_verify)
+    return counts
+
+
+def test_pages_that_only_share_a_template_take_linear_work(spark, pair_counts):
+    # Any two of these have a Jaccard index of 0.72, but for each page and its twin.
+    pages = [f"{numbered(0, 104)} {numbered(1000 * page, 1000 * page + 18)}" for page in range(1, 1001)]
+    rows = list(enumerate(f"{page} {ending}" for page in pages for ending in ("yes", "no")))
+    groups = jaccard_join.near_duplicate_groups(documents(spark, rows))
+    assert sorted(groups.collect()) == [(key, 119, key - key % 2) for key, _ in rows]
+    assert pair_counts["probes"] == 0 and max(pair_counts["dealt"], pair_counts["verified"]) < 10 * len(rows)
+
+
+def test_a_crowded_cell_keeps_the_links_at_the_edge_of_reach(spark):
+    # Pages link if they have 33 own words between them. Some also share a second passage, or their id.
+    chooser, template = random.Random(4), numbered(0, 104)
+    sizes = [14, 16, 17, *chooser.choices(range(19, 24), k=200)]
+    texts = [f"{template} {numbered(1000 * at, 1000 * at + size)}" for at, size in enumerate(sizes, start=1)]
+    texts += [f"{template} {numbered(500, 520)} {numbered(-50 * at, 20 + at // 3 - 50 * at)}" for at in range(1, 6)]
+    rows = list(zip(chooser.sample(range(10**6), len(texts)), texts))
+    rows.append((rows[50][0], f"{template} {numbered(700, 730)}"))
+    groups = jaccard_join.near_duplicate_groups(documents(spark, rows), tile_side=64)
+    assert Counter(map(tuple, groups.collect())) == brute_force(rows)
+
+
+def test_of_rows_that_differ_only_in_other_columns_the_same_one_stays(spark):
+    rows = [(1, "same", source) for source in "dbac"] + [(2, None, "b"), (2, None, "a"), (None, "same", "z")]
+    docs = frame(spark, "doc_id bigint, text string, source string", rows).repartition(3)
+    assert set(jaccard_join.drop_near_duplicates(docs).collect()) == {(1, "same", "a"), (2, None, "a"), rows[-1]}
+
+
 def test_the_query_equals_its_definition(spark, small_dir):
     expected = duckdb_over_corpus(small_dir).sql(definitions.NEAR_DUPLICATE_GROUPS).to_arrow_table()
     assert len(set(expected["component_id"].to_pylist())) < len(expected)
