@@ -7,39 +7,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from matchframe.llm.frames import setting
+from matchframe.llm.frames import bounded_batches
 
 Batches = Iterator[pa.RecordBatch]
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 16 * 2**20
 SLICE_BYTES = 2 * 2**20
 
 
-def _batch_bytes(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
-
-
-def bound_batches(spark: SparkSession) -> None:
-    """Lower the session's size of Arrow batches to :data:`BATCH_BYTES`; no result depends on it.
-
-    The default suits narrow rows. Documents take several times their size while they are worked on.
-    """
-    if _batch_bytes(spark) > BATCH_BYTES:
-        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
-
-
 def slice_sized_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Batches of :data:`SLICE_BYTES` for the actions in a block. Work done in :func:`slices` needs no larger ones."""
-    return setting(spark, BATCH_SETTING, str(min(_batch_bytes(spark), SLICE_BYTES)))
-
-
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` over batches of bounded size."""
-    bound_batches(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return bounded_batches(spark, SLICE_BYTES)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Batches:

@@ -26,7 +26,6 @@ from matchframe.llm.batches import (
     binary_array,
     bytes_and_offsets,
     concatenate_runs,
-    map_batches,
     offsets_of,
     python_values,
     run_starts,
@@ -65,6 +64,7 @@ class BytePairCodec:
 
         Words are dealt to ``buckets``, whose number by default grows with the size of the texts. ``docs`` is split
         twice, for the words and for their positions, and must hold the same rows in each partition both times.
+        A block is one Arrow batch, so with little memory run the action within :func:`frames.bounded_batches`.
         """
         docs, pattern = id_and_text(docs), pattern_for_jvm(docs.sparkSession, self.pattern)
         if not buckets:
@@ -83,10 +83,10 @@ class BytePairCodec:
         def encode_bucket(batches: Batches) -> Batches:
             return _encode_words(batches, self.ranks)
 
-        encoded = map_batches(split, distinct_words, _LISTS).groupBy("bucket").applyInArrow(encode_bucket, _LISTS)
+        encoded = split.mapInArrow(distinct_words, _LISTS).groupBy("bucket").applyInArrow(encode_bucket, _LISTS)
         answers = encoded.groupBy("block").agg(F.collect_list(F.struct("bucket", "lengths", "items")).alias("answers"))
-        answered = map_batches(split, positions, _LAYOUT).join(answers.hint("merge"), "block", "left")
-        return map_batches(answered, _reassemble, "doc_id bigint, ids array<int>")
+        answered = split.mapInArrow(positions, _LAYOUT).join(answers.hint("merge"), "block", "left")
+        return answered.mapInArrow(_reassemble, "doc_id bigint, ids array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that a list of ids stands for; null if the list is null or holds an id that no token has.

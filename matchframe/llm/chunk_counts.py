@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.llm.batches import Batches, map_batches, offsets_of
+from matchframe.llm.batches import Batches, offsets_of
 from matchframe.llm.frames import setting, settle
 from matchframe.sources.workspace import scratch, scratch_scope
 
@@ -48,7 +48,7 @@ def count_terms(docs: DataFrame, min_documents: int) -> DataFrame:
             for totals in _totals(batches, min_documents):
                 yield from _in_pieces(work(totals))
 
-        return map_batches(tallies.repartition("word").sortWithinPartitions("word"), stream, _TALLIES)
+        return tallies.repartition("word").sortWithinPartitions("word").mapInArrow(stream, _TALLIES)
 
     def by_term(chunks: pa.RecordBatch) -> pa.RecordBatch:
         return _added_up(_joined_to_terms(chunks), min_documents)
@@ -58,7 +58,7 @@ def count_terms(docs: DataFrame, min_documents: int) -> DataFrame:
 
     result = scratch(docs.sparkSession)
     with scratch_scope(), setting(docs.sparkSession, _ROWS_SETTING, str(_TALLIES_PER_BATCH)):
-        chunks = map_batches(docs.select("doc_id", "text", "lang", "source"), count_chunks, _TALLIES)
+        chunks = docs.select("doc_id", "text", "lang", "source").mapInArrow(count_chunks, _TALLIES)
         terms = settle(per_word(chunks, by_term))
         return settle(per_word(terms, common).select(F.col("word").alias("term"), "lang", "sources", "uses"), result)
 

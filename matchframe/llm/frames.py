@@ -2,13 +2,15 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.sources.workspace import Workspace, scratch
 
+BATCH_BYTES = 16 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -39,12 +41,21 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def bounded_batches(spark: SparkSession, size: int = BATCH_BYTES) -> AbstractContextManager[None]:
+    """Arrow batches of at most ``size`` bytes for the actions in a block; no result depends on it.
+
+    Spark's default suits narrow rows. Documents take several times their size while they are worked on.
+    """
+    in_session = spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
+    return setting(spark, _BATCH_SETTING, str(min(in_session, size)))
+
+
 def settle(rows: DataFrame, into: Workspace | None = None) -> DataFrame:
     """Write a step's result to the shared folder, where it outlives any executor, and read it from there.
 
     Nothing needs the step's shuffle files after that, so Spark is told to free them at once.
     """
-    with setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+    with setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"), bounded_batches(rows.sparkSession):
         return (into or scratch(rows.sparkSession)).save("rows", rows)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.functions.documents import LOSSLESS_JSON
-from matchframe.llm.batches import Batches, bytes_and_offsets, map_batches, slice_sized_batches, slices
+from matchframe.llm.batches import Batches, bytes_and_offsets, slice_sized_batches, slices
 from matchframe.llm.components import connected_components
 from matchframe.llm.frames import id_and_text, settle, settle_ids
 from matchframe.llm.parity_sketch import BAND_BITS, Similarity
@@ -133,7 +133,7 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch([batch["doc_id"].take(owners), *columns], names)
 
     schema = "doc_id bigint, n_shingles bigint, digest binary, band bigint, is_own_band boolean, parity binary"
-    return map_batches(docs, sketch, schema)
+    return docs.mapInArrow(sketch, schema)
 
 
 @dataclass(frozen=True)
@@ -160,7 +160,7 @@ def _estimate_frequencies(docs: DataFrame, similarity: Similarity) -> _Frequenci
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(own) for own in keys])
             yield pa.record_batch({"key": np.concatenate(keys), "doc_id": ids})
 
-    seen = map_batches(docs.where(one_in(_FREQUENCY_STRIDE, ["doc_id"])), segments, "key bigint, doc_id bigint")
+    seen = docs.where(one_in(_FREQUENCY_STRIDE, ["doc_id"])).mapInArrow(segments, "key bigint, doc_id bigint")
     counted = seen.groupBy("key").agg(F.count("*").alias("seen"), F.min("doc_id").alias("leader"))
     top = counted.where(F.col("seen") >= 3).orderBy(F.desc("seen"), "key").limit(_MOST_FREQUENT)
     # An entry past every key saves lookups a test of the bounds.
@@ -195,7 +195,7 @@ def _pigeonhole_join(docs: DataFrame, similarity: Similarity, frequencies: _Freq
             yield pa.record_batch({"key": salted, "doc_id": ids, "leader": pa.array(leaders, mask=counts == 0)})
 
     same_key = Window.partitionBy("key")
-    offers = map_batches(docs, offer, "key bigint, doc_id bigint, leader bigint")
+    offers = docs.mapInArrow(offer, "key bigint, doc_id bigint, leader bigint")
     met = offers.withColumns({"first": F.min("doc_id").over(same_key), "holders": F.count("*").over(same_key)})
     band, leader = F.col("key").bitwiseAND(2**BAND_BITS - 1), F.coalesce("leader", "first")
     return (
@@ -262,7 +262,7 @@ def _shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
     schema = "doc_id bigint, component_id bigint, shingle bigint"
-    held = settle(map_batches(texts.select("doc_id", "component_id", "text"), spell_out, schema))
+    held = settle(texts.select("doc_id", "component_id", "text").mapInArrow(spell_out, schema))
     spread = held.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_shared"))
     shared = settle(spread.where("is_shared"))
     return lookup(held, shared, ["shingle"], ["doc_id"]).where("is_shared").groupBy("doc_id").count()
@@ -345,7 +345,7 @@ def _compare_sketches(tiles: DataFrame, similarity: Similarity, candidates: int)
                 yield pa.record_batch([*cell, *columns], [*_CELL, "probe", "other", "has_more"])
 
     schema = "band bigint, leader bigint, probe bigint, other bigint, has_more boolean"
-    return map_batches(tiles, compare, schema)
+    return tiles.mapInArrow(compare, schema)
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -362,4 +362,4 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
     ends = pairs.select(F.least("probe", "other").alias("low"), F.greatest("probe", "other").alias("high")).distinct()
     both = ends.join(texts.toDF("low", "low_text"), "low").join(texts.toDF("high", "high_text"), "high")
-    return settle(map_batches(both, verify, "high bigint, low bigint"))
+    return settle(both.mapInArrow(verify, "high bigint, low bigint"))

@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.llm.batches import Batches, bound_batches, map_batches, python_values
-from matchframe.llm.frames import id_and_text, settle
+from matchframe.llm.batches import Batches, python_values
+from matchframe.llm.frames import bounded_batches, id_and_text, settle
 from matchframe.llm.kneser_ney import KneserNey, chunks, cross_entropies
 from matchframe.operators.versions import top_per_group
 from matchframe.sources.workspace import scratch_scope
@@ -99,7 +99,7 @@ class LanguageIdentifier:
         """
         if min(order, documents_per_language, max_languages) < 1 or not 0 <= reject_rate < 1:
             raise ValueError("the order and both bounds must be at least 1, and the rate from 0 to below 1")
-        with scratch_scope():
+        with scratch_scope(), bounded_batches(examples.sparkSession):
             languages, sample = _sample(examples, documents_per_language, max_languages)
             if not languages:
                 return cls([], [], None)
@@ -109,12 +109,10 @@ class LanguageIdentifier:
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the best ``lang_pred``, its probability ``score``, ``cross_entropy``, ``rejected``."""
-        bound_batches(docs.sparkSession)
         return id_and_text(docs).select("doc_id", self._verdict().alias("verdict")).select("doc_id", "verdict.*")
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that aren't rejected, with all their columns as they were."""
-        bound_batches(docs.sparkSession)
         return docs.where(~self._verdict()["rejected"])
 
     def _verdict(self) -> Column:
@@ -170,7 +168,7 @@ def _train(sample: DataFrame, languages: list[str], order: int) -> list[KneserNe
         grams = pc.list_flatten(own["gram"]).to_numpy().astype(np.uint32).reshape(-1, order)
         return KneserNey.fit(grams, own["uses"].to_numpy())
 
-    counted = map_batches(sample, count, "lang string, gram array<int>, uses bigint")
+    counted = sample.mapInArrow(count, "lang string, gram array<int>, uses bigint")
     totals = counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")).toArrow()
     return [fit(totals.filter(pc.equal(totals["lang"], language))) for language in languages]
 

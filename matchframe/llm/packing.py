@@ -16,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.llm.batches import BATCH_SETTING, Batches, map_batches
-from matchframe.llm.frames import setting, settle
+from matchframe.llm.batches import Batches
+from matchframe.llm.frames import bounded_batches, settle
 from matchframe.llm.token_streams import ID_TYPE, TokenStream
 
 CAPACITY = 1024
@@ -149,9 +149,9 @@ def pack(
     if tokens:
         placed = tokens.tokenize(docs, pack_partition, _SCHEMA)
     else:
-        placed = map_batches(docs.select("doc_id", "ids"), pack_partition, _SCHEMA)
+        placed = docs.select("doc_id", "ids").mapInArrow(pack_partition, _SCHEMA)
     # Written once, the placement can't change when a task is run again on rows in another order.
-    with setting(docs.sparkSession, BATCH_SETTING, str(_BATCH_BYTES)):
+    with bounded_batches(docs.sparkSession, _BATCH_BYTES):
         placed = settle(placed)
     merged = placed.where(F.isnull("sequence_id")).groupBy("merge_group").applyInArrow(merge_leftovers, _SCHEMA)
     return placed.where(F.isnotnull("sequence_id")).union(merged).select(PIECE_COLUMNS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchframe.llm import jaccard_join, packing
 from matchframe.llm.batches import python_values
 from matchframe.llm.bpe import BytePairCodec
+from matchframe.llm.frames import settle
 from matchframe.llm.language_id import LanguageIdentifier
 from matchframe.llm.quality_classifier import score_quality
 from matchframe.llm.quality_rules import RULES, Cascade
@@ -109,12 +110,13 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         return pa.array([hashlib.sha256(ids.astype(ID_TYPE)).hexdigest() for ids in python_values(lists)])
 
     codec = BytePairCodec.load(vocabulary_path(RANKS_FILE, tokenizer_dir))
-    return codec.encode(read_corpus(spark, data_dir)).select(
+    digests = codec.encode(read_corpus(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         ids_sha256("ids").alias("ids_sha256"),
         F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+    return settle(digests)
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

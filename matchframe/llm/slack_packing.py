@@ -17,14 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchframe.llm.batches import (
-    Batches,
-    binary_array,
-    bytes_and_offsets,
-    map_batches,
-    offsets_of,
-    slice_sized_batches,
-)
+from matchframe.llm.batches import Batches, binary_array, bytes_and_offsets, offsets_of, slice_sized_batches
 from matchframe.llm.frames import settle, settle_ids
 from matchframe.llm.token_streams import ID_TYPE, TokenStream
 from matchframe.sources.constants import constant_rows
@@ -56,7 +49,7 @@ def pack_tightly(docs: DataFrame, tokens: TokenStream | None, capacity: int = CA
 
     # Written once, a piece's rank can't change when a task is run again on rows in another order.
     with slice_sized_batches(docs.sparkSession):
-        pieces = tokens.tokenize(docs, cut, _PIECES) if tokens else map_batches(docs["doc_id", "ids"], cut, _PIECES)
+        pieces = tokens.tokenize(docs, cut, _PIECES) if tokens else docs["doc_id", "ids"].mapInArrow(cut, _PIECES)
         pieces = settle(pieces.withColumn("ids_crc32", F.crc32("ids")))
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("held"))
     earlier = F.sum("held").over(Window.partitionBy("length").orderBy("part")) - F.col("held")

@@ -15,15 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matchframe.llm.batches import (
-    Batches,
-    binary_array,
-    bytes_and_offsets,
-    concatenate_runs,
-    map_batches,
-    python_values,
-    slices,
-)
+from matchframe.llm.batches import Batches, binary_array, bytes_and_offsets, concatenate_runs, python_values, slices
 from matchframe.llm.frames import id_and_text
 
 # Ids are stored as little-endian unsigned 32-bit integers.
@@ -69,7 +61,7 @@ class TokenStream:
                 yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pc.binary_join_element_wise(ids, ending, b"")})
 
         texts = id_and_text(docs).withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary"))
-        return map_batches(texts, lambda batches: then(encode(batches)), schema)
+        return texts.mapInArrow(lambda batches: then(encode(batches)), schema)
 
 
 def _as_bytes(ids: list[int]) -> bytes:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from matchframe.llm.batches import Batches, map_batches, offsets_of, python_values
+from matchframe.llm.batches import Batches, offsets_of, python_values
 from matchframe.llm.block_max import BlockMaxIndex, Vector
 from matchframe.llm.frames import binary_labels, id_and_text, settle, settle_ids
 from matchframe.llm.text import matches
@@ -128,7 +128,7 @@ def _bags(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
             bags = [_lists(terms[known], lengths), _lists(uses[known].astype(np.int32), lengths), unknown]
             yield pa.record_batch([*batch.select(_TEXT).columns, *bags], [*_TEXT, *_BAG])
 
-    return map_batches(docs, count, "doc_id bigint, digest bigint, terms array<int>, uses array<int>, unknown double")
+    return docs.mapInArrow(count, "doc_id bigint, digest bigint, terms array<int>, uses array<int>, unknown double")
 
 
 def _as_bags(*columns: pa.Array) -> list[Bag]:

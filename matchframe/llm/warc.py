@@ -28,8 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm.batches import BATCH_BYTES, Batches, map_batches, python_values
-from matchframe.llm.frames import settle, shuffle_partitions
+from matchframe.llm.batches import Batches, python_values
+from matchframe.llm.frames import BATCH_BYTES, settle, shuffle_partitions
 from matchframe.sources.files import FilePath
 
 RECORD_END = b"\r\n\r\n"
@@ -66,7 +66,7 @@ def write_archives(records: DataFrame, folder: str, level: int = 1) -> DataFrame
             file.write(deflater.flush())
         yield pa.record_batch({"path": [path]})
 
-    return settle(map_batches(records.select("record"), write, "path string"))
+    return settle(records.select("record").mapInArrow(write, "path string"))
 
 
 def normalise(archives: DataFrame, folder: str, level: int = 4) -> DataFrame:
@@ -85,7 +85,7 @@ def normalise(archives: DataFrame, folder: str, level: int = 4) -> DataFrame:
 
     sources = archives.select("path").dropna().distinct()
     spread = sources.repartitionByRange(max(sources.count(), 1), "path")
-    return settle(map_batches(spread, rewrite, "source string, path string, records bigint, error string"))
+    return settle(spread.mapInArrow(rewrite, "source string, path string, records bigint, error string"))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +120,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     entries = index.select("file", "offset", "length")
     splits = entries.repartition(shuffle_partitions(index), "file", F.floor(F.col("offset") / _SPLIT_BYTES))
     schema = "file string, offset bigint, headers map<string, string>, block binary"
-    return map_batches(splits.sortWithinPartitions("file", "offset"), fetch, schema)
+    return splits.sortWithinPartitions("file", "offset").mapInArrow(fetch, schema)
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
