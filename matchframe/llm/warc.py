@@ -4,8 +4,10 @@ An archive that was gzipped as a whole can only be read from its start, by one t
 it once and rewrites every record as a gzip member of its own, with an index of their offsets beside it. After
 that any task can read any record.
 
-Tasks open the files themselves, through ``pyarrow.fs``. A file gets its name only when it is complete, and the
-same name in every attempt, so a lost executor leaves no half-written archive and a retry no second one.
+Tasks open the files themselves, through ``pyarrow.fs``, which has its own schemes and credentials and knows nothing
+of Hadoop's. A folder that it can't reach raises :class:`UnreachableFolder` before any task starts. A file gets its
+name only when it is complete, and the same name in every attempt, so a lost executor leaves no half-written archive
+and a retry no second one.
 """
 
 import gzip
@@ -23,7 +25,7 @@ from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +50,16 @@ class DamagedArchive(ValueError):
     """The inflated bytes aren't a run of whole WARC records."""
 
 
+class UnreachableFolder(OSError):
+    """``pyarrow.fs`` can't open a folder of archives, though Spark may."""
+
+
 def write_archives(records: DataFrame, folder: str, level: int = 1) -> DataFrame:
     """Write each partition's binary ``record`` column as one archive, gzipped as a whole, and list their ``path``.
 
     Null records are skipped, and an empty partition writes no file.
     """
-    target = FilePath(records.sparkSession, folder).make_folder()
+    target = _reachable(FilePath(records.sparkSession, folder).make_folder())
 
     def write(batches: Batches) -> Batches:
         if (first := next(batches, None)) is None:
@@ -77,7 +83,7 @@ def normalise(archives: DataFrame, folder: str, level: int = 4) -> DataFrame:
     the whole records before the damage are kept, and ``error`` says what was wrong. An empty one gives an empty
     archive. Null paths are skipped and repeated ones done once; a missing file fails the job.
     """
-    target = FilePath(archives.sparkSession, folder).make_folder()
+    target = _reachable(FilePath(archives.sparkSession, folder).make_folder())
 
     def rewrite(batches: Batches) -> Batches:
         for source in (path for batch in batches for path in batch["path"].to_pylist()):
@@ -98,7 +104,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     Only those records are read, so filter the index first. A large archive is shared between tasks.
     """
-    source = FilePath(index.sparkSession, folder).uri()
+    source = _reachable(FilePath(index.sparkSession, folder).uri())
 
     def fetch(batches: Batches) -> Batches:
         rows, size = [], 0
@@ -127,6 +133,18 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+def _reachable(folder: str) -> str:
+    advice = f"pyarrow.fs finds no folder {folder}; use a mounted one, or HDFS, S3 or GCS with PyArrow's credentials"
+    try:
+        system, path = _locate(folder)
+        found = system.get_file_info(path)
+    except (pa.ArrowException, OSError) as error:
+        raise UnreachableFolder(advice) from error
+    if found.type != FileType.Directory:
+        raise UnreachableFolder(advice)
+    return folder
+
+
 @contextmanager
 def _new_file(uri: str) -> Iterator[pa.NativeFile]:
     """A file that appears under its name when the block ends well. Until then Spark's readers don't list it."""

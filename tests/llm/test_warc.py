@@ -3,7 +3,10 @@ import gzip
 import hashlib
 from collections import Counter
 
+import pytest
+
 from matchframe.llm import warc, warc_pages
+from matchframe.sources.files import FilePath
 from tests.builders import frame, hour
 from tests.llm.corpus import LONG_TEXT, with_clashing_columns
 
@@ -55,6 +58,15 @@ def test_other_layouts_are_read_and_damage_is_reported(spark, tmp_path):
     assert Counter(size for (size,) in blocks.collect()) == dict(zip(map(len, BLOCKS), [5, 4, 2]))
 
 
+def test_a_folder_that_tasks_could_not_open_is_refused_at_once(spark, tmp_path, monkeypatch):
+    with pytest.raises(warc.UnreachableFolder, match="missing"):
+        warc.read_records(frame(spark, warc.INDEX_SCHEMA), str(tmp_path / "missing"))
+    # A made-up scheme stands for one that only Hadoop knows.
+    monkeypatch.setattr(FilePath, "uri", lambda _: "elsewhere://store/archives")
+    with pytest.raises(warc.UnreachableFolder, match="elsewhere://store/archives"):
+        warc.write_archives(frame(spark, "record binary", [(RECORDS[0],)]), str(tmp_path))
+
+
 def round_trip(spark, tmp_path, rows, min_revisit_bytes=0):
     pages = with_clashing_columns(frame(spark, "page_id bigint, url string, html string", rows))
     archives = warc.write_archives(warc_pages.page_records(pages, hour(0), min_revisit_bytes), str(tmp_path / "whole"))
