@@ -121,5 +121,8 @@ def as_hex(fingerprint: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every row, repeated ones and those without an id included. No shuffle."""
+    """``doc_id`` and ``fingerprint`` of every row, repeated ones and those without an id included. No shuffle.
+
+    A null text counts as empty. No other column is read, so none can clash, and an empty table gives no rows.
+    """
     return id_and_text(docs).select("doc_id", minhash.fingerprint(F.col("text")).alias("fingerprint"))

@@ -131,6 +131,7 @@ def pack(
 
     Long documents span as many sequences as they need. Null or empty ids give no piece. Repeated rows and those
     without an id are packed like any other. Of equally good windows, the one that has waited longest is taken.
+    No other column is read, so none can clash, and an empty table gives no rows.
     """
     if not 0 <= max_padding < capacity or open_windows < 1:
         raise ValueError("padding must be from 0 to below the capacity, and there must be an open window")

@@ -119,6 +119,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, pooling: float = 0.05, shr
     Texts are read once and whole; null counts as empty and is scored like any other. Equal texts get equal
     scores, repeated rows stay, and a row without an id is scored but not learned from. Null labels are ignored.
     Unless both classes have examples, every score is the smoothed share of label 1, which is 0.5 without labels.
+    No other column is read, so none can clash, and an empty table gives no rows.
     """
     described = settle(id_and_text(docs).select("doc_id", statistics(F.col("text")).alias("statistics")))
     model = Discriminant.fit(described.join(binary_labels(labels), "doc_id"), pooling, shrinkage)

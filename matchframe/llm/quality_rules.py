@@ -43,7 +43,8 @@ class Cascade:
     """Rules in the order in which they are tried. One cascade can serve any number of similar tables.
 
     Every row is judged by its whole text alone, so repeated rows fare alike and a null id doesn't matter.
-    A null text counts as empty, which has too few words.
+    A null text counts as empty, which has too few words. No other column is read, so none can clash, and an
+    empty table gives no rows.
     """
 
     steps: Sequence[Step]

@@ -31,7 +31,11 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, those with the least ``page_id`` are responses,
     and the others revisits that refer to it and hold no payload. A page without an id is always a response and
-    never referred to. A null URL is left out, and line breaks in one are percent-encoded.
+    never referred to. A null URL is left out, and line breaks in one are percent-encoded. No other column is read,
+    so none can clash, and an empty table gives no records.
+
+    A record's id is made of its page's id and payload. Rows that repeat both share one, which the standard forbids,
+    so drop them first if the archives are for a strict reader.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(
