@@ -1,11 +1,15 @@
+import struct
+from collections import Counter
+from functools import reduce
 from statistics import fmean
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from matchframe.llm.fingerprints import MinHash, fingerprint_documents
 from tests.builders import frame
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, jaccard, prose, runs_no_python, shingles_of
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, jaccard, prose, runs_no_python, shingles_of, words_of
 
 
 def likenesses(spark, pairs, minhash=MinHash()):
@@ -14,6 +18,55 @@ def likenesses(spark, pairs, minhash=MinHash()):
     return [likeness for (likeness,) in rows.collect()]
 
 
+def signed(value):
+    return (value + 2**63) % 2**64 - 2**63
+
+
+def xxhash64(*values):
+    """Spark's function of that name, in which the hash of each value seeds the next."""
+    return signed(reduce(lambda seed, value: xxhash.xxh64_intdigest(value, seed), values, 42))
+
+
+def murmur3(*numbers):
+    """Spark's ``hash`` of some ints, with the constants of MurmurHash3."""
+
+    def rotated(value, places):
+        return (value << places | value >> 32 - places) % 2**32
+
+    state = 42
+    for number in numbers:
+        state ^= rotated(number * 0xCC9E2D51 % 2**32, 15) * 0x1B873593 % 2**32
+        state = (rotated(state, 13) * 5 + 0xE6546B64) % 2**32 ^ 4
+        for shift, factor in [(16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)]:
+            state = (state ^ state >> shift) * factor % 2**32
+    return state
+
+
+def plain_bins(text):
+    """The four stored bits of each of a text's 256 bins."""
+    words = [word.encode() for word in words_of((text or "").lower())]
+    hashes = [signed(2 * xxhash64(*words[at : at + 5])) for at in range(max(len(words) - 4, 1))]
+    minima = {128 + (value >> 56): value for value in sorted(hashes, reverse=True)}
+
+    def borrowed(number):
+        own, probes = struct.pack("<i", number), [murmur3(number, attempt) % 256 for attempt in range(8)]
+        ranked = sorted(minima, key=lambda other: xxhash64(own, struct.pack("<q", other - 128)))
+        return xxhash64(own, struct.pack("<q", next(minima[at] for at in probes + ranked if at in minima)))
+
+    return [(minima[number] >> 1 if number in minima else borrowed(number)) % 16 for number in range(256)]
+
+
+def test_fingerprints_and_likenesses_equal_plain_python(spark):
+    rows = [*ODD_ROWS, *[(words, prose(words, words)) for words in (4, 5, 6, 30, 300)]]
+    found = fingerprint_documents(documents(spark, rows)).collect()
+    unpacked = [(key, *[word >> shift & 15 for word in packed for shift in range(0, 64, 4)]) for key, packed in found]
+    assert Counter(unpacked) == Counter((key, *plain_bins(text)) for key, text in rows)
+
+    pairs = [(prose(1, 80), prose(seed, words)) for seed, words in [(1, 80), (1, 60), (1, 10), (2, 80)]]
+    agreeing = [fmean(ours == theirs for ours, theirs in zip(*map(plain_bins, pair))) for pair in pairs]
+    assert likenesses(spark, pairs) == pytest.approx([max((16 * share - 1) / 15, 0) for share in agreeing])
+
+
 @pytest.mark.parametrize("words, minhash", [(12, MinHash()), (900, MinHash()), (100, MinHash(bins=512, bits=1))])
 def test_likeness_estimates_jaccard_without_bias_however_many_bins_are_empty(spark, words, minhash):
     pairs = [(prose(seed, words), f"{prose(seed, words * 3 // 4)} {prose(-seed, words // 4)}") for seed in range(2, 42)]

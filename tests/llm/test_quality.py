@@ -1,11 +1,13 @@
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from matchframe.llm import definitions, queries
-from matchframe.llm.quality_classifier import DIMENSIONS, Discriminant, score_quality
+from matchframe.llm.quality_classifier import DIMENSIONS, Discriminant, score_quality, statistics
 from matchframe.llm.quality_rules import RULES, Cascade, Step
 from tests.builders import frame
 from tests.compare import differences
@@ -33,6 +35,32 @@ def base_counts(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def plain_statistics(text):
+    words = words_of(text)
+    lines, pairs = [line for line in (text or "").split("\n") if words_of(line)], list(zip(words, words[1:]))
+    solid, kinds = "".join(words), [r"[#*$%&|<>]", r"\p{Lu}", r"[^\p{L}\p{M}]"]
+    parts = [
+        *[(len(regex.findall(kind, solid)), solid) for kind in kinds],
+        (sum(len(word) <= 3 for word in words), words),
+        (len(words) - len(set(words)), words),
+        (len(pairs) - len(set(pairs)), words),
+        (len(lines) - len(set(lines)), lines),
+    ]
+    shares = [part / max(len(whole), 1) for part, whole in parts]
+    return [*np.log1p([len(words), len(solid) / max(len(words), 1)]), *np.arcsin(np.sqrt(shares))]
+
+
+def textbook_scores(classes, points, pooling, shrinkage):
+    own, examples = [np.cov(members.T, bias=True) for members in classes], np.vstack(classes)
+    pooled, logs = np.average(own, axis=0, weights=[len(members) for members in classes]), []
+    for members, covariance in zip(classes, own):
+        blended = (1 - pooling) * covariance + pooling * pooled
+        shrunk, offsets = (1 - shrinkage) * blended + shrinkage * np.diag(examples.var(0)), points - members.mean(0)
+        distances = (offsets @ np.linalg.inv(shrunk) * offsets).sum(axis=1)
+        logs.append(np.log(len(members) + 1) - distances / 2 - np.log(np.linalg.det(shrunk)) / 2)
+    return np.exp(logs[1] - np.logaddexp(*logs))
+
+
 class TestRules:
     def test_counts_equal_brute_force_on_odd_rows(self, spark):
         rows = [*ODD_ROWS, *enumerate(["a a a", "a a a a", "a b c x a b c", "x\r\nx\nx\n \n \n", *SPOILT.values()])]
@@ -94,15 +122,22 @@ class TestClassifier:
         classes = [random.normal(0, 2, (30, DIMENSIONS)), random.normal(0.5, 1, (50, DIMENSIONS))]
         rows = [(label, point) for label, points in enumerate(classes) for point in points.tolist()]
         model = Discriminant.fit(frame(spark, "label int, statistics array<double>", rows), 0.2, 0.1)
-
-        own, points = [np.cov(points.T, bias=True) for points in classes], np.vstack(classes)
-        pooled, densities = (30 * own[0] + 50 * own[1]) / 80, []
-        for members, covariance in zip(classes, own):
-            shrunk = 0.9 * (0.8 * covariance + 0.2 * pooled) + 0.1 * np.diag(points.var(axis=0))
-            offsets = points - members.mean(axis=0)
-            distances = (offsets @ np.linalg.inv(shrunk) * offsets).sum(axis=1)
-            densities.append((len(members) + 1) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(shrunk)))
-        assert model.probabilities(points) == pytest.approx(densities[1] / sum(densities))
+        points = np.vstack(classes)
+        assert model.probabilities(points) == pytest.approx(textbook_scores(classes, points, 0.2, 0.1))
+
+    def test_statistics_equal_plain_python_on_odd_rows(self, spark):
+        rows = [*ODD_ROWS, *enumerate(SPOILT.values())]
+        for text, found in documents(spark, rows).select("text", statistics(F.col("text"))).collect():
+            assert found == pytest.approx(plain_statistics(text))
+
+    def test_the_query_equals_plain_python(self, spark, small_dir):
+        labelled = "SELECT doc_id, text, coalesce(quality, -1) FROM documents LEFT JOIN labels USING (doc_id)"
+        ids, texts, labels = zip(*duckdb_over_corpus(small_dir).sql(f"{labelled} ORDER BY doc_id").fetchall())
+        points = np.array([plain_statistics(text) for text in texts])
+        held_out = np.array([zlib.crc32(str(key).encode()) % 5 == 0 for key in ids])
+        scores = textbook_scores([points[~held_out & np.equal(labels, label)] for label in (0, 1)], points, 0.05, 0.05)
+        found = np.array(sorted(queries.quality_scores(spark, small_dir).collect()))
+        assert found == pytest.approx(np.column_stack([ids, held_out, scores, scores >= 0.3]), abs=1e-6)
 
     def test_held_out_documents_are_told_apart(self, spark, small_dir):
         scores = queries.quality_scores(spark, small_dir)
