@@ -102,7 +102,7 @@ def _link(docs: DataFrame, sketches: DataFrame, similarity: Similarity, tile_sid
     members = settle_ids(_with_earlier_cells(members))
     texts = settle(docs.join(members, "doc_id", "left_semi").dropDuplicates())
 
-    spokes = _compare_sketches(_tiles(_around_hubs(members), sketches, tile_side), similarity, 2 * tile_side)
+    spokes = settle(_compare_sketches(_tiles(_around_hubs(members), sketches, tile_side), similarity, 2 * tile_side))
     groups = connected_components(_verify(spokes, texts, similarity).union(settle_ids(copies)))
     candidates = min(_FIRST_CANDIDATES, max(tile_side // 4, 1))
     members = _within_reach(members, groups, texts, sketches, similarity)
@@ -232,24 +232,23 @@ def _within_reach(
 
     Of two that link, the smaller one reaches at least its own size. Those that do are marked ``reaches_peers``.
     """
-    placed = settle_ids(_in_groups(members, groups))
-    parts = placed.groupBy(*_CELL, "component_id").count()
+    parts = _in_groups(members, groups).groupBy(*_CELL, "component_id").count()
     outsiders = (F.sum("count") - F.max("count")).alias("outsiders")
-    cells = settle_ids(parts.groupBy(_CELL).agg(outsiders).where("outsiders > 0"))
-    is_crowded = F.col("outsiders") >= _CROWD
-    sparse, crowd = (placed.join(cells.where(wanted), _CELL, "left_semi") for wanted in (~is_crowded, is_crowded))
-    sparse = sparse.select(*members.columns, F.lit(_ANY_SIZE).alias("reach"), F.lit(True).alias("reaches_peers"))
-    if cells.where(is_crowded).isEmpty():
-        return settle_ids(sparse)
+    crowded = settle_ids(parts.groupBy(_CELL).agg(outsiders).where(F.col("outsiders") >= _CROWD))
+    unbounded = members.withColumns({"reach": F.lit(_ANY_SIZE), "reaches_peers": F.lit(True)})
+    if crowded.isEmpty():
+        return unbounded
 
+    crowd = settle(members.join(crowded, _CELL, "left_semi"))
+    shared = _shared_shingles(texts.join(_in_groups(crowd.select("doc_id").distinct(), groups), "doc_id"), similarity)
     # An id may have several texts. Their least size and all their shared shingles give a bound that holds for each.
     sizes = sketches.groupBy("doc_id").agg(F.min("n_shingles").alias("size"))
-    shared = _shared_shingles(texts.join(crowd.select("doc_id", "component_id").distinct(), "doc_id"), similarity)
     reach = similarity.largest_partner(F.col("size"), F.col("count")).alias("reach")
     crowd = settle_ids(crowd.join(shared.join(sizes, "doc_id").select("doc_id", "size", reach), "doc_id"))
     limits = settle_ids(crowd.groupBy(_CELL).agg(F.min("size").alias("smallest"), F.max("reach").alias("furthest")))
     hopeful = crowd.join(limits, _CELL).where("reach >= smallest AND size <= furthest")
-    return settle_ids(sparse.union(hopeful.selectExpr(*members.columns, "reach", "reach >= size")))
+    bounded = hopeful.selectExpr(*members.columns, "reach", "reach >= size AS reaches_peers")
+    return settle(unbounded.join(crowded, _CELL, "left_anti").unionByName(bounded))
 
 
 def _shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -351,15 +350,18 @@ def _compare_sketches(tiles: DataFrame, similarity: Similarity, candidates: int)
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose shingle sets really are similar, as a written table.
 
+    A hub is the probe of every pair in its cell, so its pairs are salted before each gets a copy of its text.
     Arrow buffers are freed only when their task ends. Writing the pairs straight away keeps a later ``coalesce``
     from running several partitions of texts in one task, where their buffers would pile up outside the heap.
     """
 
     def verify(batches: Batches) -> Batches:
-        for batch in slices(batches, "low_text"):
-            sets = zip(similarity.shingle_sets(batch["low_text"]), similarity.shingle_sets(batch["high_text"]))
-            yield batch.select(["high", "low"]).filter(pa.array([similarity.holds(*pair) for pair in sets]))
-
-    ends = pairs.select(F.least("probe", "other").alias("low"), F.greatest("probe", "other").alias("high")).distinct()
-    both = ends.join(texts.toDF("low", "low_text"), "low").join(texts.toDF("high", "high_text"), "high")
-    return settle(both.mapInArrow(verify, "high bigint, low bigint"))
+        for batch in slices(batches, "probe_text"):
+            sets = zip(similarity.shingle_sets(batch["probe_text"]), similarity.shingle_sets(batch["other_text"]))
+            yield batch.select(["probe", "other"]).filter(pa.array([similarity.holds(*pair) for pair in sets]))
+
+    once = pairs.groupBy(F.least("probe", "other"), F.greatest("probe", "other"))
+    ends = once.agg(F.min("probe").alias("probe"), F.min_by("other", "probe").alias("other"))
+    probed = lookup(ends.select("probe", "other"), texts.toDF("probe", "probe_text"), ["probe"], ["other"])
+    both = probed.join(texts.toDF("other", "other_text"), "other")
+    return settle(both.mapInArrow(verify, "probe bigint, other bigint"))
