@@ -9,8 +9,8 @@ A cell may hold a third of the corpus, so its pairs are never listed. A first sw
 their most typical one. Later sweeps compare only members that are still outside the cell's largest group, tile
 by tile, and verify a growing number of their nearest candidates. They end when no candidate is left untried.
 
-Pages that share a template but don't link would all stay outsiders. So in a crowded cell, each member's shingles
-that occur outside its own group are counted first. That count bounds its overlap with any partner, and with it the
+Pages that share a template but don't link would all stay outsiders. So in a crowded cell, each group's shingles
+that also occur outside it are counted first. That count bounds a member's overlap with any partner, and with it the
 partner's size: its *reach*. Members that reach nobody leave the cell, and no pair out of reach is verified.
 """
 
@@ -43,8 +43,10 @@ _FREQUENCY_STRIDE = 32
 _MOST_FREQUENT = 250_000
 _FIRST_CANDIDATES = 32
 _EARLIER_CELLS = 8
-# A cell is crowded from so many outsiders on. In others, comparing them costs less than counting their shingles.
-_CROWD = 64
+# Counting a member's shingles costs about as much as comparing its sketch with thousands, or verifying a few pairs.
+# So a cell is crowded from this many outsiders on, or from this many that their sketches put near its hub.
+_CROWD = 4096
+_NEAR_MISSES = 16
 _ANY_SIZE = 2**62
 
 
@@ -100,17 +102,16 @@ def _link(docs: DataFrame, sketches: DataFrame, similarity: Similarity, tile_sid
     cells = _pigeonhole_join(docs, similarity, _estimate_frequencies(docs, similarity))
     members = settle_ids(cells).join(originals, F.col("doc_id") == F.col("original"), "left_semi")
     members = settle_ids(_with_earlier_cells(members))
-    texts = settle(docs.join(members, "doc_id", "left_semi").dropDuplicates())
 
     spokes = settle(_compare_sketches(_tiles(_around_hubs(members), sketches, tile_side), similarity, 2 * tile_side))
-    groups = connected_components(_verify(spokes, texts, similarity).union(settle_ids(copies)))
+    groups = connected_components(_verify(spokes, docs, similarity).union(settle_ids(copies)))
     candidates = min(_FIRST_CANDIDATES, max(tile_side // 4, 1))
-    members = _within_reach(members, groups, texts, sketches, similarity)
+    members = _within_reach(members, _crowded_cells(members, spokes, groups), groups, docs, sketches, similarity)
     while True:
         tiles = _tiles(_around_outsiders(members, groups), sketches, tile_side)
         pairs = settle(_compare_sketches(tiles, similarity, candidates))
         found, unfinished = pairs.agg(F.count("*"), F.count_if("has_more")).first()
-        if found and (links := _verify(pairs, texts, similarity)).count():
+        if found and (links := _verify(pairs, docs, similarity)).count():
             groups = connected_components(groups.union(links))
         if not unfinished:
             return groups
@@ -225,23 +226,41 @@ def _in_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the rows in ``ids``. Written, those have a known size, so for a few the corpus isn't shuffled."""
+    return settle(docs.join(settle_ids(ids.distinct()), "doc_id").dropDuplicates())
+
+
+def _crowded_cells(members: DataFrame, spokes: DataFrame, groups: DataFrame) -> DataFrame:
+    def with_outsiders(rows: DataFrame, least: int) -> DataFrame:
+        parts = _in_groups(rows, groups).groupBy(*_CELL, "component_id").count()
+        outsiders = (F.sum("count") - F.max("count")).alias("outsiders")
+        return parts.groupBy(_CELL).agg(outsiders).where(F.col("outsiders") >= least)
+
+    near_hubs = spokes.withColumnRenamed("other", "doc_id")
+    return settle_ids(with_outsiders(members, _CROWD).union(with_outsiders(near_hubs, _NEAR_MISSES)))
+
+
 def _within_reach(
-    members: DataFrame, groups: DataFrame, texts: DataFrame, sketches: DataFrame, similarity: Similarity
+    members: DataFrame,
+    crowded: DataFrame,
+    groups: DataFrame,
+    docs: DataFrame,
+    sketches: DataFrame,
+    similarity: Similarity,
 ) -> DataFrame:
     """The members that may link with another group of their cell, each with the ``reach`` of its partners' sizes.
 
     Of two that link, the smaller one reaches at least its own size. Those that do are marked ``reaches_peers``.
     """
-    parts = _in_groups(members, groups).groupBy(*_CELL, "component_id").count()
-    outsiders = (F.sum("count") - F.max("count")).alias("outsiders")
-    crowded = settle_ids(parts.groupBy(_CELL).agg(outsiders).where(F.col("outsiders") >= _CROWD))
     unbounded = members.withColumns({"reach": F.lit(_ANY_SIZE), "reaches_peers": F.lit(True)})
     if crowded.isEmpty():
         return unbounded
 
     crowd = settle(members.join(crowded, _CELL, "left_semi"))
-    shared = _shared_shingles(texts.join(_in_groups(crowd.select("doc_id").distinct(), groups), "doc_id"), similarity)
-    # An id may have several texts. Their least size and all their shared shingles give a bound that holds for each.
+    texts = _texts_of(docs, _in_groups(crowd.select("doc_id"), groups))
+    shared = lookup(texts.drop("text").distinct(), _shared_shingles(texts, similarity), ["component_id"], ["doc_id"])
+    # An id may have several texts. Their least size gives a bound that holds for each.
     sizes = sketches.groupBy("doc_id").agg(F.min("n_shingles").alias("size"))
     reach = similarity.largest_partner(F.col("size"), F.col("count")).alias("reach")
     crowd = settle_ids(crowd.join(shared.join(sizes, "doc_id").select("doc_id", "size", reach), "doc_id"))
@@ -252,19 +271,19 @@ def _within_reach(
 
 
 def _shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per ``doc_id`` that has any, the ``count`` of its shingles that also occur under another ``component_id``."""
+    """Per ``component_id``, the ``count`` of its distinct shingles that also occur under another."""
 
     def spell_out(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
             sets = similarity.shingle_sets(batch["text"])
-            owners = batch.drop_columns("text").take(np.repeat(np.arange(len(batch)), [len(own) for own in sets]))
-            yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+            owners = np.repeat(batch["component_id"].to_numpy(), [len(own) for own in sets])
+            yield pa.record_batch({"component_id": owners, "shingle": np.concatenate(sets).view(np.int64)})
 
-    schema = "doc_id bigint, component_id bigint, shingle bigint"
-    held = settle(texts.select("doc_id", "component_id", "text").mapInArrow(spell_out, schema))
-    spread = held.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_shared"))
-    shared = settle(spread.where("is_shared"))
-    return lookup(held, shared, ["shingle"], ["doc_id"]).where("is_shared").groupBy("doc_id").count()
+    held = settle(texts.mapInArrow(spell_out, "component_id bigint, shingle bigint").distinct())
+    spread = held.groupBy("shingle").agg(F.min("component_id").alias("component_id"), F.count("*").alias("holders"))
+    private = spread.where("holders = 1").selectExpr("component_id", "-1")
+    signed = held.selectExpr("component_id", "1 AS sign").union(private)
+    return settle(signed.groupBy("component_id").agg(F.sum("sign").alias("count")))
 
 
 def _around_outsiders(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -347,7 +366,7 @@ def _compare_sketches(tiles: DataFrame, similarity: Similarity, candidates: int)
     return tiles.mapInArrow(compare, schema)
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(pairs: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose shingle sets really are similar, as a written table.
 
     A hub is the probe of every pair in its cell, so its pairs are salted before each gets a copy of its text.
@@ -360,6 +379,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
             sets = zip(similarity.shingle_sets(batch["probe_text"]), similarity.shingle_sets(batch["other_text"]))
             yield batch.select(["probe", "other"]).filter(pa.array([similarity.holds(*pair) for pair in sets]))
 
+    texts = _texts_of(docs, pairs.select(F.explode(F.array("probe", "other")).alias("doc_id")))
     once = pairs.groupBy(F.least("probe", "other"), F.greatest("probe", "other"))
     ends = once.agg(F.min("probe").alias("probe"), F.min_by("other", "probe").alias("other"))
     probed = lookup(ends.select("probe", "other"), texts.toDF("probe", "probe_text"), ["probe"], ["other"])
