@@ -37,6 +37,12 @@ def pregame_features(spark: SparkSession, data_dir: str, recent_games: int = REC
     return features.pregame_table(cleaning.completed_games(schedule), cleaning.boxscore_rates(game_stats), recent_games)
 
 
+def season_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's figures in the latest season."""
+    team_stats = read_table(spark, data_dir, "team_stats")
+    return features.season_rates(cleaning.team_rates(team_stats), choose_season(team_stats))
+
+
 def team_profiles(spark: SparkSession, data_dir: str, season: str | None, as_of: date = AS_OF) -> DataFrame:
     """Each team's figures in ``season`` and its form on ``as_of``."""
     schedule, team_stats = read_tables(spark, data_dir, "game_schedule", "team_stats")

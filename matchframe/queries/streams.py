@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators.seasons import choose_season
 from matchframe.queries.defaults import AS_OF
-from matchframe.queries.features import team_profiles
+from matchframe.queries.features import season_figures, team_profiles
 from matchframe.queries.predictions import saved_models
 from matchframe.sources.dataset import read_table, stream_table
 from matchframe.sources.workspace import Workspace, materialize
@@ -14,6 +14,7 @@ from matchframe.streaming.ingest import LiveGames
 from matchframe.streaming.predictions import LivePredictions
 from matchframe.streaming.results import LiveAccuracy, LiveForm, LiveStandings
 from matchframe.streaming.runner import await_all
+from matchframe.streaming.scoring import LiveScoringTable
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,13 @@ def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.read()
 
 
+def stream_scoring_table(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days_ahead: int = 7) -> DataFrame:
+    """The coming week's games with their features; games and form are both kept from the stream of schedule rows."""
+    live = LiveScoringTable(Workspace.fresh(spark, "stream"))
+    await_all(live.start(stream_table(spark, data_dir, "game_schedule"), lambda: as_of))
+    return live.read(season_figures(spark, data_dir), as_of, days_ahead)
+
+
 def refresh_predictions_stream(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The coming week's predictions, refreshed from the stream of schedule rows."""
     season = choose_season(read_table(spark, data_dir, "team_stats"))

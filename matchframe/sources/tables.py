@@ -91,7 +91,7 @@ class Table:
         rows = self.read_or_empty()
         return rows if partitions is None else rows.where(F.col(self.partition_by[0]).isin(partitions))
 
-    def rewrite(self, rows: DataFrame, partitions: list[str] | None = None, change_id: int | None = None) -> None:
+    def rewrite(self, rows: DataFrame, partitions: list[str] | None = None, change_id: int | str | None = None) -> None:
         """Replace some partitions, or the whole table for None, with rows that may derive from it.
 
         A listed partition without rows is emptied. ``change_id`` is remembered for :meth:`recover`.
@@ -104,7 +104,7 @@ class Table:
         draft.rename(self._marker("_PENDING"))
         self.recover()
 
-    def recover(self) -> int | None:
+    def recover(self) -> int | str | None:
         """Finish a staged rewrite, if there is one, and return the ``change_id`` of the last rewrite."""
         pending, applied = self._marker("_PENDING"), self._marker("_APPLIED")
         if pending.exists():

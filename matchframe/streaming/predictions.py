@@ -1,23 +1,20 @@
 """Keeping the coming week's predictions fresh as schedule rows land."""
 
 from collections.abc import Callable, Mapping
-from datetime import date, timedelta
+from datetime import date
 from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from matchframe.functions.dates import week_start
 from matchframe.models import forests
 from matchframe.models.model import GameModel
-from matchframe.operators import cleaning, features, reports
+from matchframe.operators import reports
 from matchframe.sources import schemas
 from matchframe.sources.constants import no_rows
 from matchframe.sources.files import FilePath
 from matchframe.sources.tables import Table
 from matchframe.sources.workspace import Workspace, scratch_scope
-from matchframe.streaming.changes import Feed, game_states
-from matchframe.streaming.runner import StreamFolder
+from matchframe.streaming.scoring import LiveFixtures, LiveScoringTable
 
 _SNAPSHOT = (
     f"{schemas.FIXTURE}, fetched_at timestamp, predicted_winner string, win_probability double, "
@@ -26,25 +23,19 @@ _SNAPSHOT = (
 _SECONDS_BETWEEN_DAY_CHECKS = 60
 
 
-def _weeks(first: date, days_ahead: int) -> list[str]:
-    """The Mondays of the weeks that some days fall in."""
-    return [str(first + timedelta(days=offset)) for offset in range(-first.weekday(), days_ahead + 1, 7)]
-
-
 class LivePredictions:
-    """A table of the unfinished games that lie ahead, and one snapshot of predictions per refresh.
+    """One snapshot of the coming days' predictions per refresh.
 
-    The games are partitioned by week. A batch rewrites the weeks that its games enter or leave, and a refresh
-    reads those of the coming days, so neither costs more as seasons pile up.
+    With ``follow_form`` the teams' form is kept from the same stream, so a result changes the next predictions
+    for both its teams. That is a stream of its own, with other state.
 
     Snapshots are named after their batch and day, so a refresh that is repeated after a stop replaces its own.
     """
 
-    def __init__(self, workspace: Workspace):
-        self._folder = StreamFolder(workspace, "predictions")
-        self._fixtures = self._folder.table(
-            "fixtures", f"{schemas.FIXTURE}, status string, fetched_at timestamp, week string", ["week"]
-        )
+    def __init__(self, workspace: Workspace, follow_form: bool = False):
+        kind, name = (LiveScoringTable, "predictions_with_form") if follow_form else (LiveFixtures, "predictions")
+        self._games = kind(workspace, name)
+        self._folder = self._games.folder
         self._snapshots = FilePath(workspace.spark, self._folder.path("snapshots"))
 
     def run(
@@ -59,26 +50,21 @@ class LivePredictions:
         """Refresh when rows land or the day moves on: once, or until stopped at an interval such as ``"1 hour"``.
 
         Each refresh asks for the written :func:`features.team_profiles` and for ``today``, which mustn't move back.
+        Where form is followed, the profiles need only the season figures.
         """
-        fixture = F.struct(*[name for name in self._fixtures.columns if name != "game_id"])
-        dated = schedule.withColumn("week", week_start(F.col("game_date")).cast("string"))
-        feed = Feed(dated, ["fetched_at"], F.when(~cleaning.is_final() & cleaning.is_playable(), fixture))
         one_at_a_time = Lock()
 
         def publish(batch_id: int, as_of: date) -> None:
-            self._fixtures.recover()
-            near = self._fixtures.read_partitions(_weeks(as_of, days_ahead))
-            coming = features.scoring_table(near.where(cleaning.is_upcoming(as_of, days_ahead)), profiles())
+            coming = self._games.read(profiles(), as_of, days_ahead)
             self._snapshot(batch_id, as_of).write(reports.with_picks(forests.predict(coming, models.values())))
 
         def take_in(changes: DataFrame, batch_id: int) -> None:
             with one_at_a_time:
                 as_of = today()
-                ahead = changes.select("game_id", "sign", F.inline("fixture")).where(F.col("game_date") >= as_of)
-                self._fixtures.upsert(["game_id"], added=ahead.where("sign > 0"), removed=ahead.where("sign < 0"))
+                self._games.take_in(changes, batch_id, as_of)
                 publish(batch_id, as_of)
 
-        query, has_ended = self._folder.follow(game_states(fixture=feed), take_in, every), False
+        query, has_ended = self._folder.follow(self._games.states(schedule), take_in, every), False
         try:
             while not has_ended:
                 has_ended = query.awaitTermination(_SECONDS_BETWEEN_DAY_CHECKS)

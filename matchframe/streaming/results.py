@@ -24,6 +24,7 @@ from matchframe.sources.workspace import Workspace, materialize
 from matchframe.streaming.changes import Feed, game_states
 from matchframe.streaming.runner import StreamFolder
 
+RESERVE = 10
 _SCORELINE = ["home_team_id", "away_team_id", "home_score", "away_score"]
 
 
@@ -82,8 +83,8 @@ class LiveStandings:
         )
 
 
-class LiveForm:
-    """Every team's form over its last games, in any season.
+class FormTable:
+    """Every team's form over its last games, in any season, adjusted by results that come and go.
 
     A struck result lets an older game back into the window, so each team keeps a ``reserve`` of games
     beyond it. Only a team that uses up its reserve has its games looked up in the ledger of all changes.
@@ -91,17 +92,14 @@ class LiveForm:
 
     _GAME = [*form.GAME_ORDER, *form.FORM_INPUTS]
 
-    def __init__(
-        self, workspace: Workspace, recent_games: int = form.RECENT_GAMES, reserve: int = 10, buckets: int | None = None
-    ):
+    def __init__(self, folder: StreamFolder, recent_games: int, reserve: int = RESERVE, buckets: int | None = None):
         form.check_window(recent_games)
         self._window, self._depth = recent_games, recent_games + reserve
-        self._folder = StreamFolder(workspace, "form")
-        self._bucket = _bucket("team_id", self._folder.buckets(buckets))
-        self._ledger = self._folder.table(
+        self._bucket = _bucket("team_id", folder.buckets(buckets))
+        self._ledger = folder.table(
             "ledger", f"{schemas.FIXTURE}, home_score bigint, away_score bigint, sign int, batch bigint", ["batch"]
         )
-        self._table = self._folder.table(
+        self._table = folder.table(
             "table",
             f"team_id bigint, games_in_window bigint, last_game_date date, {schemas.ddl(FORM_MEASURES)}, games bigint, "
             "recent array<struct<game_date: date, game_id: bigint, win: double, "
@@ -109,24 +107,26 @@ class LiveForm:
             ["bucket"],
         )
 
-    def start(self, schedule: DataFrame, every: str | None = None) -> StreamingQuery:
-        states = game_states(result=_result_feed(schedule, ["game_date", *_SCORELINE]))
-        return self._folder.follow(states, self._apply, every)
+    def recover(self) -> int | str | None:
+        """Finish a stopped adjustment, and return the ``change_id`` of the last one that was stored."""
+        return self._table.recover()
 
-    def read(self) -> DataFrame:
-        return self._table.read_or_empty().drop("games", "recent", "bucket")
-
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        if self._table.recover() == batch_id:
-            return
-        games = _signed_games(changes)
+    def adjust(self, games: DataFrame, batch_id: int, change_id: int | str) -> None:
+        """Count a batch's results with ``sign`` 1, and take back those with -1. Without any, nothing is stored."""
         self._ledger.write_partitions(games.withColumn("batch", F.lit(batch_id)))
         log = _log_of(games)
         buckets = self._table.partitions_of(log.withColumn("bucket", self._bucket))
         teams = self._advance(self._table.read_partitions(buckets), log)
-        if not changes.where(F.col("sign") < 0).isEmpty():
+        if not games.where(F.col("sign") < 0).isEmpty():
             teams = self._refill(materialize(teams))
-        self._table.rewrite(self._with_form(teams).withColumn("bucket", self._bucket), buckets, batch_id)
+        self._table.rewrite(self._with_form(teams).withColumn("bucket", self._bucket), buckets, change_id)
+
+    def read(self, further: DataFrame | None = None) -> DataFrame:
+        """The form as stored, or as it would be after some ``further`` results with ``sign`` 1."""
+        teams = self._table.read_or_empty()
+        if further is not None:
+            teams = self._with_form(self._advance(teams, _log_of(further)))
+        return teams.drop("games", "recent", "bucket")
 
     def _newest(self, log: DataFrame) -> DataFrame:
         """Per team, its last games as the array ``recent``, newest first."""
@@ -184,6 +184,31 @@ class LiveForm:
         )
 
 
+class LiveForm:
+    """Every team's form over its last completed games, whatever their dates."""
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        recent_games: int = form.RECENT_GAMES,
+        reserve: int = RESERVE,
+        buckets: int | None = None,
+    ):
+        self._folder = StreamFolder(workspace, "form")
+        self._form = FormTable(self._folder, recent_games, reserve, buckets)
+
+    def start(self, schedule: DataFrame, every: str | None = None) -> StreamingQuery:
+        states = game_states(result=_result_feed(schedule, ["game_date", *_SCORELINE]))
+        return self._folder.follow(states, self._apply, every)
+
+    def read(self) -> DataFrame:
+        return self._form.read()
+
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        if self._form.recover() != batch_id:
+            self._form.adjust(_signed_games(changes), batch_id, batch_id)
+
+
 class LiveAccuracy:
     """Each model's share of right picks per week, from a stream of forecasts and one of results."""
 

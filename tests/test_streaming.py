@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from matchframe.queries import definitions
+from matchframe.queries import definitions, features
 from matchframe.sources.dataset import stream_table
 from matchframe.sources.tables import Table
 from matchframe.streaming.ingest import LiveGames
 from matchframe.streaming.results import LiveAccuracy, LiveForm, LiveStandings
 from matchframe.streaming.runner import StreamFolder, await_all
+from matchframe.streaming.scoring import LiveScoringTable
 from tests.builders import (
     SEASON,
     Stopped,
@@ -126,6 +127,60 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(spark, workspace, tmp
     )
 
 
+class TestScoringTable:
+    @pytest.fixture(autouse=True)
+    def stream(self, spark, workspace, tmp_path):
+        land(tmp_path, "team_stats", [{"team_id": 1, "season": SEASON, "games_played": 4, "fetched_at": hour(0)}])
+        self.spark, self.folder, self.live = spark, tmp_path, LiveScoringTable(workspace)
+
+    def take_in(self, today: int, rows: list[dict]) -> None:
+        if rows:
+            land(self.folder, "game_schedule", rows)
+        await_all(self.live.start(stream_table(self.spark, str(self.folder), "game_schedule"), lambda: day(today)))
+
+    def read(self, today: int):
+        return self.live.read(features.season_figures(self.spark, str(self.folder)), day(today)).drop("fetched_at")
+
+    def test_it_equals_the_batch_table_as_corrections_land_and_days_pass(self):
+        draw = random.Random(7)
+        rows = [
+            game(
+                draw.randrange(120),
+                *draw.choices([1, 1, 2, 3, 4], k=2),
+                *draw.choices(range(5), k=2),
+                game_date=day(draw.randrange(40)),
+                status=draw.choice(["Final", "Final", "Preview", None]),
+                fetched_at=hour(when),
+            )
+            for when in draw.sample(range(300), 300)
+        ]
+        for today, batch, read_on in [(12, rows[:200], 15), (20, rows[170:], 20)]:
+            self.take_in(today, batch)
+            assert_rows(self.read(read_on), features.prediction_table(self.spark, str(self.folder), day(read_on)))
+        with pytest.raises(ValueError, match="can't go back"):
+            self.read(19)
+
+    def test_an_early_result_counts_once_from_its_day_unless_it_is_struck(self, monkeypatch):
+        def stop(*arguments, **options):
+            raise Stopped
+
+        # The stream stops between storing the form and the games ahead, and comes back after an early result's day.
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(Table, "upsert", stop)
+            self.take_in(1, [game(1, 1, 2, 4), game(3, 1, 2, 9), game(8, 1, 2, 6), game(9, 1, 2, status="Preview")])
+        self.take_in(5, [game(3, 1, 2, status="Postponed", fetched_at=hour(1))])
+        for today, expected in {5: (9, 1.0, 4.0), 8: (9, 2.0, 5.0)}.items():
+            assert_rows(self.read(today)["game_id", "home_last_n_wins", "home_last_n_goals_scored"], [expected])
+
+    def test_one_result_changes_the_features_without_a_look_at_the_history(self):
+        history = [game(number, 1, 2, game_date=day(-1)) for number in range(10, 50_000)]
+        self.take_in(0, [*history, game(5, 1, 2, status="Preview")])
+        with measured_work(self.spark) as work:
+            self.take_in(1, [game(1, 1, 2, 0, 1)])
+            assert_rows(self.read(1)["game_id", "home_last_n_wins", "away_last_n_wins"], [(5, 9.0, 1.0)])
+        assert 0 < work.rows_read < 100
+
+
 def test_forecasts_and_results_may_arrive_in_either_order(spark, workspace, tmp_path):
     def forecast(game_id: int, model: str, when: int, chance: float | None) -> dict:
         return {"game_id": game_id, "model_name": model, "run_ts": hour(when), "win_probability": chance}
