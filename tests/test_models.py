@@ -160,6 +160,7 @@ def test_ensembles_that_differ_only_in_size_share_one_fit(games, monkeypatch, ki
     small, large = (tuning.FAMILIES[kind].estimator(400, max_depth=1, **{size: count}) for count in (2, 8))
     fit, fitted = type(small).fit, []
     monkeypatch.setattr(type(small), "fit", lambda self, rows: fitted.append(self) or fit(self, rows))
+    monkeypatch.setattr("matchframe.models.ensembles._TREES_PER_PLAN", 1)
     answers = tuning.fit_separately(vectors, [(small, 0), (large, 0)], 2)
     assert fitted == [large]
 
