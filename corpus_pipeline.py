@@ -28,7 +28,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies keep one row, with the least id. Rows without words or without an id aren't copies."""
+    """Of exact and near copies keep one row, with the least id.
+
+    Rows with the same id become one, the first by text and then by the other columns. Apart from that, rows
+    without words or without an id aren't copies.
+    """
     return drop_near_duplicates(docs)
 
 
