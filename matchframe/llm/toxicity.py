@@ -6,6 +6,7 @@ nearest examples vote by their closeness. The vote is calibrated into a probabil
 in which no example has a part in the weights or the index that it is judged by.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from matchframe.llm.batches import Batches, offsets_of, python_values
 from matchframe.llm.block_max import BlockMaxIndex, Vector
 from matchframe.llm.frames import binary_labels, id_and_text, settle, settle_ids
 from matchframe.llm.text import matches
+from matchframe.operators.skew import one_in
 from matchframe.operators.versions import top_per_group
 from matchframe.sources.workspace import scratch, scratch_scope
 
@@ -48,25 +50,28 @@ def score_toxicity(
     neighbours: int = 15,
     examples_per_label: int = 1_500,
     bytes_per_label: int = 16 * 2**20,
+    max_labels: int = 500_000,
 ) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1, and as evidence its telling ``terms`` and nearest ``neighbours``.
 
     ``labels`` has ``doc_id`` and ``label``; null ones are ignored, and equal texts with one label count once. The
     examples are a sample of those texts, taken whole in the order of their hashes until a label has
     ``examples_per_label`` of them or ``bytes_per_label`` of text. That bounds the index, which every task holds.
-    All labels count for the terms' weights, and the whole corpus for their document frequencies. A term that no
-    example has adds to a vector's length as if it were in one document and said nothing about the label.
+    Up to ``max_labels`` labelled texts all count for the terms' weights; of more, about that many are drawn by hash
+    before anything is learned. The whole corpus counts for the document frequencies. A term that no example has
+    adds to a vector's length as if it were in one document and said nothing about the label.
 
     A score depends on the whole text alone: repeated rows and those without an id are scored like any other. A null
     or empty text has no neighbours, and the score of a vote of 0. Equally near examples are taken in a fixed order.
     Without labels every score is 0.5. No other column is read, so none can clash, and an empty table gives no rows.
     """
-    if min(neighbours, examples_per_label, bytes_per_label) < 1:
-        raise ValueError("the numbers of neighbours, examples and bytes must be at least 1")
+    if min(neighbours, examples_per_label, bytes_per_label, max_labels) < 1:
+        raise ValueError("the numbers of neighbours, examples, bytes and labels must be at least 1")
     kept, words = scratch(docs.sparkSession), matches(F.lower("text"), TERM)
     docs = id_and_text(docs).fillna("", "text").withColumn("digest", F.xxhash64("text"))
     with scratch_scope():
         labelled = settle_ids(_labelled_texts(docs, labels))
+        labelled = labelled.where(one_in(math.ceil(labelled.count() / max_labels) or 1, ["digest"]))
         sample = F.broadcast(settle_ids(_sample(labelled, examples_per_label, bytes_per_label)))
         used = docs.join(sample, _TEXT).select(F.explode(F.array_distinct(words)).alias("term")).distinct()
         vocabulary = used.toArrow()["term"].combine_chunks().sort()
@@ -146,14 +151,14 @@ class TermCounts:
 
     @classmethod
     def of(cls, corpus: DataFrame, labelled: DataFrame, n_terms: int) -> "TermCounts":
-        """The last term stands for any that no example has."""
+        """``labelled`` must be of bounded size. The last term stands for any that no example has."""
 
         def counted(rows: DataFrame, **sizes: int) -> np.ndarray:
             found, counts = rows.groupBy(*sizes).count().toArrow(), np.zeros(list(sizes.values()), np.int64)
             counts[tuple(found[name].to_numpy() for name in sizes)] = found["count"].to_numpy()
             return counts
 
-        term, texts = F.explode("terms").alias("term"), corpus.join(labelled, _TEXT).dropDuplicates(_TEXT)
+        term, texts = F.explode("terms").alias("term"), corpus.join(F.broadcast(labelled), _TEXT).dropDuplicates(_TEXT)
         return cls(
             corpus.count(),
             np.append(counted(corpus.select(term), term=n_terms), 1),

@@ -92,6 +92,14 @@ def test_texts_with_a_shared_header_are_all_examples_within_the_bounds(spark, bo
     assert len({near.doc_id for row in scored.collect() for near in row.neighbours}) == indexed
 
 
+def test_beyond_the_bound_on_labels_a_sample_is_learned_from_and_every_row_scored(spark):
+    rows = [(key, f"{prose(key, 30)} {INSULTS[0] * (key % 2)}") for key in range(400)]
+    labels = frame(spark, LABELS, [(key, key % 2) for key, _ in rows])
+    scored = score_toxicity(documents(spark, rows), labels, max_labels=100).collect()
+    assert 70 < len({near.doc_id for row in scored for near in row.neighbours}) < 130
+    assert sorted((row.doc_id, round(row.score)) for row in scored) == [(key, key % 2) for key, _ in rows]
+
+
 @pytest.mark.parametrize("rows, labels, expected", [([(1, "grox")], [], [0.5]), ([], [(1, 1)], [])])
 def test_empty_tables(spark, rows, labels, expected):
     scored = score_toxicity(documents(spark, rows), frame(spark, LABELS, labels))
