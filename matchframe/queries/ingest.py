@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matchframe.operators import seasons as season_rules
 from matchframe.operators.cleaning import numeric_scores
 from matchframe.operators.versions import union_batches
-from matchframe.plans import collect
+from matchframe.plans import collect, lineage
 from matchframe.sources import payloads
 from matchframe.sources.csv_files import parse_archived_schedules
 from matchframe.sources.dataset import read_table, read_tables
@@ -74,6 +74,11 @@ def incremental_collection(spark: SparkSession, data_dir: str, batches: int = 3)
     return union_batches(listings, "table_name")
 
 
+def entry_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What collection does with every entry of every usable response: kept, superseded, waiting or without a key."""
+    return lineage.trace_entries(Workspace.fresh(spark, "trace"), read_table(spark, data_dir, "api_responses"))
+
+
 def pending_requests(spark: SparkSession, data_dir: str, seasons: Sequence[str] | None = None) -> DataFrame:
     """The box scores, team figures, rosters and player figures that are needed and have no usable response yet."""
     responses = read_table(spark, data_dir, "api_responses")

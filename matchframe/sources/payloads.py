@@ -151,30 +151,33 @@ def player_figures(responses: DataFrame) -> DataFrame:
     stat = F.get(F.filter(splits, lambda split: split["season"] == F.col("season")), 0)["stat"]
     answers = documents(responses, "player_stats").withColumn("stat", stat)
     return answers.select(
+        *RESPONSE,
         "player_id",
         "season",
-        "fetched_at",
-        "response_id",
         (F.size("stat") > 0).alias("has_figures"),
         *_measures(F.col("stat"), {"games": "bigint", **SKATER_MEASURES, **GOALIE_MEASURES}),
     )
 
 
-def roster_entries(responses: DataFrame) -> DataFrame:
-    """One row per roster entry that names a player."""
-    entries = _entries(documents(responses, "roster"), "document.roster", "entry", "entry_no").select(
+def flatten_rosters(responses: DataFrame) -> DataFrame:
+    """One row per roster entry. Its ``player_id`` is null unless it is an integer other than 0."""
+    return _entries(documents(responses, "roster"), "document.roster", "entry", "entry_no").select(
         *RESPONSE,
         "entry_no",
         "team_id",
         "season",
-        json_integer(F.col("entry.person.id")).alias("player_id"),
+        F.nullifzero(json_integer(F.col("entry.person.id"))).alias("player_id"),
         F.coalesce("entry.person.fullName", F.lit("")).alias("player_name"),
         *[
             F.coalesce(f"entry.position.{part}", F.lit("")).alias(f"position_{part}")
             for part in ("name", "type", "code")
         ],
     )
-    return entries.where(F.col("player_id") != 0)
+
+
+def roster_entries(responses: DataFrame) -> DataFrame:
+    """One row per roster entry that names a player."""
+    return flatten_rosters(responses).where(F.isnotnull("player_id"))
 
 
 def flatten_player_stats(responses: DataFrame) -> DataFrame:
@@ -185,7 +188,7 @@ def flatten_player_stats(responses: DataFrame) -> DataFrame:
 
 def with_figures(entries: DataFrame, figures: DataFrame) -> DataFrame:
     """The roster entries that have one of the current ``figures``; the measures of the other role are null."""
-    measures = figures.drop("fetched_at", "response_id")
+    measures = figures.drop(*RESPONSE)
     players = lookup(entries, measures, ["player_id", "season"], ["team_id", "response_id", "entry_no"])
     is_goalie = F.col("position_type").eqNullSafe("Goalie")
     return players.where("has_figures").select(

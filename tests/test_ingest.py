@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchframe.operators.key_sets import KeySet
-from matchframe.plans import collect
+from matchframe.plans import collect, lineage
 from matchframe.session import concurrently
 from matchframe.sources import payloads
 from matchframe.sources.workspace import Workspace, materialize
@@ -171,6 +171,66 @@ def test_rejects_keep_their_payload_and_know_whether_a_retry_succeeded(spark, wo
     )
 
 
+def test_every_entry_has_a_fate(spark, workspace):
+    figures = {"stats": [{"splits": [{"season": SEASON, "stat": {"games": 1}}]}]}
+    rows = [
+        schedule_response(1, listing(7), listing(8), listing("9")),
+        schedule_response(2, listing(8), listing(8, status="Postponed")),
+        *[boxscore_response(number, game_id, {}) for number, game_id in [(3, 7), (4, 8), (5, None)]],
+        response(6, "roster", {"roster": [{"person": {"id": key}} for key in (7, 6, 0)]}, team_id=1),
+        response(7, "player_stats", figures, player_id=7),
+        response(8, "teams", {"teams": [{"id": 7}]}),
+        response(9, "teams", {"teams": [{"id": 7}]}, fetched_at=hour(0)),
+        # Cut off on purpose.
+        response(10, "teams", '{"teams": [{"id": 7}'),
+    ]
+    assert_rows(
+        lineage.trace_entries(workspace, frame(spark, "api_responses", rows)).drop("league_id"),
+        [
+            ("game_schedule", 1, "1/1", "7", "kept", 1),
+            ("game_schedule", 1, "1/2", "8", "superseded", 2),
+            ("game_schedule", 1, "1/3", None, "no_key", None),
+            ("game_schedule", 2, "1/1", "8", "superseded", 2),
+            ("game_schedule", 2, "1/2", "8", "kept", 2),
+            ("game_stats", 3, "", "7", "kept", 3),
+            ("game_stats", 4, "", "8", "waiting", 4),
+            ("game_stats", 5, "", None, "no_key", None),
+            ("roster_entries", 6, "1", f"7/1/{SEASON}", "kept", 6),
+            ("roster_entries", 6, "2", f"6/1/{SEASON}", "waiting", 6),
+            ("roster_entries", 6, "3", None, "no_key", None),
+            ("player_figures", 7, "", f"7/{SEASON}", "kept", 7),
+            ("teams", 8, "1", "7", "kept", 8),
+            ("teams", 9, "1", "7", "superseded", 8),
+        ],
+    )
+
+
+def test_a_request_is_pending_until_any_league_has_a_usable_answer(spark, workspace):
+    # The unusable payloads are made up for this test.
+    rows = [
+        response(1, "teams", {"teams": [{"id": 1}]}, season=None),
+        schedule_response(2, listing(7), listing(8), listing(9, status="Live")),
+        response(3, "schedule", "<html>", season="20232024"),
+        boxscore_response(4, 7, {}, league_id=2, season=None),
+        *[response(number, "boxscore", "", game_id=8) for number in (5, 6)],
+        response(7, "roster", {"roster": [{"person": {"id": key}} for key in (5, 5, 6, 0, "4")]}, team_id=1),
+        response(8, "player_stats", {}, player_id=6),
+        response(9, "player_stats", {}, player_id=5, season="20232024"),
+        response(10, "team_stats", {"teams": []}, team_id=1),
+    ]
+    pending = collect.pending_requests(workspace, frame(spark, "api_responses", rows))
+    assert_rows(
+        pending.withColumn("last_attempt_at", F.hour("last_attempt_at")),
+        [
+            ("boxscore", 1, SEASON, 8, 2, 6),
+            ("team_stats", 1, SEASON, 1, 1, 10),
+            ("team_stats", 1, "20232024", 1, 0, None),
+            ("roster", 1, "20232024", 1, 0, None),
+            ("player_stats", 1, SEASON, 5, 0, None),
+        ],
+    )
+
+
 def test_collecting_chosen_seasons_twice_gives_the_same_tables(spark, workspace):
     rows = [
         schedule_response(1, listing(1), listing(2, status="Live")),
