@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from matchframe.operators.skew import find_hot_keys
 from matchframe.queries import cleaning, definitions, exports, features, forecasts, form, ingest, playoffs, streams
@@ -24,10 +24,22 @@ QUERIES = {
 }
 
 
+def scalable(rows: DataFrame) -> DataFrame:
+    assert re.findall("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(rows)) == []
+    return rows
+
+
+@pytest.fixture(scope="class")
+def written_steps_are_scalable_too() -> Iterator[None]:
+    """The result of a query that writes is a bare scan, so the plan of everything that it writes is checked."""
+    new_writer = DataFrameWriter.__init__
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", lambda writer, rows: new_writer(writer, scalable(rows)))
+        yield
+
+
 def problems(spark: SparkSession, name: str, data_dir: str, expect_rows: bool) -> str:
-    result = QUERIES[name](spark, data_dir)
-    if unscalable := re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result)):
-        return f"the plan has a {unscalable.group()}"
+    result = scalable(QUERIES[name](spark, data_dir))
     expected = duckdb_over(data_dir).sql(definitions.sql(name)).to_arrow_table()
     if expect_rows and not expected.num_rows:
         return "there is nothing to compare"
@@ -52,7 +64,7 @@ class EqualsItsDefinition:
 class TestOnLeagueData(EqualsItsDefinition):
     @pytest.fixture(scope="class")
     @staticmethod
-    def checks(request, spark, small_dir):
+    def checks(request, spark, small_dir, written_steps_are_scalable_too):
         with checks_of(request, spark, small_dir) as running:
             yield running
 
@@ -78,6 +90,11 @@ class TestOnEmptyTables(EqualsItsDefinition):
             yield running
 
 
+def test_a_product_of_two_tables_is_noticed_behind_a_write(spark, workspace, written_steps_are_scalable_too):
+    with pytest.raises(AssertionError):
+        workspace.save("pairs", spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 def test_the_odd_tables_have_hot_keys(spark, as_if_huge, tmp_path):
     data_dir = write_odd_tables(tmp_path)
     assert find_hot_keys(form.team_game_log(spark, data_dir), ["team_id", "season"], ["game_id"])
