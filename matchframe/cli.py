@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from matchframe.operators import cleaning, odds, reports, standings
 from matchframe.operators.brackets import ROUNDS, SERIES_KEY, possible_games
 from matchframe.operators.seasons import choose_season
 from matchframe.plans import collect, csv_tables, full_run, playoffs, predict, preprocess, raw_import, serve, train
+from matchframe.plans.lineage import trace_entries
 from matchframe.queries import features, predictions
 from matchframe.session import build_session
 from matchframe.sources.constants import constant_rows
@@ -46,6 +48,12 @@ def _pending(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     return collect.pending_requests(workspace, read_table(workspace.spark, args.data, "api_responses"), args.seasons)
 
 
+def _trace(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Write what collection does with every listed entry, and count the entries by fate."""
+    traced = trace_entries(workspace, read_table(workspace.spark, args.data, "api_responses"))
+    return traced.groupBy("source", "fate").count().orderBy("source", "fate")
+
+
 def _import_csv(workspace: Workspace, args: argparse.Namespace) -> None:
     """Start the folder of input tables from one league's CSV files."""
     csv_tables.import_league(workspace.spark, args.folder, args.data, args.league_id, datetime.now(timezone.utc))
@@ -105,7 +113,7 @@ def _saved_models(
 
 def _profiles(workspace: Workspace, args: argparse.Namespace, season: str | None = None) -> DataFrame:
     season = season or choose_season(read_table(workspace.spark, args.data, "team_stats"))
-    return materialize(features.team_profiles(workspace.spark, args.data, season, args.as_of or _today()))
+    return materialize(features.team_profiles(workspace.spark, args.data, season, args.as_of))
 
 
 def _matchup(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
@@ -179,8 +187,9 @@ def _stream(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
         await_all(live.start(landing("game_forecasts"), landing("game_schedule"), args.every))
     elif args.table == "predictions":
         today = (lambda: args.as_of) if args.as_of else _today
-        live, models = LivePredictions(workspace), _saved_models(workspace, args)
-        live.run(landing("game_schedule"), lambda: _profiles(workspace, args), models, today, every=args.every)
+        live, models = LivePredictions(workspace, follow_form=True), _saved_models(workspace, args)
+        figures = partial(features.season_figures, spark, args.data)
+        live.run(landing("game_schedule"), figures, models, today, every=args.every)
     else:
         live = LiveForm(workspace) if args.table == "form" else LiveStandings(workspace)
         await_all(live.start(landing("game_schedule"), args.every))
@@ -213,6 +222,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     job(_pending).add_argument("--seasons", nargs="+")
 
+    job(_trace)
+
     options = job(_refresh)
     options.add_argument("--now", type=datetime.fromisoformat, metavar="TIME", help="in UTC; default: the clock's")
     options.add_argument("--days-ahead", type=int, default=7)

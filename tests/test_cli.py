@@ -42,6 +42,10 @@ def test_a_tuned_model_writes_a_report_in_date_order(run, workspace):
     assert workspace.spark.read.parquet(workspace.path("reports/absent_features")).isEmpty()
 
 
+def test_a_trace_counts_the_entries_by_fate(run):
+    assert "superseded" in run("trace")
+
+
 def test_a_stream_runs_once_over_what_has_landed(run):
     assert "standing" in run("stream", "standings")
 
