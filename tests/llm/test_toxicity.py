@@ -96,8 +96,9 @@ def test_beyond_the_bound_on_labels_a_sample_is_learned_from_and_every_row_score
     rows = [(key, f"{prose(key, 30)} {INSULTS[0] * (key % 2)}") for key in range(400)]
     labels = frame(spark, LABELS, [(key, key % 2) for key, _ in rows])
     scored = score_toxicity(documents(spark, rows), labels, max_labels=100).collect()
-    assert 70 < len({near.doc_id for row in scored for near in row.neighbours}) < 130
-    assert sorted((row.doc_id, round(row.score)) for row in scored) == [(key, key % 2) for key, _ in rows]
+    drawn = {near.doc_id: near.doc_id % 2 for row in scored for near in row.neighbours}
+    expected = {key: score for key, (score, *_) in dense_search(rows, drawn, 15).items()}
+    assert 70 < len(drawn) < 130 and {row.doc_id: row.score for row in scored} == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("rows, labels, expected", [([(1, "grox")], [], [0.5]), ([], [(1, 1)], [])])
