@@ -2,23 +2,24 @@
 
 from dataclasses import replace
 from datetime import date
+from itertools import combinations
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from matchframe.columns import FIXTURE
+from matchframe.columns import FIXTURE, sided
 from matchframe.models import tuning
 from matchframe.operators import cleaning, metrics, odds
 from matchframe.operators.skew import lookup_sides
-from matchframe.plans import full_run, preprocess, serve, train
+from matchframe.plans import collect, full_run, preprocess, serve, train
 from matchframe.plans.playoffs import play_round_by_model
 from matchframe.queries import features, ingest, playoffs, predictions, streams, training
-from matchframe.queries.defaults import LANDED_AS_OF, REQUEST_TIMES, SEASON
+from matchframe.queries.defaults import AS_OF, LANDED_AS_OF, REQUEST_TIMES, SEASON
 from matchframe.sources.dataset import read_table, stream_table
-from matchframe.sources.workspace import materialize
+from matchframe.sources.workspace import Workspace, materialize
 from matchframe.streaming.predictions import LivePredictions
-from tests.builders import Stopped, day, game, hour, land
+from tests.builders import Stopped, day, frame, game, hour, land
 from tests.compare import assert_rows
 
 
@@ -47,6 +48,28 @@ def test_models_in_hindsight_nearly_know_the_result(spark, small_dir):
     assert {row.n_features for row in rows.values()} == {56}
 
 
+def test_models_on_feature_lists_are_as_good_as_their_features_allow(spark, small_dir, workspace, monkeypatch):
+    fresh = Workspace.fresh
+    monkeypatch.setattr(Workspace, "fresh", lambda _, label: workspace if label == "train" else fresh(spark, label))
+    scored = training.train_on_feature_lists(spark, small_dir)
+    wins = scored.where("target = 'home_win'").withColumnsRenamed({"actual": "label", "prediction": "win_probability"})
+    areas = metrics.win_metrics(wins, ["model_name"]).select("model_name", "games", "roc_auc")
+    relative_error = F.expr("sqrt(avg(pow(actual - prediction, 2))) / stddev_pop(actual)")
+    errors = scored.where("target <> 'home_win'").groupBy("model_name", "target").agg(F.count("*"), relative_error)
+    lists = dict(spark.read.parquet(workspace.path(train.SELECTION_REPORT))["model_name", "selected"].collect())
+
+    bounded = set()
+    for model, games, quality in areas.union(errors.drop("target")).collect():
+        assert games >= 2000
+        if set(sided(["last_n_wins"])) <= set(lists[model]):
+            assert quality < 1 if model == "score" else quality > 0.75
+            bounded.add("by form")
+        if set(sided(["goals", "shot_pct"])).isdisjoint(lists[model]):
+            assert quality > 0.5 if model == "score" else quality < 0.95
+            bounded.add("by ignorance")
+    assert bounded == {"by form", "by ignorance"}
+
+
 def test_top_features_cover_both_sides(spark, small_dir):
     rows = training.top_features(spark, small_dir).collect()
     for model in ("forest", "logistic"):
@@ -107,6 +130,13 @@ def test_the_stream_and_saved_models_predict_the_same_week(spark, small_dir):
     assert training.store_for(spark, small_dir).versions("home_win") == versions
 
 
+def test_a_stream_that_keeps_the_form_itself_predicts_the_same_week(spark, small_dir, workspace):
+    live, schedule = LivePredictions(workspace, follow_form=True), stream_table(spark, small_dir, "game_schedule")
+    models = predictions.saved_models(spark, small_dir)
+    live.run(schedule, lambda: features.season_figures(spark, small_dir), models, lambda: AS_OF)
+    assert_rows(predictions.predict_with_saved_models(spark, small_dir), live.read())
+
+
 def test_a_refresh_withdraws_games_and_moves_on_with_the_days(spark, small_dir, workspace, tmp_path):
     models = predictions.saved_models(spark, small_dir)
     profiles = materialize(features.team_profiles(spark, small_dir, SEASON))
@@ -160,6 +190,17 @@ def test_playing_by_the_model_changes_only_open_series_of_the_season(spark, smal
     assert saved.join(decided, key, "left_semi").where(f"completed OR round_no = 4 OR season <> '{SEASON}'").isEmpty()
 
 
+def test_over_many_series_the_model_favours_the_team_with_the_better_record(spark, small_dir, workspace):
+    profiles = materialize(features.team_profiles(spark, small_dir, SEASON))
+    teams = sorted(row.team_id for row in profiles.where("games_played > 0").collect())[::5]
+    finals = [(league, SEASON, 4, "F", *pair, 0, 0, None, False) for league, pair in enumerate(combinations(teams, 2))]
+    workspace.table("playoffs/brackets").write(frame(spark, "playoff_brackets", finals))
+    model = predictions.saved_models(spark, small_dir, ["home_win"])["home_win"]
+    rated = lookup_sides(play_round_by_model(workspace, SEASON, 4, profiles, model), profiles, row_key=["league_id"])
+    series, correlation = rated.selectExpr("count(*)", "corr(p_home_hosts, home_win_pct - away_win_pct)").first()
+    assert series == len(finals) >= 200 and correlation > 0.3
+
+
 def test_playoffs_follow_from_the_scored_matchups(spark, small_dir):
     matchups = materialize(predictions.score_matchups(spark, small_dir))
     field_sizes = playoffs.conference_seeds(spark, small_dir).where(
@@ -188,6 +229,14 @@ def test_a_named_model_reports_on_the_scheduled_games(spark, small_dir):
         assert row.win_probability_text == f"{max(row.home_win_probability, row.away_win_probability):.2%}"
 
 
+def test_a_full_run_favours_the_team_with_the_better_record(spark, small_dir):
+    tables = [read_table(spark, small_dir, name) for name in ("api_responses", "team_stats")]
+    rates = cleaning.team_rates(collect.current_rows("team_stats", *tables)).where(F.col("season") == SEASON)
+    rated = lookup_sides(predictions.predict_upcoming_games(spark, small_dir), materialize(rates["team_id", "win_pct"]))
+    games, correlation = rated.selectExpr("count(*)", "corr(win_probability, home_win_pct - away_win_pct)").first()
+    assert games >= 100 and correlation > 0.3
+
+
 def test_a_stopped_full_run_goes_on_and_predicts_every_upcoming_game(spark, tiny_dir, workspace, monkeypatch):
     def stop(*arguments, **options):
         raise Stopped
