@@ -36,6 +36,8 @@ from matchframe.llm.text import matches
 
 # The split into pre-tokens that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The size of Arrow batches that suits encoding. A block takes many times its size while it is counted or reassembled.
+BLOCK_BYTES = 8 * 2**20
 # A task holds the distinct words of one bucket at a time. They can't outgrow that bucket's share of the text.
 _TEXT_BYTES_PER_BUCKET = 16 * 2**20
 # Lists of bytes or ids, one for each word that a block has in a bucket.
@@ -64,7 +66,7 @@ class BytePairCodec:
 
         Words are dealt to ``buckets``, whose number by default grows with the size of the texts. ``docs`` is split
         twice, for the words and for their positions, and must hold the same rows in each partition both times.
-        A block is one Arrow batch, so with little memory run the action within :func:`frames.bounded_batches`.
+        A block is one Arrow batch, so run the action within :func:`frames.bounded_batches` of :data:`BLOCK_BYTES`.
         """
         docs, pattern = id_and_text(docs), pattern_for_jvm(docs.sparkSession, self.pattern)
         if not buckets:

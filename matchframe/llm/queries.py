@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from matchframe.llm import jaccard_join, packing
 from matchframe.llm.batches import python_values
-from matchframe.llm.bpe import BytePairCodec
-from matchframe.llm.frames import settle
+from matchframe.llm.bpe import BLOCK_BYTES, BytePairCodec
+from matchframe.llm.frames import bounded_batches, settle
 from matchframe.llm.language_id import LanguageIdentifier
 from matchframe.llm.quality_classifier import score_quality
 from matchframe.llm.quality_rules import RULES, Cascade
@@ -116,7 +116,8 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         ids_sha256("ids").alias("ids_sha256"),
         F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
-    return settle(digests)
+    with bounded_batches(spark, BLOCK_BYTES):
+        return settle(digests)
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
