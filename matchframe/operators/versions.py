@@ -1,4 +1,4 @@
-"""Appending batches, and picking the current row of each key from tables that keep every fetch."""
+"""Appending and comparing batches, and picking the current row of each key from tables that keep every fetch."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -13,6 +13,15 @@ def union_batches(batches: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
 
 
+def signed_difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that ``after`` has more or less often than ``before``, and by how many as ``sign``.
+
+    Rows are compared in the columns of ``before``. Null equals null, and NaN equals NaN.
+    """
+    signed = before.withColumn("sign", F.lit(-1)).union(after.select(*before.columns, F.lit(1)))
+    return signed.groupBy(before.columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 

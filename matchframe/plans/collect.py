@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matchframe.functions.dates import utc_day
 from matchframe.operators import cleaning
 from matchframe.operators.key_sets import KeySet
-from matchframe.operators.versions import latest, union_batches
+from matchframe.operators.versions import latest, signed_difference, union_batches
 from matchframe.session import concurrently
 from matchframe.sources import payloads
 from matchframe.sources.constants import no_rows
@@ -18,6 +18,8 @@ from matchframe.sources.schemas import KEYS, WORKSPACE_TABLES
 from matchframe.sources.tables import Table
 from matchframe.sources.workspace import Workspace, materialize
 
+QUARANTINE = "quarantine/responses"
+
 
 @dataclass(frozen=True)
 class RawSource:
@@ -71,14 +73,15 @@ def current_rows(name: str, responses: DataFrame, stored: DataFrame | None = Non
 
 def collected_tables(workspace: Workspace) -> dict[str, DataFrame]:
     """The five raw tables and the ``rejects``, as written."""
-    paths = {**{name: f"raw/{name}" for name in KEYS}, "rejects": "quarantine/responses"}
+    paths = {**{name: f"raw/{name}" for name in KEYS}, "rejects": QUARANTINE}
     return {name: workspace.table(path).read() for name, path in paths.items()}
 
 
 def quarantine_responses(workspace: Workspace, responses: DataFrame) -> DataFrame:
     """Write the unusable responses with their payload and reason, and return them."""
     # The verdicts feed both sides of a join; writing them first means that payloads are parsed once.
-    return workspace.save("quarantine/responses", payloads.rejects(materialize(payloads.judge_responses(responses))))
+    rejects = payloads.rejects(materialize(payloads.judge_responses(responses)))
+    return workspace.table(QUARANTINE).write(_placed(rejects, QUARANTINE))
 
 
 def collect(
@@ -226,7 +229,8 @@ def _derive(
 ) -> None:
     """Work out the tables that rest on two sources: whole, or for the keys that a batch has ``offered`` rows for.
 
-    Rows that lost count too, so a batch that is run again after a stop completes what it began.
+    Rows that lost count too, so a batch that is run again after a stop completes what it began. Most keys of a poll
+    come out as they are stored, so only the partitions with a row that differs are rewritten.
     """
 
     def source(name: str) -> DataFrame:
@@ -246,7 +250,7 @@ def _derive(
     derived = {
         "raw/game_stats": (game_stats, ["game_id"], ["game_schedule", "game_stats"], ["game_id"]),
         "raw/player_stats": (player_stats, KEYS["player_stats"], ["roster_entries", "player_figures"], _PLAYER_SEASON),
-        "quarantine/responses": (rejects, ["response_id"], ["verdicts"], payloads.REQUEST),
+        QUARANTINE: (rejects, ["response_id"], ["verdicts"], payloads.REQUEST),
     }
 
     def refresh(name: str) -> None:
@@ -260,7 +264,8 @@ def _derive(
             of_other_seasons = only(source("game_schedule")).where(~F.col("season").isin(list(seasons)))
             only = KeySet(materialize(touched.join(of_other_seasons, link, "anti"))).pick
         table.recover()
-        table.upsert(key, added=materialize(rows_of(only)), removed=only(table.read_or_empty()))
+        changes = materialize(signed_difference(only(table.read_or_empty()), rows_of(only)))
+        table.upsert(key, added=changes.where("sign > 0"), removed=changes.where("sign < 0"))
 
     concurrently(workspace.spark, refresh, derived)
 

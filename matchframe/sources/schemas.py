@@ -104,7 +104,10 @@ WORKSPACE_TABLES = {
         ("season",),
     ),
     "landed/verdicts": (f"{INPUT_TABLES['api_responses']}, reason string, fetched_month string", ("fetched_month",)),
-    "quarantine/responses": (f"{INPUT_TABLES['api_responses']}, reason string, needs_refetch boolean", ()),
+    "quarantine/responses": (
+        f"{INPUT_TABLES['api_responses']}, reason string, needs_refetch boolean, fetched_month string",
+        ("fetched_month",),
+    ),
     "processed/schedule": (f"{GAME}, {_OUTCOME}", ("season",)),
     "processed/game_stats": (f"game_id bigint, {_BOXSCORE}, {_BOXSCORE_RATES}", ()),
     "processed/team_stats": (f"team_id bigint, season string, {ddl(TEAM_RATES)}", ("season",)),

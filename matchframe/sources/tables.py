@@ -76,6 +76,8 @@ class Table:
         if removed is not None:
             touched = touched.unionByName(removed.select(locator))
         partitions = self.partitions_of(touched)
+        if partitions is None and touched.isEmpty():
+            return
         kept = self.read_partitions(partitions).join(touched, list(key), "left_anti")
         self.rewrite(kept.unionByName(added.selectExpr(*self.columns)), partitions)
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchframe.operators.key_sets import KeySet
+from matchframe.operators.versions import signed_difference
 from matchframe.plans import collect, lineage
 from matchframe.session import concurrently
 from matchframe.sources import payloads
@@ -345,6 +346,57 @@ def test_new_box_scores_leave_the_files_of_other_months_alone(spark, workspace):
     assert_rows(stored, [(1, 1, "2025-01-01"), (2, 3, "2025-03-01")])
 
 
+def folders_written_by(workspace: Workspace, batch: list[dict]) -> set[str]:
+    """The tables and partitions in which merging a batch adds or replaces a file."""
+
+    def files() -> set[Path]:
+        return {path.relative_to(workspace.root) for path in Path(workspace.root).rglob("*.parquet")}
+
+    before = files()
+    collect.update(workspace, frame(workspace.spark, "api_responses", batch))
+    return {str(path.parent) for path in before ^ files() if path.parent.suffix != ".staged"}
+
+
+def test_a_batch_rewrites_only_the_partitions_whose_rows_it_changes(spark, workspace):
+    february, march = hour(24 * 40), hour(24 * 70)
+    figures = {"stats": [{"splits": [{"season": SEASON, "stat": {"games": 1}}]}]}
+    # The two empty payloads are made up for this test.
+    earlier = [
+        response(1, "teams", {"teams": [{"id": 1}]}),
+        schedule_response(2, listing(1)),
+        boxscore_response(3, 1, {"shots": 1}),
+        response(4, "roster", {"roster": [{"person": {"id": 5}}]}, team_id=1),
+        response(5, "player_stats", figures, player_id=5),
+        response(6, "boxscore", "", game_id=8),
+        response(7, "boxscore", "", game_id=9, fetched_at=february),
+    ]
+    collect.collect(workspace, frame(spark, "api_responses", earlier))
+    assert folders_written_by(workspace, earlier) == set()
+
+    poll_and_retry = [schedule_response(8, listing(1), fetched_at=march), boxscore_response(9, 9, {}, fetched_at=march)]
+    assert folders_written_by(workspace, poll_and_retry) == {
+        f"raw/game_schedule/season={SEASON}",
+        "landed/listings/fetched_month=2025-01-01",
+        "landed/listings/fetched_month=2025-03-01",
+        "landed/boxscores/fetched_month=2025-03-01",
+        "landed/verdicts/fetched_month=2025-03-01",
+        "quarantine/responses/fetched_month=2025-02-01",
+    }
+    tables = collect.collected_tables(workspace)
+    assert_rows(tables["rejects"].select("response_id", "needs_refetch"), [(6, True), (7, False)])
+    assert_rows(tables["game_stats"].select("game_id", "home_shots"), [(1, 1)])
+
+
+def test_a_signed_difference_counts_repeats_and_takes_nulls_and_nan_as_values(spark):
+    same = [(1, None), (2, float("nan")), (None, 0.5)]
+    before = frame(spark, "id int, value double", [*same, (3, 1.0), (4, 1.0), (4, 1.0)])
+    after = frame(spark, "id int, value double", [*same, (3, 2.0), (1, None)])
+    assert_rows(
+        signed_difference(before, after.selectExpr("value", "id", "0 AS extra")),
+        [(1, None, 1), (3, 1.0, -1), (3, 2.0, 1), (4, 1.0, -2)],
+    )
+
+
 def test_upserts_give_the_same_table_in_any_order(spark, tmp_path):
     stored = frame(
         spark,
