@@ -16,6 +16,7 @@ from matchframe.operators import cleaning, odds, reports, standings
 from matchframe.operators.brackets import ROUNDS, SERIES_KEY, possible_games
 from matchframe.operators.seasons import choose_season
 from matchframe.plans import collect, csv_tables, full_run, playoffs, predict, preprocess, raw_import, serve, train
+from matchframe.plans.feed_audit import MIN_VALUES, TOLERANCE, audit_feed
 from matchframe.plans.lineage import trace_entries
 from matchframe.queries import features, predictions
 from matchframe.session import build_session
@@ -54,6 +55,13 @@ def _trace(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     return traced.groupBy("source", "fate").count().orderBy("source", "fate")
 
 
+def _audit_feed(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Count how every field of the payloads could be read, and show where the feed seems to have changed."""
+    responses = read_table(workspace.spark, args.data, "api_responses")
+    audit = audit_feed(workspace, responses, args.since, args.tolerance, args.min_values)
+    return audit.dropna(subset="alert").orderBy(F.desc("fetched_on"), "path")
+
+
 def _import_csv(workspace: Workspace, args: argparse.Namespace) -> None:
     """Start the folder of input tables from one league's CSV files."""
     csv_tables.import_league(workspace.spark, args.folder, args.data, args.league_id, datetime.now(timezone.utc))
@@ -224,6 +232,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     job(_trace)
 
+    options = job(_audit_feed)
+    options.add_argument("--since", type=date.fromisoformat, metavar="DAY", help="keep the counts of earlier days")
+    options.add_argument("--tolerance", type=float, default=TOLERANCE, help="of a rise in the share of lost values")
+    options.add_argument("--min-values", type=int, default=MIN_VALUES, help="that a share is judged by")
+
     options = job(_refresh)
     options.add_argument("--now", type=datetime.fromisoformat, metavar="TIME", help="in UTC; default: the clock's")
     options.add_argument("--days-ahead", type=int, default=7)

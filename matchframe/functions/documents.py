@@ -50,7 +50,7 @@ def parse_object(payload: Column, schema: str) -> Column:
     def document(frame: Column) -> Column:
         parsed = F.get(frame["body"], 1)
         fits = _is_whole(frame, frame["body"]["frame_seal"], F.xxhash64(payload)) & parsed.isNotNull()
-        piecewise = _read_object(_tagged(payload), kind)
+        piecewise = _read_object(tag_scalars(payload), kind)
         return F.when(fits, parsed.dropFields("frame_seal")).when(is_json_object(payload), piecewise)
 
     return F.array_compact(F.transform(F.array(_framed(payload, sealed)), document))
@@ -75,7 +75,8 @@ def _is_whole(frame: Column, seals: Column, expected: Column) -> Column:
     return (frame["flaw"].isNull() & is_sealed).eqNullSafe(True)
 
 
-def _tagged(json: Column) -> Column:
+def tag_scalars(json: Column) -> Column:
+    """Valid JSON with a colon before every string and key, and with every number as a string that ends in one."""
     return F.regexp_replace(json, f'"({_CHARACTERS})"|({_NUMBER})', '"$2:$1"')
 
 

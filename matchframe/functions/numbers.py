@@ -10,13 +10,17 @@ _WHOLE = r"\A *+[+-]?[0-9]++(?:\.0*+)? *+\z"
 _LARGEST_MEASURE = 1e9
 
 
+def is_decimal_text(text: Column) -> Column:
+    """True for a decimal number below one billion in size, which may have spaces around it."""
+    return text.rlike(_DECIMAL) & (F.abs(text.try_cast("double")) < _LARGEST_MEASURE)
+
+
 def parse_measure(text: Column, kind: str = "bigint") -> Column:
     """Read a decimal number below one billion in size; any other text, or null, is 0.
 
     Counts are truncated toward zero, so ``'3.7'`` gives 3 while ``'3 OT'`` and ``'NaN'`` give 0.
     """
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < _LARGEST_MEASURE), value).otherwise(0.0).cast(kind)
+    return F.when(is_decimal_text(text), text.try_cast("double")).otherwise(0.0).cast(kind)
 
 
 def json_measure(value: Column, kind: str = "bigint") -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matchframe.operators import seasons as season_rules
 from matchframe.operators.cleaning import numeric_scores
 from matchframe.operators.versions import union_batches
-from matchframe.plans import collect, lineage
+from matchframe.plans import collect, feed_audit, lineage
 from matchframe.sources import payloads
 from matchframe.sources.csv_files import parse_archived_schedules
 from matchframe.sources.dataset import read_table, read_tables
@@ -79,6 +79,11 @@ def entry_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.trace_entries(Workspace.fresh(spark, "trace"), read_table(spark, data_dir, "api_responses"))
 
 
+def feed_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field of the payloads and day: how many values could be read, and whether the feed seems to have changed."""
+    return feed_audit.audit_feed(Workspace.fresh(spark, "feed"), read_table(spark, data_dir, "api_responses"))
+
+
 def pending_requests(spark: SparkSession, data_dir: str, seasons: Sequence[str] | None = None) -> DataFrame:
     """The box scores, team figures, rosters and player figures that are needed and have no usable response yet."""
     responses = read_table(spark, data_dir, "api_responses")

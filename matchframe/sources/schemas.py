@@ -104,6 +104,11 @@ WORKSPACE_TABLES = {
         ("season",),
     ),
     "landed/verdicts": (f"{INPUT_TABLES['api_responses']}, reason string, fetched_month string", ("fetched_month",)),
+    "landed/field_counts": (
+        "endpoint string, path string, expected string, n_values bigint, n_read bigint, n_coerced bigint, "
+        "n_missing bigint, n_unreadable bigint, example_response_id bigint, fetched_on string",
+        ("fetched_on",),
+    ),
     "quarantine/responses": (
         f"{INPUT_TABLES['api_responses']}, reason string, needs_refetch boolean, fetched_month string",
         ("fetched_month",),
