@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchframe.models.scaling import Scaling
 from matchframe.models.split import labelled
+from matchframe.models.trials import content_digest
 from matchframe.session import concurrently
 from matchframe.sources.workspace import shared_folder
 
@@ -58,12 +59,16 @@ class GameModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Standardised vectors on shared storage, prepared once for any number of fits."""
+    """Standardised vectors on shared storage, prepared once for any number of fits.
+
+    A set for a search has a ``digest`` of its games, by which a later search finds the trials made on the same ones.
+    """
 
     target: str
     features: list[str]
     scaling: Scaling
     vectors: DataFrame
+    digest: str | None = None
 
     @classmethod
     def prepare(cls, games: DataFrame, target: str, features: Sequence[str], for_search: bool = False) -> "TrainingSet":
@@ -105,7 +110,11 @@ class TrainingSet:
         shared_folder(games.sparkSession)
         stored = placed.checkpoint()
         labels = {target: F.col(target).cast("double").alias("label") for target in targets}
-        return [cls(name, list(features), scaling, stored.select(*kept, labels[name], "features")) for name in targets]
+        digest = content_digest(games, [*kept, *targets, *features]) if for_search else None
+        return [
+            cls(name, list(features), scaling, stored.select(*kept, labels[name], "features"), digest)
+            for name in targets
+        ]
 
     def fit(self, estimator: Estimator) -> GameModel:
         return GameModel(self.target, self.features, self.scaling, estimator.fit(self.vectors))

@@ -12,6 +12,7 @@ from matchframe.columns import TARGETS
 from matchframe.models import forests, split, tuning
 from matchframe.models.model import OUTPUTS, GameModel, TrainingSet
 from matchframe.models.store import ModelStore, ModelUnavailable
+from matchframe.models.trials import TrialLog
 from matchframe.operators import feature_lists, metrics
 from matchframe.operators.features import RELATIVE_FEATURES, relative_features
 from matchframe.operators.versions import union_batches
@@ -166,9 +167,15 @@ def tune(
     grid: tuning.Grid | None = None,
     run_ts: datetime | None = None,
     parallelism: int = tuning.PARALLELISM,
+    keep_share: float = 1.0,
 ) -> tuning.Search:
-    """Search one kind of win model, write every candidate's score and save the best under its kind."""
-    found = tuning.search(training, kind, grid, parallelism)
+    """Search one kind of win model, write every candidate's score and save the best under its kind.
+
+    The trials' scores stay in ``searches/``, so a later search on the same games fits only those that it lacks.
+    """
+    folder = workspace.path(f"searches/{kind}/{training.digest}")
+    trials = TrialLog(workspace.spark, folder) if training.digest else None
+    found = tuning.search(training, kind, grid, parallelism, trials, keep_share)
     model_store(workspace).save(kind, found.model, run_time(run_ts))
     workspace.save(f"reports/search_{kind}", found.scores)
     return found
@@ -192,6 +199,7 @@ def tune_and_compare(
     grids: Mapping[str, tuning.Grid] | None = None,
     run_ts: datetime | None = None,
     parallelism: int = tuning.PARALLELISM,
+    keep_share: float = 1.0,
 ) -> DataFrame:
     """Tune each kind in ``grids`` (default: all three, quickly), and rank them on the same held-out games.
 
@@ -201,7 +209,7 @@ def tune_and_compare(
     spark, run_ts = workspace.spark, run_time(run_ts)
     grids = grids or {kind: family.quick_grid for kind, family in tuning.FAMILIES.items()}
     training = prepare_search(table, folds, test_share)
-    searches = {kind: tune(workspace, training, kind, grid, run_ts, parallelism) for kind, grid in grids.items()}
+    searches = {kind: tune(workspace, training, kind, grids[kind], run_ts, parallelism, keep_share) for kind in grids}
 
     held_out = split.labelled(split.held_out_games(split.with_split(table, test_share, folds)))
     answers = {

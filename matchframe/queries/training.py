@@ -68,7 +68,7 @@ def score_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tune(spark: SparkSession, data_dir: str, kind: str, grid: tuning.Grid | None) -> DataFrame:
     training = train.prepare_search(training_table(spark, data_dir))
-    return train.tune(Workspace.fresh(spark, "tune"), training, kind, grid).scores
+    return train.tune(Workspace.fresh(spark, "tune"), training, kind, grid).scores.drop("n_folds")
 
 
 def tune_logistic(spark: SparkSession, data_dir: str, grid: tuning.Grid | None = None) -> DataFrame:
