@@ -1,10 +1,13 @@
 """Stored forecasts: published as picks and reports, and measured against the results."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchframe.functions.dates import utc_day
 from matchframe.operators import cleaning, metrics, reports
+from matchframe.operators.revisions import MIN_SHIFT, revisions
 from matchframe.sources.dataset import read_table, read_tables
-from matchframe.sources.workspace import Workspace
+from matchframe.sources.workspace import Workspace, materialize
 
 _PER_LEAGUE = ["model_name", "league_id"]
 
@@ -51,6 +54,13 @@ def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_revisions(spark: SparkSession, data_dir: str, min_shift: float = MIN_SHIFT) -> DataFrame:
+    """What each run of a model for a league changed: games that came, went or moved, and picks and odds that turned."""
+    forecasts = read_table(spark, data_dir, "game_forecasts")
+    runs = forecasts.select(*_PER_LEAGUE, "run_ts", utc_day(F.col("run_ts")).alias("as_of")).distinct()
+    return revisions(forecasts, materialize(runs), "run_ts", _PER_LEAGUE, min_shift)
+
+
 def daily_slate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The picks of each model and league, one row per day."""
     return reports.daily_slates(_picks(spark, data_dir), read_table(spark, data_dir, "teams"), _PER_LEAGUE)

@@ -5,12 +5,14 @@ from datetime import date
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchframe.models import forests
 from matchframe.models.model import GameModel
 from matchframe.operators import reports
+from matchframe.operators.revisions import MIN_SHIFT, revisions
 from matchframe.sources import schemas
-from matchframe.sources.constants import no_rows
+from matchframe.sources.constants import constant_rows, no_rows
 from matchframe.sources.files import FilePath
 from matchframe.sources.tables import Table
 from matchframe.sources.workspace import Workspace, scratch_scope
@@ -86,5 +88,19 @@ class LivePredictions:
         refreshes = self.refreshes()
         return self._snapshot(*refreshes[-1]).read() if refreshes else no_rows(self._snapshots.spark, _SNAPSHOT)
 
+    def changes(self, since: tuple[int, date] | None = None, min_shift: float = MIN_SHIFT) -> DataFrame:
+        """The :func:`revisions` from one of the :meth:`refreshes` to the newest, by default from the one before it."""
+        refreshes, spark = self.refreshes(), self._snapshots.spark
+        if since is not None and since not in refreshes:
+            raise ValueError(f"there is no finished snapshot {since}")
+        compared = dict(enumerate([since, refreshes[-1]] if since else refreshes[-2:]))
+        rows = no_rows(spark, f"{_SNAPSHOT}, refresh int")
+        for number, refresh in compared.items():
+            rows = rows.union(self._snapshot(*refresh).read().withColumn("refresh", F.lit(number)))
+        days = [{"refresh": number, "as_of": str(as_of)} for number, (_, as_of) in compared.items()]
+        runs = constant_rows(spark, days, "refresh int, as_of date")
+        of_both = revisions(rows, runs, "refresh", min_shift=min_shift)
+        return of_both.where(F.col("refresh") == len(compared) - 1).drop("refresh")
+
     def _snapshot(self, batch_id: int, as_of: date) -> Table:
         return self._folder.table(f"snapshots/refresh={batch_id}_{as_of}", _SNAPSHOT)

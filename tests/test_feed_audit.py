@@ -40,7 +40,7 @@ def test_a_fault_shows_once_at_its_own_level(spark):
 
 
 def test_a_value_is_lost_exactly_where_the_flattening_falls_back(spark):
-    values = [7, -7, 7.0, 7.5, 2**40, 2**70, "7", " 7 ", "7:", "1e1", "1e9", "NaN", "n/a", "", True, None, [7], {"a": 7}]
+    values = [7, -7, 7.0, 7.5, 2**40, 2**70, "7", " 7 ", "7:", "1e1", "1e9", "NaN", "x", "", True, None, [7], {"a": 7}]
     rows = [schedule_response(number, listing(value, value)) for number, value in enumerate(values)]
     responses = frame(spark, "api_responses", rows)
     lost = payload_values(responses).where("outcome IN ('missing', 'unreadable')").collect()

@@ -153,6 +153,7 @@ def test_a_refresh_withdraws_games_and_moves_on_with_the_days(spark, small_dir,
     assert refresh(day(2), [game(5, 101, 102, fetched_at=hour(1)), game(6, 101, 102, fetched_at=hour(-1))]) == {6, 9}
     assert refresh(day(7), []) == refresh(day(7), []) == {9, 12}
     assert live.refreshes() == [(0, day(0)), (1, day(2)), (1, day(7))]
+    assert_rows(live.changes()["game_id", "change"], [(6, "expired"), (12, "added")])
 
 
 def test_requests_within_an_hour_share_a_refresh_and_later_ones_see_the_responses(spark, small_dir):
