@@ -101,7 +101,9 @@ def _tune(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     families = {kind: tuning.FAMILIES[kind] for kind in args.kinds}
     grids = {kind: family.full_grid if args.full_grid else family.quick_grid for kind, family in families.items()}
     table = _training_table(workspace, args)
-    return train.tune_and_compare(workspace, table, args.folds, args.test_share, grids, parallelism=args.parallelism)
+    return train.tune_and_compare(
+        workspace, table, args.folds, args.test_share, grids, parallelism=args.parallelism, keep_share=args.keep_share
+    )
 
 
 def _report(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
@@ -198,6 +200,8 @@ def _stream(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
         live, models = LivePredictions(workspace, follow_form=True), _saved_models(workspace, args)
         figures = partial(features.season_figures, spark, args.data)
         live.run(landing("game_schedule"), figures, models, today, every=args.every)
+        if args.changes:
+            return live.changes()
     else:
         live = LiveForm(workspace) if args.table == "form" else LiveStandings(workspace)
         await_all(live.start(landing("game_schedule"), args.every))
@@ -263,6 +267,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = job(_tune, needs_data=False)
     options.add_argument("--kinds", nargs="+", choices=tuning.FAMILIES, default=list(tuning.FAMILIES))
     options.add_argument("--parallelism", type=int, default=tuning.PARALLELISM, help="the most fits at once")
+    options.add_argument("--keep-share", type=float, default=1.0, help="of the candidates that go on after each fold")
     options.add_argument("--folds", type=int, default=split.FOLDS)
     options.add_argument("--test-share", type=float, default=split.TEST_SHARE)
     options.add_argument(
@@ -299,6 +304,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = job(_stream)
     options.add_argument("table", choices=["games", "form", "standings", "accuracy", "predictions"])
     options.add_argument("--every", metavar="INTERVAL", help="such as '1 hour'; default: once over all that has landed")
+    options.add_argument("--changes", action="store_true", help="of predictions, show what the last refresh changed")
     options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     options.add_argument("--as-of", type=date.fromisoformat, metavar="DAY", help="default: the day of each refresh")
     return parser
