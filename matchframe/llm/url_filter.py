@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.frames import bucketed, settle
@@ -96,9 +96,9 @@ def propagate(
     piece, pieces, waves = [*node, "piece"], F.ceil(F.col("degree") / links_per_piece), []
 
     def add_wave(masses: DataFrame) -> float:
-        seen = Observation()
-        waves.append(settle(masses.observe(seen, F.max("mass").alias("most"))))
-        return seen.get["most"] or 0.0
+        waves.append(settle(masses))
+        # An Observation would save this scan, but MLlib's classifiers can't score in a session that has had one.
+        return waves[-1].agg(F.max("mass")).first()[0] or 0.0
 
     with scratch_scope():
         edges = settle(links).selectExpr(both_ways)
