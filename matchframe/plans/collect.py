@@ -137,7 +137,16 @@ def merge_stored(workspace: Workspace, stored: Mapping[str, DataFrame]) -> None:
         name, source = target
         table = workspace.table(source.table)
         rows = no_rows(workspace.spark, table.schema).unionByName(rows_of[name], allowMissingColumns=True)
-        _merge_source(workspace, source, _placed(rows, source.table).select(table.columns))
+        rows = _placed(rows, source.table).select(table.columns)
+        tables = {path: workspace.table(path) for path in (source.any_season, source.table) if path}
+        for each in tables.values():
+            each.recover()
+        if any(each.exists() for each in tables.values()):
+            _merge_source(workspace, source, rows)
+            return
+        # With nothing stored, every row wins.
+        for path, each in tables.items():
+            rows = each.write(_placed(rows, path))
 
     targets = [(name, source) for name, source in [*RAW_SOURCES.items(), *derived.items()] if name in rows_of]
     concurrently(workspace.spark, merge, targets)

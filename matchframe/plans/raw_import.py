@@ -46,7 +46,7 @@ def import_raw_tables(
         return materialize(_typed_records(spark, name, paths[name], league_id))
 
     def usable(name: str) -> DataFrame:
-        rows = latest(records[name].where(F.isnull("reason")), KEYS[name], ["file", "position"])
+        rows = _last_records(records[name].where(F.isnull("reason")), KEYS[name])
         # A season names a partition, so a game without one has it empty.
         rows = rows.fillna("", "season") if name == "game_schedule" else rows
         return rows.withColumn("fetched_at", moment_literal(fetched_at))
@@ -58,6 +58,13 @@ def import_raw_tables(
     return verdicts.groupBy("table_name", "reason").agg(F.count("*").alias("records"))
 
 
+def _last_records(records: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's last record. The keys alone are shuffled to find the repeated ones, whose records are then ranked."""
+    repeated = materialize(records.groupBy(key).count().where(F.col("count") > 1).select(key))
+    winners = materialize(latest(records.join(repeated, key, "semi"), key, ["file", "position"]))
+    return records.join(repeated, key, "anti").unionByName(winners)
+
+
 def _paths(spark: SparkSession, folder: str, file: str) -> list[str]:
     return [pattern for pattern in (f"{folder}/{file}", f"{folder}/*/{file}") if FilePath(spark, pattern).matches()]
 

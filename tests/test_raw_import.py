@@ -9,6 +9,7 @@ from matchframe.plans import collect, preprocess
 from matchframe.plans.raw_import import QUARANTINE, import_raw_tables
 from tests.builders import SEASON, frame, hour, listing, schedule_response
 from tests.compare import assert_rows
+from tests.work import measured_work
 
 FILES = {
     "north/teams.csv": '\ufeffteam_name,team_id,league_id\n" Owls, ""the""\nŽluté ",1,4\nVisitors,99,\n',
@@ -73,3 +74,12 @@ def test_a_missing_table_is_named_before_anything_is_written(workspace, tmp_path
     with pytest.raises(FileNotFoundError, match="game_stats.csv"):
         import_raw_tables(workspace, folder, hour(0))
     assert not Path(workspace.root).exists()
+
+
+def test_a_first_import_shuffles_each_key_once_and_keeps_its_last_record(spark, workspace, tmp_path):
+    lines = [f"{player % 2000},1,{SEASON},{player}\n" for player in range(2003)]
+    files = {**FILES, "player_stats.csv": "player_id,team_id,season,games\n" + "".join(lines)}
+    with measured_work(spark) as work:
+        import_raw_tables(workspace, write_files(tmp_path / "files", files), hour(0))
+    assert_rows(workspace.table("raw/player_stats").read().select("games"), [(games,) for games in range(3, 2003)])
+    assert work.rows_shuffled < 1.2 * len(lines)
