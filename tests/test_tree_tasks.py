@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from matchframe.models import tree_tasks
-from matchframe.models.tree_tasks import BINS, NODE, Games
+from matchframe.models.tree_tasks import BINS, NODE, Frontier, Games, Sample
 
 WIDTH = 5
 
@@ -32,3 +32,27 @@ def test_bit_sets_lead_every_game_to_the_leaf_of_a_plain_walk(count):
     trees = [random_tree(draw, depth) for depth in (0, 1, 3, 8, 9, 12)]
     expected = sum(tree["value"][walked(tree, bins)] for tree in trees)
     assert np.array_equal(tree_tasks.votes(trees, Games(bins)), expected)
+
+
+@pytest.mark.parametrize("is_whole", [True, False])
+@pytest.mark.parametrize("depth, tried", [(0, WIDTH), (3, WIDTH), (9, WIDTH), (3, 2), (10, 2)])
+def test_counting_in_integers_and_by_pairs_gives_the_plain_sums(depth, tried, is_whole):
+    draw, count, sample = np.random.default_rng(depth), 40_001, Sample(0x9E3779B97F4A7C15, None, True, 1.0)
+    tree, bins = random_tree(draw, depth), draw.integers(BINS, size=(WIDTH, count), dtype="u1")
+    keys, labels = draw.integers(2**64, size=count, dtype="u8"), draw.integers(-5, 5, size=count) / (2 - is_whole)
+    nodes = np.flatnonzero(tree["depth"] == depth)
+    features = np.array([np.sort(draw.permutation(WIDTH)[:tried]) for _ in nodes])
+    frontier = Frontier(tree, nodes[0], features, np.arange(len(nodes)), None, sample, 1, 0.0)
+    found, block = frontier.empty_histogram(is_whole), {"keys": keys, "bins": bins, "games": Games(bins)}
+    frontier.tally(found, block, tree_tasks.as_cells(labels, is_whole))
+
+    expected, ends = np.zeros((tried, len(nodes), BINS), complex), walked(tree, bins)
+    amounts = sample.weights(keys) * (1 + 1j * labels)
+    for (slot, place), feature in np.ndenumerate(features):
+        np.add.at(expected[place, slot], bins[feature, ends == nodes[slot]], amounts[ends == nodes[slot]])
+    assert np.array_equal(tree_tasks.compact(found), expected.reshape(tried, -1))
+
+
+@pytest.mark.parametrize("label, fits", [(-7.0, True), (0.5, False), (1e9, False), (np.nan, False)])
+def test_only_small_whole_labels_are_summed_in_integers(label, fits):
+    assert tree_tasks.sums_are_whole([{"labels": np.array([1.0, label])}]) is fits
