@@ -5,12 +5,13 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from matchframe.columns import PREGAME_FEATURES
 from matchframe.models import binned_trees, forests, tuning
 from matchframe.models.model import MLLIB_ROWS_SETTING, TrainingSet
-from matchframe.models.tree_tasks import Sample
+from matchframe.models.tree_tasks import Sample, by_feature
 from matchframe.plans import train
 from matchframe.sources.workspace import materialize, shared_folder
 from tests.builders import hour, settings
@@ -76,3 +77,12 @@ def test_a_large_backtest_keeps_no_copy_of_the_games_per_season(spark, games):
         (row,) = forests.season_backtest(table).collect()
     assert copies() <= before
     assert (row.train_rows, row.test_rows) == (1500, 1500) and row.roc_auc > 0.8
+
+
+def test_tasks_standardise_a_large_set_exactly_as_the_expressions_do(games):
+    gaps = F.expr("array(NULL, double('nan'), double('-inf'), home_hits, home_hits)[int(game_id % 5)]")
+    training = large_set(games.withColumn("home_hits", gaps), "home_score")
+    rows = training.vectors.select("inputs", vector_to_array(F.col("features")).alias("scores")).toArrow()
+    raw, expected = (by_feature(column.combine_chunks(), len(FEATURES)) for column in rows.columns)
+    assert np.count_nonzero(~np.isfinite(raw)) == 1800
+    assert np.array_equal(training.scale(raw), expected)
