@@ -86,3 +86,8 @@ def test_tasks_standardise_a_large_set_exactly_as_the_expressions_do(games):
     raw, expected = (by_feature(column.combine_chunks(), len(FEATURES)) for column in rows.columns)
     assert np.count_nonzero(~np.isfinite(raw)) == 1800
     assert np.array_equal(training.scale(raw), expected)
+
+
+@pytest.mark.parametrize("millions, cores, expected", [(1, 8, 2), (10, 8, 8), (10, 12, 6), (50, 12, 36), (9, 1, 5)])
+def test_the_tasks_of_a_pass_come_in_whole_waves(millions, cores, expected):
+    assert binned_trees._partitions(millions * 10**6, cores, least=2) == expected
