@@ -56,3 +56,10 @@ def test_counting_in_integers_and_by_pairs_gives_the_plain_sums(depth, tried, is
 @pytest.mark.parametrize("label, fits", [(-7.0, True), (0.5, False), (1e9, False), (np.nan, False)])
 def test_only_small_whole_labels_are_summed_in_integers(label, fits):
     assert tree_tasks.sums_are_whole([{"labels": np.array([1.0, label])}]) is fits
+
+
+def test_a_split_names_the_child_with_fewer_games_as_the_one_to_count():
+    histogram = np.zeros((1, 2, BINS), complex)
+    histogram[0, :, :2] = [[90, 10 + 10j], [10, 90 + 90j]]
+    frontier = Frontier(np.zeros(3, NODE), 1, np.zeros((2, 1), int), np.arange(2), None, None, 1, 0.0)
+    assert frontier.best_splits(histogram.reshape(1, -1))["smaller"].tolist() == [1, 0]
