@@ -16,6 +16,7 @@ from matchframe.plans import train
 from matchframe.sources.workspace import materialize, shared_folder
 from tests.builders import hour, settings
 from tests.compare import assert_rows
+from tests.work import measured_work
 
 FEATURES = ["home_pts", "away_pts", "home_hits"]
 AS_IF_LARGE = {MLLIB_ROWS_SETTING: "0"}
@@ -91,3 +92,13 @@ def test_tasks_standardise_a_large_set_exactly_as_the_expressions_do(games):
 @pytest.mark.parametrize("millions, cores, expected", [(1, 8, 2), (10, 8, 8), (10, 12, 6), (50, 12, 36), (9, 1, 5)])
 def test_the_tasks_of_a_pass_come_in_whole_waves(millions, cores, expected):
     assert binned_trees._partitions(millions * 10**6, cores, least=2) == expected
+
+
+def test_the_histograms_of_parents_are_not_shuffled_again(spark, games):
+    training, shuffled = large_set(games, "home_score"), []
+    for depth in (1, 3):
+        with measured_work(spark) as work:
+            training.fit(forests.forest_for("home_score", forests.ForestSettings(trees=1, max_depth=depth)))
+        shuffled.append(work.rows_shuffled)
+    partitions = binned_trees._partitions(3000, spark.sparkContext.defaultParallelism, least=2)
+    assert shuffled[1] - shuffled[0] == 2 * partitions
