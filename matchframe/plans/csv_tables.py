@@ -24,6 +24,8 @@ LEAGUE_FILES = {
 }
 HEADER_NAMES = {"game_date": "date", "position_name": "position"}
 PROCESSED_TABLES = ["schedule", "game_stats", "team_stats", "skaters", "goalies", "model_data"]
+# The most rows that a spreadsheet holds below a header.
+SPREADSHEET_ROWS = 2**20 - 1
 
 
 def read_league_file(spark: SparkSession, folder: str, name: str, league_id: int, fetched_at: datetime) -> DataFrame:
@@ -50,12 +52,16 @@ def import_league(spark: SparkSession, folder: str, data_dir: str, league_id: in
     concurrently(spark, lambda name: tables[name].write.parquet(f"{data_dir}/{name}.parquet"), tables)
 
 
-def export_processed(workspace: Workspace) -> dict[str, DataFrame]:
-    """Write the processed tables under ``exports/csv``, by season where they have one, and load them back."""
+def export_processed(workspace: Workspace, max_plain_rows: float = SPREADSHEET_ROWS) -> dict[str, DataFrame]:
+    """Write the processed tables under ``exports/csv``, by season where they have one, and load them back.
+
+    The files of a table with more than ``max_plain_rows`` are gzipped, which data-frame tools read as they are.
+    """
 
     def export(name: str) -> DataFrame:
         table, path = workspace.table(f"processed/{name}"), workspace.path(f"exports/csv/{name}")
-        write_csv(table.read(), path, table.partition_by)
+        rows = table.read()
+        write_csv(rows, path, table.partition_by, gzip=rows.count() > max_plain_rows)
         return read_csv(workspace.spark, path, table.schema, table.partition_by)
 
     return dict(zip(PROCESSED_TABLES, concurrently(workspace.spark, export, PROCESSED_TABLES)))

@@ -11,13 +11,13 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from matchframe.functions.dates import parse_day
 from matchframe.functions.numbers import parse_measure, parse_whole
-from matchframe.operators.versions import top_per_group
 from matchframe.sources.constants import no_rows
 from matchframe.sources.files import FilePath
 from matchframe.sources.schemas import ddl
 
 # RFC 4180 quoting, and no trimming: white space and line breaks inside a value survive.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # One field, quoted or bare, with the comma after it.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
@@ -35,10 +35,10 @@ ARCHIVE_HEADER = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write CSV files with a header, replacing the previous export."""
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), gzip: bool = False) -> None:
+    """Write CSV files with a header, as ``.csv.gz`` with ``gzip``, replacing the previous export."""
     FilePath(rows.sparkSession, path).check_replaceable()
-    writer = rows.write.options(**_DIALECT, emptyValue="", partitionOverwriteMode="static")
+    writer = rows.write.options(**_DIALECT, emptyValue="", partitionOverwriteMode="static", **(_GZIP if gzip else {}))
     writer.partitionBy(*partition_by).csv(path, mode="overwrite")
 
 
@@ -97,8 +97,11 @@ def _files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, li
     """The files that aren't empty, by their first line. Only the first split of each is looked at."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value <> ''")
     numbered = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("number"))
-    firsts = top_per_group(numbered, ["file_path"], [F.col("number")], 1, "place")
-    layouts = firsts.groupBy("value").agg(F.collect_list("file_path")).collect()
+    # Beside a collection, Spark keeps each file's first line in a hash table. Alone, it would sort all lines for it.
+    firsts = numbered.groupBy("file_path").agg(
+        F.min_by("value", "number").alias("header"), F.collect_set("file_path").alias("files")
+    )
+    layouts = firsts.groupBy("header").agg(F.flatten(F.collect_list("files"))).collect()
     return {header: [unquote(file) for file in files] for header, files in layouts}
 
 
