@@ -3,6 +3,7 @@ from urllib.parse import urlparse
 
 from matchframe.columns import TARGETS
 from matchframe.models.model import TrainingSet
+from matchframe.models.scaling import Scaling
 from matchframe.sources.workspace import shared_folder
 from tests.builders import frame
 
@@ -20,3 +21,11 @@ def test_both_scores_share_stored_vectors_that_equal_their_own(spark):
         vectors = prepared[target].vectors.collect()
         assert vectors == TrainingSet.prepare(games, target, ["form"]).vectors.collect()
         assert len(vectors) == (24 if target == "home_win" else 30)
+
+
+def test_fitting_a_scaling_tests_for_gaps_once_however_many_features_there_are(spark, monkeypatch):
+    games = frame(spark, "a double, b double, c double", [(1.0, float("inf"), None), (3.0, 5.0, float("nan"))])
+    frames, collect = [], type(games).collect
+    monkeypatch.setattr(type(games), "collect", lambda rows: frames.append(rows) or collect(rows))
+    assert Scaling.fit(games, ["a", "b", "c"]) == Scaling(2, {"a": 2.0, "b": 5.0, "c": 0.0}, dict.fromkeys("abc", 1.0))
+    assert frames[0]._jdf.queryExecution().analyzed().toString().count("abs(") == 1
