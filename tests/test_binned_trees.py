@@ -102,3 +102,10 @@ def test_the_histograms_of_parents_are_not_shuffled_again(spark, games):
         shuffled.append(work.rows_shuffled)
     partitions = binned_trees._partitions(3000, spark.sparkContext.defaultParallelism, least=2)
     assert shuffled[1] - shuffled[0] == 2 * partitions
+
+
+def test_a_fit_reads_the_games_only_to_place_the_edges_and_to_bin_them(spark, games):
+    training = large_set(games, "home_win")
+    with measured_work(spark) as work:
+        training.fit(tuning.forest(3000, n_trees=2, max_depth=1))
+    assert 2 * 3000 <= work.rows_read < 2.1 * 3000
