@@ -109,3 +109,15 @@ def test_a_fit_reads_the_games_only_to_place_the_edges_and_to_bin_them(spark, ga
     with measured_work(spark) as work:
         training.fit(tuning.forest(3000, n_trees=2, max_depth=1))
     assert 2 * 3000 <= work.rows_read < 2.1 * 3000
+
+
+def test_both_score_forests_bin_their_games_once_and_equal_separate_fits(spark, games, workspace):
+    table, targets = games.withColumn("away_score", F.expr("game_id % 4")), ["home_score", "away_score"]
+    small = forests.ForestSettings(trees=2, max_depth=2)
+    with settings(spark, AS_IF_LARGE), measured_work(spark) as work:
+        models = train.train_forests(train.model_store(workspace), table, targets, FEATURES, 0, settings=small)
+    # One scan each for the scaling, the edges and the bins.
+    assert 3 * 3000 <= work.rows_read < 3.1 * 3000
+    for target in targets:
+        alone = large_set(table, target).fit(forests.forest_for(target, small))
+        assert all(map(np.array_equal, models[target].fitted.trees, alone.fitted.trees))
