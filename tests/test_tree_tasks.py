@@ -1,5 +1,7 @@
 """The work of one task on binned games, against plain loops. Trees and games are made up."""
 
+import pickle
+
 import numpy as np
 import pytest
 
@@ -63,3 +65,11 @@ def test_a_split_names_the_child_with_fewer_games_as_the_one_to_count():
     histogram[0, :, :2] = [[90, 10 + 10j], [10, 90 + 90j]]
     frontier = Frontier(np.zeros(3, NODE), 1, np.zeros((2, 1), int), np.arange(2), None, None, 1, 0.0)
     assert frontier.best_splits(histogram.reshape(1, -1))["smaller"].tolist() == [1, 0]
+
+
+@pytest.mark.parametrize("games, goals, most_bytes", [(0, 0, 1), (50, 3, 2), (9000, 3, 4), (50, -3, 5), (2**28, 7, 8)])
+def test_a_histogram_is_shuffled_without_loss_in_the_bytes_that_it_uses(games, goals, most_bytes):
+    counts = np.random.default_rng(0).integers(games + 1, size=(WIDTH, 64 * BINS))
+    sent = pickle.dumps(tree_tasks.packed((counts * goals << 32) + counts))
+    assert np.array_equal(tree_tasks.unpacked(pickle.loads(sent)), counts * (1 + 1j * goals))
+    assert len(sent) < most_bytes * counts.size + 1000
