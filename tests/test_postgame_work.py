@@ -1,6 +1,7 @@
 """How often the table of features in hindsight moves its games. The games are made up."""
 
 from matchframe.operators import cleaning, features
+from matchframe.operators.skew import MIN_ROWS_SETTING
 from matchframe.sources.constants import constant_rows, no_rows
 from matchframe.sources.schemas import INPUT_TABLES
 from matchframe.sources.workspace import materialize
@@ -24,3 +25,23 @@ def test_team_figures_too_large_to_broadcast_cost_no_shuffle_of_the_games(spark)
     assert table.count() == table.where("home_pts = home_team_id AND away_pts = away_team_id").count() == 2000
     # Both sides of a game go to their team and back.
     assert work.rows_shuffled < 4.2 * 2000
+
+
+def test_box_scores_move_once_and_a_team_of_many_seasons_costs_no_shuffle(spark):
+    games = spark.range(2000).selectExpr(
+        "id AS game_id",
+        "date_add(DATE '2025-01-01', int(id % 90)) AS game_date",
+        "string(id % 40) AS season",
+        *["1L AS home_team_id", "2 + id % 7 AS away_team_id", "3L AS home_score", "2L AS away_score", "1D AS home_win"],
+    )
+    figures = [{"team_id": 1, "season": str(season), "pts": season} for season in range(40)]
+    rates = materialize(cleaning.team_rates(constant_rows(spark, figures, INPUT_TABLES["team_stats"])))
+    shots = games.selectExpr("game_id", "game_id AS home_shots")
+    stats = materialize(no_rows(spark, INPUT_TABLES["game_stats"]).unionByName(shots, allowMissingColumns=True))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_ROWS_SETTING: "1000"}):
+        lazy = features.postgame_table(games, cleaning.boxscore_rates(stats), rates)
+        with measured_work(spark) as work:
+            table = materialize(lazy)
+    assert table.count() == table.where("home_pts = int(season) AND home_shots = game_id").count() == 2000
+    # Both sides of a game go to their team and back, and its box score to the game.
+    assert work.rows_shuffled < 5.2 * 2000
