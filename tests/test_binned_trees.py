@@ -121,3 +121,13 @@ def test_both_score_forests_bin_their_games_once_and_equal_separate_fits(spark,
     for target in targets:
         alone = large_set(table, target).fit(forests.forest_for(target, small))
         assert all(map(np.array_equal, models[target].fitted.trees, alone.fitted.trees))
+
+
+def test_a_large_model_scores_raw_values_exactly_as_it_would_z_scores(games):
+    model = large_set(games, "home_score").fit(forests.forest_for("home_score", forests.ForestSettings(2, 4)))
+    gaps = F.expr("array(NULL, double('nan'), double('-inf'), home_pts, home_pts)[int(game_id % 5)]")
+    upcoming = games.withColumn("home_pts", gaps).drop("away_pts")
+    scored = model.predict(upcoming)
+    assert "abs(" not in scored._jdf.queryExecution().analyzed().toString()
+    expected = model.fitted.answer(model.scaling.z_scores(FEATURES, upcoming.columns))
+    assert scored.where(F.col("predicted_home_score") == expected).count() == 3000
