@@ -131,3 +131,16 @@ def test_a_large_model_scores_raw_values_exactly_as_it_would_z_scores(games):
     assert "abs(" not in scored._jdf.queryExecution().analyzed().toString()
     expected = model.fitted.answer(model.scaling.z_scores(FEATURES, upcoming.columns))
     assert scored.where(F.col("predicted_home_score") == expected).count() == 3000
+
+
+def test_boosting_shuffles_no_small_histograms_and_grows_the_same_trees(spark, games, monkeypatch):
+    training, fits = large_set(games, "home_win"), []
+    for most_cells in (binned_trees._CELLS_COLLECTED, 0):
+        monkeypatch.setattr(binned_trees, "_CELLS_COLLECTED", most_cells)
+        with measured_work(spark) as work:
+            trees = np.concatenate(training.fit(tuning.boosting(3000, n_rounds=2, max_depth=2)).fitted.trees)
+        fits.append((work.rows_shuffled, trees))
+    (few, collected), (many, shuffled) = fits
+    assert many - few >= 2 * 2
+    for name in collected.dtype.names:
+        assert collected[name] == pytest.approx(shuffled[name])
