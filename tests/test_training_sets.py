@@ -2,10 +2,12 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 from matchframe.columns import TARGETS
-from matchframe.models.model import TrainingSet
+from matchframe.models.model import MLLIB_ROWS_SETTING, TrainingSet
 from matchframe.models.scaling import Scaling
+from matchframe.queries import training
 from matchframe.sources.workspace import shared_folder
-from tests.builders import frame
+from tests.builders import frame, settings
+from tests.compare import assert_rows
 
 GAMES = "game_id bigint, home_score bigint, away_score bigint, home_win double, form double"
 
@@ -29,3 +31,11 @@ def test_fitting_a_scaling_tests_for_gaps_once_however_many_features_there_are(s
     monkeypatch.setattr(type(games), "collect", lambda rows: frames.append(rows) or collect(rows))
     assert Scaling.fit(games, ["a", "b", "c"]) == Scaling(2, {"a": 2.0, "b": 5.0, "c": 0.0}, dict.fromkeys("abc", 1.0))
     assert frames[0]._jdf.queryExecution().analyzed().toString().count("abs(") == 1
+
+
+def test_a_large_table_for_differences_has_every_game_but_only_the_compared_features(spark, tiny_dir):
+    whole = training.differences_table(spark, tiny_dir)
+    with settings(spark, {MLLIB_ROWS_SETTING: "0"}):
+        narrow = training.differences_table(spark, tiny_dir)
+    assert (len(whole.columns), len(narrow.columns)) == (40, 16)
+    assert_rows(narrow, whole.select(narrow.columns))
