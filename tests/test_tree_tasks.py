@@ -1,6 +1,7 @@
 """The work of one task on binned games, against plain loops. Trees and games are made up."""
 
 import pickle
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -73,3 +74,20 @@ def test_a_histogram_is_shuffled_without_loss_in_the_bytes_that_it_uses(games, g
     sent = pickle.dumps(tree_tasks.packed((counts * goals << 32) + counts))
     assert np.array_equal(tree_tasks.unpacked(pickle.loads(sent)), counts * (1 + 1j * goals))
     assert len(sent) < most_bytes * counts.size + 1000
+
+
+def root_sums(labels: np.ndarray, tried: int) -> tuple[np.ndarray, np.ndarray]:
+    """The root's histogram for whole labels as a task counts it, and by a plain loop."""
+    bins = np.random.default_rng(0).integers(BINS, size=(WIDTH, len(labels)), dtype="u1")
+    tree, sample = np.array([(0, BINS, 0, 0, 0, 0)], NODE), Sample(1, None, False, 1.0)
+    frontier = Frontier(tree, 0, np.arange(tried)[None], np.arange(1), None, sample, 1, 0.0)
+    found, units = frontier.empty_histogram(True), tree_tasks.as_cells(labels, True)
+    frontier.tally(found, {"keys": np.zeros(len(labels), "u8"), "bins": bins, "games": Games(bins)}, units)
+    return found, np.array([[units[row == cell].sum() for cell in range(BINS)] for row in bins[:tried]])
+
+
+@pytest.mark.parametrize("label, bincounts", [(3.0, 3), (-3.0, 3), (100_001.0, 0)])
+def test_whole_labels_are_summed_as_doubles_only_while_that_is_exact(label, bincounts):
+    with patch.object(np, "bincount", wraps=np.bincount) as bincount:
+        found, expected = root_sums(np.full(2001, label), WIDTH)
+    assert np.array_equal(found, expected) and bincount.call_count == bincounts
