@@ -91,3 +91,10 @@ def test_whole_labels_are_summed_as_doubles_only_while_that_is_exact(label, binc
     with patch.object(np, "bincount", wraps=np.bincount) as bincount:
         found, expected = root_sums(np.full(2001, label), WIDTH)
     assert np.array_equal(found, expected) and bincount.call_count == bincounts
+
+
+def test_small_counts_take_less_than_a_byte_each_in_a_shuffle():
+    counts = np.random.default_rng(0).poisson(5, size=(WIDTH, 64 * BINS))
+    sent = pickle.dumps(tree_tasks.packed((counts << 32) + counts))
+    assert np.array_equal(tree_tasks.unpacked(pickle.loads(sent)), counts * (1 + 1j))
+    assert len(sent) < counts.size
