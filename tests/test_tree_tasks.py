@@ -98,3 +98,10 @@ def test_small_counts_take_less_than_a_byte_each_in_a_shuffle():
     sent = pickle.dumps(tree_tasks.packed((counts << 32) + counts))
     assert np.array_equal(tree_tasks.unpacked(pickle.loads(sent)), counts * (1 + 1j))
     assert len(sent) < counts.size
+
+
+@pytest.mark.parametrize("label, tried, bincounts", [(1.0, 4, 2), (1.0, 3, 2), (1.0, 1, 1), (100_001.0, 4, 0)])
+def test_drawn_features_are_counted_two_at_once_over_a_whole_block(label, tried, bincounts):
+    with patch.object(np, "bincount", wraps=np.bincount) as bincount:
+        found, expected = root_sums(np.full(20_001, label), tried)
+    assert np.array_equal(found, expected) and bincount.call_count == bincounts
